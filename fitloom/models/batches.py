@@ -1,0 +1,68 @@
+"""Aggregating a table with NumPy, for statistics that are matrices rather than single numbers."""
+
+import math
+import pickle
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Partial = TypeVar("Partial")
+
+# No task, and not the application either, merges more partial results than this.
+FAN_IN = 64
+PARTIALS_SCHEMA = "slot BIGINT, partial BINARY"
+
+
+def ship_with_tasks(*module_names: str) -> None:
+    """Send these modules' code along with the tasks that use it, so executors need only NumPy and Arrow."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def add_tuples(left: tuple, right: tuple) -> tuple:
+    """Merge two partial results that are tuples of sums."""
+    return tuple(a + b for a, b in zip(left, right, strict=True))
+
+
+def aggregate_batches(
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], Partial],
+    merge: Callable[[Partial, Partial], Partial] = add_tuples,
+) -> Partial | None:
+    """Summarise every Arrow batch of ``df`` and merge the summaries; ``None`` if there are no rows.
+
+    A task merges its own batches and passes on one partial result: plain numbers and arrays whose
+    size does not depend on the number of rows. Partial results are merged in a tree and always in
+    partition order, so a rerun on the same partitions gives the same floating-point sums.
+    """
+
+    def packed(slot: int, partial: Partial) -> dict:
+        return {"slot": pa.array([slot], pa.int64()), "partial": pa.array([pickle.dumps(partial)], pa.binary())}
+
+    def merged(partials: Iterable[tuple[int, bytes]]) -> Partial:
+        return reduce(merge, (pickle.loads(partial) for _, partial in sorted(partials)))
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = (summarise(batch) for batch in batches if batch.num_rows)
+        for first in summaries:
+            yield pa.record_batch(packed(TaskContext.get().partitionId(), reduce(merge, summaries, first)))
+
+    def merge_branch(branch: pa.Table) -> pa.Table:
+        slots = branch["slot"].to_pylist()
+        return pa.table(packed(slots[0] // FAN_IN, merged(zip(slots, branch["partial"].to_pylist()))))
+
+    partials, remaining = df.mapInArrow(summarise_partition, PARTIALS_SCHEMA), df.rdd.getNumPartitions()
+    while remaining > FAN_IN:
+        branches = partials.withColumn("branch", F.expr(f"slot DIV {FAN_IN}")).groupBy("branch")
+        partials, remaining = branches.applyInArrow(merge_branch, PARTIALS_SCHEMA), math.ceil(remaining / FAN_IN)
+    roots = partials.collect()
+    return merged(roots) if roots else None
+
+
+ship_with_tasks(__name__)

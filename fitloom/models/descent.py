@@ -1,0 +1,80 @@
+"""Minimising many independent convex objectives in step, so that they share each scan of the data."""
+
+from collections import deque
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+MEMORY = 10
+SUFFICIENT_DECREASE = 1e-4
+
+
+class Evaluation(NamedTuple):
+    """The value, gradient and, if affordable, Hessian of each objective; the first axis is the objective."""
+
+    value: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray | None
+
+
+def minimise(
+    evaluate: Callable[[np.ndarray, np.ndarray], Evaluation], start: np.ndarray, max_iterations: int, tolerance: float
+) -> np.ndarray:
+    """Improve each row of ``start`` by Newton steps, or by L-BFGS steps if there is no Hessian.
+
+    ``evaluate(points, which)`` is called once per iteration, for the objectives numbered ``which``
+    that still expect to fall by more than ``tolerance`` times their value. An objective whose step
+    did not help stays where it was and tries a shorter one in the next iteration.
+    """
+    points = start.copy()
+    value, gradient, hessian = evaluate(points, np.arange(len(points)))
+    lengths, history = np.ones(len(points)), deque(maxlen=MEMORY)
+    for _ in range(max_iterations):
+        directions = -(_quasi_newton(gradient, history) if hessian is None else _newton(gradient, hessian))
+        expected = -_dots(gradient, directions)
+        which = np.flatnonzero(expected > tolerance * value)
+        if not which.size:
+            break
+        steps = lengths[which, None] * directions[which]
+        trial = evaluate(points[which] + steps, which)
+        helped = trial.value <= value[which] - SUFFICIENT_DECREASE * lengths[which] * expected[which]
+        moved = which[helped]
+
+        change = np.zeros((2, *points.shape))
+        change[0, moved], change[1, moved] = steps[helped], trial.gradient[helped] - gradient[moved]
+        history.append(change)
+        points[moved] += steps[helped]
+        value[moved], gradient[moved] = trial.value[helped], trial.gradient[helped]
+        if hessian is not None:
+            hessian[moved] = trial.hessian[helped]
+        lengths[which] = np.where(helped, 1.0, lengths[which] / 4)
+    return points
+
+
+def _newton(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    return (np.linalg.pinv(hessian, hermitian=True) @ gradient[..., None])[..., 0]
+
+
+def _quasi_newton(gradient: np.ndarray, history: Sequence[np.ndarray]) -> np.ndarray:
+    """The L-BFGS two-loop recursion over past steps and gradient changes; the first step has length 1."""
+    result, scale, corrections = gradient.copy(), _inverse(np.sqrt(_dots(gradient, gradient))), []
+    for step, turn in reversed(history):
+        inverse_curvature = _inverse(_dots(step, turn))
+        share = inverse_curvature * _dots(step, result)
+        result -= share[:, None] * turn
+        corrections.append((step, turn, inverse_curvature, share))
+    for _, turn, inverse_curvature, _ in reversed(corrections):
+        scale = np.where(inverse_curvature > 0, _inverse(inverse_curvature * _dots(turn, turn)), scale)
+    result *= scale[:, None]
+    for step, turn, inverse_curvature, share in reversed(corrections):
+        result += (share - inverse_curvature * _dots(turn, result))[:, None] * step
+    return result
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _inverse(values: np.ndarray) -> np.ndarray:
+    return np.divide(1.0, values, out=np.zeros(len(values)), where=values > 0)

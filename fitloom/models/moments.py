@@ -1,0 +1,72 @@
+"""Means and co-moments of numeric columns: all that a linear regression or a PCA needs of the rows."""
+
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.models.batches import aggregate_batches, ship_with_tasks
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The row count, the column means and the sums of products of deviations from those means.
+
+    Moments of disjoint rows add up exactly, so one scan serves every fold and every penalty.
+    """
+
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @staticmethod
+    def of(values: np.ndarray) -> "Moments":
+        """The moments of a matrix's rows. A constant column gets a scatter of exactly zero."""
+        if not len(values):
+            return Moments.empty(values.shape[1])
+        shifted = values - values[0]
+        offset = shifted.mean(axis=0)
+        centred = shifted - offset
+        return Moments(len(values), values[0] + offset, centred.T @ centred)
+
+    @staticmethod
+    def empty(width: int) -> "Moments":
+        """The moments of no rows."""
+        return Moments(0, np.zeros(width), np.zeros((width, width)))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, gap = self.n + other.n, other.mean - self.mean
+        between = np.outer(gap, gap) * (self.n * other.n / n)
+        return Moments(n, self.mean + gap * (other.n / n), self.scatter + other.scatter + between)
+
+    def stddev(self, *, sample: bool) -> np.ndarray:
+        """Each column's sample or population standard deviation; 0 where it is undefined."""
+        return np.sqrt(np.diag(self.scatter) / max(self.n - sample, 1))
+
+
+def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column, n_groups: int) -> list[Moments]:
+    """The moments of finite ``columns`` for each value of ``group``, an integer below ``n_groups``."""
+
+    def summarise(batch: pa.RecordBatch) -> list[tuple]:
+        groups = batch.column(0).to_numpy()
+        values = np.column_stack([column.to_numpy() for column in batch.columns[1:]]).astype(float, copy=False)
+        return [astuple(Moments.of(values[groups == number])) for number in range(n_groups)]
+
+    def merge(left: list[tuple], right: list[tuple]) -> list[tuple]:
+        return [astuple(Moments(*a) + Moments(*b)) for a, b in zip(left, right)]
+
+    found = aggregate_batches(df.select(group.cast("int").alias("_group"), *columns), summarise, merge)
+    return [Moments(*fields) for fields in found] if found else [Moments.empty(len(columns))] * n_groups
+
+
+def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of finite ``columns`` over the whole table, in one scan and without a shuffle."""
+    return moments_by_group(df, columns, F.lit(0), 1)[0]
+
+
+ship_with_tasks(__name__)
