@@ -34,8 +34,10 @@ def aggregate_batches(
     df: DataFrame,
     summarise: Callable[[pa.RecordBatch], Partial],
     merge: Callable[[Partial, Partial], Partial] = add_tuples,
+    *,
+    max_rows: int = 10_000,
 ) -> Partial | None:
-    """Summarise every Arrow batch of ``df`` and merge the summaries; ``None`` if there are no rows.
+    """Summarise ``df`` in Arrow batches of up to ``max_rows`` and merge the summaries; ``None`` without rows.
 
     A task merges its own batches and passes on one partial result: plain numbers and arrays whose
     size does not depend on the number of rows. Partial results are merged in a tree and always in
@@ -49,7 +51,8 @@ def aggregate_batches(
         return reduce(merge, (pickle.loads(partial) for _, partial in sorted(partials)))
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = (summarise(batch) for batch in batches if batch.num_rows)
+        pieces = (batch.slice(first, max_rows) for batch in batches for first in range(0, batch.num_rows, max_rows))
+        summaries = map(summarise, pieces)
         for first in summaries:
             yield pa.record_batch(packed(TaskContext.get().partitionId(), reduce(merge, summaries, first)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import exceeds
 from fitloom.models.classes import training_classes
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import training_rows
+from fitloom.runtime import MIN_ROWS_PER_MLLIB_TASK, training_rows
 
 BINARY_CLASSES = (0.0, 1.0)
 
@@ -65,7 +65,7 @@ def training_set(
     if label in features:
         raise ValueError(f"the label {label!r} must not be a feature")
     extras = [name for name in (order_by, weight) if name]
-    with training_rows(train.select(*extras, *features, label), order_by) as rows:
+    with training_rows(train.select(*extras, *features, label), MIN_ROWS_PER_MLLIB_TASK, order_by) as rows:
         classes = list(classes or training_classes(rows, label))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         # Stating the number of classes saves MLlib a scan and keeps a class that training lacks.

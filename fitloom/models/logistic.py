@@ -16,8 +16,11 @@ from fitloom.models.matrices import Rows, as_rows
 
 # Up to this many features a Hessian per model is cheap, and Newton's method needs few scans.
 MAX_NEWTON_WIDTH = 64
-# Models handled at once within a batch, few enough for their margins to stay in the CPU cache.
-MODELS_PER_STEP = 8
+# Rows and models handled at once, few enough for their margins to stay in the CPU cache.
+ROWS_PER_STEP = 2_500
+MODELS_PER_STEP = 24
+# This many factors between 1 and 2 can be multiplied without overflow.
+FACTORS_PER_LOG = 500
 TOLERANCE = 1e-9
 
 
@@ -58,7 +61,7 @@ def fit_logistic_family(
     def evaluate(points: np.ndarray, which: np.ndarray) -> Evaluation:
         roles, (weights, intercepts) = family.roles[which], in_own_units(points, which)
         loss, slope, intercept_slope, products = aggregate_batches(
-            rows, lambda batch: _loss_sums(batch, roles, weights, intercepts)
+            rows, lambda batch: _loss_sums(batch, roles, weights, intercepts), max_rows=ROWS_PER_STEP
         )
         share, penalty = row_shares[which], penalties[which]
         slope = np.column_stack([(slope - intercept_slope[:, None] * means[which]) * scales[which], intercept_slope])
@@ -81,14 +84,16 @@ def _loss_sums(batch: pa.RecordBatch, roles: np.ndarray, weights: np.ndarray, in
     parts = []
     for first in range(0, len(roles), MODELS_PER_STEP):
         models = slice(first, first + MODELS_PER_STEP)
-        signs = roles[models].astype(float).take(groups, axis=1)
-        wrongness = -signs * (features.dot(weights[models]) + intercepts[models, None])
-        # Written around exp(-|margin|), which cannot overflow.
-        tail = np.exp(-np.abs(wrongness))
-        loss = (np.log1p(tail) + np.maximum(wrongness, 0)) * (signs != 0)
-        slope = -signs * np.where(wrongness > 0, 1.0, tail) / (1 + tail)
-        miss = np.abs(slope)
-        parts.append((loss.sum(1), features.weighted_sums(slope), slope.sum(1), (miss * (1 - miss)) @ products))
+        away = -roles[models].astype(float).take(groups, axis=1)
+        wrongness = away * (features.dot(weights[models]) + intercepts[models, None])
+        # Written around exp(-|margin|), which cannot overflow. It is 0 for rows that a model must not see.
+        size = np.abs(wrongness)
+        divisor = np.exp(-size) * np.abs(away) + 1
+        logs = np.log(np.multiply.reduceat(divisor, np.arange(0, len(groups), FACTORS_PER_LOG), axis=1))
+        loss = logs.sum(axis=1) + (size + wrongness).sum(axis=1) / 2
+        likelier = 1 / divisor
+        slope = away * (np.copysign(likelier - 0.5, wrongness) + 0.5)
+        parts.append((loss, features.weighted_sums(slope), slope.sum(axis=1), (likelier - likelier**2) @ products))
     return tuple(np.concatenate(part) for part in zip(*parts))
 
 

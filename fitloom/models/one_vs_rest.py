@@ -12,7 +12,7 @@ from fitloom.models.classes import training_classes
 from fitloom.models.logistic import LogisticFamily, fit_logistic_family
 from fitloom.models.matrices import as_rows
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import training_rows
+from fitloom.runtime import MIN_ROWS_PER_NUMPY_TASK, training_rows
 
 # A variance below this share of the squared mean is the rounding error of a constant feature.
 CONSTANT = 1e-13
@@ -43,7 +43,7 @@ def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterati
     As in MLlib, the L2 ``penalty`` applies to the weights of features scaled to unit sample
     standard deviation. The number of scans does not grow with the number of classes.
     """
-    with training_rows(train.select(label, "features")) as labelled:
+    with training_rows(train.select(label, "features"), MIN_ROWS_PER_NUMPY_TASK) as labelled:
         classes = training_classes(labelled, label)
         rows = labelled.select((F.array_position(F.lit(classes), F.col(label)) - 1).alias("group"), "features")
         class_sizes, means, stddevs = _describe(rows, len(classes))

@@ -15,7 +15,7 @@ from fitloom.functions import text
 from fitloom.functions.vectors import from_ml_sparse, sparse_vector
 from fitloom.models.stored import StoredModel
 from fitloom.operators.terms import vocabulary
-from fitloom.runtime import training_rows
+from fitloom.runtime import MIN_ROWS_PER_MLLIB_TASK, training_rows
 
 TOKENIZERS = {"whitespace": text.whitespace_tokens, "words": text.words, "content": text.content_terms}
 
@@ -93,6 +93,7 @@ class TfIdfTrainingSet:
 def tfidf_training_set(train: DataFrame, to_terms: Sequence[Transformer], width: int) -> Iterator[TfIdfTrainingSet]:
     """Tokenise and hash ``train`` once, and learn the inverse document frequencies from it alone."""
     counting = [*to_terms, hashed_counts(width)]
-    with training_rows(PipelineModel(counting).transform(train).select("label", "counts")) as rows:
+    counts = PipelineModel(counting).transform(train).select("label", "counts")
+    with training_rows(counts, MIN_ROWS_PER_MLLIB_TASK) as rows:
         weighting = IDF(inputCol="counts", outputCol="features").fit(rows)
         yield TfIdfTrainingSet(weighting.transform(rows), [*counting, weighting])

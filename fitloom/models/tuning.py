@@ -23,7 +23,7 @@ from fitloom.models.matrices import as_arrow_lists, as_rows
 from fitloom.models.stored import StoredModel
 from fitloom.models.text_features import SparseFeatures, hashed_counts
 from fitloom.operators.curves import curve_areas
-from fitloom.runtime import concurrently, training_rows
+from fitloom.runtime import MIN_ROWS_PER_NUMPY_TASK, concurrently, training_rows
 
 
 @dataclass(eq=False)
@@ -82,7 +82,7 @@ def search_tfidf_logistic(
         (2 * fold + F.col("label")).cast("int").alias("group"),
         *(from_ml_sparse(f"counts_{width}").alias(f"counts_{width}") for width in widths),
     )
-    with training_rows(vectors) as rows:
+    with training_rows(vectors, MIN_ROWS_PER_NUMPY_TASK) as rows:
         of_width = {width: rows.select("group", F.col(f"counts_{width}").alias("features")) for width in widths}
         fit = partial(_fit_models, n_folds=n_folds, max_iterations=max_iterations)
 

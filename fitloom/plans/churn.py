@@ -47,7 +47,7 @@ def logistic_model_job(churn_accounts: DataFrame) -> JobResult:
     """Estimate the probability of churn by maximum likelihood."""
     train, test = SPLIT.sides(labelled_accounts(churn_accounts, LOGISTIC_FEATURES))
     with training_set(train, LOGISTIC_FEATURES, "label", classes=BINARY_CLASSES) as data:
-        model = data.fit(LogisticRegression(maxIter=200, tol=1e-9))
+        model = data.fit(LogisticRegression(maxIter=200))
     return JobResult(
         model.transform(test).select("row_id", "label", *binary_verdict()),
         evaluations=binary_evaluations("probability"),

@@ -14,7 +14,7 @@ from fitloom.operators.frequencies import value_counts
 from fitloom.operators.profiling import infer_text_types
 from fitloom.operators.splitting import HashSplit, bernoulli_sample, distinct_labels_per_side, label_overlap
 from fitloom.plans.results import JobResult
-from fitloom.runtime import new_work_dir
+from fitloom.runtime import new_work_dir, spread
 from fitloom.sources.tables import read_table, write_table
 
 SPLIT = HashSplit("record_id", seed=9_999_999_999, train_percent=70)
@@ -33,7 +33,7 @@ def typed_load_job(flights: DataFrame, output_dir: str) -> JobResult:
     used = flights.drop(*UNUSED_COLUMNS)
     numeric_text = [name for name in text_columns(used) if name not in CODE_COLUMNS]
     return JobResult(
-        write_table(parse_numbers(used, numeric_text, INTEGER), output_dir, "typed_flights"),
+        write_table(parse_numbers(spread(used), numeric_text, INTEGER), output_dir, "typed_flights"),
         reports={"conversion_failures": lambda: conversion_failures(used, numeric_text, INTEGER)},
     )
 
@@ -50,7 +50,7 @@ def flight_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split_job(flights: DataFrame, output_dir: str) -> JobResult:
     """Store a 70/30 split with all columns, a folder per side. Copies of a record share a side."""
-    assigned = SPLIT.assign(flights.withColumn("bucket", SPLIT.bucket()))
+    assigned = SPLIT.assign(spread(flights).withColumn("bucket", SPLIT.bucket()))
     stored = write_table(assigned, output_dir, "split_flights", partition_by="split")
     return JobResult(
         stored.select("record_id", "bucket", "split"), evaluations={"side_sizes": lambda rows: value_counts(rows, "split")}

@@ -36,7 +36,7 @@ def parse_lines(sms_lines: DataFrame) -> DataFrame:
 
 def all_messages(sms_lines: DataFrame) -> DataFrame:
     """The ``line_id``, ``label`` and ``content`` of every line that has a message, whatever its tag."""
-    return parse_lines(sms_lines.where(F.col("line").contains("\t"))).select("line_id", "label", "content")
+    return parse_lines(spread(sms_lines).where(F.col("line").contains("\t"))).select("line_id", "label", "content")
 
 
 def labelled_messages(sms_lines: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def sms_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_messages(spread(read_table(spark, data_dir, "sms_lines")))
+    return all_messages(read_table(spark, data_dir, "sms_lines"))
 
 
 def _read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ from fitloom.operators.profiling import column_summary
 from fitloom.operators.terms import remove_stop_words
 from fitloom.plans.messages import HASHED_SLOTS, SPLIT, class_sizes, labelled_messages
 from fitloom.plans.results import JobResult, binary_evaluations, stacked
-from fitloom.runtime import concurrently, materialize, small_table, training_rows
+from fitloom.runtime import cached, concurrently, materialize, small_table
 from fitloom.sources.tables import read_table
 
 PREDICTIONS_VIEW = "spam_predictions"
 WIDE_HASHED_SLOTS = 2**18
 N_COMPONENTS = 100
+# Every iteration is a pass over the messages, so a fit stops once its loss improves by less than this.
+TOLERANCE = 1e-3
 
 GRID_WIDTHS = (1_000, 5_000, 10_000)
 GRID_PENALTIES = (1.0, 0.1, 0.03, 0.01)
@@ -51,7 +53,7 @@ def sms_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_linear_models(messages: DataFrame) -> JobResult:
     """Fit a logistic and a support-vector model on the hashed TF-IDF of labelled ``terms``, and score the test side."""
     train, test = SPLIT.sides(messages)
-    settings = {"regParam": 0.001, "maxIter": 100, "standardization": False}
+    settings = {"regParam": 0.001, "maxIter": 100, "tol": TOLERANCE, "standardization": False}
     classifiers = {"logistic": LogisticRegression(**settings), "svm": LinearSVC(**settings)}
     with tfidf_training_set(train, [], HASHED_SLOTS) as data:
         models = concurrently(train.sparkSession, {name: partial(data.fit, kind) for name, kind in classifiers.items()})
@@ -78,7 +80,9 @@ def spam_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_spam_filter(train: DataFrame, *, width: int, penalty: float, max_iterations: int) -> PipelineModel:
     """One model from raw ``content`` to a verdict: tokens, hashed counts, IDF weights and logistic regression."""
     with tfidf_training_set(train, [Tokenizer("content", "whitespace")], width) as data:
-        return data.fit(LogisticRegression(regParam=penalty, maxIter=max_iterations, standardization=False))
+        return data.fit(
+            LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=TOLERANCE, standardization=False)
+        )
 
 
 def tfidf_classifier_job(sms_lines: DataFrame) -> JobResult:
@@ -143,7 +147,7 @@ def pca_classifier_job(sms_lines: DataFrame) -> JobResult:
     with tfidf_training_set(train, [Tokenizer("content", "words")], HASHED_SLOTS) as data:
         projection = fit_sparse_pca(SparseFeatures().transform(data.rows), HASHED_SLOTS, N_COMPONENTS)
         reduction = [SparseFeatures(), projection, MlFeatures("components")]
-        with training_rows(PipelineModel(reduction).transform(data.rows).select("label", "features")) as reduced:
+        with cached(PipelineModel(reduction).transform(data.rows).select("label", "features")) as reduced:
             classifier = LogisticRegression(regParam=0.001, maxIter=10, standardization=False).fit(reduced)
     model = PipelineModel([*data.stages, *reduction, classifier])
     matrix_sizes = [

@@ -18,7 +18,9 @@ Key = TypeVar("Key")
 Value = TypeVar("Value")
 
 # An iterative fit launches its tasks hundreds of times, so a task must be worth launching.
-MIN_ROWS_PER_TASK = 10_000
+# MLlib's passes are lighter than the NumPy ones, and gain a shuffle as soon as they have two tasks.
+MIN_ROWS_PER_NUMPY_TASK = 5_000
+MIN_ROWS_PER_MLLIB_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -52,9 +54,6 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of the block; lost parts are recomputed."""
-    if df.storageLevel.useMemory or df.storageLevel.useDisk:
-        yield df
-        return
     try:
         yield df.persist()
     finally:
@@ -64,32 +63,31 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that feeds expensive per-row work.
 
-    A scan that already has more partitions than there are cores is left alone, so large inputs
-    are never shuffled for this.
+    A scan that already has a partition per core is left alone, so a large input is never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.isStreaming or df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 @contextmanager
-def training_rows(df: DataFrame, order_by: str | None = None) -> Iterator[DataFrame]:
-    """Cache the input of an iterative fit in partitions that suit many short passes.
+def training_rows(df: DataFrame, min_rows_per_task: int, order_by: str | None = None) -> Iterator[DataFrame]:
+    """Compute the input of an iterative fit once, and cache it in partitions that suit many short passes.
+
+    The cache is backed by a checkpoint, so losing an executor halfway through a fit costs a file
+    read rather than the preparation of its rows.
 
     ``order_by`` names a unique key. Rows are then placed and sorted by it, which makes learners
     that draw random numbers per partition repeatable whatever the layout of the source files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    with cached(df) as rows:
-        n_rows, partitions = rows.count(), rows.rdd.getNumPartitions()
-        tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        if order_by:
-            arranged = rows.repartition(tasks, order_by).sortWithinPartitions(order_by)
-        elif partitions > cores or partitions == tasks == 1:
-            arranged = rows
-        else:
-            arranged = rows.repartition(tasks)
-        with cached(arranged) as ready:
-            yield ready
+    rows, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    n_rows, partitions = rows.count(), rows.rdd.getNumPartitions()
+    tasks = max(1, min(cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    if order_by:
+        rows = rows.repartition(tasks, order_by).sortWithinPartitions(order_by)
+    elif partitions <= cores:
+        rows = rows.coalesce(1) if tasks == 1 else rows.repartition(tasks)
+    with cached(rows) as ready:
+        yield ready
 
 
 def concurrently(spark: SparkSession, steps: Mapping[Key, Callable[[], Value]]) -> dict[Key, Value]:

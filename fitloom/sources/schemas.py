@@ -37,3 +37,6 @@ HOUSE_SALES = """
     sqft_above DOUBLE, sqft_basement DOUBLE, yr_built DOUBLE, yr_renovated DOUBLE,
     zipcode DOUBLE, latitude DOUBLE, longitude DOUBLE, sqft_living15 DOUBLE, sqft_lot15 DOUBLE
 """
+
+# A stream cannot infer its schema from files that have yet to arrive.
+STREAM_SCHEMAS = {"flights": FLIGHTS, "forum_posts": FORUM_POSTS, "sms_lines": LINES}
