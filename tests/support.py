@@ -90,3 +90,10 @@ def area_under_roc(labels, scores) -> float:
     positive = np.asarray(labels) == 1
     ranks, n_pos, n_neg = pd.Series(np.asarray(scores)).rank().to_numpy(), positive.sum(), (~positive).sum()
     return float((ranks[positive].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg))
+
+
+def sparse_table(spark, points: np.ndarray):
+    """The rows of a matrix as a table of ``key`` and sparse ``features``."""
+    records = [(key, (len(row), row.nonzero()[0].tolist(), row[row != 0].tolist())) for key, row in enumerate(points)]
+    schema = "key INT, features STRUCT<size: INT, indices: ARRAY<INT>, values: ARRAY<DOUBLE>>"
+    return spark.createDataFrame(records, schema)
