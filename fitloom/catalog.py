@@ -25,7 +25,7 @@ from fitloom.streaming import flights as flight_streams
 from fitloom.streaming import posts as post_streams
 from fitloom.streaming import spam as spam_streams
 
-# Jobs with side outputs. Their parameters are named after the tables they read.
+# Jobs with side outputs. Their parameters are named after the tables they read; keyword-only ones are settings.
 JOBS: dict[str, Callable] = {
     "churn_logistic_model": churn.logistic_model_job,
     "churn_split_profile": churn.split_profile_job,
@@ -42,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "flower_pca_elbow": flowers.pca_elbow_job,
     "house_mean_imputation": houses.mean_imputation_job,
     "house_price_regression": houses.price_regression_job,
+    "house_price_variants": houses.price_variants_job,
     "life_expectancy_quantiles": life_expectancy.quantiles_job,
     "outlet_sales_cleaning": outlets.cleaning_job,
     "outlet_sales_segments": outlets.segments_job,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable] = {
     "sms_naive_bayes": spam.naive_bayes_job,
     "sms_stratified_split": messages.stratified_split_job,
     "spam_grid_search": spam.grid_search_job,
+    "spam_lemma_models": spam.lemma_models_job,
     "spam_linear_models": spam.linear_models_job,
     "spam_pca_classifier": spam.pca_classifier_job,
     "spam_tfidf_classifier": spam.tfidf_classifier_job,
@@ -111,6 +113,7 @@ SINGLE_TABLE_JOBS: tuple[Callable, ...] = (
     outlets.outlet_category_frequencies,
     outlets.outlet_one_hot_features,
     outlets.outlet_scaled_categories,
+    outlets.outlet_summary_table,
     outlets.outlet_unseen_categories,
     pens.pen_kmeans_rounds,
     pens.pen_strokes_load,
@@ -118,6 +121,7 @@ SINGLE_TABLE_JOBS: tuple[Callable, ...] = (
     posts.post_bag_of_words,
     posts.post_text_cleaning,
     posts.post_vocabulary,
+    spam.sms_term_evidence,
     wine.wine_correlation_matrix,
     wine.wine_standardized_features,
 )

@@ -1,107 +1,91 @@
-"""Running a job from the command line and storing its result, reports and models."""
+"""The ``fitloom`` command."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fitloom.catalog import CATALOG
-from fitloom.plans.results import JobResult
+from fitloom.plans.input_checks import profile_job
+from fitloom.runner import UsageError, job_settings, run_job
 from fitloom.session import build_session
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
-from fitloom.sources.schemas import STREAM_SCHEMAS
-from fitloom.sources.tables import read_table, stream_table
-
-
-class UsageError(ValueError):
-    """The inputs given do not fit the job."""
-
-
-def run_job(
-    spark: SparkSession,
-    name: str,
-    output_dir: str,
-    *,
-    data_dir: str | None = None,
-    raw_files: Mapping[str, str] | None = None,
-    n_rows: int | None = None,
-) -> dict[str, DataFrame]:
-    """Run the job ``name``, store all it produces under ``output_dir``, and return the stored tables.
-
-    An input table comes from its delivered text files if ``raw_files`` has a path for it, and
-    otherwise from the Parquet tables in ``data_dir``.
-    """
-    job, raw_files = CATALOG[name], raw_files or {}
-    parameters = list(inspect.signature(job).parameters)
-    if unused := sorted(set(raw_files) - set(parameters)):
-        raise UsageError(f"{name} does not read raw files of {', '.join(unused)}")
-
-    def argument(parameter: str):
-        if parameter in ("spark", "output_dir"):
-            return spark if parameter == "spark" else output_dir
-        if parameter == "n_rows":
-            if n_rows is None:
-                raise UsageError(f"{name} needs --rows")
-            return n_rows
-        if parameter in raw_files:
-            return read_raw(spark, parameter, raw_files[parameter])
-        if data_dir is None:
-            raise UsageError(f"{name} needs --data" + (f" or --raw {parameter}=PATH" if parameter in RAW_FORMATS else ""))
-        if parameter == "data_dir":
-            return data_dir
-        table = parameter.removesuffix("_stream")
-        if table != parameter:
-            return stream_table(spark, data_dir, table, STREAM_SCHEMAS[table])
-        return read_table(spark, data_dir, table)
-
-    result = job(*map(argument, parameters))
-    return (result if isinstance(result, JobResult) else JobResult(result)).publish(output_dir)
-
-
-def _raw_file(text: str) -> tuple[str, str]:
-    table, _, path = text.partition("=")
-    if table not in RAW_FORMATS or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with a table among {', '.join(RAW_FORMATS)}")
-    return table, path
+from fitloom.sources.tables import write_table
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Parse the command line and carry out its command."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fitloom").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description="Profile, clean, model and evaluate tables on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the jobs")
-    run = commands.add_parser("run", help="run one job")
+    commands = parser.add_subparsers(required=True)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder for everything that is stored")
+    output.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows of each table")
+
+    commands.add_parser("list", help="describe the jobs and their settings").set_defaults(command=_list)
+
+    run = commands.add_parser("run", parents=[output], help="run one job")
     run.add_argument("job", choices=CATALOG, metavar="JOB", help="a name from 'list'")
-    run.add_argument("--output", required=True, help="folder for the result, reports and models")
     run.add_argument("--data", help="folder of the input tables, each called NAME.parquet")
-    run.add_argument(
-        "--raw", type=_raw_file, action="append", default=[], metavar="TABLE=PATH", help="read a table from text files"
-    )
-    run.add_argument("--rows", type=int, help="number of rows, for random_columns_report")
-    run.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows of each table")
+    repeatable = {"type": _assignment, "action": "append", "default": []}
+    run.add_argument("--raw", **repeatable, metavar="TABLE=PATH", help="read a table from its text files")
+    run.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="change one of the job's settings")
+    run.set_defaults(command=_run)
+
+    ingest = commands.add_parser("ingest", parents=[output], help="store delivered text files as an input table")
+    ingest.add_argument("table", choices=RAW_FORMATS, metavar="TABLE", help=", ".join(RAW_FORMATS))
+    ingest.add_argument("path", metavar="PATH", help="a text file or a folder of them")
+    ingest.set_defaults(command=_ingest)
+
+    profile = commands.add_parser("profile", parents=[output], help="summarise any Parquet table")
+    profile.add_argument("path", metavar="PATH", help="a Parquet file or a folder of them")
+    profile.set_defaults(command=_profile)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """The ``fitloom`` command."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in CATALOG.items():
-            print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
-        return
-    try:
-        stored = run_job(
-            build_session(f"fitloom {options.job}"),
-            options.job,
-            options.output,
-            data_dir=options.data,
-            raw_files=dict(options.raw),
-            n_rows=options.rows,
-        )
-    except UsageError as error:
-        parser.error(str(error))
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"expected a name, '=' and a value, not {text!r}")
+    return name, value
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in CATALOG.items():
+        print(name, *(f"[{setting}={default}]" for setting, default in job_settings(name).items()))
+        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    spark = build_session(f"fitloom {options.job}")
+    inputs = {"data_dir": options.data, "raw_files": dict(options.raw), "settings": dict(options.set)}
+    _announce(run_job(spark, options.job, options.output, **inputs), options.show)
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    table = read_raw(build_session("fitloom ingest"), options.table, options.path)
+    _announce({options.table: write_table(table, options.output, options.table)}, options.show)
+
+
+def _profile(options: argparse.Namespace) -> None:
+    table = build_session("fitloom profile").read.parquet(options.path)
+    _announce(profile_job(table).publish(options.output), options.show)
+
+
+def _announce(stored: Mapping[str, DataFrame], n_rows: int) -> None:
     for name, table in stored.items():
         print(f"stored {name}")
-        if options.show:
-            table.show(options.show)
+        if n_rows:
+            table.show(n_rows)

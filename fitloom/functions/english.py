@@ -10,7 +10,7 @@ from fitloom.functions.sql import text_literal
 # Words whose full stop does not end a sentence.
 ABBREVIATIONS = "approx dept dr e.g etc i.e jr mr mrs ms prof sr st tel vs".split()
 
-# The closed word classes. A determiner or preposition announces a noun, the other two a verb.
+# The closed word classes. A determiner announces a noun, and a subject or auxiliary a verb.
 DETERMINERS = "a an another any each every his its my no our some the their these those your".split()
 PREPOSITIONS = "about after at before by for from in into of off on over under until with without".split()
 SUBJECTS = "he i she they we who you".split()
@@ -73,6 +73,9 @@ CLIPPED_AUXILIARIES = {"can": "ca", "will": "wo"}
 UNINFLECTED = """always anything downstairs during evening everything hundred morning news nothing perhaps
     series something sometimes upstairs""".split()
 
+# What a word's neighbours can say about its class.
+CONTEXTS = ("plain", "after_determiner", "after_subject", "in_comparison")
+
 
 def _one_of(words: Iterable[str]) -> str:
     return "|".join(word.replace(".", r"\.") for word in words)
@@ -81,13 +84,14 @@ def _one_of(words: Iterable[str]) -> str:
 _ABBREVIATION = rf"(?i:{_one_of(ABBREVIATIONS)})\."
 _CLITIC = r"(?i:n't|'(?:s|m|d|ll|re|ve))(?![\p{L}\p{N}])"
 _SENTENCE_BREAK = (
-    r"(?:(?<=[.!?…])|(?<=[.!?…][\"')\]”’]))"
+    r"(?=\s)(?:(?<=[.!?…])|(?<=[.!?…][\"')\]”’]))"
     rf"(?<!(?<![\p{{L}}\p{{N}}])(?:{_ABBREVIATION}|[A-HJ-Z]\.))\s+"
     r"|(?<=[。！？])(?![。！？])\s*"
 )
-# The first alternative that fits wins.
+# The first alternative that fits wins. The first one is only a shortcut for the commonest case.
 _TOKEN = "|".join(
     (
+        r"[A-Za-z]++(?= )(?<!(?i:not|na|ta))",
         r"(?:https?://|www\.)\S*[\p{L}\p{N}/]",
         r"[\w.+-]{1,64}+@[\w-]++(?:\.[\w-]++)++",
         _ABBREVIATION,
@@ -103,8 +107,9 @@ _TOKEN = "|".join(
 
 
 def sentences(text: Column | str) -> Column:
-    """The text's sentences in order. One ends at closing punctuation, unless that belongs to an abbreviation or initial."""
-    return F.filter(F.transform(F.split(text, _SENTENCE_BREAK), lambda piece: F.trim(piece)), lambda s: s.rlike(r"\S"))
+    """The text's sentences in order. Closing punctuation ends one, except in an abbreviation or an initial."""
+    pieces = F.transform(F.split(text, _SENTENCE_BREAK), lambda piece: F.trim(piece))
+    return F.filter(pieces, lambda piece: piece.rlike(r"\S"))
 
 
 def treebank_tokens(sentence: Column | str) -> Column:
@@ -112,7 +117,7 @@ def treebank_tokens(sentence: Column | str) -> Column:
 
     Links, e-mail addresses, numbers such as ``3.50`` and hyphenated words stay whole.
     """
-    return F.regexp_extract_all(F.translate(sentence, "’", "'"), F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(F.replace(sentence, F.lit("’"), F.lit("'")), F.lit(f"(?! )(?:{_TOKEN})"), 0)
 
 
 def is_term(token: Column) -> Column:
@@ -128,8 +133,18 @@ def _forms(table: dict[str, str]) -> list[str]:
     return " ".join(table.values()).split()
 
 
-def word_class(word: str, previous: str, following: str) -> Column:
-    """Guess a lower-case word's class from closed lists, its neighbours in the sentence and its ending.
+def word_context(word: str, previous: str, following: str) -> Column:
+    """Which of the ``CONTEXTS`` a lower-case word stands in, given its neighbours in the sentence."""
+    return F.expr(f"""CASE
+        WHEN {following} = 'than' AND {word} LIKE '%___er' OR {previous} = 'the' AND {word} LIKE '%___est'
+            THEN 'in_comparison'
+        WHEN {_is_in(previous, DETERMINERS)} THEN 'after_determiner'
+        WHEN {_is_in(previous, [*SUBJECTS, *AUXILIARIES])} THEN 'after_subject'
+        ELSE 'plain' END""")
+
+
+def word_class(word: str, context: str) -> Column:
+    """Guess a lower-case word's class from closed lists, its ``word_context`` and its ending.
 
     The result is ``number``, ``function``, ``verb``, ``noun``, ``adjective`` or ``adverb``.
     """
@@ -138,12 +153,10 @@ def word_class(word: str, previous: str, following: str) -> Column:
         WHEN {word} RLIKE '[0-9]' THEN 'number'
         WHEN {_is_in(word, closed)} THEN 'function'
         WHEN {_is_in(word, UNINFLECTED)} THEN 'noun'
-        WHEN {_is_in(word, _forms(IRREGULAR_ADJECTIVES))}
-            OR {word} LIKE '%___er' AND {following} = 'than'
-            OR {word} LIKE '%___est' AND {previous} = 'the' THEN 'adjective'
-        WHEN {_is_in(previous, DETERMINERS)} AND {word} NOT LIKE '%ed' THEN 'noun'
-        WHEN {_is_in(previous, [*SUBJECTS, *AUXILIARIES])} OR {_is_in(word, _forms(IRREGULAR_VERBS))}
-            OR {word} RLIKE '[aeiouy].*(?:ing|(?<!e)ed)$' THEN 'verb'
+        WHEN {context} = 'in_comparison' OR {_is_in(word, _forms(IRREGULAR_ADJECTIVES))} THEN 'adjective'
+        WHEN {context} = 'after_determiner' AND {word} NOT LIKE '%ed' THEN 'noun'
+        WHEN {context} = 'after_subject' OR {_is_in(word, _forms(IRREGULAR_VERBS))}
+            OR {word} RLIKE '^[^aeiouy]*+[aeiouy].*(?:ing|(?<!e)ed)$' THEN 'verb'
         WHEN {word} LIKE '%___ly' THEN 'adverb'
         ELSE 'noun' END""")
 
@@ -169,9 +182,9 @@ def lemma_candidates(word: str, kind: str) -> Column:
     def suffixed(suffix: str) -> str:
         stem = f"regexp_replace({word}, '(?:{suffix})$', '')"
         single = f"regexp_replace({stem}, '.$', '')"
-        return rf"""WHEN {word} RLIKE '[aeiouy].*(?:{suffix})$' THEN CASE
+        return rf"""WHEN {word} RLIKE '^[^aeiouy]*+[aeiouy].*(?:{suffix})$' THEN CASE
             WHEN {stem} RLIKE '..i$' AND {word} NOT LIKE '%ing' THEN array(concat({single}, 'y'), concat({stem}, 'e'))
-            WHEN {stem} RLIKE r'..([bdgmnprt])\1$|[aeiou].+ell$' THEN array({single}, {stem})
+            WHEN {stem} RLIKE r'..([bdgmnprt])\1$|^[^aeiou]*+[aeiou].+ell$' THEN array({single}, {stem})
             WHEN {stem} RLIKE '(?:[cuv]|[^aeiou]at|[bcdgpt]l|[^z]z|[^s]s|[dr]g)$|^[^aeiou]*[aeiou][^aeiouwxy]$'
                 THEN array(concat({stem}, 'e'), {stem})
             ELSE array({stem}, concat({stem}, 'e')) END"""

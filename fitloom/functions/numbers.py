@@ -58,3 +58,8 @@ def exceeds(value: Column | str, threshold: float) -> Column:
 def ratio_or_zero(numerator: Column | str, divisor: Column | str) -> Column:
     """The quotient, with 0.0 where the divisor is zero."""
     return F.coalesce(F.try_divide(numerator, divisor), F.lit(0.0))
+
+
+def binary_label(column: str, positive: object) -> Column:
+    """1.0 where the column is exactly ``positive``, else 0.0; null stays null."""
+    return (F.col(column) == positive).cast("double")

@@ -4,6 +4,8 @@ Expressions that repeat over many columns are written as SQL text, because Spark
 string much faster than Python can build the same tree call by call.
 """
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """Return ``name`` as an identifier, whatever characters it holds."""
@@ -20,6 +22,11 @@ def double_literal(number: float) -> str:
     return f"CAST('{float(number)!r}' AS DOUBLE)"
 
 
+def array_literal(values: Iterable, element_type: str = "STRING") -> str:
+    """Return texts, numbers, booleans or dates as an array literal of the given type."""
+    return f"CAST(array({', '.join(text_literal(str(value)) for value in values)}) AS ARRAY<{element_type}>)"
+
+
 def is_finite(name: str) -> str:
     """Return a condition that holds unless the numeric column is null, NaN or infinite."""
     return f"abs(CAST({quoted(name)} AS DOUBLE)) < CAST('inf' AS DOUBLE)"

@@ -29,13 +29,15 @@ def without_links(text: Column | str) -> Column:
     return F.regexp_replace(text, LINK, "")
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column | str, *, keep_link_words: bool = False) -> Column:
     """The text without links, punctuation, numbers and words of one or two characters.
 
-    Links go first, while their punctuation still identifies them. Whatever lay between two
-    remaining words, or at either end, becomes one space.
+    Links go first, while their punctuation still identifies them; with ``keep_link_words`` they
+    fall apart into words instead. Whatever lay between two remaining words, or at either end,
+    becomes one space.
     """
-    return F.regexp_replace(F.regexp_replace(without_links(text), _NOISE_WORD, ""), "[^A-Za-z0-9]+", " ")
+    source = text if keep_link_words else without_links(text)
+    return F.regexp_replace(F.regexp_replace(source, _NOISE_WORD, ""), "[^A-Za-z0-9]+", " ")
 
 
 def content_terms(text: Column | str) -> Column:

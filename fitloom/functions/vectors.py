@@ -22,9 +22,9 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.struct(F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
 
 
-def from_ml_sparse(vector: Column | str) -> Column:
+def from_ml_sparse(vector: str) -> Column:
     """The sparse vector held by an MLlib vector column, such as the output of ``HashingTF``."""
-    return F.unwrap_udt(vector).dropFields("type")
+    return F.struct(*(F.unwrap_udt(vector)[field].alias(field) for field in ("size", "indices", "values")))
 
 
 def euclidean_length(columns: Iterable[str]) -> Column:

@@ -1,12 +1,45 @@
-"""Finding the classes of a label column."""
+"""Numbering the classes of a label column of any type, and turning the numbers back into labels."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql import array_literal
+from fitloom.models.stored import StoredModel
+from fitloom.runtime import cached, divide, materialize, small_table, task_count
+
+logger = logging.getLogger(__name__)
 
 # A model holds parameters for every class, so a label with more is an identifier, not a class.
 MAX_CLASSES = 10_000
 
 
-def per_class(summary: DataFrame, label: str) -> list:
+@dataclass(eq=False)
+class ClassDecoder(StoredModel):
+    """Turns the class number in ``prediction`` into the label's own value; null if there are no classes."""
+
+    classes: list
+    class_type: str
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        labels = array_literal(self.classes, self.class_type)
+        return dataset.withColumn("prediction", F.expr(f"get({labels}, int(prediction))"))
+
+
+@dataclass(frozen=True)
+class NumberedRows:
+    """Cached training rows whose ``label`` is a class number, and the number of rows in each class."""
+
+    rows: DataFrame
+    class_sizes: list[int]
+    decoder: ClassDecoder
+
+
+def per_class(summary: DataFrame, label: str) -> list[Row]:
     """Collect a table with one row per class, in ascending order of ``label``."""
     rows = summary.orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
@@ -14,9 +47,26 @@ def per_class(summary: DataFrame, label: str) -> list:
     return rows
 
 
-def training_classes(train: DataFrame, label: str) -> list:
-    """The distinct values of ``label`` in ascending order."""
-    classes = [row[0] for row in per_class(train.select(label).distinct(), label)]
-    if not classes:
-        raise ValueError("there are no training rows")
-    return classes
+@contextmanager
+def numbered_rows(
+    train: DataFrame,
+    label: str,
+    rows_per_launch: int,
+    *,
+    classes: Sequence | None = None,
+    order_by: str | None = None,
+) -> Iterator[NumberedRows]:
+    """Prepare labelled rows for an iterative fit, as ``training_rows`` does, for the length of the block.
+
+    ``classes`` defaults to the labels that occur. Rows with a null or any other label are left out.
+    """
+    stored = materialize(train.dropna(subset=[label]))
+    size_of = dict(per_class(stored.groupBy(label).count(), label))
+    if not size_of:
+        logger.warning("There are no training rows, so the model of %r learns nothing.", label)
+    decoder = ClassDecoder(list(classes or size_of), train.schema[label].dataType.simpleString())
+    numbers = small_table(train.sparkSession, enumerate(decoder.classes), f"_number INT, _class {decoder.class_type}")
+    numbered = stored.join(F.broadcast(numbers), F.col(label) == F.col("_class")).drop(label, "_class")
+    tasks = task_count(sum(size_of.values()), rows_per_launch)
+    with cached(divide(numbered.withColumnRenamed("_number", "label"), tasks, order_by)) as rows:
+        yield NumberedRows(rows, [size_of.get(value, 0) for value in decoder.classes], decoder)

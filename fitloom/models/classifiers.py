@@ -1,50 +1,70 @@
-"""Fitting MLlib classifiers on numeric columns, for labels of any type."""
+"""Fitting MLlib classifiers on numeric columns, for labels of any type, and reading their verdicts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import exceeds
-from fitloom.models.classes import training_classes
+from fitloom.models.classes import NumberedRows, numbered_rows
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import MIN_ROWS_PER_MLLIB_TASK, training_rows
+from fitloom.runtime import HEAVY_PASS, concurrently
 
 BINARY_CLASSES = (0.0, 1.0)
 
 
 @dataclass(eq=False)
-class ClassDecoder(StoredModel):
-    """Turns MLlib's class number in ``prediction`` back into the label's own value."""
-
-    classes: list
+class UntrainedClassifier(StoredModel):
+    """Stands in for an MLlib classifier that had no training rows, and so prefers neither of two classes."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", F.lit(self.classes)[F.col("prediction").cast("int")])
+        margins, probabilities = array_to_vector(F.lit([0.0, 0.0])), array_to_vector(F.lit([0.5, 0.5]))
+        return dataset.withColumns({"rawPrediction": margins, "probability": probabilities, "prediction": F.lit(0.0)})
+
+
+def fit_classifier(classifier: Estimator, rows: DataFrame, n_rows: int, n_classes: int = 2) -> Transformer:
+    """Fit on ``n_rows`` rows of ``features`` whose ``label`` is a class number below ``n_classes``."""
+    if not n_rows:
+        return UntrainedClassifier()
+    # Stating the number of classes saves MLlib a scan and keeps a class that training lacks.
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return classifier.fit(rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", metadata))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached feature vectors and class numbers on which any number of classifiers can be fitted."""
+    """Cached feature columns and class numbers on which any number of classifiers can be fitted."""
 
-    rows: DataFrame
-    assembler: VectorAssembler
-    classes: list
+    numbered: NumberedRows
+    features: list[str]
+
+    @property
+    def n_classes(self) -> int:
+        """The number of classes; MLlib needs at least two."""
+        return max(len(self.numbered.class_sizes), 2)
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier. The model reads the original feature columns and predicts original labels."""
-        return PipelineModel([self.assembler, classifier.fit(self.rows), ClassDecoder(self.classes)])
+        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
+        vectors = assembler.transform(self.numbered.rows)
+        model = fit_classifier(classifier, vectors, sum(self.numbered.class_sizes), self.n_classes)
+        return PipelineModel([assembler, model, self.numbered.decoder])
+
+    def fit_all(self, classifiers: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
+        """Fit several classifiers at the same time."""
+        fits = {name: partial(self.fit, classifier) for name, classifier in classifiers.items()}
+        return concurrently(self.numbered.rows.sparkSession, fits)
 
     def perceptron(self, hidden_layers: Sequence[int], **params) -> MultilayerPerceptronClassifier:
         """A network with one input per feature and one output per class."""
-        layers = [len(self.assembler.getInputCols()), *hidden_layers, len(self.classes)]
-        return MultilayerPerceptronClassifier(layers=layers, **params)
+        return MultilayerPerceptronClassifier(layers=[len(self.features), *hidden_layers, self.n_classes], **params)
 
 
 @contextmanager
@@ -56,6 +76,7 @@ def training_set(
     classes: Sequence | None = None,
     order_by: str | None = None,
     weight: str | None = None,
+    rows_per_launch: int = HEAVY_PASS,
 ) -> Iterator[TrainingSet]:
     """Prepare ``train`` for fitting, for the length of the block.
 
@@ -64,14 +85,9 @@ def training_set(
     """
     if label in features:
         raise ValueError(f"the label {label!r} must not be a feature")
-    extras = [name for name in (order_by, weight) if name]
-    with training_rows(train.select(*extras, *features, label), MIN_ROWS_PER_MLLIB_TASK, order_by) as rows:
-        classes = list(classes or training_classes(rows, label))
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        # Stating the number of classes saves MLlib a scan and keeps a class that training lacks.
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        number = (F.array_position(F.lit(classes), F.col(label)) - 1).cast("double").alias("label", metadata=metadata)
-        yield TrainingSet(assembler.transform(rows).select(*extras, "features", number), assembler, classes)
+    used = train.select(*(name for name in (order_by, weight) if name), *features, label)
+    with numbered_rows(used, label, rows_per_launch, classes=classes, order_by=order_by) as numbered:
+        yield TrainingSet(numbered, list(features))
 
 
 def binary_verdict() -> list[Column]:
@@ -88,4 +104,5 @@ def margin_verdict() -> list[Column]:
 
 def multiclass_verdict() -> list[Column]:
     """From a multiclass model's output: the ``prediction`` and the ``probability`` it was given."""
-    return [F.col("prediction"), F.array_max(vector_to_array(F.col("probability"))).alias("probability")]
+    highest = F.array_max(vector_to_array(F.col("probability")))
+    return [F.col("prediction"), F.when(F.col("prediction").isNotNull(), highest).alias("probability")]

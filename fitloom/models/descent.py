@@ -1,11 +1,15 @@
 """Minimising many independent convex objectives in step, so that they share each scan of the data."""
 
+import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
+# The steps that L-BFGS remembers, and the share of its expected gain that a step must deliver.
 MEMORY = 10
 SUFFICIENT_DECREASE = 1e-4
 
@@ -30,12 +34,13 @@ def minimise(
     points = start.copy()
     value, gradient, hessian = evaluate(points, np.arange(len(points)))
     lengths, history = np.ones(len(points)), deque(maxlen=MEMORY)
-    for _ in range(max_iterations):
+    for iteration in range(1, max_iterations + 1):
         directions = -(_quasi_newton(gradient, history) if hessian is None else _newton(gradient, hessian))
         expected = -_dots(gradient, directions)
         which = np.flatnonzero(expected > tolerance * value)
         if not which.size:
             break
+        logger.info("Iteration %d: %d of %d models are still improving.", iteration, which.size, len(points))
         steps = lengths[which, None] * directions[which]
         trial = evaluate(points[which] + steps, which)
         helped = trial.value <= value[which] - SUFFICIENT_DECREASE * lengths[which] * expected[which]

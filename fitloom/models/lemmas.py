@@ -2,7 +2,7 @@
 
 Spelling rules offer each word a few possible lemmas. The one that the corpus uses most as a word
 of its own wins, so ``hoping`` becomes ``hope`` and ``helping`` becomes ``help``. That is decided
-once per distinct word and class, and the documents are then joined to the outcome.
+once per distinct word and context, and the documents are then joined to the outcome.
 """
 
 from dataclasses import dataclass
@@ -10,37 +10,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.english import is_term, lemma_candidates, sentences, treebank_tokens, word_class
+from fitloom.functions.english import (
+    CONTEXTS,
+    is_term,
+    lemma_candidates,
+    sentences,
+    treebank_tokens,
+    word_class,
+    word_context,
+)
 from fitloom.models.stored import StoredModel
 from fitloom.operators.joins import entry_bytes, lookup
 from fitloom.operators.terms import stop_list
-from fitloom.runtime import materialize
-
-
-def tagged_words(docs: DataFrame, text: str) -> DataFrame:
-    """One row per countable word: the other columns of ``docs``, the lower-case ``word`` and its ``word_class``.
-
-    A document without any keeps one row, with nulls.
-    """
-    kept = [name for name in docs.columns if name != text]
-    by_sentence = docs.select(*kept, F.explode_outer(sentences(text)).alias("sentence"))
-    tokens = by_sentence.select(*kept, treebank_tokens(F.lower("sentence")).alias("tokens"))
-    in_context = tokens.select("*", F.posexplode_outer("tokens").alias("at", "token")).selectExpr(
-        *kept, "token", "get(tokens, at - 1) AS previous", "get(tokens, at + 1) AS following"
-    )
-    countable = is_term(F.col("token"))
-    return in_context.select(
-        *kept,
-        F.when(countable, F.col("token")).alias("word"),
-        F.when(countable, word_class("token", "previous", "following")).alias("word_class"),
-    )
+from fitloom.runtime import materialize, spread
 
 
 @dataclass(eq=False)
 class Lemmatizer(StoredModel):
     """Replaces the column ``text`` by ``terms``, its lemmas in ascending order without the stop words.
 
-    The other columns must identify a row. A word that the fitted corpus lacks is left out.
+    The other columns must identify a row. The ``dictionary`` lists only the words that change: for
+    each context the lemma, or null for a stop word. Any other word is its own lemma.
     """
 
     text: str
@@ -49,25 +39,46 @@ class Lemmatizer(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kept = [name for name in dataset.columns if name != self.text]
-        entries = tagged_words(dataset, self.text).select(*kept, F.concat("word", F.lit("/"), "word_class").alias("entry"))
-        lemmas = lookup(entries, self.dictionary, "entry", "left", table_bytes=self.table_bytes)
+        words = lookup(_tokens(dataset, self.text), self.dictionary, "word", "left", table_bytes=self.table_bytes)
+        lemma = F.when(F.col("lemmas").isNotNull(), F.col("lemmas")[word_context("word", "previous", "following")])
+        lemmas = words.select(*kept, lemma.when(is_term(F.col("word")), F.col("word")).alias("lemma"))
         return lemmas.groupBy(*kept).agg(F.sort_array(F.collect_list("lemma")).alias("terms"))
 
 
 def fit_lemmatizer(docs: DataFrame, text: str, stop_words: DataFrame) -> Lemmatizer:
-    """Choose the lemma of every word and class in the column ``text``."""
-    entries = materialize(tagged_words(docs.select(text), text).groupBy("word", "word_class").count().dropna())
-    usage = entries.groupBy(F.col("word").alias("lemma")).agg(F.sum("count").alias("uses"))
-    candidates = entries.select(
-        "word", "word_class", F.posexplode(lemma_candidates("word", "word_class")).alias("preference", "lemma")
+    """Choose the lemma of every word of the column ``text``, in each context that it could stand in."""
+    listed = _tokens(docs.select(text), text).selectExpr("word", "1 AS uses", "false AS is_stop")
+    listed = listed.unionByName(stop_list(stop_words).selectExpr("term AS word", "0 AS uses", "true AS is_stop"))
+    words = materialize(listed.groupBy("word").agg(F.sum("uses").alias("uses"), F.max("is_stop").alias("is_stop")))
+
+    classified = (
+        spread(words.where(is_term(F.col("word"))))
+        .select("word", F.col("is_stop").alias("is_stop_word"), F.explode(F.lit(list(CONTEXTS))).alias("context"))
+        .withColumn("word_class", word_class("word", "context"))
     )
+    candidates = classified.select("*", F.posexplode(lemma_candidates("word", "word_class")).alias("rank", "lemma"))
     chosen = (
-        candidates.join(usage, "lemma", "left")
-        .groupBy("word", "word_class")
-        .agg(F.expr("max(struct(coalesce(uses, 0), -preference, lemma)).lemma AS lemma"))
+        candidates.join(words.withColumnRenamed("word", "lemma"), "lemma", "left")
+        .withColumn("lemma", F.expr("IF(is_stop_word OR is_stop, NULL, lemma)"))
+        .groupBy("word", "context")
+        .agg(F.expr("max_by(lemma, struct(coalesce(uses, 0), -rank)) AS lemma"))
+    )
+    dictionary = materialize(
+        chosen.groupBy("word")
+        .agg(F.expr("map_from_entries(collect_list(struct(context, lemma))) AS lemmas"))
+        .where("exists(map_values(lemmas), lemma -> NOT lemma <=> word)")
     )
-    stops = stop_list(stop_words)
-    for column in ("word", "lemma"):
-        chosen = chosen.join(stops.withColumnRenamed("term", column), column, "anti")
-    dictionary = materialize(chosen.select(F.concat("word", F.lit("/"), "word_class").alias("entry"), "lemma"))
-    return Lemmatizer(text, dictionary, dictionary.agg(2 * entry_bytes("entry")).first()[0])
+    table_bytes = dictionary.agg((1 + len(CONTEXTS)) * entry_bytes("word")).first()[0]
+    return Lemmatizer(text, dictionary, table_bytes)
+
+
+def _tokens(docs: DataFrame, text: str) -> DataFrame:
+    """One row per lower-case token, ``word``, with the ``previous`` and ``following`` one of its sentence.
+
+    A document without tokens keeps one row, with nulls.
+    """
+    by_sentence = docs.withColumn("_sentence", F.explode_outer(sentences(text)))
+    tokens = by_sentence.withColumn("_tokens", treebank_tokens(F.lower("_sentence")))
+    neighbours = {"previous": F.expr("get(_tokens, _at - 1)"), "following": F.expr("get(_tokens, _at + 1)")}
+    exploded = tokens.select("*", F.posexplode_outer("_tokens").alias("_at", "word"))
+    return exploded.withColumns(neighbours).drop(text, "_sentence", "_tokens", "_at")

@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import all_finite
 from fitloom.functions.vectors import linear_combination
-from fitloom.models.moments import Moments, moments_by_group
+from fitloom.models.scaling import UnitLengthScaler
 from fitloom.models.stored import StoredModel
+from fitloom.operators.moments import Moments, moments, moments_by_group
 from fitloom.runtime import small_table
 
 # Directions with less than this share of the features' variance count as collinear.
@@ -49,8 +51,9 @@ class LinearModel(StoredModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("prediction", F.when(all_finite(*self.features), self.prediction()))
 
-    def squared_error(self, rows: Moments) -> float:
-        """The sum of squared errors over the rows with these moments of the features and the label."""
+    def squared_error(self, rows: Moments, label: str) -> float:
+        """The sum of squared errors over the rows with these moments, without reading those rows again."""
+        rows = rows.select([*self.features, label])
         contrast = np.append(self.weights, -1.0)
         bias = contrast @ (rows.mean - np.append(self.means, self.mean_label))
         return float(max(contrast @ rows.scatter @ contrast, 0.0) + rows.n * bias**2)
@@ -69,13 +72,14 @@ class LinearModel(StoredModel):
 
 
 def fit_linear(
-    rows: Moments, features: Sequence[str], *, l1: float = 0.0, l2: float = 0.0, sample_stddev: bool = False
+    rows: Moments, features: Sequence[str], label: str, *, l1: float = 0.0, l2: float = 0.0, sample_stddev: bool = False
 ) -> LinearModel:
     """Minimise ``MSE/2 + l1 * sum|v| + l2/2 * sum(v^2)`` with a free intercept.
 
-    ``rows`` holds the moments of the features followed by the label, and ``v`` are the weights of
-    the features once divided by their population, or else sample, standard deviation.
+    ``v`` are the weights of the features once divided by their population, or else sample,
+    standard deviation.
     """
+    rows = rows.select([*features, label])
     stddevs = rows.stddev(sample=sample_stddev)[:-1]
     scale = np.append(np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0), 1.0)
     covariance = rows.scatter * np.outer(scale, scale) / max(rows.n, 1)
@@ -86,11 +90,23 @@ def fit_linear(
     return LinearModel(list(features), rows.mean[:-1], stddevs, path[-1] * (stddevs > 0), float(rows.mean[-1]), history)
 
 
-def fit_elastic_net(rows: Moments, features: Sequence[str], penalty: float, l1_share: float) -> LinearModel:
+def fit_elastic_net(rows: Moments, features: Sequence[str], label: str, penalty: float, l1_share: float) -> LinearModel:
     """``fit_linear`` with the penalty stated as MLlib states it, by ``regParam`` and ``elasticNetParam``."""
-    label_stddev = rows.stddev(sample=False)[-1]
+    (label_stddev,) = rows.select([label]).stddev(sample=False)
     l2 = penalty * (1 - l1_share) / label_stddev if label_stddev else 0.0
-    return fit_linear(rows, features, l1=penalty * l1_share, l2=l2)
+    return fit_linear(rows, features, label, l1=penalty * l1_share, l2=l2)
+
+
+def fit_raw_and_unit_elastic_nets(
+    train: DataFrame, features: Sequence[str], label: str, penalty: float, l1_share: float
+) -> dict[str, PipelineModel]:
+    """In one scan, fit an elastic net on the ``raw`` features and another on rows scaled to ``unit`` length."""
+    scaler = UnitLengthScaler(list(features))
+    rows = moments(scaler.transform(train), [*features, *scaler.outputs, label])
+    return {
+        "raw": PipelineModel([fit_elastic_net(rows, features, label, penalty, l1_share)]),
+        "unit": PipelineModel([scaler, fit_elastic_net(rows, scaler.outputs, label, penalty, l1_share)]),
+    }
 
 
 def _lasso_path(curvature: np.ndarray, pull: np.ndarray, l1: float) -> list[np.ndarray]:
@@ -132,11 +148,12 @@ def cross_validate_ridge(
     ``mean_rmse`` goes to the larger penalty.
     """
     folds = moments_by_group(df, [*features, label], fold, n_folds)
-    nothing = Moments.empty(len(features) + 1)
+    nothing = Moments.empty([*features, label])
 
     def held_out_rmse(penalty: float, number: int) -> float:
-        model = fit_elastic_net(sum(folds[:number] + folds[number + 1 :], nothing), features, penalty, 0.0)
-        return (model.squared_error(folds[number]) / folds[number].n) ** 0.5
+        other_folds = sum(folds[:number] + folds[number + 1 :], nothing)
+        model = fit_elastic_net(other_folds, features, label, penalty, l1_share=0.0)
+        return (model.squared_error(folds[number], label) / folds[number].n) ** 0.5
 
     filled = [number for number, rows in enumerate(folds) if rows.n]
     errors = {penalty: [held_out_rmse(penalty, number) for number in filled] for penalty in penalties}
@@ -151,4 +168,4 @@ def cross_validate_ridge(
         ),
         "reg_param DOUBLE, fold INT, n_rows BIGINT, rmse DOUBLE, mean_rmse DOUBLE, is_best BOOLEAN",
     )
-    return scores, fit_elastic_net(sum(folds, nothing), features, best, 0.0)
+    return scores, fit_elastic_net(sum(folds, nothing), features, label, best, l1_share=0.0)

@@ -1,24 +1,28 @@
 """Many binary logistic regressions over the same rows, fitted in shared scans.
 
 MLlib fits one model at a time, so one-versus-rest over 500 classes, or a grid of 120 fits, reads
-the table thousands of times. Here every scan advances all the models by one iteration.
+the table thousands of times. Here every scan advances all the models by one iteration: tasks sum
+each model's loss and derivatives over their rows, and only those sums leave the executors.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.models.batches import aggregate_batches, ship_with_tasks
 from fitloom.models.descent import Evaluation, minimise
 from fitloom.models.matrices import Rows, as_rows
+from fitloom.operators.batches import aggregate_batches, ship_with_tasks
 
+# As the held-out fold of a model, this means that it trains on all rows.
+NO_FOLD = -1
 # Up to this many features a Hessian per model is cheap, and Newton's method needs few scans.
 MAX_NEWTON_WIDTH = 64
 # Rows and models handled at once, few enough for their margins to stay in the CPU cache.
 ROWS_PER_STEP = 2_500
-MODELS_PER_STEP = 24
+MODELS_PER_STEP = 40
 # This many factors between 1 and 2 can be multiplied without overflow.
 FACTORS_PER_LOG = 500
 TOLERANCE = 1e-9
@@ -26,83 +30,89 @@ TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class LogisticFamily:
-    """What distinguishes the models. The first axis of each field is the model, or 1 if they agree.
+    """What distinguishes the models. Each field has an entry per model; the last three may be shared by all.
 
-    Every row belongs to a group, such as its class. ``roles[model, group]`` is +1 if the model
-    takes the group's rows as positive, -1 if as negative and 0 if it must not see them. A model
-    is linear in ``(features - means) * scales``, and minimises its mean log-loss plus
-    ``penalty / 2`` times its squared weights, with a free intercept.
+    A model takes the rows whose ``label`` is its ``positive`` as positive and all others as
+    negative, and does not see those whose ``fold`` is its ``held_out``. It is linear in
+    ``(features - means) * scales``, and minimises its mean log-loss plus ``penalty / 2`` times its
+    squared weights, with a free intercept.
     """
 
-    roles: np.ndarray
+    positive: np.ndarray
+    held_out: np.ndarray
+    n_rows: np.ndarray
+    n_positive: np.ndarray
     means: np.ndarray
     scales: np.ndarray
-    penalties: np.ndarray
+    penalty: np.ndarray | float
 
 
-def fit_logistic_family(
-    rows: DataFrame, family: LogisticFamily, group_sizes: np.ndarray, max_iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Return each model's weights and intercept, in the features' own units.
 
-    ``rows`` should be cached and have an integer ``group`` and a dense or sparse ``features`` column.
+    ``rows`` should be cached. It needs the integers ``label`` and ``fold``, and dense or sparse ``features``.
     """
-    n_models, width = len(family.roles), family.means.shape[1]
-    means, scales = (np.broadcast_to(part, (n_models, width)) for part in (family.means, family.scales))
-    positives, negatives = (family.roles > 0) @ group_sizes, (family.roles < 0) @ group_sizes
-    row_shares = 1 / np.maximum(positives + negatives, 1)
-    penalised = np.append(np.ones(width), 0.0)
-    penalties = np.broadcast_to(family.penalties, n_models)[:, None] * penalised
+    n_models, width = len(family.positive), family.means.shape[-1]
+    means, scales = np.broadcast_to(family.means, (n_models, width)), np.broadcast_to(family.scales, (n_models, width))
+    row_shares, with_hessian = 1 / np.maximum(family.n_rows, 1), width <= MAX_NEWTON_WIDTH
+    # A point is a model's weights followed by its intercept.
+    start, penalties = np.zeros((2, n_models, width + 1))
+    start[:, -1] = np.log((family.n_positive + 0.5) / (family.n_rows - family.n_positive + 0.5))
+    penalties[:, :-1] = np.reshape(family.penalty, (-1, 1))
 
     def in_own_units(points: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = points[:, :-1] * scales[which]
         return weights, points[:, -1] - (weights * means[which]).sum(axis=1)
 
     def evaluate(points: np.ndarray, which: np.ndarray) -> Evaluation:
-        roles, (weights, intercepts) = family.roles[which], in_own_units(points, which)
-        loss, slope, intercept_slope, products = aggregate_batches(
-            rows, lambda batch: _loss_sums(batch, roles, weights, intercepts), max_rows=ROWS_PER_STEP
-        )
+        models = (family.positive[which], family.held_out[which], *in_own_units(points, which))
+        summarise = partial(_batch_sums, models=models, with_hessian=with_hessian)
+        loss, slope, intercept_slope, products = aggregate_batches(rows, summarise, max_rows=ROWS_PER_STEP)
+
         share, penalty = row_shares[which], penalties[which]
-        slope = np.column_stack([(slope - intercept_slope[:, None] * means[which]) * scales[which], intercept_slope])
-        hessian = None
-        if width <= MAX_NEWTON_WIDTH:
-            curvature = _standardised_hessian(products, means[which], scales[which])
-            hessian = curvature * share[:, None, None] + penalty[:, :, None] * np.eye(width + 1)
         value = loss * share + (penalty * points**2).sum(axis=1) / 2
-        return Evaluation(value, slope * share[:, None] + penalty * points, hessian)
+        slope = (slope - intercept_slope[:, None] * means[which]) * scales[which]
+        gradient = np.column_stack([slope, intercept_slope]) * share[:, None] + penalty * points
+        if not with_hessian:
+            return Evaluation(value, gradient, None)
+        curvature = _standardised_hessian(products * share[:, None], means[which], scales[which])
+        return Evaluation(value, gradient, curvature + penalty[:, :, None] * np.eye(width + 1))
 
-    start = np.zeros((n_models, width + 1))
-    start[:, -1] = np.log((positives + 0.5) / (negatives + 0.5))
     return in_own_units(minimise(evaluate, start, max_iterations, TOLERANCE), np.arange(n_models))
 
 
-def _loss_sums(batch: pa.RecordBatch, roles: np.ndarray, weights: np.ndarray, intercepts: np.ndarray) -> tuple:
+def _batch_sums(batch: pa.RecordBatch, models: tuple[np.ndarray, ...], with_hessian: bool) -> tuple:
     """Per model, the batch's log-loss, its slopes by weight and by intercept, and its Hessian's triangle."""
-    features, groups = as_rows(batch["features"]), batch["group"].to_numpy()
-    products = _feature_products(features) if weights.shape[1] <= MAX_NEWTON_WIDTH else np.empty((len(groups), 0))
+    features, labels, folds = as_rows(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
+    products = _feature_products(features) if with_hessian else np.empty((len(features), 0))
     parts = []
-    for first in range(0, len(roles), MODELS_PER_STEP):
-        models = slice(first, first + MODELS_PER_STEP)
-        away = -roles[models].astype(float).take(groups, axis=1)
-        wrongness = away * (features.dot(weights[models]) + intercepts[models, None])
-        # Written around exp(-|margin|), which cannot overflow. It is 0 for rows that a model must not see.
-        size = np.abs(wrongness)
-        divisor = np.exp(-size) * np.abs(away) + 1
-        logs = np.log(np.multiply.reduceat(divisor, np.arange(0, len(groups), FACTORS_PER_LOG), axis=1))
-        loss = logs.sum(axis=1) + (size + wrongness).sum(axis=1) / 2
-        likelier = 1 / divisor
-        slope = away * (np.copysign(likelier - 0.5, wrongness) + 0.5)
-        parts.append((loss, features.weighted_sums(slope), slope.sum(axis=1), (likelier - likelier**2) @ products))
+    for first in range(0, len(models[0]), MODELS_PER_STEP):
+        positive, held_out, weights, intercepts = (field[first : first + MODELS_PER_STEP] for field in models)
+        signs = (2 * (labels == positive[:, None]).astype(np.int8) - 1) * (folds != held_out[:, None])
+        loss, slope, curvature = _log_loss(features.dot(weights) + intercepts[:, None], signs.astype(float))
+        parts.append((loss, features.weighted_sums(slope), slope.sum(axis=1), curvature @ products))
     return tuple(np.concatenate(part) for part in zip(*parts))
 
 
+def _log_loss(margins: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each model's summed loss, and its first and second derivative by every row's margin.
+
+    A sign is +1 for a positive row, -1 for a negative one and 0 for one that the model must not see.
+    """
+    errors = -signs * margins
+    sizes = np.abs(errors)
+    # The loss is log(1 + exp(error)). Written around exp(-|error|), it cannot overflow.
+    factors = np.exp(-sizes) * np.abs(signs) + 1
+    logs = np.log(np.multiply.reduceat(factors, np.arange(0, margins.shape[1], FACTORS_PER_LOG), axis=1))
+    loss = logs.sum(axis=1) + (sizes + errors).sum(axis=1) / 2
+    likelier = 1 / factors
+    return loss, signs * (-0.5 - np.copysign(likelier - 0.5, errors)), likelier - likelier**2
+
+
 def _feature_products(features: Rows) -> np.ndarray:
     """Each row's products of two features, a constant 1 counting as the last feature."""
-    dense = features.dense()
-    design = np.vstack([dense.T, np.ones(len(dense))])
-    left, right = np.triu_indices(len(design))
-    return (design[left] * design[right]).T
+    design = np.vstack([features.dense().T, np.ones(len(features))]).copy(order="C")
+    return np.vstack([design[first] * design[first:] for first in range(len(design))]).T
 
 
 def _standardised_hessian(triangles: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
@@ -111,7 +121,9 @@ def _standardised_hessian(triangles: np.ndarray, means: np.ndarray, scales: np.n
     left, right = np.triu_indices(width + 1)
     own_units, change = np.zeros((2, n_models, width + 1, width + 1))
     own_units[:, left, right] = own_units[:, right, left] = triangles
-    change[:, range(width), range(width)], change[:, :-1, -1], change[:, -1, -1] = scales, -means * scales, 1.0
+    change[:, range(width), range(width)] = scales
+    change[:, :-1, -1] = -means * scales
+    change[:, -1, -1] = 1.0
     return change @ own_units @ change.transpose(0, 2, 1)
 
 

@@ -1,6 +1,7 @@
 """A batch of feature vectors as a NumPy matrix, for arithmetic inside a task."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ class DenseRows:
 
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.values)
+
     def dense(self) -> np.ndarray:
         """The rows as a two-dimensional array."""
         return self.values
@@ -20,10 +24,6 @@ class DenseRows:
         """One row as a full vector."""
         return self.values[index]
 
-    def squared(self) -> "DenseRows":
-        """The rows with every entry squared."""
-        return DenseRows(self.values**2)
-
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its dot product with every row."""
         return vectors @ self.values.T
@@ -32,64 +32,80 @@ class DenseRows:
         """For each list of one weight per row, the weighted sum of the rows."""
         return weights @ self.values
 
-    def sq_distances(self, points: np.ndarray) -> np.ndarray:
-        """For each point, its squared distance to every row."""
-        return np.stack([((self.values - point) ** 2).sum(axis=1) for point in points])
+    def group_sums(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        """For each group, the sum of its rows; ``groups`` holds each row's group number."""
+        return self.weighted_sums(groups == np.arange(n_groups)[:, None])
+
+    def sq_distances(self, points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Each row's squared distance to one of the points; ``chosen`` holds each row's point number."""
+        gaps = self.values - points[chosen]
+        return np.einsum("ij,ij->i", gaps, gaps)
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Rows that store their non-zero entries, row after row. The methods match ``DenseRows``."""
+    """Rows that store their non-zero entries, ``lengths`` of them per row. The methods match ``DenseRows``."""
 
-    n_rows: int
     width: int
-    rows: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.lengths)
+
     def dense(self) -> np.ndarray:
-        matrix = np.zeros((self.n_rows, self.width))
-        matrix[self.rows, self.columns] = self.values
-        return matrix
+        return self.group_sums(np.arange(len(self)), len(self))
 
     def row(self, index: int) -> np.ndarray:
-        own = self.rows == index
-        return np.bincount(self.columns[own], self.values[own], self.width)
-
-    def squared(self) -> "SparseRows":
-        return SparseRows(self.n_rows, self.width, self.rows, self.columns, self.values**2)
+        own = slice(self.lengths[:index].sum(), self.lengths[: index + 1].sum())
+        return _sums_by_slot(self.columns[own], self.values[own], self.width)
 
     def dot(self, vectors: np.ndarray) -> np.ndarray:
-        return np.stack([self._row_sums(self.values * vector[self.columns]) for vector in vectors])
+        return np.array([self._row_sums(self.values * vector.take(self.columns)) for vector in vectors])
 
     def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(self.columns, self.values * weight[self.rows], self.width) for weight in weights]
-        return np.array(sums, dtype=float)
+        weighted = (self.values * weight.repeat(self.lengths) for weight in weights)
+        return np.array([_sums_by_slot(self.columns, entries, self.width) for entries in weighted])
 
-    def sq_distances(self, points: np.ndarray) -> np.ndarray:
-        def to(point: np.ndarray) -> np.ndarray:
-            facing = point[self.columns]
-            at_zeros = np.maximum(point @ point - self._row_sums(facing**2), 0)
-            return self._row_sums((self.values - facing) ** 2) + at_zeros
+    def group_sums(self, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        slots = groups.astype(np.intp).repeat(self.lengths) * self.width + self.columns
+        return _sums_by_slot(slots, self.values, n_groups * self.width).reshape(n_groups, self.width)
 
-        return np.stack([to(point) for point in points])
+    def sq_distances(self, points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        facing = points[chosen.repeat(self.lengths), self.columns]
+        at_zeros = (points**2).sum(axis=1)[chosen] - self._row_sums(facing**2)
+        return self._row_sums((self.values - facing) ** 2) + np.maximum(at_zeros, 0)
 
     def _row_sums(self, entries: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, entries, self.n_rows).astype(float, copy=False)
+        sums, filled = np.zeros(len(self)), self.lengths > 0
+        sums[filled] = np.add.reduceat(entries, (self.lengths.cumsum() - self.lengths)[filled])
+        return sums
 
 
 Rows = DenseRows | SparseRows
 
 
+def _sums_by_slot(slots: np.ndarray, entries: np.ndarray, n_slots: int) -> np.ndarray:
+    return np.bincount(slots, entries, n_slots).astype(float, copy=False)
+
+
+def map_entries(rows: Rows, function: Callable[[np.ndarray], np.ndarray]) -> Rows:
+    """Apply a function that keeps zero at zero to every entry."""
+    return replace(rows, values=function(rows.values))
+
+
 def as_rows(vectors: pa.Array) -> Rows:
     """Read a non-empty Arrow column of dense or sparse vectors."""
     if not pa.types.is_struct(vectors.type):
-        return DenseRows(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+        lengths = vectors.value_lengths().to_numpy()
+        if lengths.min() != lengths.max():
+            raise ValueError(f"feature vectors differ in length, from {lengths.min()} to {lengths.max()}")
+        return DenseRows(vectors.flatten().to_numpy().reshape(len(vectors), lengths[0]))
     indices = vectors.field("indices")
     return SparseRows(
-        n_rows=len(vectors),
         width=vectors.field("size")[0].as_py(),
-        rows=np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy()),
+        lengths=indices.value_lengths().to_numpy().astype(np.intp),
         columns=indices.flatten().to_numpy().astype(np.intp),
         values=vectors.field("values").flatten().to_numpy(),
     )

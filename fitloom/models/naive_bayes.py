@@ -14,10 +14,10 @@ from fitloom.runtime import materialize
 
 @dataclass(eq=False)
 class TermNaiveBayes(StoredModel):
-    """Scores the array column ``terms``. The ``evidence`` of each term stays a table.
+    """Replaces the array column ``terms`` by ``log_odds`` and ``prediction``; the other columns must identify a row.
 
-    The output has the input's other columns, which must identify a row, and ``log_odds`` and
-    ``prediction``. Terms that training never saw add nothing.
+    ``evidence`` is a table of each ``term`` with its occurrences ``n_neg`` and ``n_pos`` and the
+    ``log_ratio`` that it adds to the odds. Terms that training never saw add nothing.
     """
 
     evidence: DataFrame
@@ -41,13 +41,15 @@ def fit_term_naive_bayes(train: DataFrame) -> TermNaiveBayes:
     # Each row also emits one null term, whose counts are then the sizes of the classes.
     occurrences = train.select("label", F.expr("explode(array_append(terms, NULL)) AS term"))
     counts = materialize(
-        occurrences.groupBy("term").agg(F.expr("count_if(label = 0) AS n0"), F.expr("count_if(label = 1) AS n1"))
+        occurrences.groupBy("term").agg(F.expr("count_if(label = 0) AS n_neg"), F.expr("count_if(label = 1) AS n_pos"))
     )
-    n_terms, table_bytes, rows0, rows1, total0, total1 = counts.agg(
-        F.count("term"),
-        entry_bytes("term"),
-        *(F.expr(f"coalesce(sum(IF(term IS {test}, n{label}, 0)), 0)") for test in ("NULL", "NOT NULL") for label in "01"),
+    totals = counts.select(
+        entry_bytes("term").alias("table_bytes"),
+        F.expr("coalesce(sum(IF(term IS NULL, n_neg, 0)), 0) + 1 AS neg_rows"),
+        F.expr("coalesce(sum(IF(term IS NULL, n_pos, 0)), 0) + 1 AS pos_rows"),
+        F.expr("sum(IF(term IS NULL, 0, n_neg + 1)) AS neg_terms"),
+        F.expr("sum(IF(term IS NULL, 0, n_pos + 1)) AS pos_terms"),
     ).first()
-    log_ratio = F.log((F.col("n1") + 1) / (total1 + n_terms)) - F.log((F.col("n0") + 1) / (total0 + n_terms))
-    evidence = counts.where(F.col("term").isNotNull()).select("term", log_ratio.alias("log_ratio"))
-    return TermNaiveBayes(evidence, table_bytes, math.log((rows1 + 1) / (rows0 + 1)))
+    log_ratio = F.log((F.col("n_pos") + 1) / totals.pos_terms) - F.log((F.col("n_neg") + 1) / totals.neg_terms)
+    evidence = counts.where(F.col("term").isNotNull()).withColumn("log_ratio", log_ratio)
+    return TermNaiveBayes(evidence, totals.table_bytes, math.log(totals.pos_rows / totals.neg_rows))

@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.models.batches import aggregate_batches
-from fitloom.models.classes import training_classes
-from fitloom.models.logistic import LogisticFamily, fit_logistic_family
-from fitloom.models.matrices import as_rows
+from fitloom.models.classes import ClassDecoder, numbered_rows
+from fitloom.models.logistic import NO_FOLD, ROWS_PER_STEP, LogisticFamily, fit_logistic_family
+from fitloom.models.matrices import as_rows, map_entries
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import MIN_ROWS_PER_NUMPY_TASK, training_rows
+from fitloom.operators.batches import aggregate_batches, slices
+from fitloom.runtime import HEAVY_PASS
 
 # A variance below this share of the squared mean is the rounding error of a constant feature.
 CONSTANT = 1e-13
@@ -28,13 +28,15 @@ class OneVsRestModel(StoredModel):
     intercepts: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        classes, weights, intercepts = pa.array(self.classes), self.weights, self.intercepts
+        weights, intercepts = self.weights, self.intercepts[:, None]
 
-        @F.arrow_udf(self.class_type)
+        @F.arrow_udf("BIGINT")
         def best_class(features: pa.Array) -> pa.Array:
-            return classes.take((as_rows(features).dot(weights) + intercepts[:, None]).argmax(axis=0))
+            margins = (as_rows(piece).dot(weights) + intercepts for piece in slices(features, ROWS_PER_STEP))
+            return pa.array(np.concatenate([piece.argmax(axis=0) for piece in margins]))
 
-        return dataset.withColumn("prediction", best_class("features"))
+        numbered = dataset.withColumn("prediction", best_class("features") if len(self.classes) > 1 else F.lit(0))
+        return ClassDecoder(self.classes, self.class_type).transform(numbered)
 
 
 def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterations: int = 100) -> OneVsRestModel:
@@ -43,30 +45,30 @@ def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterati
     As in MLlib, the L2 ``penalty`` applies to the weights of features scaled to unit sample
     standard deviation. The number of scans does not grow with the number of classes.
     """
-    with training_rows(train.select(label, "features"), MIN_ROWS_PER_NUMPY_TASK) as labelled:
-        classes = training_classes(labelled, label)
-        rows = labelled.select((F.array_position(F.lit(classes), F.col(label)) - 1).alias("group"), "features")
-        class_sizes, means, stddevs = _describe(rows, len(classes))
-        family = LogisticFamily(
-            roles=2 * np.eye(len(classes), dtype=np.int8) - 1,
-            means=means[None],
-            scales=np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0)[None],
-            penalties=np.array([penalty]),
-        )
-        weights, intercepts = fit_logistic_family(rows, family, class_sizes, max_iterations if classes[1:] else 0)
-    return OneVsRestModel(classes, train.schema[label].dataType.simpleString(), weights, intercepts)
-
-
-def _describe(rows: DataFrame, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The size of each class, and each feature's mean and sample standard deviation."""
-
+    with numbered_rows(train.select(label, "features"), label, HEAVY_PASS) as numbered:
+        sizes, weights, intercepts = np.array(numbered.class_sizes), np.empty(0), np.empty(0)
+        if len(sizes) > 1:
+            means, stddevs = _means_and_stddevs(numbered.rows, sizes.sum())
+            family = LogisticFamily(
+                positive=np.arange(len(sizes), dtype=np.int32),
+                held_out=np.full(len(sizes), NO_FOLD, dtype=np.int32),
+                n_rows=np.full(len(sizes), sizes.sum()),
+                n_positive=sizes,
+                means=means,
+                scales=np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0),
+                penalty=penalty,
+            )
+            rows = numbered.rows.withColumn("fold", F.lit(0))
+            weights, intercepts = fit_logistic_family(rows, family, max_iterations)
+    return OneVsRestModel(numbered.decoder.classes, numbered.decoder.class_type, weights, intercepts)
+
+
+def _means_and_stddevs(rows: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     def summarise(batch: pa.RecordBatch) -> tuple:
-        features, everyone = as_rows(batch["features"]), np.ones((1, batch.num_rows))
-        sizes = np.bincount(batch["group"].to_numpy(), minlength=n_classes)
-        return sizes, features.weighted_sums(everyone)[0], features.squared().weighted_sums(everyone)[0]
-
-    class_sizes, sums, squares = aggregate_batches(rows, summarise)
-    n = class_sizes.sum()
-    means = sums / n
-    variances = (squares - n * means**2) / max(n - 1, 1)
-    return class_sizes, means, np.sqrt(np.where(variances > CONSTANT * means**2, variances, 0.0))
+        features, ones = as_rows(batch["features"]), np.ones((1, batch.num_rows))
+        return features.weighted_sums(ones)[0], map_entries(features, np.square).weighted_sums(ones)[0]
+
+    sums, squares = aggregate_batches(rows, summarise)
+    means = sums / n_rows
+    variances = (squares - n_rows * means**2) / (n_rows - 1)
+    return means, np.sqrt(np.where(variances > CONSTANT * means**2, variances, 0.0))

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import linear_combination
-from fitloom.models.batches import ship_with_tasks
 from fitloom.models.matrices import SparseRows, as_arrow_lists, as_rows
-from fitloom.models.moments import moments
 from fitloom.models.stored import StoredModel
+from fitloom.operators.batches import ship_with_tasks
+from fitloom.operators.moments import moments
 from fitloom.runtime import small_table
 
 # The scatter matrix of this many features takes 800 MB.
@@ -126,14 +126,14 @@ def fit_sparse_pca(df: DataFrame, width: int, k: int) -> SparseProjection:
 def _add_products(products: np.ndarray, features: SparseRows) -> None:
     """Add the rows' outer products to the upper triangle, pairing each entry with the next, the second next..."""
     columns, values, cells = features.columns, features.values, products.ravel()
-    row_ends = np.searchsorted(features.rows, features.rows, side="right")
+    row_ends = features.lengths.cumsum().repeat(features.lengths)
     entries, gap = np.arange(len(values)), 0
     while entries.size:
         partners = entries + gap
         np.add.at(cells, columns[entries] * len(products) + columns[partners], values[entries] * values[partners])
         entries, gap = entries[partners + 1 < row_ends[entries]], gap + 1
-    products[:-1, -1] += features.weighted_sums(np.ones((1, features.n_rows)))[0]
-    products[-1, -1] += features.n_rows
+    products[:-1, -1] += features.weighted_sums(np.ones((1, len(features))))[0]
+    products[-1, -1] += len(features)
 
 
 def leading_axes(scatter: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

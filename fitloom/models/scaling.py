@@ -1,4 +1,4 @@
-"""Filling, centring and scaling numeric columns with statistics learned once and applied anywhere."""
+"""Centring and scaling numeric columns, with statistics learned once and applied anywhere."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,47 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql import double_literal, finite_value, quoted
+from fitloom.functions.sql import double_literal, quoted
 from fitloom.functions.vectors import euclidean_length
 from fitloom.models.stored import StoredModel
 from fitloom.operators.profiling import numeric_statistics
-from fitloom.operators.reshaping import aggregate_per_column
-
-
-@dataclass(eq=False)
-class MeanImputer(StoredModel):
-    """Replaces null, NaN and infinite values by the column's mean; a column without one stays missing."""
-
-    means: dict[str, float | None]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        fills = {name: "NULL" if mean is None else double_literal(mean) for name, mean in self.means.items()}
-        return dataset.withColumns(
-            {name: F.expr(f"coalesce({finite_value(name)}, {fill})") for name, fill in fills.items()}
-        )
-
-
-def fit_mean_imputer(df: DataFrame, columns: Sequence[str]) -> MeanImputer:
-    """Learn the mean of each column's finite values in one scan."""
-    means = df.selectExpr(*(f"avg({finite_value(name)})" for name in columns)).first()
-    return MeanImputer(dict(zip(columns, means)))
-
-
-def imputation_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the gaps and the sample standard deviation before and after filling with the mean.
-
-    Filled values sit at the mean and add no squared deviation, so one scan gives both sides.
-    """
-    finite = df.selectExpr(*(f"{finite_value(name)} AS {quoted(name)}" for name in columns))
-    statistics = {"n_rows": "count(*)", "n_values": "count({0})", "fill_value": "avg({0})", "spread": "var_pop({0})"}
-    return aggregate_per_column(finite, columns, statistics).selectExpr(
-        "column_name",
-        "n_rows - n_values AS missing_before",
-        "IF(n_values = 0, n_rows, 0) AS missing_after",
-        "fill_value",
-        "sqrt(try_divide(spread * n_values, n_values - 1)) AS stddev_before",
-        "sqrt(try_divide(spread * n_values, n_rows - 1)) AS stddev_after",
-    )
 
 
 @dataclass(eq=False)
@@ -70,17 +33,26 @@ def fit_standardizer(df: DataFrame, columns: Sequence[str], *, scale: bool = Tru
     means, scales = {}, {}
     for row in numeric_statistics(df, columns).collect():
         stddev = 0.0 if row.min_value == row.max_value else row.variance**0.5
-        means[row.column_name], scales[row.column_name] = row.mean or 0.0, stddev if scale else 1.0
+        means[row.column_name] = row.mean or 0.0
+        scales[row.column_name] = stddev if scale else 1.0
     return Standardizer(means, scales)
 
 
 @dataclass(eq=False)
 class UnitLengthScaler(StoredModel):
-    """Divides the columns of each row by their Euclidean length, added as ``l2_norm``. Zeros stay zeros."""
+    """Adds ``l2_norm``, the Euclidean length of a row's ``columns``, and each one divided by it as ``<column>_unit``.
+
+    A row of zeros stays zeros.
+    """
 
     columns: list[str]
 
+    @property
+    def outputs(self) -> list[str]:
+        """The names of the scaled columns."""
+        return [f"{name}_unit" for name in self.columns]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("l2_norm", euclidean_length(self.columns)).withColumns(
-            {name: F.expr(f"IF(l2_norm = 0, 0, {quoted(name)} / l2_norm)") for name in self.columns}
-        )
+        scaled = (F.expr(f"IF(l2_norm = 0, 0, {quoted(name)} / l2_norm)") for name in self.columns)
+        measured = dataset.withColumn("l2_norm", euclidean_length(self.columns))
+        return measured.withColumns(dict(zip(self.outputs, scaled)))

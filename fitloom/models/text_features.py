@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions import text
 from fitloom.functions.vectors import from_ml_sparse, sparse_vector
+from fitloom.models.classifiers import fit_classifier
 from fitloom.models.stored import StoredModel
-from fitloom.operators.terms import vocabulary
-from fitloom.runtime import MIN_ROWS_PER_MLLIB_TASK, training_rows
+from fitloom.operators.terms import remove_stop_words, vocabulary
+from fitloom.runtime import LIGHT_PASS, training_rows
 
 TOKENIZERS = {"whitespace": text.whitespace_tokens, "words": text.words, "content": text.content_terms}
 
@@ -31,6 +32,17 @@ class Tokenizer(StoredModel):
         return dataset.withColumn("terms", TOKENIZERS[self.kind](self.column)).drop(self.column)
 
 
+@dataclass(eq=False)
+class StopWordFilter(StoredModel):
+    """Takes the ``stop_words`` out of the ``terms`` of rows that ``key`` identifies."""
+
+    key: str
+    stop_words: DataFrame
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return remove_stop_words(dataset, self.key, "terms", self.stop_words)
+
+
 @dataclass(eq=False)
 class BagOfWords(StoredModel):
     """Adds ``features``, the sparse vector that counts each ``vocabulary`` entry among the ``terms``."""
@@ -39,13 +51,13 @@ class BagOfWords(StoredModel):
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="terms", outputCol="_counts")
+        return CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="terms", outputCol="features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.vocabulary:
             nothing = sparse_vector(0, F.array().cast("array<int>"), F.array().cast("array<double>"))
             return dataset.withColumn("features", nothing)
-        return self._counter.transform(dataset).select(*dataset.columns, from_ml_sparse("_counts").alias("features"))
+        return SparseFeatures().transform(self._counter.transform(dataset))
 
 
 def fit_bag_of_words(docs: DataFrame, stop_words: DataFrame, *, min_df: int, size: int) -> BagOfWords:
@@ -77,16 +89,24 @@ def hashed_counts(width: int, output: str = "counts") -> HashingTF:
     return HashingTF(numFeatures=width, inputCol="terms", outputCol=output)
 
 
+def fit_idf(docs: DataFrame, *, is_empty: bool) -> Transformer:
+    """Learn the stage that weights ``counts`` into ``features``. Without documents it weights nothing."""
+    if is_empty:
+        return SQLTransformer(statement="SELECT *, counts AS features FROM __THIS__")
+    return IDF(inputCol="counts", outputCol="features").fit(docs)
+
+
 @dataclass(frozen=True)
 class TfIdfTrainingSet:
-    """Cached TF-IDF ``features`` with their ``label``, and the stages that make them from new rows."""
+    """``n_rows`` cached TF-IDF ``features`` with their 0/1 ``label``, and the stages that make them from new rows."""
 
     rows: DataFrame
+    n_rows: int
     stages: list[Transformer]
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier, and return it together with the stages before it as one model."""
-        return PipelineModel([*self.stages, classifier.fit(self.rows)])
+        return PipelineModel([*self.stages, fit_classifier(classifier, self.rows, self.n_rows)])
 
 
 @contextmanager
@@ -94,6 +114,6 @@ def tfidf_training_set(train: DataFrame, to_terms: Sequence[Transformer], width:
     """Tokenise and hash ``train`` once, and learn the inverse document frequencies from it alone."""
     counting = [*to_terms, hashed_counts(width)]
     counts = PipelineModel(counting).transform(train).select("label", "counts")
-    with training_rows(counts, MIN_ROWS_PER_MLLIB_TASK) as rows:
-        weighting = IDF(inputCol="counts", outputCol="features").fit(rows)
-        yield TfIdfTrainingSet(weighting.transform(rows), [*counting, weighting])
+    with training_rows(counts, LIGHT_PASS) as (rows, n_rows):
+        weighting = fit_idf(rows, is_empty=not n_rows)
+        yield TfIdfTrainingSet(weighting.transform(rows), n_rows, [*counting, weighting])

@@ -5,7 +5,7 @@ as a single fit. Each fold's document frequencies come from its own training row
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import exceeds
 from fitloom.functions.vectors import from_ml_sparse
-from fitloom.models.batches import aggregate_batches
-from fitloom.models.logistic import LogisticFamily, fit_logistic_family
-from fitloom.models.matrices import as_arrow_lists, as_rows
+from fitloom.models.logistic import NO_FOLD, LogisticFamily, fit_logistic_family
+from fitloom.models.matrices import as_arrow_lists, as_rows, map_entries
 from fitloom.models.stored import StoredModel
 from fitloom.models.text_features import SparseFeatures, hashed_counts
+from fitloom.operators.batches import aggregate_batches
 from fitloom.operators.curves import curve_areas
-from fitloom.runtime import MIN_ROWS_PER_NUMPY_TASK, concurrently, training_rows
+from fitloom.runtime import HEAVY_PASS, concurrently, training_rows
 
 
 @dataclass(eq=False)
@@ -79,58 +79,62 @@ def search_tfidf_logistic(
     """Cross-validate on rows with ``terms`` and a 0/1 ``label``. Ties go to the narrower, then the more penalised."""
     hashing = PipelineModel([hashed_counts(width, f"counts_{width}") for width in widths])
     vectors = hashing.transform(train).select(
-        (2 * fold + F.col("label")).cast("int").alias("group"),
+        F.col("label").cast("int"),
+        fold.cast("int").alias("fold"),
         *(from_ml_sparse(f"counts_{width}").alias(f"counts_{width}") for width in widths),
     )
-    with training_rows(vectors, MIN_ROWS_PER_NUMPY_TASK) as rows:
-        of_width = {width: rows.select("group", F.col(f"counts_{width}").alias("features")) for width in widths}
-        fit = partial(_fit_models, n_folds=n_folds, max_iterations=max_iterations)
+    with training_rows(vectors, HEAVY_PASS) as (rows, _):
+        of_width = {width: rows.selectExpr("label", "fold", f"counts_{width} AS features") for width in widths}
+
+        def fit(width: int, held_out: Sequence[int], tried: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+            return _fit_models(of_width[width], width, n_folds, list(product(held_out, tried)), max_iterations)
 
         def held_out_scores(width: int) -> DataFrame:
-            weights, intercepts = fit(of_width[width], list(product(range(n_folds), penalties)))
+            weights, intercepts = fit(width, range(n_folds), penalties)
             return _score_own_fold(of_width[width], weights, intercepts, n_folds).withColumn("width", F.lit(width))
 
         scores = concurrently(train.sparkSession, {width: partial(held_out_scores, width) for width in widths})
-        cell = ["width", "penalty_number", "fold"]
-        areas = curve_areas(reduce(DataFrame.unionByName, scores.values()), "score", by=cell)
-        area_of = {tuple(row[:-1]): row.auc_roc for row in areas.select(*cell, "auc_roc").collect()}
+        area_of = _areas(reduce(DataFrame.unionByName, scores.values()))
         settings = [
             Setting(width, penalty, [area_of.get((width, number, held_out)) for held_out in range(n_folds)])
             for width, (number, penalty) in product(widths, enumerate(penalties))
         ]
         best = max(settings, key=lambda setting: (setting.mean_auc or 0.0, -setting.width, setting.penalty))
-        weights, intercepts = fit(of_width[best.width], [(None, best.penalty)])
-    stages = [hashed_counts(best.width, "features"), SparseFeatures(), LogisticScorer(weights[0], float(intercepts[0]))]
+        (weights,), (intercept,) = fit(best.width, [NO_FOLD], [best.penalty])
+    stages = [hashed_counts(best.width, "features"), SparseFeatures(), LogisticScorer(weights, float(intercept))]
     return GridSearch(settings, best, PipelineModel(stages))
 
 
 def _fit_models(
-    rows: DataFrame, models: Sequence[tuple[int | None, float]], n_folds: int, max_iterations: int
+    rows: DataFrame, width: int, n_folds: int, models: Sequence[tuple[int, float]], max_iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit a model per held-out fold and penalty. Its weights apply to plain counts, its IDF folded in.
-
-    A row's ``group`` is twice its fold plus its label.
-    """
-    groups = np.arange(2 * n_folds)
-
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        counts, members = as_rows(batch["features"]), batch["group"].to_numpy() == groups[:, None]
-        present = replace(counts, values=np.ones(len(counts.values)))
-        return members.sum(axis=1), counts.weighted_sums(members), present.weighted_sums(members)
-
-    summary = aggregate_batches(rows, summarise)
-    if summary is None:
-        raise ValueError("there are no training rows")
-    group_sizes, count_sums, document_frequencies = summary
-    seen = np.array([groups // 2 != held_out for held_out, _ in models])
-    n_rows = (seen @ group_sizes)[:, None]
+    """Fit a model per held-out fold and penalty. Its weights apply to plain counts, its IDF folded in."""
+
+    def per_fold(batch: pa.RecordBatch) -> tuple:
+        counts, folds = as_rows(batch["features"]), batch["fold"].to_numpy()
+        return (
+            np.bincount(folds, minlength=n_folds),
+            np.bincount(folds, batch["label"].to_numpy(), n_folds),
+            counts.group_sums(folds, n_folds),
+            map_entries(counts, np.sign).group_sums(folds, n_folds),
+        )
+
+    sums = aggregate_batches(rows, per_fold)
+    if sums is None:
+        return np.zeros((len(models), width)), np.zeros(len(models))
+    held_out, penalties = map(np.array, zip(*models))
+    trains_on = np.arange(n_folds) != held_out[:, None]
+    n_rows, n_positive, occurrences, documents = (trains_on @ fold_sums for fold_sums in sums)
     family = LogisticFamily(
-        roles=(seen * np.where(groups % 2, 1, -1)).astype(np.int8),
-        means=seen @ count_sums / np.maximum(n_rows, 1),
-        scales=np.log((n_rows + 1) / (seen @ document_frequencies + 1)),
-        penalties=np.array([penalty for _, penalty in models]),
+        positive=np.ones(len(models), dtype=np.int32),
+        held_out=held_out,
+        n_rows=n_rows,
+        n_positive=n_positive,
+        means=occurrences / np.maximum(n_rows, 1)[:, None],
+        scales=np.log((n_rows[:, None] + 1) / (documents + 1)),
+        penalty=penalties,
     )
-    return fit_logistic_family(rows, family, group_sizes, max_iterations)
+    return fit_logistic_family(rows, family, max_iterations)
 
 
 def _score_own_fold(rows: DataFrame, weights: np.ndarray, intercepts: np.ndarray, n_folds: int) -> DataFrame:
@@ -145,5 +149,10 @@ def _score_own_fold(rows: DataFrame, weights: np.ndarray, intercepts: np.ndarray
             scores[own] = as_rows(features.filter(own)).dot(weights[number]).T + intercepts[number]
         return as_arrow_lists(scores)
 
-    labelled = rows.selectExpr("group DIV 2 AS fold", "group % 2 AS label", "features")
-    return labelled.select("fold", "label", F.posexplode(margins("features", "fold")).alias("penalty_number", "score"))
+    return rows.select("fold", "label", F.posexplode(margins("features", "fold")).alias("penalty_number", "score"))
+
+
+def _areas(scores: DataFrame) -> dict[tuple[int, int, int], float | None]:
+    """The area under the ROC curve of each width, penalty number and fold."""
+    areas = curve_areas(scores, "score", by=["width", "penalty_number", "fold"]).collect()
+    return {(row.width, row.penalty_number, row.fold): row.auc_roc for row in areas}

@@ -12,7 +12,10 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.runtime import partition_count
+
 Partial = TypeVar("Partial")
+Sliceable = TypeVar("Sliceable", pa.Array, pa.RecordBatch)
 
 # No task, and not the application either, merges more partial results than this.
 FAN_IN = 64
@@ -25,6 +28,11 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def slices(rows: Sliceable, max_rows: int) -> Iterator[Sliceable]:
+    """Cut an Arrow batch or column into non-empty pieces, without copying."""
+    return (rows.slice(first, max_rows) for first in range(0, len(rows), max_rows))
+
+
 def add_tuples(left: tuple, right: tuple) -> tuple:
     """Merge two partial results that are tuples of sums."""
     return tuple(a + b for a, b in zip(left, right, strict=True))
@@ -51,16 +59,16 @@ def aggregate_batches(
         return reduce(merge, (pickle.loads(partial) for _, partial in sorted(partials)))
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(first, max_rows) for batch in batches for first in range(0, batch.num_rows, max_rows))
-        summaries = map(summarise, pieces)
-        for first in summaries:
+        summaries = (summarise(piece) for batch in batches for piece in slices(batch, max_rows))
+        if (first := next(summaries, None)) is not None:
             yield pa.record_batch(packed(TaskContext.get().partitionId(), reduce(merge, summaries, first)))
 
     def merge_branch(branch: pa.Table) -> pa.Table:
         slots = branch["slot"].to_pylist()
         return pa.table(packed(slots[0] // FAN_IN, merged(zip(slots, branch["partial"].to_pylist()))))
 
-    partials, remaining = df.mapInArrow(summarise_partition, PARTIALS_SCHEMA), df.rdd.getNumPartitions()
+    partials = df.mapInArrow(summarise_partition, PARTIALS_SCHEMA)
+    remaining = partition_count(partials)
     while remaining > FAN_IN:
         branches = partials.withColumn("branch", F.expr(f"slot DIV {FAN_IN}")).groupBy("branch")
         partials, remaining = branches.applyInArrow(merge_branch, PARTIALS_SCHEMA), math.ceil(remaining / FAN_IN)

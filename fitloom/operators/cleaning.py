@@ -1,16 +1,17 @@
-"""Typing text columns, splitting lines into fields, and dropping or filling gaps."""
+"""Typing text columns, splitting lines into fields, and dropping incomplete rows."""
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from fitloom.functions.numbers import NumberFormat
 from fitloom.functions.sql import is_finite, quoted
-from fitloom.operators.reshaping import aggregate_per_column
+from fitloom.operators.reshaping import aggregate_per_column, with_column_once
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -23,6 +24,11 @@ def floating_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, DataType | str]) -> DataFrame:
+    """Cast each column by Spark's own rules, with null instead of an error for a value that does not fit."""
+    return df.withColumns({name: F.col(quoted(name)).try_cast(wanted) for name, wanted in types.items()})
+
+
 def parse_numbers(df: DataFrame, columns: Sequence[str], number: NumberFormat) -> DataFrame:
     """Convert the text among ``columns`` to numbers, with null for whatever is not one."""
     texts = set(text_columns(df))
@@ -34,10 +40,11 @@ def require_numbers(df: DataFrame, columns: Sequence[str], number: NumberFormat)
 
     This equals ``parse_numbers`` followed by ``drop_incomplete``, but matches each value only once.
     """
-    texts = [name for name in text_columns(df) if name in columns]
-    complete = drop_incomplete(df, [name for name in columns if name not in texts])
-    readable = reduce(operator.and_, map(number.matches, texts), F.lit(True))
-    return complete.where(readable).withColumns({name: number.convert(name) for name in texts})
+    complete, texts = drop_incomplete(df, columns), [name for name in text_columns(df) if name in columns]
+    if not texts:
+        return complete
+    checked = with_column_once(complete, "_readable", reduce(operator.and_, map(number.matches, texts)))
+    return checked.where("_readable").drop("_readable").withColumns({name: number.convert(name) for name in texts})
 
 
 def conversion_failures(df: DataFrame, columns: Sequence[str], number: NumberFormat) -> DataFrame:
@@ -64,14 +71,6 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def split_fields(df: DataFrame, column: str, separator: str, names: Sequence[str]) -> DataFrame:
     """Replace a line of unquoted text by its leading fields; absent and empty ones are null."""
-    fields = {
-        name: F.nullif(F.split_part(column, F.lit(separator), F.lit(position)), F.lit(""))
-        for position, name in enumerate(names, start=1)
-    }
-    return df.withColumns(fields).drop(column)
-
-
-def fill_by_rule(df: DataFrame, column: str, source: str, rules: Mapping[str, str], default: str) -> DataFrame:
-    """Fill the nulls of ``column`` with what ``rules`` gives for the row's ``source``, else ``default``."""
-    table = F.create_map(*(F.lit(text) for rule in rules.items() for text in rule))
-    return df.withColumn(column, F.coalesce(column, F.try_element_at(table, source), F.lit(default)))
+    pieces = with_column_once(df, "_fields", F.split(column, re.escape(separator), len(names) + 1)).drop(column)
+    fields = {name: F.expr(f"nullif(get(_fields, {position}), '')") for position, name in enumerate(names)}
+    return pieces.withColumns(fields).drop("_fields")

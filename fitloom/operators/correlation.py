@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fitloom.functions.sql import finite_value
+from fitloom.operators.moments import Moments, moments_by_pair
 from fitloom.runtime import small_table
 
+PAIR_SCHEMA = "column_a STRING, column_b STRING, n_rows BIGINT, covariance DOUBLE, correlation DOUBLE"
+
 
 def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Sample ``covariance`` and Pearson ``correlation`` of each pair of numeric columns, in one scan.
@@ -16,37 +17,18 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     A pair uses the ``n_rows`` rows in which both its values are finite. The correlation is null
     if either column is constant in them.
     """
-    columns = sorted({name for pair in pairs for name in pair})
-    finite = df.selectExpr(*(f"{finite_value(name)} AS v{index}" for index, name in enumerate(columns)))
-    values = (
-        F.expr(f"struct({number} AS pair, v{columns.index(a)} AS a, v{columns.index(b)} AS b)")
-        for number, (a, b) in enumerate(pairs)
-    )
-    statistics = (
-        finite.unpivot([], [value.alias(str(number)) for number, value in enumerate(values)], "name", "cell")
-        .select("cell.*")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("covar_samp(a, b) AS covariance"),
-            F.expr("IF(min(a) < max(a) AND min(b) < max(b), stddev_samp(a) * stddev_samp(b), NULL) AS spread"),
-        )
-    )
-    numbered = ((number, *pair) for number, pair in enumerate(pairs))
-    names = small_table(df.sparkSession, numbered, "pair INT, column_a STRING, column_b STRING")
-    return names.join(statistics, "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n_rows, 0) AS n_rows",
-        "covariance",
-        "try_divide(covariance, spread) AS correlation",
-    )
+    return small_table(df.sparkSession, map(_statistics, moments_by_pair(df, pairs)), PAIR_SCHEMA)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_statistics`` for every ordered pair of the columns; one triangle is computed and mirrored."""
-    triangle = pair_statistics(df, list(combinations_with_replacement(columns, 2)))
-    both_orders = """inline(array_distinct(array(
-        struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))))"""
-    return triangle.selectExpr(both_orders, "n_rows", "covariance", "correlation")
+    triangle = moments_by_pair(df, list(combinations_with_replacement(columns, 2)))
+    mirrored = [pair.select(pair.columns[::-1]) for pair in triangle if len(set(pair.columns)) == 2]
+    return small_table(df.sparkSession, map(_statistics, triangle + mirrored), PAIR_SCHEMA)
+
+
+def _statistics(pair: Moments) -> tuple:
+    if pair.n < 2:
+        return (*pair.columns, pair.n, None, None)
+    covariance, spread = pair.scatter[0, 1] / (pair.n - 1), pair.stddev(sample=True).prod()
+    return (*pair.columns, pair.n, covariance, (covariance / spread).clip(-1, 1) if spread else None)

@@ -2,26 +2,38 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quoted
 from fitloom.operators.ordering import running_totals
 from fitloom.runtime import small_table
 
+# Scores share a bin if they differ by less than about 0.1%, or by 1e-9 around zero. That gives some
+# thousands of bins for usual scores, and fewer than 1.5 million for any.
+BINS_PER_E_FOLD = 1_000
+SMALLEST_SCALE = 1e-6
 
-def _thresholds(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
-    """Positives and negatives at each distinct score, accumulated from the highest score down."""
-    counts = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
-        F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")
+# Aggregates over the output of `_thresholds`.
+_N_PAIRS = "double(sum(pos)) * sum(neg)"
+_ROC_COLUMNS = (
+    "coalesce(sum(pos), 0) AS n_pos",
+    "coalesce(sum(neg), 0) AS n_neg",
+    f"try_divide(sum(neg * (pos_so_far - pos / 2)), {_N_PAIRS}) AS auc_roc",
+)
+
+
+def _thresholds(scored: DataFrame, threshold: Column, by: Sequence[str], *also: Column) -> DataFrame:
+    """Positives and negatives at each distinct threshold, accumulated from the highest one down."""
+    counts = scored.groupBy(*by, threshold.alias("threshold")).agg(
+        F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"), *also
     )
     return running_totals(counts, ["pos", "neg"], [F.desc("threshold")], by)
 
 
 def score_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score: the counts and rates of predicting positive at or above that ``threshold``."""
-    return _thresholds(scored, score, by).selectExpr(
+    return _thresholds(scored, F.col(score), by).selectExpr(
         *map(quoted, by),
         "threshold",
         "pos_so_far AS true_pos",
@@ -40,33 +52,21 @@ def curve_areas(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFr
     """
     precision = "try_divide(pos_so_far, pos_so_far + neg_so_far)"
     previous_precision = f"coalesce(try_divide(pos_so_far - pos, pos_so_far + neg_so_far - pos - neg), {precision})"
-    return (
-        _thresholds(scored, score, by)
-        .groupBy(*by)
-        .agg(
-            F.expr("coalesce(sum(pos), 0) AS n_pos"),
-            F.expr("coalesce(sum(neg), 0) AS n_neg"),
-            F.expr("try_divide(sum(neg * (pos_so_far - pos / 2)), double(sum(pos)) * sum(neg)) AS auc_roc"),
-            F.expr(f"try_divide(sum(pos * ({precision} + {previous_precision}) / 2), sum(pos)) AS auc_pr"),
-        )
-    )
+    auc_pr = f"try_divide(sum(pos * ({precision} + {previous_precision}) / 2), sum(pos)) AS auc_pr"
+    return _thresholds(scored, F.col(score), by).groupBy(*by).agg(*map(F.expr, (*_ROC_COLUMNS, auc_pr)))
 
 
 def approximate_auc(scored: DataFrame, score: str, max_error: float = 0.001) -> DataFrame:
-    """``n_pos``, ``n_neg`` and the area under the ROC curve to within ``max_error``, without ordering any rows.
+    """``n_pos``, ``n_neg`` and the area under the ROC curve to within ``max_error``.
 
-    One scan sketches each class's scores and reads off evenly spaced quantiles, which stand in for
-    the class. Per class, the spacing moves the area by at most a quarter of ``max_error`` and the
-    sketch's rank error by at most a tenth of it.
+    Only a histogram of the scores is shuffled. It can misjudge just the pairs that share a bin of
+    unequal scores, so its error is known; should that exceed ``max_error``, the exact area is computed.
     """
-    points, accuracy = round(2 / max_error), round(10 / max_error)
-    midpoints = f"array({', '.join(f'{(point + 0.5) / points!r}D' for point in range(points))})"
-    n_pos, n_neg, positives, negatives = scored.selectExpr(
-        *(f"count_if(label = {label})" for label in (1, 0)),
-        *(f"percentile_approx(IF(label = {label}, {quoted(score)}, NULL), {midpoints}, {accuracy})" for label in (1, 0)),
-    ).first()
-    area = None
-    if n_pos and n_neg:
-        below, not_above = (np.searchsorted(negatives, positives, side) for side in ("left", "right"))
-        area = float((below + not_above).sum() / (2 * points**2))
-    return small_table(scored.sparkSession, [(n_pos, n_neg, area)], "n_pos BIGINT, n_neg BIGINT, auc_roc DOUBLE")
+    value = F.col(score)
+    score_bin = F.signum(value) * F.rint(BINS_PER_E_FOLD * F.log1p(F.abs(value) / SMALLEST_SCALE))
+    bins = _thresholds(scored, score_bin, (), (F.min(value) < F.max(value)).alias("is_mixed"))
+    error = f"coalesce(try_divide(sum(IF(is_mixed, pos / 2 * neg, 0)), {_N_PAIRS}), 0)"
+    *estimate, largest_error = bins.selectExpr(*_ROC_COLUMNS, error).first()
+    if largest_error > max_error:
+        return curve_areas(scored, score).drop("auc_pr")
+    return small_table(scored.sparkSession, [estimate], "n_pos BIGINT, n_neg BIGINT, auc_roc DOUBLE")

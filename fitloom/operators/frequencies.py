@@ -10,6 +10,8 @@ from fitloom.functions.sql import quoted, text_literal
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.reshaping import stack_as_text
 
+MAX_HEADINGS = 1_000
+
 
 def value_counts(df: DataFrame, *columns: str) -> DataFrame:
     """The ``n_rows`` of each combination of the columns' values."""
@@ -34,15 +36,23 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.select("column_name", "category", F.col("position").cast("int").alias("category_index"), "n_rows")
 
 
-def crosstab(df: DataFrame, rows: str, columns: str, headings: Mapping[object, str], other: str) -> DataFrame:
+def crosstab(
+    df: DataFrame, rows: str, columns: str, headings: Mapping[object, str] | None = None, other: str = "other"
+) -> DataFrame:
     """The contingency table of two columns, with zeros for combinations that never occur.
 
     ``headings`` names the output column of each expected value, and ``other`` the one that counts
-    all the rest. Fixed headings keep the schema independent of the data and save a scan.
+    null and all the rest. Fixed headings keep the schema independent of the data. Without them, a
+    first scan gives every value that occurs a column ``<columns>_<value>``.
     """
     value = F.col(columns)
+    if headings is None:
+        found = df.select(value).dropna().distinct().orderBy(columns).limit(MAX_HEADINGS + 1).collect()
+        if len(found) > MAX_HEADINGS:
+            raise ValueError(f"column {columns!r} has more than {MAX_HEADINGS} values; use value_counts instead")
+        headings = {row[0]: f"{columns}_{row[0]}" for row in found}
     cells = (F.count_if(value == expected).alias(heading) for expected, heading in headings.items())
-    return df.groupBy(rows).agg(*cells, F.count_if(value.isNull() | ~value.isin(*headings)).alias(other))
+    return df.groupBy(rows).agg(*cells, F.count_if(value.isNull() | ~value.isin(list(headings))).alias(other))
 
 
 def frequent_item_candidates(df: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
@@ -61,20 +71,17 @@ def frequent_items(df: DataFrame, columns: Sequence[str], support: Fraction) ->
 
     A first scan finds at most ``1 / support`` candidates per column and a second one counts them.
     """
+
+    def count_of(column: str, item: str | None) -> str:
+        text = "CAST(NULL AS STRING)" if item is None else text_literal(item)
+        value = f"CAST({text} AS {df.schema[column].dataType.simpleString()})"
+        return f"struct({text_literal(column)}, {text}, count_if({quoted(column)} <=> {value}))"
+
     candidates = frequent_item_candidates(df, columns, float(support)).collect()
-    counts = ", ".join(
-        f"struct({text_literal(name)} AS column_name, {_text_or_null(item)} AS item,"
-        f" count_if({quoted(name)} <=> CAST({_text_or_null(item)} AS {df.schema[name].dataType.simpleString()}))"
-        " AS n_rows)"
-        for name, item in candidates
-    )
+    counts = f"array({', '.join(count_of(column, item) for column, item in candidates)})"
     counted = df.selectExpr(
-        f"CAST(array({counts}) AS ARRAY<STRUCT<column_name: STRING, item: STRING, n_rows: BIGINT>>) AS counts",
+        f"CAST({counts} AS ARRAY<STRUCT<column_name: STRING, item: STRING, n_rows: BIGINT>>) AS counts",
         "count(*) AS total",
     ).selectExpr("inline(counts)", "total")
     frequent = counted.where(F.col("n_rows") * support.denominator >= F.col("total") * support.numerator)
     return frequent.selectExpr("column_name", "item", "n_rows", "n_rows / total AS share")
-
-
-def _text_or_null(item: str | None) -> str:
-    return "CAST(NULL AS STRING)" if item is None else text_literal(item)

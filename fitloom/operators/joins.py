@@ -17,7 +17,9 @@ def entry_bytes(key: str) -> Column:
     return F.coalesce(F.sum(per_entry), F.lit(0))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, table_bytes: int | None = None):
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, table_bytes: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a materialised ``table`` that has one row per ``key``.
 
     The table is measured unless ``table_bytes`` is known. A small one is broadcast and the rows

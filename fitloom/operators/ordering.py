@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fitloom.runtime import materialize
+from fitloom.runtime import materialize, partition_count
 
 Order = Sequence[Column | str]
 
@@ -23,8 +23,8 @@ def running_totals(df: DataFrame, amounts: Sequence[str], order: Order, by: Sequ
             {"_range": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
         )
     )
-    if ranged.rdd.getNumPartitions() <= 1:
-        return _totals_in_one_range(ranged.coalesce(1), amounts, order)
+    if partition_count(ranged) <= 1:
+        return _totals_in_one_range(ranged, amounts, order)
 
     group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,16 +47,17 @@ def running_totals(df: DataFrame, amounts: Sequence[str], order: Order, by: Sequ
 
 
 def _totals_in_one_range(ranged: DataFrame, amounts: Sequence[str], order: Order) -> DataFrame:
-    """The case in which Spark measured the rows and found that one partition holds them all."""
+    """The case in which Spark measured the rows and found that one partition holds them all.
+
+    ``coalesce`` moves no row here. It only tells the planner, which spares the windows their shuffle.
+    """
     so_far, group = _up_to_row(["_group"], order), Window.partitionBy("_group")
-    return ranged.select(
-        "*",
-        *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-    ).drop("_group", "_range")
+    sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
+    sums |= {f"{name}_total": F.sum(name).over(group) for name in amounts}
+    return ranged.coalesce(1).withColumns(sums).drop("_group", "_range")
 
 
-def _up_to_row(partition: Sequence[str], order: Order):
+def _up_to_row(partition: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -84,3 +85,14 @@ def first_rows_per_group(df: DataFrame, name: str, order: Order, by: Sequence[st
     else:
         numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
+
+
+def first_distinct_rows_per_group(df: DataFrame, name: str, order: Order, by: Sequence[str], n: int) -> DataFrame:
+    """``first_rows_per_group`` with equal rows counted once.
+
+    Each task keeps just its own leading rows before any copies are removed, so the table is not shuffled.
+    """
+    within_task = F.dense_rank().over(Window.partitionBy(*by, "_task").orderBy(*order))
+    ranked = df.withColumn("_task", F.spark_partition_id()).withColumn("_rank", within_task)
+    leading = ranked.where(F.col("_rank") <= n).drop("_task", "_rank")
+    return first_rows_per_group(leading.distinct(), name, order, by, n)

@@ -7,16 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
 from fitloom.functions.numbers import all_finite
-from fitloom.functions.sql import finite_value, quoted, text_literal
+from fitloom.functions.sql import array_literal, finite_value, quoted
 from fitloom.operators.cleaning import floating_columns, text_columns
 from fitloom.operators.ordering import running_totals
 from fitloom.operators.quantiles import value_by_rank
-from fitloom.operators.reshaping import aggregate_per_column, with_every_column
+from fitloom.operators.reshaping import aggregate_per_column, stack_as_text, with_every_column
 
 QUARTILES = (25, 50, 75)
 
 # 2**14 registers give a distinct-count sketch a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# Sketches are merged by this many tasks first, so that no single task receives one from every scan task.
+SKETCH_MERGERS = 512
+
+# The name of each statistic in the reshaped summaries, and its column in a `column_summary`.
+STATISTICS = {
+    "count": "n_values",
+    "mean": "mean",
+    "stddev": "stddev",
+    "min": "min_value",
+    "p25": "p25",
+    "p50": "p50",
+    "p75": "p75",
+    "max": "max_value",
+    "distinct": "n_distinct",
+    "variance": "variance",
+    "missing": "n_missing",
+}
 
 
 def has_gap(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -52,15 +69,7 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
     scanned once and a value that fills a third of it is shuffled as one row per task.
     """
     columns = columns or [name for name in df.columns if name not in by]
-    cells = ", ".join(_cell(df.schema[name]) for name in columns)
-    histogram = (
-        df.selectExpr(*map(quoted, by), f"stack({len(columns)}, {cells}) AS (column_name, number, text)")
-        .groupBy(*by, "column_name", "number", "text")
-        .agg(F.count("*").alias("n_cells"))
-    )
-    if not by:
-        histogram = with_every_column(histogram, columns)
-    weighted = histogram.selectExpr(
+    weighted = _histogram(df, columns, by).selectExpr(
         "*", "IF(number IS NULL AND text IS NULL, 0, n_cells) AS n_values", "number * n_cells AS amount"
     )
     cumulative = running_totals(weighted, ["n_values", "amount"], ["number", "text"], [*by, "column_name"])
@@ -86,29 +95,46 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
     )
 
 
+def _histogram(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``n_cells`` of each group, ``column_name`` and value. While counting, a number stands for the name."""
+    cells = ", ".join(f"{position}, {_cell(df.schema[name])}" for position, name in enumerate(columns))
+    counts = (
+        df.selectExpr(*map(quoted, by), f"stack({len(columns)}, {cells}) AS (_position, number, text)")
+        .groupBy(*by, "_position", "number", "text")
+        .agg(F.count("*").alias("n_cells"))
+        .withColumn("column_name", F.expr(f"{array_literal(columns)}[_position]"))
+        .drop("_position")
+    )
+    return counts if by else with_every_column(counts, columns)
+
+
 def _cell(field: StructField) -> str:
-    """A column's name, its value as a number and its value as text, for ``stack``."""
+    """A column's value as a number and as text, for ``stack``."""
     numeric = isinstance(field.dataType, NumericType)
     # Wide numbers keep their text too: two of them can be equal as doubles and still be distinct.
     needs_text = not numeric or isinstance(field.dataType, (LongType, DecimalType))
     number = finite_value(field.name) if numeric else "CAST(NULL AS DOUBLE)"
-    text = f"CAST({quoted(field.name) if needs_text else 'NULL'} AS STRING)"
-    return f"{text_literal(field.name)}, {number}, {text}"
+    return f"{number}, CAST({quoted(field.name) if needs_text else 'NULL'} AS STRING)"
 
 
 def summary_by_statistic(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reshape the numeric part of a ``column_summary`` to one row per column and ``statistic``."""
-    sources = {
-        "count": "n_values",
-        "missing": "n_missing",
-        "distinct": "n_distinct",
-        "min": "min_value",
-        "max": "max_value",
-        **{name: name for name in ("mean", "stddev", "variance", "p25", "p50", "p75")},
-    }
-    pairs = ", ".join(f"'{statistic}', CAST({source} AS DOUBLE)" for statistic, source in sources.items())
-    return summary.selectExpr(
-        *map(quoted, by), "column_name", f"stack({len(sources)}, {pairs}) AS (statistic, stat_value)"
+    values = [F.col(source).cast("double").alias(statistic) for statistic, source in STATISTICS.items()]
+    return summary.unpivot([*by, "column_name"], values, "statistic", "stat_value")
+
+
+def summary_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The ``column_summary`` laid out for reading: a row per ``statistic`` and, as text, a column per column."""
+    columns = list(columns or df.columns)
+    texts = {statistic: F.col(source).cast("string") for statistic, source in STATISTICS.items()}
+    texts |= {extreme: F.coalesce(texts[extreme], f"{extreme}_text") for extreme in ("min", "max")}
+    return (
+        column_summary(df, columns)
+        .unpivot("column_name", [text.alias(statistic) for statistic, text in texts.items()], "statistic", "text")
+        .groupBy("statistic")
+        .pivot("column_name", columns)
+        .agg(F.max("text"))
+        .orderBy(F.array_position(F.lit(list(STATISTICS)), F.col("statistic")))
     )
 
 
@@ -118,41 +144,46 @@ def approximate_distinct_counts(df: DataFrame, columns: Sequence[str] | None = N
     A task passes on one small sketch per column, however many values it saw. Values are hashed
     first so that every type, and empty text, can enter a sketch.
     """
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_PRECISION})"
-    return aggregate_per_column(
-        df,
-        columns or df.columns,
-        {"n_nulls": "count(*) - count({0})", "n_values": "count({0})", "n_distinct": f"hll_sketch_estimate({sketch})"},
+    columns = columns or df.columns
+    names = [quoted(name) for name in columns]
+    hashed = df.selectExpr(
+        f"spark_partition_id() % {SKETCH_MERGERS} AS _merger",
+        *(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names),
     )
+    summaries = (
+        f"struct(count({name}) AS n, hll_sketch_agg({name}, {SKETCH_PRECISION}) AS sketch) AS {name}" for name in names
+    )
+    partly_merged = hashed.groupBy("_merger").agg(F.count("*").alias("_rows"), *map(F.expr, summaries))
+    statistics = {
+        "n_nulls": "coalesce(sum(_rows - {0}.n), 0)",
+        "n_values": "coalesce(sum({0}.n), 0)",
+        "n_distinct": "hll_sketch_estimate(hll_union_agg({0}.sketch))",
+    }
+    return aggregate_per_column(partly_merged, columns, statistics)
 
 
 def infer_text_types(df: DataFrame, missing_marks: Sequence[str] = ("", "NA")) -> DataFrame:
     """Per text column, the narrowest type that holds all its values and the counts behind it."""
-    marks = ", ".join(map(text_literal, missing_marks))
-    kinds = ("missing", "int", "bigint", "double", "other")
-
-    def kind_of(column: str) -> str:
-        value = f"trim({quoted(column)})"
-        return rf"""CASE
-            WHEN {value} IS NULL OR {value} IN ({marks}) THEN {kinds.index("missing")}
-            WHEN {value} RLIKE r'\A[+-]?[0-9]+\z' THEN CASE
-                WHEN try_cast({value} AS INT) IS NOT NULL THEN {kinds.index("int")}
-                WHEN try_cast({value} AS BIGINT) IS NOT NULL THEN {kinds.index("bigint")}
-                ELSE {kinds.index("double")} END
-            WHEN {value} RLIKE r'\A[+-]?[0-9]+\.[0-9]+\z' THEN {kinds.index("double")}
-            ELSE {kinds.index("other")} END"""
-
-    columns = text_columns(df)
-    cells = df.select(*map(quoted, columns)).unpivot([], None, "column_name", "text")
-    tallies = cells.groupBy("column_name", F.expr(kind_of("text")).alias("kind")).count()
-    counts = (F.expr(f"sum(IF(kind = {code}, count, 0)) AS n_{kind}") for code, kind in enumerate(kinds))
+    columns, text = text_columns(df), F.col("text")
+    is_whole = text.rlike(r"\A[+-]?[0-9]+\z")
+    # A value is of the first kind that fits.
+    kinds = {
+        "missing": text.isNull() | text.isin(list(missing_marks)),
+        "int": is_whole & text.try_cast("int").isNotNull(),
+        "bigint": is_whole & text.try_cast("bigint").isNotNull(),
+        "double": text.rlike(r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"),
+        "other": F.lit(True),
+    }
+    kind = F.coalesce(*(F.when(fits, number) for number, fits in enumerate(kinds.values())))
+    cells = stack_as_text(df, columns, "text").withColumn("text", F.trim(text))
+    tallies = cells.groupBy("column_name", kind.alias("kind")).count()
     inferred = """CASE WHEN n_other > 0 THEN 'string' WHEN n_double > 0 THEN 'double'
         WHEN n_bigint > 0 THEN 'bigint' WHEN n_int > 0 THEN 'int' ELSE 'string' END AS inferred_type"""
     return (
         with_every_column(tallies, columns)
         .groupBy("column_name")
-        .agg(*counts)
-        .selectExpr("column_name", inferred, *(f"n_{kind}" for kind in kinds))
+        .agg(*(F.expr(f"sum(IF(kind = {number}, count, 0)) AS n_{name}") for number, name in enumerate(kinds)))
+        .selectExpr("column_name", inferred, *(f"n_{name}" for name in kinds))
     )
 
 

@@ -2,10 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.functions.sql import quoted, text_literal
-from fitloom.runtime import small_table
+from fitloom.functions.sql import array_literal, quoted, text_literal
+
+
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add an expensive column that is computed exactly here, once per row.
+
+    Spark moves a filter below ``withColumn`` by pasting the column's expression into every mention
+    of it. A filter cannot move below the generator that produces its input.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 def aggregate_per_column(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
@@ -24,16 +33,18 @@ def aggregate_per_column(df: DataFrame, columns: Sequence[str], statistics: Mapp
 
 def stack_as_text(df: DataFrame, columns: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
     """Return one row per cell of ``columns``: the kept columns, ``column_name`` and the cell as text."""
-    as_text = df.selectExpr(*map(quoted, keep), *(f"CAST({quoted(name)} AS STRING) {quoted(name)}" for name in columns))
-    return as_text.unpivot([quoted(name) for name in keep], None, "column_name", value)
+    kept = [quoted(name) for name in keep]
+    texts = (f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" for name in columns)
+    return df.selectExpr(*kept, *texts).unpivot(kept, None, "column_name", value)
 
 
 def with_every_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add an otherwise null row per ``column_name``, so that grouping by it loses no empty column."""
-    names = small_table(df.sparkSession, ([name] for name in columns), "column_name STRING")
-    return df.unionByName(names.coalesce(1), allowMissingColumns=True)
+    names = df.sparkSession.sql(f"SELECT explode({array_literal(columns)}) AS column_name")
+    return df.unionByName(names, allowMissingColumns=True)
 
 
 def vector_elements(df: DataFrame, vector: str, positions: Mapping[str, int]) -> DataFrame:
     """Add the chosen elements of an array column as named DOUBLE columns, null where a vector is too short."""
-    return df.selectExpr("*", *(f"double(get({quoted(vector)}, {at:d})) AS {quoted(name)}" for name, at in positions.items()))
+    elements = (f"double(get({quoted(vector)}, {at:d})) AS {quoted(name)}" for name, at in positions.items())
+    return df.selectExpr("*", *elements)

@@ -51,24 +51,42 @@ def stratified_split(df: DataFrame, stratum: str, key: str, seed: int, train_per
     """Add ``split`` so that exactly ``train_percent`` of each stratum, rounded down, trains.
 
     A stratum's rows are ordered by the seeded digest of their unique ``key`` and the first ones
-    train. Only the last training row must be found for that: counts per digest prefix show which
-    slice holds it, and that slice alone is ranked. The table itself is never sorted.
+    train. Only the last training row must be found for that, so the table is never sorted or shuffled.
     """
-    digest = seeded_digest(key, seed)
     placed = df.withColumns(
-        {"_stratum": F.to_json(F.struct(stratum)), "_place": F.struct(digest.alias("digest"), F.col(key))}
-    ).withColumn("_slice", F.concat("_stratum", F.substring("_place.digest", 1, SLICE_DIGITS)))
-    slices = running_totals(placed.groupBy("_stratum", "_slice").count(), ["count"], ["_slice"], ["_stratum"])
-    wanted = F.expr(f"count_total * {train_percent:d} DIV 100 - (count_so_far - count)")
+        {
+            # Null is a stratum too, and needs a name that a join can match.
+            "_stratum": F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("null")),
+            "_place": F.struct(seeded_digest(key, seed).alias("digest"), F.col(key)),
+        }
+    )
+    last_places = materialize(_last_training_places(placed, train_percent))
+    side = F.when(F.col("_place") <= F.col("_last"), TRAIN).otherwise(TEST)
+    return lookup(placed, last_places, "_stratum", "left").select(*df.columns, side.alias("split"))
+
+
+def _last_training_places(places: DataFrame, train_percent: int) -> DataFrame:
+    """Counts per digest prefix show which slice holds a stratum's ``_last`` training row; it alone is ranked."""
+    sliced = places.withColumn("_slice", F.concat(F.substring("_place.digest", 1, SLICE_DIGITS), "_stratum"))
+    stratum = Window.partitionBy("_stratum")
+    slices = (
+        sliced.groupBy("_stratum", "_slice")
+        .count()
+        .withColumns({"total": F.sum("count").over(stratum), "so_far": F.sum("count").over(stratum.orderBy("_slice"))})
+    )
+    wanted = F.expr(f"total * {train_percent:d} DIV 100 - (so_far - count)")
     last_slices = slices.where(wanted.between(1, F.col("count"))).select("_slice", wanted.alias("_wanted"))
-    last_training_rows = (
-        lookup(placed, materialize(last_slices), "_slice")
+    return (
+        lookup(sliced, materialize(last_slices), "_slice")
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_slice").orderBy("_place")))
         .where("_rank = _wanted")
         .select("_stratum", F.col("_place").alias("_last"))
     )
-    side = F.when(F.col("_place") <= F.col("_last"), TRAIN).otherwise(TEST)
-    return lookup(placed, materialize(last_training_rows), "_stratum", "left").select(*df.columns, side.alias("split"))
+
+
+def assigned_sides(assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the training rows and the test rows of a table that has a ``split`` column."""
+    return assigned.where(F.col("split") == TRAIN), assigned.where(F.col("split") == TEST)
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

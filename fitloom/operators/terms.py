@@ -1,18 +1,24 @@
 """Term statistics over documents that are already arrays of terms."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import term_counts
 from fitloom.functions.sql import quoted, text_literal
-from fitloom.operators.joins import lookup
+from fitloom.operators.joins import entry_bytes, lookup
 from fitloom.operators.ordering import first_rows
-from fitloom.runtime import materialize
+from fitloom.runtime import materialize, small_table
 
 # A stop list up to this length travels inside the query plan; a longer one is joined.
 MAX_INLINE_STOP_WORDS = 10_000
 
 
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """MLlib's English stop list as a table of ``word``, for callers who have no list of their own."""
+    return small_table(spark, ([word] for word in StopWordsRemover.loadDefaultStopWords("english")), "word STRING")
+
+
 def stop_list(stop_words: DataFrame) -> DataFrame:
     """The distinct entries of a table's ``word`` column, trimmed and lower-cased, as ``term``."""
     return stop_words.select(F.lower(F.trim("word")).alias("term")).dropna().distinct()
@@ -60,9 +66,10 @@ def vocabulary(docs: DataFrame, terms: str, stop_words: DataFrame, *, min_df: in
 
 def tfidf_weights(docs: DataFrame, key: str, terms: str) -> DataFrame:
     """One row per document and distinct ``term`` with ``tf``, ``df`` and ``tf * ln((n + 1) / (df + 1))``."""
-    distinct_terms = docs.select(F.explode(F.array_distinct(terms)).alias("term"))
-    frequencies = materialize(distinct_terms.groupBy("term").agg(F.count("*").alias("df")))
-    weight = F.col("tf") * F.log((docs.count() + 1) / (F.col("df") + 1))
-    return lookup(docs.select(key, F.inline(term_counts(terms))), frequencies, "term").select(
-        key, "term", F.col("tf").cast("long"), "df", weight.alias("weight")
-    )
+    # Each document also lists one null term, whose frequency is then the number of documents.
+    listed = docs.selectExpr(f"explode_outer(array_append(array_distinct({quoted(terms)}), NULL)) AS term")
+    frequencies = materialize(listed.groupBy("term").agg(F.count("*").alias("df")))
+    n_docs, table_bytes = frequencies.agg(F.expr("coalesce(max(df), 0)"), entry_bytes("term")).first()
+    counted = lookup(docs.select(key, F.inline(term_counts(terms))), frequencies, "term", table_bytes=table_bytes)
+    weight = F.col("tf") * F.log((n_docs + 1) / (F.col("df") + 1))
+    return counted.select(key, "term", F.col("tf").cast("long"), "df", weight.alias("weight"))

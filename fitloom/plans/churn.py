@@ -1,18 +1,19 @@
 """Which phone customers leave: a profile of the accounts and three models of their churn."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.numbers import binary_label
 from fitloom.models.classifiers import BINARY_CLASSES, binary_verdict, training_set
+from fitloom.models.scoring import score_side_by_side
 from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.profiling import column_summary, fitness
 from fitloom.operators.splitting import HashSplit
-from fitloom.plans.results import JobResult, binary_evaluations, stacked
-from fitloom.runtime import concurrently
+from fitloom.plans.results import JobResult, binary_evaluations
+from fitloom.runtime import LIGHT_PASS
 from fitloom.sources.tables import read_table
 
 SPLIT = HashSplit("row_id", seed=99_999_999_999_999_999, train_percent=70)
@@ -25,7 +26,7 @@ TREE_FEATURES = (*LOGISTIC_FEATURES, "monthly_charge")
 def labelled_accounts(churn_accounts: DataFrame, features: Sequence[str]) -> DataFrame:
     """The accounts that have all ``features``, with their plans as 0/1 and their churn as ``label``."""
     complete = drop_incomplete(churn_accounts, [*features, "churn"])
-    flags = {plan: (F.col(plan) == "Yes").cast("double") for plan in PLANS}
+    flags = {plan: binary_label(plan, "Yes") for plan in PLANS}
     return complete.withColumns({**flags, "label": F.col("churn").cast("double")})
 
 
@@ -43,11 +44,11 @@ def churn_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_profile_job(read_table(spark, data_dir, "churn_accounts")).table
 
 
-def logistic_model_job(churn_accounts: DataFrame) -> JobResult:
+def logistic_model_job(churn_accounts: DataFrame, *, max_iterations: int = 200) -> JobResult:
     """Estimate the probability of churn by maximum likelihood."""
     train, test = SPLIT.sides(labelled_accounts(churn_accounts, LOGISTIC_FEATURES))
-    with training_set(train, LOGISTIC_FEATURES, "label", classes=BINARY_CLASSES) as data:
-        model = data.fit(LogisticRegression(maxIter=200))
+    with training_set(train, LOGISTIC_FEATURES, "label", classes=BINARY_CLASSES, rows_per_launch=LIGHT_PASS) as data:
+        model = data.fit(LogisticRegression(maxIter=max_iterations))
     return JobResult(
         model.transform(test).select("row_id", "label", *binary_verdict()),
         evaluations=binary_evaluations("probability"),
@@ -60,17 +61,20 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_model_job(read_table(spark, data_dir, "churn_accounts")).table
 
 
-def tree_models_job(churn_accounts: DataFrame) -> JobResult:
+def tree_models_job(churn_accounts: DataFrame, *, max_depth: int = 5, n_trees: int = 20, seed: int = 1) -> JobResult:
     """Compare a decision tree and a random forest on the same accounts."""
     train, test = SPLIT.sides(labelled_accounts(churn_accounts, TREE_FEATURES))
     classifiers = {
-        "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=1),
-        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=1),
+        "decision_tree": DecisionTreeClassifier(maxDepth=max_depth, seed=seed),
+        "random_forest": RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed),
     }
     with training_set(train, TREE_FEATURES, "label", classes=BINARY_CLASSES, order_by="row_id") as data:
-        models = concurrently(train.sparkSession, {name: partial(data.fit, kind) for name, kind in classifiers.items()})
-    scored = {name: model.transform(test).select("row_id", "label", *binary_verdict()) for name, model in models.items()}
-    return JobResult(stacked("model", scored), evaluations=binary_evaluations("probability", by=["model"]), models=models)
+        models = data.fit_all(classifiers)
+    return JobResult(
+        score_side_by_side(test, models, ["row_id", "label"], binary_verdict()),
+        evaluations=binary_evaluations("probability", by=["model"]),
+        models=models,
+    )
 
 
 def churn_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from fitloom.functions.numbers import exceeds
 from fitloom.models.classifiers import BINARY_CLASSES, binary_verdict, training_set
 from fitloom.models.encoding import DenseAssembler, fit_category_indexer, index_name
 from fitloom.models.linear import fit_linear
-from fitloom.models.moments import moments
 from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.frequencies import category_index, value_counts
+from fitloom.operators.moments import moments
 from fitloom.operators.profiling import column_summary
 from fitloom.operators.regression_metrics import regression_errors, with_residual
 from fitloom.operators.splitting import distinct_labels_per_side, label_overlap
@@ -22,7 +22,16 @@ from fitloom.plans.flight_records import LATE_AFTER_MINUTES, SPLIT, flights_with
 from fitloom.plans.results import JobResult, binary_evaluations, multiclass_evaluations
 from fitloom.sources.tables import read_table
 
-CATEGORIES = ("flight_month", "day_of_month", "day_of_week", "unique_carrier", "origin", "dest", "diverted", "cancelled")
+CATEGORIES = (
+    "flight_month",
+    "day_of_month",
+    "day_of_week",
+    "unique_carrier",
+    "origin",
+    "dest",
+    "diverted",
+    "cancelled",
+)
 NUMBERS = ("crs_dep_time", "crs_arr_time", "actual_elapsed_time", "crs_elapsed_time", "dep_delay", "distance_miles")
 REGRESSORS = ("dep_delay", "taxi_out", "distance_miles", "crs_dep_time")
 KNOWN_AT_DEPARTURE = (
@@ -61,12 +70,12 @@ def flight_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("record_id", "split", "features", exceeds("arr_delay", LATE_AFTER_MINUTES).alias("label"))
 
 
-def delay_minutes_job(flights: DataFrame) -> JobResult:
+def delay_minutes_job(flights: DataFrame, *, penalty: float = 0.01) -> JobResult:
     """Predict the arrival delay to the minute, each value a class with its own logistic model."""
     labelled = complete_flights(flights).withColumnRenamed("arr_delay", "label")
     train, test = SPLIT.sides(labelled)
     encoder = fit_flight_encoder(train)
-    model = PipelineModel([*encoder.stages, fit_one_vs_rest(encoder.transform(train), "label", penalty=0.01)])
+    model = PipelineModel([*encoder.stages, fit_one_vs_rest(encoder.transform(train), "label", penalty=penalty)])
     overlap = label_overlap(SPLIT.assign(labelled), "label")
     return JobResult(
         model.transform(test.distinct()).select("record_id", "label", "prediction"),
@@ -88,7 +97,7 @@ def flight_delay_minutes_classifier(spark: SparkSession, data_dir: str) -> DataF
 def delay_residuals_job(flights: DataFrame) -> JobResult:
     """Fit the arrival delay by least squares, to find the flights that their departure does not explain."""
     used = flights_with(flights, [*REGRESSORS, "arr_delay"], keep=["record_id"])
-    model = fit_linear(moments(used, [*REGRESSORS, "arr_delay"]), REGRESSORS)
+    model = fit_linear(moments(used, [*REGRESSORS, "arr_delay"]), REGRESSORS, "arr_delay")
     scored = with_residual(model.transform(used), "arr_delay")
     return JobResult(
         scored.select("record_id", "arr_delay", "prediction", "residual").distinct(),
@@ -105,7 +114,7 @@ def flight_delay_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_residuals_job(read_table(spark, data_dir, "flights")).table
 
 
-def late_boosted_trees_job(flights: DataFrame) -> JobResult:
+def late_boosted_trees_job(flights: DataFrame, *, n_trees: int = 10, max_depth: int = 5, seed: int = 1) -> JobResult:
     """Predict a late arrival with gradient-boosted trees, from what is known at departure."""
     used = flights_with(flights, [*KNOWN_AT_DEPARTURE, "arr_delay"], keep=["record_id"])
     labelled = used.withColumn("label", exceeds("arr_delay", LATE_AFTER_MINUTES)).drop("arr_delay")
@@ -114,7 +123,7 @@ def late_boosted_trees_job(flights: DataFrame) -> JobResult:
     with training_set(
         train, KNOWN_AT_DEPARTURE, "label", classes=BINARY_CLASSES, order_by="record_id", weight="n_rows"
     ) as data:
-        model = data.fit(GBTClassifier(maxIter=10, maxDepth=5, weightCol="n_rows", seed=1))
+        model = data.fit(GBTClassifier(maxIter=n_trees, maxDepth=max_depth, weightCol="n_rows", seed=seed))
     return JobResult(
         model.transform(test).select("record_id", "label", *binary_verdict()),
         evaluations=binary_evaluations("probability"),

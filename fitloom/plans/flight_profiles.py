@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import INTEGER
 from fitloom.operators.cleaning import parse_numbers
 from fitloom.operators.frequencies import crosstab, frequent_item_candidates, frequent_items
-from fitloom.operators.ordering import first_rows_per_group
+from fitloom.operators.ordering import first_distinct_rows_per_group
 from fitloom.operators.profiling import approximate_distinct_counts, column_summary, summary_by_statistic
 from fitloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitloom.plans.flight_records import flights_with
@@ -72,6 +72,7 @@ def origin_weekday_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_worst_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four distinct records of each origin that arrived latest."""
-    records = flights_with(read_table(spark, data_dir, "flights"), ["arr_delay"], keep=["origin", "record_id", "dest"])
-    worst = first_rows_per_group(records.distinct(), "delay_rank", [F.desc("arr_delay"), "record_id"], ["origin"], 4)
+    flights = read_table(spark, data_dir, "flights")
+    records = flights_with(flights, ["arr_delay"], keep=["origin", "record_id", "dest"])
+    worst = first_distinct_rows_per_group(records, "delay_rank", [F.desc("arr_delay"), "record_id"], ["origin"], 4)
     return worst.select("origin", "delay_rank", "record_id", "dest", "arr_delay")

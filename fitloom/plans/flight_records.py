@@ -35,6 +35,7 @@ def typed_load_job(flights: DataFrame, output_dir: str) -> JobResult:
     return JobResult(
         write_table(parse_numbers(spread(used), numeric_text, INTEGER), output_dir, "typed_flights"),
         reports={"conversion_failures": lambda: conversion_failures(used, numeric_text, INTEGER)},
+        is_stored=True,
     )
 
 
@@ -53,7 +54,9 @@ def train_test_split_job(flights: DataFrame, output_dir: str) -> JobResult:
     assigned = SPLIT.assign(spread(flights).withColumn("bucket", SPLIT.bucket()))
     stored = write_table(assigned, output_dir, "split_flights", partition_by="split")
     return JobResult(
-        stored.select("record_id", "bucket", "split"), evaluations={"side_sizes": lambda rows: value_counts(rows, "split")}
+        stored.select("record_id", "bucket", "split"),
+        evaluations={"side_sizes": lambda rows: value_counts(rows, "split")},
+        is_stored=True,
     )
 
 

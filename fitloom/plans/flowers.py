@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import UNSIGNED_DECIMAL, all_finite
 from fitloom.functions.vectors import dense_vector
-from fitloom.models.classifiers import training_set
+from fitloom.models.classifiers import TrainingSet, training_set
 from fitloom.models.encoding import DenseAssembler
 from fitloom.models.kmeans import cluster_table, cost_curve, fit_kmeans, total_cost
 from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.models.pca import fit_pca
 from fitloom.models.scaling import fit_standardizer
+from fitloom.models.scoring import score_side_by_side
 from fitloom.operators.cleaning import parse_numbers, require_numbers, split_fields
 from fitloom.operators.profiling import column_summary, fitness, numeric_statistics
 from fitloom.operators.splitting import HashSplit, bernoulli_sample
-from fitloom.plans.results import JobResult, multiclass_evaluations, stacked
-from fitloom.runtime import concurrently, small_table
+from fitloom.plans.results import JobResult, multiclass_evaluations
+from fitloom.runtime import concurrently, small_table, spread
 from fitloom.sources.tables import read_table
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SPLIT = HashSplit("line_id", seed=9_999, train_percent=70)
-CLUSTER_COUNTS = range(1, 8)
-N_CLUSTERS = 3
 N_COMPONENTS = 3
-KMEANS = {"max_iterations": 5, "seed": 1}
+COST_SAMPLE_SHARE = 0.2
 
 
 def _read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(flower_lines: DataFrame) -> DataFrame:
-    fields = split_fields(flower_lines, "line", ",", [*MEASUREMENTS, "species"])
+    fields = split_fields(spread(flower_lines), "line", ",", [*MEASUREMENTS, "species"])
     return fields.withColumn("species", F.expr("nullif(trim(species), '')"))
 
 
@@ -50,12 +49,14 @@ def load_job(flower_lines: DataFrame) -> JobResult:
     with_vector = typed.withColumn("features", F.when(all_finite(*MEASUREMENTS), dense_vector(MEASUREMENTS)))
     return JobResult(
         with_vector.withColumn("is_valid", F.expr("features IS NOT NULL AND species IS NOT NULL")),
-        evaluations={
-            "malformed_lines": lambda lines: lines.selectExpr("count(*) AS n_lines", "count_if(NOT is_valid) AS n_malformed")
-        },
+        evaluations={"malformed_lines": _malformed_lines},
     )
 
 
+def _malformed_lines(loaded: DataFrame) -> DataFrame:
+    return loaded.selectExpr("count(*) AS n_lines", "count_if(NOT is_valid) AS n_malformed")
+
+
 def flower_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its typed fields, its measurement vector and whether it is valid."""
     return load_job(_read(spark, data_dir)).table
@@ -70,11 +71,6 @@ def classifier_comparison_job(flower_lines: DataFrame) -> JobResult:
     """Fit six kinds of classifier side by side on one cached training set, and score the same test lines."""
     flowers = measured_flowers(flower_lines).dropna(subset=["species"])
     train, test = SPLIT.sides(flowers)
-
-    def fit_logistic_per_species() -> PipelineModel:
-        assembler = DenseAssembler(list(MEASUREMENTS))
-        return PipelineModel([assembler, fit_one_vs_rest(assembler.transform(train), "species", penalty=0.01)])
-
     with training_set(train, MEASUREMENTS, "species", order_by="line_id") as data:
         classifiers = {
             "naive_bayes": NaiveBayes(smoothing=1.0),
@@ -84,38 +80,50 @@ def classifier_comparison_job(flower_lines: DataFrame) -> JobResult:
             "perceptron": data.perceptron((5, 4), maxIter=100, seed=1_234),
         }
         fits = {name: partial(data.fit, classifier) for name, classifier in classifiers.items()}
-        models = concurrently(flower_lines.sparkSession, {**fits, "one_vs_rest": fit_logistic_per_species})
-    scored = {name: model.transform(test).select("line_id", "species", "prediction") for name, model in models.items()}
+        models = concurrently(flower_lines.sparkSession, {**fits, "one_vs_rest": partial(_fit_per_species, data)})
     return JobResult(
-        stacked("model", scored),
+        score_side_by_side(test, models, ["line_id", "species"]),
         reports={"shape": lambda: fitness(flowers), "summary": lambda: column_summary(flowers.drop("line_id"))},
         evaluations=multiclass_evaluations("species", by=["model"]),
         models=models,
     )
 
 
+def _fit_per_species(data: TrainingSet) -> PipelineModel:
+    assembler = DenseAssembler(data.features)
+    classifier = fit_one_vs_rest(assembler.transform(data.numbered.rows), "label", penalty=0.01)
+    return PipelineModel([assembler, classifier, data.numbered.decoder])
+
+
 def flower_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's predicted species for each test line."""
     return classifier_comparison_job(_read(spark, data_dir)).table
 
 
-def kmeans_clusters_job(flower_lines: DataFrame) -> JobResult:
-    """Group the standardised flowers into three clusters. The same scans price one to seven clusters."""
+def kmeans_clusters_job(
+    flower_lines: DataFrame, *, n_clusters: int = 3, max_clusters: int = 7, max_iterations: int = 5, seed: int = 1
+) -> JobResult:
+    """Group the standardised flowers by k-means. The same scans price every smaller and some larger groupings."""
     spark, flowers = flower_lines.sparkSession, measured_flowers(flower_lines)
     preparation = [fit_standardizer(flowers, MEASUREMENTS), DenseAssembler(list(MEASUREMENTS))]
     scaled = PipelineModel(preparation).transform(flowers)
-    fits = fit_kmeans(scaled, "line_id", CLUSTER_COUNTS, **KMEANS)
-    clustering = fits[CLUSTER_COUNTS.index(N_CLUSTERS)].model
-    center = F.lit(clustering.centers.tolist())[F.col("cluster")].alias("center")
+    cluster_counts = range(1, max(n_clusters, max_clusters) + 1)
+    fits = fit_kmeans(scaled, "line_id", cluster_counts, max_iterations=max_iterations, seed=seed)
+    clustering = fits[cluster_counts.index(n_clusters)].model
+    center = F.lit(clustering.centers.tolist()).cast("array<array<double>>")[F.col("cluster")]
+
+    def sample_cost(assigned: DataFrame) -> DataFrame:
+        return total_cost(bernoulli_sample(assigned, "line_id", COST_SAMPLE_SHARE, seed=seed + 1))
+
     return JobResult(
-        clustering.transform(scaled).select("line_id", "features", "cluster", center, "sq_distance"),
+        clustering.transform(scaled).select("line_id", "features", "cluster", center.alias("center"), "sq_distance"),
         reports={
             "statistics_before_scaling": lambda: numeric_statistics(flowers, MEASUREMENTS),
             "statistics_after_scaling": lambda: numeric_statistics(scaled, MEASUREMENTS),
             "cost_curve": lambda: cost_curve(cluster_table(spark, fits)),
             "centers": lambda: clustering.center_table(spark),
         },
-        evaluations={"sample_cost": lambda assigned: total_cost(bernoulli_sample(assigned, "line_id", 0.2, seed=1))},
+        evaluations={"sample_cost": sample_cost},
         models={"flower_clusters": PipelineModel([*preparation, clustering])},
     )
 
@@ -125,13 +133,16 @@ def flower_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_clusters_job(_read(spark, data_dir)).table
 
 
-def pca_elbow_job(flower_lines: DataFrame) -> JobResult:
-    """Cluster the flowers' top three principal components into one to seven clusters, to find the cost's elbow."""
+def pca_elbow_job(
+    flower_lines: DataFrame, *, max_clusters: int = 7, max_iterations: int = 5, seed: int = 1
+) -> JobResult:
+    """Cluster the flowers' top three principal components into ever more clusters, to find the cost's elbow."""
     spark, flowers = flower_lines.sparkSession, measured_flowers(flower_lines)
     axes = fit_pca(flowers, MEASUREMENTS, N_COMPONENTS)
     projected = DenseAssembler(axes.component_names).transform(axes.transform(flowers))
+    fits = fit_kmeans(projected, "line_id", range(1, max_clusters + 1), max_iterations=max_iterations, seed=seed)
     return JobResult(
-        cluster_table(spark, fit_kmeans(projected, "line_id", CLUSTER_COUNTS, **KMEANS)),
+        cluster_table(spark, fits),
         reports={
             "row_count": lambda: small_table(spark, [(axes.n_rows,)], "n_rows BIGINT"),
             "spectrum": lambda: axes.spectrum(spark),

@@ -4,15 +4,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.linear import fit_elastic_net
-from fitloom.models.moments import moments
-from fitloom.models.scaling import fit_mean_imputer, imputation_report
+from fitloom.models.filling import fit_mean_imputer, imputation_report
+from fitloom.models.linear import fit_elastic_net, fit_raw_and_unit_elastic_nets
 from fitloom.operators.cleaning import drop_incomplete
+from fitloom.operators.moments import moments
 from fitloom.operators.ordering import first_rows
 from fitloom.operators.profiling import column_summary
 from fitloom.operators.regression_metrics import regression_errors, with_residual
 from fitloom.operators.splitting import HashSplit
-from fitloom.plans.results import JobResult
+from fitloom.plans.results import JobResult, regression_variants
 from fitloom.sources.tables import read_table
 
 SALE_COLUMNS = ("house_id", "sale_date", "price")
@@ -55,14 +55,14 @@ def house_mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_imputation_job(read_table(spark, data_dir, "house_sales")).table
 
 
-def price_regression_job(house_sales: DataFrame) -> JobResult:
+def price_regression_job(house_sales: DataFrame, *, penalty: float = 0.3, l1_share: float = 0.8) -> JobResult:
     """Fill the missing basement sizes and fit an elastic net of the price."""
     spark = house_sales.sparkSession
     imputer = fit_mean_imputer(house_sales, ["sqft_basement"])
     filled = imputer.transform(house_sales)
     sales = drop_incomplete(filled, [*FEATURES, "price"])
     train, test = SPLIT.sides(sales)
-    regression = fit_elastic_net(moments(train, [*FEATURES, "price"]), FEATURES, penalty=0.3, l1_share=0.8)
+    regression = fit_elastic_net(moments(train, [*FEATURES, "price"]), FEATURES, "price", penalty, l1_share)
 
     def scored(side: DataFrame) -> DataFrame:
         return with_residual(regression.transform(side).select(*SALE_COLUMNS, "prediction"), "price")
@@ -85,3 +85,17 @@ def price_regression_job(house_sales: DataFrame) -> JobResult:
 def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's errors on the training side and on the test side."""
     return price_regression_job(read_table(spark, data_dir, "house_sales")).table
+
+
+def price_variants_job(house_sales: DataFrame, *, penalty: float = 0.3, l1_share: float = 0.8) -> JobResult:
+    """Compare the elastic net of the price on raw attributes with one on rows scaled to unit length."""
+    imputer = fit_mean_imputer(house_sales, ["sqft_basement"])
+    train, test = SPLIT.sides(drop_incomplete(imputer.transform(house_sales), [*FEATURES, "price"]))
+    variants = fit_raw_and_unit_elastic_nets(train, FEATURES, "price", penalty, l1_share)
+    models = {name: PipelineModel([imputer, *variant.stages]) for name, variant in variants.items()}
+    return regression_variants(models, train, test, keep=["house_id", "sale_date"], label="price")
+
+
+def house_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's predicted price for each test sale."""
+    return price_variants_job(read_table(spark, data_dir, "house_sales")).table

@@ -1,9 +1,9 @@
-"""Checks that span several input tables."""
+"""Checks that apply to any input table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.profiling import fitness
-from fitloom.plans.results import stacked
+from fitloom.operators.profiling import column_summary, fitness
+from fitloom.plans.results import JobResult, stacked
 from fitloom.sources.tables import read_table
 
 COLUMN_SHAPED_TABLES = (
@@ -17,6 +17,11 @@ COLUMN_SHAPED_TABLES = (
 )
 
 
+def profile_job(table: DataFrame) -> JobResult:
+    """Give the extended summary of every column of a table, with its shape and its incomplete rows."""
+    return JobResult(column_summary(table), reports={"fitness": lambda: fitness(table)})
+
+
 def table_fitness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's shape, and how many rows dropping the incomplete ones would cost."""
     return stacked("table_name", {name: fitness(read_table(spark, data_dir, name)) for name in COLUMN_SHAPED_TABLES})

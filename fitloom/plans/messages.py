@@ -1,14 +1,14 @@
 """Loading, splitting and tokenising text messages. A raw line is a tag, a tab and the message."""
 
-from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import term_counts
 from fitloom.functions.english import is_term, sentences, treebank_tokens
+from fitloom.functions.numbers import binary_label
 from fitloom.functions.text import whitespace_tokens, words
 from fitloom.models.lemmas import fit_lemmatizer
-from fitloom.models.text_features import hashed_counts
+from fitloom.models.text_features import SparseFeatures, fit_idf, hashed_counts
 from fitloom.operators.frequencies import value_counts
 from fitloom.operators.splitting import HashSplit, stratified_split
 from fitloom.operators.terms import remove_stop_words, tfidf_weights
@@ -19,29 +19,34 @@ from fitloom.sources.tables import read_table, write_table
 SPLIT = HashSplit("line_id", seed=12_345, train_percent=80)
 HASHED_SLOTS = 5_000
 
+TAGS = ("ham", "spam")
+LINE_WITH_MESSAGE = r"\t"
+LABELLED_LINE = rf"\A *(?:{'|'.join(TAGS)}) *\t"
+
 
 def parse_lines(sms_lines: DataFrame) -> DataFrame:
     """Add each line's ``tag``, ``content``, ``status`` and ``label`` (1 for spam, 0 for ham, else null)."""
-    fields = sms_lines.selectExpr(
-        "*",
-        r"trim(substring_index(line, '\t', 1)) AS tag",
-        r"IF(contains(line, '\t'), replace(substring(line, instr(line, '\t') + 1), '\t', ' '), NULL) AS content",
+    has_tab = F.col("line").contains("\t")
+    return (
+        sms_lines.withColumn("tag", F.trim(F.substring_index("line", "\t", 1)))
+        .withColumn("content", F.when(has_tab, F.expr(r"replace(substring(line, instr(line, '\t') + 1), '\t', ' ')")))
+        .withColumn("status", F.when(~has_tab, "no_tab").when(F.col("tag").isin(*TAGS), "ok").otherwise("bad_tag"))
+        .withColumn("label", F.when(F.col("status") == "ok", binary_label("tag", "spam")))
     )
-    return fields.selectExpr(
-        "*",
-        r"CASE WHEN NOT contains(line, '\t') THEN 'no_tab' WHEN tag IN ('ham', 'spam') THEN 'ok' ELSE 'bad_tag' END"
-        " AS status",
-    ).selectExpr("*", "IF(status = 'ok', double(tag = 'spam'), NULL) AS label")
+
+
+def _messages(sms_lines: DataFrame, pattern: str) -> DataFrame:
+    return parse_lines(sms_lines.where(F.col("line").rlike(pattern))).select("line_id", "label", "content")
 
 
 def all_messages(sms_lines: DataFrame) -> DataFrame:
     """The ``line_id``, ``label`` and ``content`` of every line that has a message, whatever its tag."""
-    return parse_lines(spread(sms_lines).where(F.col("line").contains("\t"))).select("line_id", "label", "content")
+    return _messages(spread(sms_lines), LINE_WITH_MESSAGE)
 
 
 def labelled_messages(sms_lines: DataFrame) -> DataFrame:
     """The messages tagged ham or spam."""
-    return all_messages(sms_lines.where(F.col("line").rlike(r"\A *(?:ham|spam) *\t")))
+    return _messages(spread(sms_lines), LABELLED_LINE)
 
 
 def class_sizes(assigned: DataFrame) -> DataFrame:
@@ -58,6 +63,7 @@ def load_job(sms_lines: DataFrame, output_dir: str) -> JobResult:
     return JobResult(
         accepted.unionByName(parse_lines(rejected.drop("status")).select(*columns)),
         evaluations={"status_counts": lambda lines: value_counts(lines, "status")},
+        is_stored=True,
     )
 
 
@@ -68,7 +74,7 @@ def sms_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split_job(sms_lines: DataFrame) -> JobResult:
     """Split 80/20 so that ham and spam each get exactly that share."""
-    labels = labelled_messages(sms_lines).select("line_id", "label")
+    labels = _messages(sms_lines, LABELLED_LINE).select("line_id", "label")
     return JobResult(
         stratified_split(labels, "label", SPLIT.key, SPLIT.seed, SPLIT.train_percent),
         evaluations={"class_sizes": class_sizes},
@@ -84,13 +90,13 @@ def _read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_messages(read_table(spark, data_dir, "sms_lines"))
 
 
-def _read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_messages(spark, data_dir).select("line_id", whitespace_tokens("content").alias("terms"))
+def _tokens(sms_lines: DataFrame) -> DataFrame:
+    return all_messages(sms_lines).select("line_id", whitespace_tokens("content").alias("terms"))
 
 
 def sms_whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's lower-case tokens, with their number and the number of different ones."""
-    return _read_tokens(spark, data_dir).selectExpr(
+    return _tokens(read_table(spark, data_dir, "sms_lines")).selectExpr(
         "line_id", "terms AS tokens", "size(terms) AS n_tokens", "size(array_distinct(terms)) AS n_distinct"
     )
 
@@ -108,7 +114,8 @@ def sms_sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     by_sentence = _read_messages(spark, data_dir).select(
         "line_id", F.posexplode(sentences("content")).alias("sentence_index", "sentence")
     )
-    return by_sentence.withColumn("tokens", treebank_tokens("sentence")).withColumn("terms", F.filter("tokens", is_term))
+    tokenised = by_sentence.withColumn("tokens", treebank_tokens("sentence"))
+    return tokenised.withColumn("terms", F.filter("tokens", is_term))
 
 
 def sms_lemma_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,16 +128,18 @@ def sms_lemma_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sms_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's occupied slots among 5,000, with their token counts and TF-IDF weights."""
-    counted = hashed_counts(HASHED_SLOTS).transform(_read_tokens(spark, data_dir))
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    sms_lines = read_table(spark, data_dir, "sms_lines")
+    counted = hashed_counts(HASHED_SLOTS).transform(_tokens(sms_lines))
+    weighting = fit_idf(counted, is_empty=_messages(sms_lines, LINE_WITH_MESSAGE).isEmpty())
+    weighted = SparseFeatures().transform(weighting.transform(counted))
     return weighted.select(
         "line_id",
-        F.unwrap_udt("counts")["indices"].alias("slots"),
+        F.col("features.indices").alias("slots"),
         F.unwrap_udt("counts")["values"].cast("array<int>").alias("counts"),
-        F.unwrap_udt("weights")["values"].alias("weights"),
+        F.col("features.values").alias("weights"),
     )
 
 
 def sms_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each token of each message, free of hash collisions."""
-    return tfidf_weights(_read_tokens(spark, data_dir), "line_id", "terms")
+    return tfidf_weights(_tokens(read_table(spark, data_dir, "sms_lines")), "line_id", "terms")

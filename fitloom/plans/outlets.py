@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import all_finite
 from fitloom.models.encoding import fit_category_indexer, fit_one_hot_encoder, index_name
+from fitloom.models.filling import CompleteRows, RuleFiller, fit_mean_imputer, imputation_report
 from fitloom.models.kmeans import cluster_table, fit_kmeans
 from fitloom.models.one_vs_rest import fit_one_vs_rest
-from fitloom.models.scaling import fit_mean_imputer, imputation_report
-from fitloom.operators.cleaning import drop_incomplete, fill_by_rule
+from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.frequencies import category_frequencies
+from fitloom.operators.joins import lookup
 from fitloom.operators.ordering import first_rows_per_group
-from fitloom.operators.profiling import column_summary
+from fitloom.operators.profiling import column_summary, summary_table
 from fitloom.operators.splitting import HashSplit, unseen_categories
 from fitloom.plans.results import JobResult, multiclass_evaluations
+from fitloom.runtime import materialize
 from fitloom.sources.tables import read_table
 
 NUMBERS = ("item_weight", "item_visibility", "item_mrp", "outlet_establishment_year", "item_outlet_sales")
@@ -43,16 +45,16 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "outlet_sales")
 
 
-def repaired(outlet_sales: DataFrame) -> DataFrame:
-    """Fill missing weights with the mean weight and missing sizes by the outlet's type; nothing else changes."""
-    weighed = fit_mean_imputer(outlet_sales, ["item_weight"]).transform(outlet_sales)
-    return fill_by_rule(weighed, "outlet_size", "outlet_type", SIZE_BY_TYPE, default="")
+def fit_repair(outlet_sales: DataFrame) -> PipelineModel:
+    """Learn to fill missing weights with the mean weight and missing sizes by the outlet's type."""
+    size_filler = RuleFiller("outlet_size", source="outlet_type", rules=SIZE_BY_TYPE, default="")
+    return PipelineModel([fit_mean_imputer(outlet_sales, ["item_weight"]), size_filler])
 
 
 def cleaning_job(outlet_sales: DataFrame) -> JobResult:
     """Repair the sales and mark what was filled."""
     flags = {"weight_filled": ~all_finite("item_weight"), "size_filled": F.col("outlet_size").isNull()}
-    sales = repaired(outlet_sales.withColumns(flags))
+    sales = fit_repair(outlet_sales).transform(outlet_sales.withColumns(flags))
     return JobResult(
         sales.select("row_id", "item_weight", "weight_filled", "outlet_size", "size_filled"),
         reports={
@@ -67,6 +69,11 @@ def outlet_sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_job(_read(spark, data_dir)).table
 
 
+def outlet_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven statistics of every number and category, laid out to be read at a glance: a row per statistic."""
+    return summary_table(_read(spark, data_dir).drop("row_id"))
+
+
 def outlet_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every category, rarest first, which exposes stray values and spellings."""
     return category_frequencies(_read(spark, data_dir), COUNTED_COLUMNS)
@@ -96,24 +103,26 @@ def outlet_scaled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("row_id", *(F.col(index_name(column)).alias(name) for column, name in outputs.items()))
 
 
-def segments_job(outlet_sales: DataFrame) -> JobResult:
-    """Repair and one-hot encode the sales, and group them into ten k-means segments learned on the training side."""
-    repaired_sales = repaired(outlet_sales)
-    sales = drop_incomplete(repaired_sales)
-    train, _ = SPLIT.sides(sales)
+def segments_job(
+    outlet_sales: DataFrame, *, n_segments: int = 10, max_iterations: int = 20, seed: int = 1
+) -> JobResult:
+    """Repair and one-hot encode the sales, and group them into k-means segments learned on the training side."""
+    repair = fit_repair(outlet_sales)
+    preparation = [*repair.stages, CompleteRows([*NUMBERS, *CATEGORIES])]
+    train, _ = SPLIT.sides(PipelineModel(preparation).transform(outlet_sales))
     encoder = fit_one_hot_encoder(train, NUMBERS, CATEGORIES)
-    (fit,) = fit_kmeans(encoder.transform(train), "row_id", [10], max_iterations=20, seed=1)
-    model = PipelineModel([*encoder.stages, fit.model])
+    (fit,) = fit_kmeans(encoder.transform(train), "row_id", [n_segments], max_iterations=max_iterations, seed=seed)
+    model = PipelineModel([*preparation, *encoder.stages, fit.model])
 
     def examples(segmented: DataFrame) -> DataFrame:
         most_typical = first_rows_per_group(segmented, "example", ["sq_distance", "row_id"], ["cluster"], 4)
-        return sales.join(F.broadcast(most_typical), "row_id")
+        return lookup(repair.transform(outlet_sales), materialize(most_typical), "row_id")
 
     return JobResult(
-        model.transform(SPLIT.assign(sales)).select("row_id", "split", "cluster", "sq_distance"),
+        model.transform(SPLIT.assign(outlet_sales)).select("row_id", "split", "cluster", "sq_distance"),
         reports={
             "summary_before_repair": lambda: column_summary(outlet_sales.drop("row_id")),
-            "summary_after_repair": lambda: column_summary(repaired_sales.drop("row_id")),
+            "summary_after_repair": lambda: column_summary(repair.transform(outlet_sales).drop("row_id")),
             "category_frequencies": lambda: category_frequencies(outlet_sales, COUNTED_COLUMNS),
             "imputation": lambda: imputation_report(outlet_sales, ["item_weight"]),
             "segments": lambda: cluster_table(outlet_sales.sparkSession, [fit]).drop("k"),
@@ -128,12 +137,12 @@ def outlet_sales_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments_job(_read(spark, data_dir)).table
 
 
-def type_classifier_job(outlet_sales: DataFrame) -> JobResult:
+def type_classifier_job(outlet_sales: DataFrame, *, penalty: float = 0.01) -> JobResult:
     """Predict the outlet's type from numbers and one-hot categories, with one logistic model per type."""
     numbers, categories = ["item_visibility", "item_mrp", "item_outlet_sales"], ["item_type", "outlet_location_type"]
     train, test = SPLIT.sides(drop_incomplete(outlet_sales, [*numbers, *categories, "outlet_type"]))
     encoder = fit_one_hot_encoder(train, numbers, categories)
-    model = PipelineModel([*encoder.stages, fit_one_vs_rest(encoder.transform(train), "outlet_type", penalty=0.01)])
+    model = PipelineModel([*encoder.stages, fit_one_vs_rest(encoder.transform(train), "outlet_type", penalty=penalty)])
     return JobResult(
         model.transform(test).select("row_id", "outlet_type", "prediction"),
         evaluations=multiclass_evaluations("outlet_type"),

@@ -75,14 +75,22 @@ def post_bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_classifier_job(forum_posts: DataFrame, stop_words: DataFrame) -> JobResult:
+def tag_classifier_job(
+    forum_posts: DataFrame,
+    stop_words: DataFrame,
+    *,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    penalty: float = 0.0,
+    max_iterations: int = 10,
+) -> JobResult:
     """Predict a post's topic from its bag of words, with one logistic model per topic."""
     posts = complete_posts(forum_posts)
     train, test = SPLIT.sides(posts)
     tokenizer = Tokenizer("post", "content")
     with cached(tokenizer.transform(train).select("tags", "terms")) as terms:
-        bag_of_words = fit_bag_of_words(terms, stop_words, min_df=MIN_POSTS_PER_TERM, size=VOCABULARY_SIZE)
-        classifier = fit_one_vs_rest(bag_of_words.transform(terms), "tags", penalty=0.0, max_iterations=10)
+        bag_of_words = fit_bag_of_words(terms, stop_words, min_df=MIN_POSTS_PER_TERM, size=vocabulary_size)
+        counts = bag_of_words.transform(terms)
+        classifier = fit_one_vs_rest(counts, "tags", penalty=penalty, max_iterations=max_iterations)
     model = PipelineModel([tokenizer, bag_of_words, classifier])
     return JobResult(
         model.transform(test).select("post_id", "tags", "prediction"),
@@ -97,4 +105,5 @@ def tag_classifier_job(forum_posts: DataFrame, stop_words: DataFrame) -> JobResu
 
 def post_tag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and predicted topic of each test post."""
-    return tag_classifier_job(read_table(spark, data_dir, "forum_posts"), read_table(spark, data_dir, "stop_words")).table
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return tag_classifier_job(read_table(spark, data_dir, "forum_posts"), stop_words).table

@@ -10,7 +10,7 @@ from fitloom.plans.results import JobResult
 from fitloom.sources.tables import read_table
 
 
-def random_columns_job(spark: SparkSession, n_rows: int) -> JobResult:
+def random_columns_job(spark: SparkSession, *, n_rows: int = 10) -> JobResult:
     """Build ``n_rows`` rows with two uniform draws, a normal one and two trigonometric columns."""
     draws = {"uniform": uniform("id", seed=10), "normal": normal("id", seed=27), "uniform1": uniform("id", seed=30)}
     derived = {"degrees": F.degrees("uniform"), "unit_check": F.cos("uniform") ** 2 + F.sin("uniform") ** 2}
@@ -26,4 +26,4 @@ def random_columns_job(spark: SparkSession, n_rows: int) -> JobResult:
 
 def random_columns_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random table, with as many rows as the flight feed."""
-    return random_columns_job(spark, read_table(spark, data_dir, "flights").count()).table
+    return random_columns_job(spark, n_rows=read_table(spark, data_dir, "flights").count()).table

@@ -1,13 +1,15 @@
 """What a job hands back, and the standard reports on a scored table."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.scoring import score_side_by_side
 from fitloom.operators.classification_metrics import (
     binary_confusion,
     class_metrics,
@@ -16,8 +18,12 @@ from fitloom.operators.classification_metrics import (
     weighted_metrics,
 )
 from fitloom.operators.curves import curve_areas
+from fitloom.operators.regression_metrics import regression_errors, with_residual
 from fitloom.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
+Report = Callable[[], DataFrame]
 Evaluation = Callable[[DataFrame], DataFrame]
 
 
@@ -27,26 +33,32 @@ class JobResult:
 
     Side outputs are computed on demand. ``reports`` need nothing more, while ``evaluations`` are
     functions of the main table, so that they can read its stored copy instead of scoring again.
+    ``is_stored`` says that writing the main table was part of the job itself.
     """
 
     table: DataFrame
-    reports: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
+    reports: Mapping[str, Report] = field(default_factory=dict)
     evaluations: Mapping[str, Evaluation] = field(default_factory=dict)
-    models: Mapping[str, MLWritable] = field(default_factory=dict)
+    models: Mapping[str, Transformer] = field(default_factory=dict)
+    is_stored: bool = False
 
     def report(self, name: str) -> DataFrame:
         """The report or evaluation called ``name``."""
         return self.reports[name]() if name in self.reports else self.evaluations[name](self.table)
 
     def publish(self, output_dir: str) -> dict[str, DataFrame]:
-        """Store everything under ``output_dir``, replacing an earlier run, and return the stored tables."""
-        stored = {"result": write_table(self.table, output_dir, "result")}
-        outputs = {**self.reports, **{name: partial(step, stored["result"]) for name, step in self.evaluations.items()}}
-        for name, compute in outputs.items():
-            stored[name] = write_table(compute(), f"{output_dir}/reports", name)
+        """Store everything under ``output_dir``, replacing an earlier run, and return the stored tables.
+
+        Models come first, so that a report which fails does not cost a fit. ``PipelineModel.load`` reads them.
+        """
         for name, model in self.models.items():
-            model.write().overwrite().save(f"{output_dir}/models/{name}")
-        return stored
+            logger.info("Storing the model %s.", name)
+            whole = model if isinstance(model, PipelineModel) else PipelineModel([model])
+            whole.write().overwrite().save(f"{output_dir}/models/{name}")
+        result = self.table if self.is_stored else write_table(self.table, output_dir, "result")
+        reports = {**self.reports, **{name: partial(step, result) for name, step in self.evaluations.items()}}
+        stored = {name: write_table(compute(), f"{output_dir}/reports", name) for name, compute in reports.items()}
+        return {"result": result, **stored}
 
 
 def multiclass_evaluations(label: str = "label", by: Sequence[str] = ()) -> dict[str, Evaluation]:
@@ -64,6 +76,30 @@ def binary_evaluations(score: str, by: Sequence[str] = ()) -> dict[str, Evaluati
     }
 
 
+def regression_variants(
+    models: Mapping[str, PipelineModel], train: DataFrame, test: DataFrame, keep: Sequence[str], label: str
+) -> JobResult:
+    """The test predictions and the standard reports of each ``variant`` of a linear regression."""
+    spark, regressions = train.sparkSession, {name: model.stages[-1] for name, model in models.items()}
+    scored = partial(score_side_by_side, models=models, keep=[*keep, label], name="variant")
+    errors = partial(regression_errors, label=label, by=["variant"])
+
+    def per_variant(describe: Callable[..., DataFrame]) -> DataFrame:
+        return stacked("variant", {name: describe(regression) for name, regression in regressions.items()})
+
+    return JobResult(
+        scored(test),
+        reports={
+            "coefficients": lambda: per_variant(lambda regression: regression.coefficients(spark)),
+            "objective_history": lambda: per_variant(lambda regression: regression.history(spark)),
+            "training_residuals": lambda: with_residual(scored(train), label),
+            "training_errors": lambda: errors(scored(train)),
+        },
+        evaluations={"test_errors": errors},
+        models=models,
+    )
+
+
 def stacked(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Put tables of the same columns one under another, with their keys in a first column ``name``."""
     return reduce(DataFrame.unionByName, (table.select(F.lit(key).alias(name), "*") for key, table in tables.items()))

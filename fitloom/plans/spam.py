@@ -1,45 +1,51 @@
 """Spam filters. Each is fitted on 80% of the labelled messages and scores the rest."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.hashing import hash_bucket
-from fitloom.functions.text import words
-from fitloom.models.classifiers import binary_verdict, margin_verdict
+from fitloom.models.classifiers import binary_verdict, fit_classifier, margin_verdict
+from fitloom.models.lemmas import fit_lemmatizer
 from fitloom.models.naive_bayes import fit_term_naive_bayes
 from fitloom.models.pca import fit_sparse_pca
-from fitloom.models.text_features import MlFeatures, SparseFeatures, Tokenizer, tfidf_training_set
-from fitloom.models.tuning import search_tfidf_logistic
+from fitloom.models.scoring import score_side_by_side
+from fitloom.models.text_features import MlFeatures, SparseFeatures, StopWordFilter, Tokenizer, tfidf_training_set
+from fitloom.models.tuning import GridSearch, search_tfidf_logistic
 from fitloom.operators.curves import curve_areas
 from fitloom.operators.profiling import column_summary
-from fitloom.operators.terms import remove_stop_words
+from fitloom.operators.splitting import assigned_sides, stratified_split
 from fitloom.plans.messages import HASHED_SLOTS, SPLIT, class_sizes, labelled_messages
-from fitloom.plans.results import JobResult, binary_evaluations, stacked
+from fitloom.plans.results import JobResult, binary_evaluations
 from fitloom.runtime import cached, concurrently, materialize, small_table
 from fitloom.sources.tables import read_table
 
 PREDICTIONS_VIEW = "spam_predictions"
-WIDE_HASHED_SLOTS = 2**18
-N_COMPONENTS = 100
 # Every iteration is a pass over the messages, so a fit stops once its loss improves by less than this.
 TOLERANCE = 1e-3
 
 GRID_WIDTHS = (1_000, 5_000, 10_000)
 GRID_PENALTIES = (1.0, 0.1, 0.03, 0.01)
-N_FOLDS = 10
 FOLD_SEED = 54_321
 
 
+def _read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sms_lines")
+
+
 def naive_bayes_job(sms_lines: DataFrame) -> JobResult:
-    """Multinomial naive Bayes on the counts of white-space tokens."""
+    """Filter spam with multinomial naive Bayes on the counts of white-space tokens."""
     train, test = SPLIT.sides(labelled_messages(sms_lines))
     tokenizer = Tokenizer("content", "whitespace")
-    model = PipelineModel([tokenizer, fit_term_naive_bayes(tokenizer.transform(train))])
+    classifier = fit_term_naive_bayes(tokenizer.transform(train))
+    model = PipelineModel([tokenizer, classifier])
+    evidence = classifier.evidence.withColumnsRenamed({"n_neg": "n_ham", "n_pos": "n_spam"})
     return JobResult(
         model.transform(test).select("line_id", "label", "log_odds", "prediction"),
+        reports={"term_evidence": lambda: evidence},
         evaluations=binary_evaluations("log_odds"),
         models={"naive_bayes": model},
     )
@@ -47,49 +53,74 @@ def naive_bayes_job(sms_lines: DataFrame) -> JobResult:
 
 def sms_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-odds of spam for each test message."""
-    return naive_bayes_job(read_table(spark, data_dir, "sms_lines")).table
+    return naive_bayes_job(_read(spark, data_dir)).table
 
 
-def compare_linear_models(messages: DataFrame) -> JobResult:
-    """Fit a logistic and a support-vector model on the hashed TF-IDF of labelled ``terms``, and score the test side."""
-    train, test = SPLIT.sides(messages)
-    settings = {"regParam": 0.001, "maxIter": 100, "tol": TOLERANCE, "standardization": False}
+def sms_term_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What naive Bayes learned: each training token's occurrences in ham and spam, and what it adds to the log-odds."""
+    return naive_bayes_job(_read(spark, data_dir)).report("term_evidence")
+
+
+def _compare_linear_models(
+    assigned: DataFrame, to_terms: Sequence[Transformer], penalty: float, max_iterations: int
+) -> JobResult:
+    """Fit a logistic and a support-vector model on the hashed TF-IDF of messages that have a ``split``."""
+    train, test = (side.drop("split") for side in assigned_sides(assigned))
+    settings = {"regParam": penalty, "maxIter": max_iterations, "tol": TOLERANCE, "standardization": False}
     classifiers = {"logistic": LogisticRegression(**settings), "svm": LinearSVC(**settings)}
-    with tfidf_training_set(train, [], HASHED_SLOTS) as data:
+    with tfidf_training_set(train, to_terms, HASHED_SLOTS) as data:
         models = concurrently(train.sparkSession, {name: partial(data.fit, kind) for name, kind in classifiers.items()})
-    scored = {name: model.transform(test).select("line_id", "label", *margin_verdict()) for name, model in models.items()}
+    test_features = PipelineModel(data.stages).transform(test)
+    last_stages = {name: model.stages[-1] for name, model in models.items()}
     return JobResult(
-        stacked("model", scored),
-        reports={"class_sizes": lambda: class_sizes(SPLIT.assign(messages))},
+        score_side_by_side(test_features, last_stages, ["line_id", "label"], margin_verdict()),
+        reports={"class_sizes": lambda: class_sizes(assigned)},
         evaluations=binary_evaluations("score", by=["model"]),
         models=models,
     )
 
 
-def linear_models_job(sms_lines: DataFrame, stop_words: DataFrame) -> JobResult:
-    """Compare the two linear filters on each message's words, stop words removed."""
-    found = labelled_messages(sms_lines).select("line_id", "label", words("content").alias("terms"))
-    return compare_linear_models(remove_stop_words(found, "line_id", "terms", stop_words))
+def linear_models_job(
+    sms_lines: DataFrame, stop_words: DataFrame, *, penalty: float = 0.001, max_iterations: int = 100
+) -> JobResult:
+    """Compare a logistic and a support-vector filter on each message's words, stop words removed."""
+    to_terms = [Tokenizer("content", "words"), StopWordFilter("line_id", stop_words)]
+    return _compare_linear_models(SPLIT.assign(labelled_messages(sms_lines)), to_terms, penalty, max_iterations)
 
 
 def spam_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linear filter's margin for each test message."""
-    return linear_models_job(read_table(spark, data_dir, "sms_lines"), read_table(spark, data_dir, "stop_words")).table
+    return linear_models_job(_read(spark, data_dir), read_table(spark, data_dir, "stop_words")).table
+
+
+def lemma_models_job(
+    sms_lines: DataFrame, stop_words: DataFrame, *, penalty: float = 0.001, max_iterations: int = 100
+) -> JobResult:
+    """Compare the two linear filters on each message's lemmas, with exactly a fifth of each class held out."""
+    assigned = stratified_split(labelled_messages(sms_lines), "label", SPLIT.key, SPLIT.seed, SPLIT.train_percent)
+    train, _ = assigned_sides(assigned)
+    return _compare_linear_models(assigned, [fit_lemmatizer(train, "content", stop_words)], penalty, max_iterations)
+
+
+def spam_lemma_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lemma-based filter's margin for each test message."""
+    return lemma_models_job(_read(spark, data_dir), read_table(spark, data_dir, "stop_words")).table
 
 
 def fit_spam_filter(train: DataFrame, *, width: int, penalty: float, max_iterations: int) -> PipelineModel:
     """One model from raw ``content`` to a verdict: tokens, hashed counts, IDF weights and logistic regression."""
+    classifier = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=TOLERANCE, standardization=False)
     with tfidf_training_set(train, [Tokenizer("content", "whitespace")], width) as data:
-        return data.fit(
-            LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=TOLERANCE, standardization=False)
-        )
+        return data.fit(classifier)
 
 
-def tfidf_classifier_job(sms_lines: DataFrame) -> JobResult:
-    """An unpenalised filter on 262,144 slots. Its verdicts stay queryable as ``spam_predictions``."""
+def tfidf_classifier_job(
+    sms_lines: DataFrame, *, slots: int = 2**18, penalty: float = 0.0, max_iterations: int = 10
+) -> JobResult:
+    """Fit one reusable logistic filter on hashed TF-IDF. Its verdicts stay queryable as ``spam_predictions``."""
     messages = labelled_messages(sms_lines)
     train, test = SPLIT.sides(messages)
-    model = fit_spam_filter(train, width=WIDE_HASHED_SLOTS, penalty=0.0, max_iterations=10)
+    model = fit_spam_filter(train, width=slots, penalty=penalty, max_iterations=max_iterations)
     scored = model.transform(test).select("line_id", "label", *binary_verdict())
     scored.createOrReplaceTempView(PREDICTIONS_VIEW)
     return JobResult(
@@ -102,66 +133,68 @@ def tfidf_classifier_job(sms_lines: DataFrame) -> JobResult:
 
 def spam_tfidf_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of spam for each test message."""
-    return tfidf_classifier_job(read_table(spark, data_dir, "sms_lines")).table
+    return tfidf_classifier_job(_read(spark, data_dir)).table
 
 
-def grid_search_job(sms_lines: DataFrame) -> JobResult:
+def grid_search_job(sms_lines: DataFrame, *, n_folds: int = 10, max_iterations: int = 10) -> JobResult:
     """Cross-validate three hash widths and four penalties on the training side, then refit and test the best."""
     train, test = SPLIT.sides(labelled_messages(sms_lines))
     tokenizer = Tokenizer("content", "whitespace")
     search = search_tfidf_logistic(
         tokenizer.transform(train),
-        hash_bucket("line_id", FOLD_SEED, N_FOLDS),
-        N_FOLDS,
+        hash_bucket("line_id", FOLD_SEED, n_folds),
+        n_folds,
         widths=GRID_WIDTHS,
         penalties=GRID_PENALTIES,
-        max_iterations=10,
+        max_iterations=max_iterations,
     )
     model = PipelineModel([tokenizer, *search.model.stages])
     scored = materialize(model.transform(test).select("line_id", "label", "score", "prediction"))
-    test_auc = curve_areas(scored, "score").first().auc_roc
-    rows = (
-        (cell.width, cell.penalty, cell.fold_aucs, cell.mean_auc, *((True, test_auc) if cell is search.best else (False, None)))
-        for cell in search.settings
-    )
-    schema = "num_features INT, reg_param DOUBLE, fold_aucs ARRAY<DOUBLE>, mean_auc DOUBLE, is_best BOOLEAN, test_auc DOUBLE"
+    evaluated = {name: partial(evaluate, scored) for name, evaluate in binary_evaluations("score").items()}
     return JobResult(
-        small_table(sms_lines.sparkSession, rows, schema),
-        reports={
-            "test_scores": lambda: scored,
-            **{name: partial(evaluate, scored) for name, evaluate in binary_evaluations("score").items()},
-        },
+        _grid_table(sms_lines.sparkSession, search, test_auc=curve_areas(scored, "score").first().auc_roc),
+        reports={"test_scores": lambda: scored, **evaluated},
         models={"best_spam_filter": model},
     )
 
 
+def _grid_table(spark: SparkSession, search: GridSearch, test_auc: float | None) -> DataFrame:
+    schema = """num_features INT, reg_param DOUBLE, fold_aucs ARRAY<DOUBLE>, mean_auc DOUBLE,
+        is_best BOOLEAN, test_auc DOUBLE"""
+    rows = []
+    for cell in search.settings:
+        is_best = cell is search.best
+        rows.append((cell.width, cell.penalty, cell.fold_aucs, cell.mean_auc, is_best, test_auc if is_best else None))
+    return small_table(spark, rows, schema)
+
+
 def spam_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fold and mean ROC areas of the twelve settings, and the test area of the best."""
-    return grid_search_job(read_table(spark, data_dir, "sms_lines")).table
+    return grid_search_job(_read(spark, data_dir)).table
 
 
-def pca_classifier_job(sms_lines: DataFrame) -> JobResult:
-    """A logistic filter on the top 100 principal components of 5,000 hashed TF-IDF word features."""
-    messages = labelled_messages(sms_lines)
+def pca_classifier_job(
+    sms_lines: DataFrame, *, n_components: int = 100, penalty: float = 0.001, max_iterations: int = 10
+) -> JobResult:
+    """Fit a logistic filter on the top principal components of 5,000 hashed TF-IDF word features."""
+    spark, messages = sms_lines.sparkSession, labelled_messages(sms_lines)
     train, test = SPLIT.sides(messages)
+    logistic = LogisticRegression(regParam=penalty, maxIter=max_iterations, standardization=False)
     with tfidf_training_set(train, [Tokenizer("content", "words")], HASHED_SLOTS) as data:
-        projection = fit_sparse_pca(SparseFeatures().transform(data.rows), HASHED_SLOTS, N_COMPONENTS)
+        projection = fit_sparse_pca(SparseFeatures().transform(data.rows), HASHED_SLOTS, n_components)
         reduction = [SparseFeatures(), projection, MlFeatures("components")]
         with cached(PipelineModel(reduction).transform(data.rows).select("label", "features")) as reduced:
-            classifier = LogisticRegression(regParam=0.001, maxIter=10, standardization=False).fit(reduced)
-    model = PipelineModel([*data.stages, *reduction, classifier])
+            model = PipelineModel([*data.stages, *reduction, fit_classifier(logistic, reduced, data.n_rows)])
     matrix_sizes = [
-        ("training_features", projection.n_rows, HASHED_SLOTS),
-        ("principal_axes", HASHED_SLOTS, N_COMPONENTS),
-        ("training_components", projection.n_rows, N_COMPONENTS),
+        ("training_features", data.n_rows, HASHED_SLOTS),
+        ("principal_axes", HASHED_SLOTS, n_components),
+        ("training_components", data.n_rows, n_components),
     ]
     return JobResult(
         model.transform(test).select("line_id", "label", "components", *margin_verdict()),
         reports={
             "class_sizes": lambda: class_sizes(SPLIT.assign(messages)),
-            "matrix_sizes": lambda: small_table(
-                sms_lines.sparkSession, matrix_sizes, "matrix STRING, n_rows BIGINT, n_columns INT"
-            ),
+            "matrix_sizes": lambda: small_table(spark, matrix_sizes, "matrix STRING, n_rows BIGINT, n_columns INT"),
         },
         evaluations=binary_evaluations("score"),
         models={"pca_spam_filter": model},
@@ -170,4 +203,4 @@ def pca_classifier_job(sms_lines: DataFrame) -> JobResult:
 
 def spam_pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components and the margin of each test message."""
-    return pca_classifier_job(read_table(spark, data_dir, "sms_lines")).table
+    return pca_classifier_job(_read(spark, data_dir)).table

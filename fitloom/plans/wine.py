@@ -1,8 +1,8 @@
 """Predicting the tasters' grade of a wine from eleven measurements."""
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import hash_bucket
 from fitloom.functions.vectors import dense_vector
 from fitloom.models.classifiers import multiclass_verdict, training_set
-from fitloom.models.linear import LinearModel, cross_validate_ridge, fit_elastic_net, fit_linear
-from fitloom.models.moments import moments, moments_by_group
-from fitloom.models.scaling import UnitLengthScaler, fit_standardizer
+from fitloom.models.linear import (
+    LinearModel,
+    cross_validate_ridge,
+    fit_elastic_net,
+    fit_linear,
+    fit_raw_and_unit_elastic_nets,
+)
+from fitloom.models.scaling import fit_standardizer
+from fitloom.models.scoring import score_side_by_side
 from fitloom.operators.cleaning import drop_incomplete, is_complete
 from fitloom.operators.correlation import correlation_matrix
+from fitloom.operators.moments import moments, moments_by_group
 from fitloom.operators.profiling import column_summary, fitness, numeric_statistics
-from fitloom.operators.regression_metrics import regression_errors, with_residual
+from fitloom.operators.regression_metrics import with_residual
 from fitloom.operators.splitting import HashSplit, split_audit
-from fitloom.plans.results import JobResult, multiclass_evaluations, stacked
-from fitloom.runtime import concurrently, new_work_dir, small_table
+from fitloom.plans.results import JobResult, multiclass_evaluations, regression_variants
+from fitloom.runtime import LIGHT_PASS, new_work_dir, small_table
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.schemas import WINE_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.schemas import WINE_SAMPLES
@@ -30,10 +37,7 @@ STANDARDISED_SPLIT = HashSplit("sample_id", seed=99_999_999, train_percent=80)
 ELASTIC_NET_SPLIT = HashSplit("sample_id", seed=99_999_999, train_percent=70)
 CLASS_SPLIT = HashSplit("sample_id", seed=9_999, train_percent=70)
 
-ELASTIC_NET = {"penalty": 0.3, "l1_share": 0.8}
-LIGHT_PENALTY = 0.001
 RIDGE_PENALTIES = (1.0, 0.1, 0.03, 0.01)
-N_FOLDS = 10
 FOLD_SEED = 12_345
 
 
@@ -83,27 +87,29 @@ def wine_quality_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_split_audit_job(_read(spark, data_dir)).table
 
 
-def linear_lasso_ridge_job(wine_samples: DataFrame) -> JobResult:
-    """Compare plain, lasso and ridge regression on standardised measurements. One scan fits all three."""
+def linear_lasso_ridge_job(wine_samples: DataFrame, *, penalty: float = 0.001) -> JobResult:
+    """Compare plain, lasso and ridge regression on standardised measurements. One scan fits and tests all three."""
     samples = drop_incomplete(wine_samples, COLUMNS)
     tested, trained = moments_by_group(samples, COLUMNS, STANDARDISED_SPLIT.is_train(), 2)
-    fit = partial(fit_linear, trained, MEASUREMENTS, sample_stddev=True)
-    models = {"linear": fit(), "lasso": fit(l1=LIGHT_PENALTY), "ridge": fit(l2=LIGHT_PENALTY)}
-
+    fit = partial(fit_linear, trained, MEASUREMENTS, "quality", sample_stddev=True)
+    models = {"linear": fit(), "lasso": fit(l1=penalty), "ridge": fit(l2=penalty)}
+    # The yardstick is the mean quality of all samples, not that of the test side.
+    sst = tested.scatter[-1, -1] + tested.n * (tested.mean[-1] - (trained + tested).mean[-1]) ** 2
+
+    def comparison_row(name: str, model: LinearModel) -> tuple:
+        sse = model.squared_error(tested, "quality")
+        mse, r2 = sse / tested.n if tested.n else None, 1 - sse / sst if sst else None
+        return name, model.scaled_weights.tolist(), model.mean_label, tested.n, sse, mse, sst, r2
+
+    schema = """model STRING, weights ARRAY<DOUBLE>, intercept DOUBLE,
+        n_test BIGINT, sse DOUBLE, mse DOUBLE, sst DOUBLE, r2 DOUBLE"""
     _, test = STANDARDISED_SPLIT.sides(samples)
-    predictions = test.select("sample_id", "quality", *(model.prediction().alias(name) for name, model in models.items()))
-    scored = predictions.unpivot(["sample_id", "quality"], list(models), "model", "prediction")
-    errors = regression_errors(scored, "quality", by=["model"], baseline=(trained + tested).mean[-1])
-    coefficients = small_table(
-        wine_samples.sparkSession,
-        ((name, model.scaled_weights.tolist(), model.mean_label) for name, model in models.items()),
-        "model STRING, weights ARRAY<DOUBLE>, intercept DOUBLE",
-    )
     return JobResult(
-        coefficients.join(errors, "model", "left")
-        .selectExpr(*coefficients.columns, "n_rows AS n_test", "sse", "mse", "sst", "r2")
-        .fillna(0, ["n_test", "sse", "sst"]),
-        reports={"measurement_statistics": lambda: numeric_statistics(samples, MEASUREMENTS), "test_scores": lambda: scored},
+        small_table(wine_samples.sparkSession, (comparison_row(*entry) for entry in models.items()), schema),
+        reports={
+            "measurement_statistics": lambda: numeric_statistics(samples, MEASUREMENTS),
+            "test_scores": lambda: score_side_by_side(test, models, ["sample_id", "quality"]),
+        },
         models=models,
     )
 
@@ -113,36 +119,12 @@ def wine_linear_lasso_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_lasso_ridge_job(_read(spark, data_dir)).table
 
 
-def elastic_net_job(wine_samples: DataFrame) -> JobResult:
+def elastic_net_job(wine_samples: DataFrame, *, penalty: float = 0.3, l1_share: float = 0.8) -> JobResult:
     """Fit an elastic net on the raw measurements, and another on samples scaled to unit length."""
-    spark = wine_samples.sparkSession
     train, test = ELASTIC_NET_SPLIT.sides(drop_incomplete(wine_samples, COLUMNS))
-
-    def fit(*preparation: UnitLengthScaler) -> PipelineModel:
-        prepared = PipelineModel(list(preparation)).transform(train)
-        return PipelineModel([*preparation, fit_elastic_net(moments(prepared, COLUMNS), MEASUREMENTS, **ELASTIC_NET)])
-
-    def scored(side: DataFrame) -> DataFrame:
-        by_variant = {name: model.transform(side) for name, model in models.items()}
-        return stacked("variant", {name: df.select("sample_id", "quality", "prediction") for name, df in by_variant.items()})
-
-    def of_regressions(describe) -> DataFrame:
-        return stacked("variant", {name: describe(model.stages[-1], spark) for name, model in models.items()})
-
-    models = concurrently(spark, {"raw": fit, "unit": partial(fit, UnitLengthScaler(list(MEASUREMENTS)))})
-    errors = partial(regression_errors, label="quality", by=["variant"])
-    return JobResult(
-        scored(test),
-        reports={
-            "summary": lambda: column_summary(wine_samples, COLUMNS),
-            "coefficients": lambda: of_regressions(LinearModel.coefficients),
-            "objective_history": lambda: of_regressions(LinearModel.history),
-            "training_residuals": lambda: with_residual(scored(train), "quality"),
-            "training_errors": lambda: errors(scored(train)),
-        },
-        evaluations={"test_errors": errors},
-        models=models,
-    )
+    models = fit_raw_and_unit_elastic_nets(train, MEASUREMENTS, "quality", penalty, l1_share)
+    result = regression_variants(models, train, test, keep=["sample_id"], label="quality")
+    return replace(result, reports={"summary": lambda: column_summary(wine_samples, COLUMNS), **result.reports})
 
 
 def wine_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +132,12 @@ def wine_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return elastic_net_job(_read(spark, data_dir)).table
 
 
-def elastic_net_summary_job(wine_samples: DataFrame) -> JobResult:
+def elastic_net_summary_job(wine_samples: DataFrame, *, penalty: float = 0.3, l1_share: float = 0.8) -> JobResult:
     """Fit an elastic net on all complete samples, to see which measurements it keeps and how well it fits."""
     spark, samples = wine_samples.sparkSession, drop_incomplete(wine_samples, COLUMNS)
     trained = moments(samples, COLUMNS)
-    model = fit_elastic_net(trained, MEASUREMENTS, **ELASTIC_NET)
-    sse, sst = model.squared_error(trained), float(trained.scatter[-1, -1])
+    model = fit_elastic_net(trained, MEASUREMENTS, "quality", penalty, l1_share)
+    sse, sst = model.squared_error(trained, "quality"), float(trained.scatter[-1, -1])
     training_fit = {
         "n_rows": F.lit(trained.n).cast("long"),
         "rmse": F.sqrt(F.try_divide(F.lit(sse), F.lit(trained.n))),
@@ -177,13 +159,15 @@ def wine_elastic_net_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return elastic_net_summary_job(_read(spark, data_dir)).table
 
 
-def ridge_cross_validation_job(wine_samples: DataFrame) -> JobResult:
-    """Choose a ridge penalty by ten-fold cross-validation and refit it on all complete samples."""
-    fold = hash_bucket("sample_id", FOLD_SEED, N_FOLDS)
+def ridge_cross_validation_job(wine_samples: DataFrame, *, n_folds: int = 10) -> JobResult:
+    """Choose a ridge penalty by cross-validation and refit it on all complete samples."""
+    fold = hash_bucket("sample_id", FOLD_SEED, n_folds)
     samples = drop_incomplete(wine_samples, COLUMNS)
-    scores, best = cross_validate_ridge(samples, MEASUREMENTS, "quality", fold, N_FOLDS, RIDGE_PENALTIES)
+    scores, best = cross_validate_ridge(samples, MEASUREMENTS, "quality", fold, n_folds, RIDGE_PENALTIES)
     return JobResult(
-        scores, reports={"coefficients": lambda: best.coefficients(wine_samples.sparkSession)}, models={"best_ridge": best}
+        scores,
+        reports={"coefficients": lambda: best.coefficients(wine_samples.sparkSession)},
+        models={"best_ridge": best},
     )
 
 
@@ -192,15 +176,15 @@ def wine_ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
     return ridge_cross_validation_job(_read(spark, data_dir)).table
 
 
-def saved_model_scoring_job(wine_samples: DataFrame, output_dir: str) -> JobResult:
+def saved_model_scoring_job(wine_samples: DataFrame, output_dir: str, *, penalty: float = 0.001) -> JobResult:
     """Fit a ridge model, store it with its scaling, and score every sample from the stored copy."""
     model_path = f"{output_dir}/models/wine_quality"
     trained = moments(drop_incomplete(wine_samples, COLUMNS), COLUMNS)
-    fit_linear(trained, MEASUREMENTS, l2=LIGHT_PENALTY, sample_stddev=True).write().overwrite().save(model_path)
+    fit_linear(trained, MEASUREMENTS, "quality", l2=penalty, sample_stddev=True).write().overwrite().save(model_path)
 
     in_training = F.coalesce(is_complete(wine_samples, COLUMNS), F.lit(False)).alias("in_training")
     scored = LinearModel.load(model_path).transform(wine_samples).select("sample_id", in_training, "prediction")
-    return JobResult(write_table(scored, output_dir, "scored_wines"))
+    return JobResult(write_table(scored, output_dir, "scored_wines"), is_stored=True)
 
 
 def wine_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +192,11 @@ def wine_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_model_scoring_job(_read(spark, data_dir), new_work_dir(spark, "wine-scores")).table
 
 
-def quality_classifier_job(wine_samples: DataFrame) -> JobResult:
+def quality_classifier_job(wine_samples: DataFrame, *, max_iterations: int = 100) -> JobResult:
     """Predict the grade as a class, with multinomial logistic regression."""
     train, test = CLASS_SPLIT.sides(drop_incomplete(wine_samples, COLUMNS).withColumnRenamed("quality", "label"))
-    with training_set(train, MEASUREMENTS, "label") as data:
-        model = data.fit(LogisticRegression(family="multinomial", maxIter=100))
+    with training_set(train, MEASUREMENTS, "label", rows_per_launch=LIGHT_PASS) as data:
+        model = data.fit(LogisticRegression(family="multinomial", maxIter=max_iterations))
     return JobResult(
         model.transform(test).select("sample_id", "label", *multiclass_verdict()),
         evaluations=multiclass_evaluations(),

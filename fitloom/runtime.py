@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 Key = TypeVar("Key")
 Value = TypeVar("Value")
 
-# An iterative fit launches its tasks hundreds of times, so a task must be worth launching.
-# MLlib's passes are lighter than the NumPy ones, and gain a shuffle as soon as they have two tasks.
-MIN_ROWS_PER_NUMPY_TASK = 5_000
-MIN_ROWS_PER_MLLIB_TASK = 50_000
+# How many rows one pass of an iterative fit gets through in the time it takes to launch a task.
+# K-means and single linear models make light passes; trees, networks and many models at once make heavy ones.
+LIGHT_PASS = 12_500
+HEAVY_PASS = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -33,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fitloom-")
         context.setCheckpointDir(folder)
@@ -60,34 +60,53 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
+def partition_count(df: DataFrame) -> int:
+    """The number of partitions. Finding it runs any shuffle in ``df``, which only ``df`` itself can reuse."""
+    return df.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan that feeds expensive per-row work.
 
     A scan that already has a partition per core is left alone, so a large input is never shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.isStreaming or df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or partition_count(scan) >= cores else scan.repartition(cores)
 
 
-@contextmanager
-def training_rows(df: DataFrame, min_rows_per_task: int, order_by: str | None = None) -> Iterator[DataFrame]:
-    """Compute the input of an iterative fit once, and cache it in partitions that suit many short passes.
+def task_count(n_rows: int, rows_per_launch: int) -> int:
+    """The number of tasks for each pass of an iterative fit.
 
-    The cache is backed by a checkpoint, so losing an executor halfway through a fit costs a file
-    read rather than the preparation of its rows.
+    More tasks shorten a pass but take longer to launch, and the square root balances the two. The
+    cluster's size plays no part, so a fit gives the same model wherever it runs.
+    """
+    balanced = math.sqrt(max(n_rows / rows_per_launch, 1))
+    return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def divide(stored: DataFrame, tasks: int, order_by: str | None = None) -> DataFrame:
+    """Divide a materialised table among about ``tasks`` partitions. A large one is not shuffled just for that.
 
     ``order_by`` names a unique key. Rows are then placed and sorted by it, which makes learners
     that draw random numbers per partition repeatable whatever the layout of the source files.
     """
-    rows, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
-    n_rows, partitions = rows.count(), rows.rdd.getNumPartitions()
-    tasks = max(1, min(cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     if order_by:
-        rows = rows.repartition(tasks, order_by).sortWithinPartitions(order_by)
-    elif partitions <= cores:
-        rows = rows.coalesce(1) if tasks == 1 else rows.repartition(tasks)
-    with cached(rows) as ready:
-        yield ready
+        return stored.repartition(tasks, order_by).sortWithinPartitions(order_by)
+    is_small = partition_count(stored) <= stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(tasks) if is_small and tasks > 1 else stored.coalesce(tasks)
+
+
+@contextmanager
+def training_rows(df: DataFrame, rows_per_launch: int) -> Iterator[tuple[DataFrame, int]]:
+    """Compute the input of an iterative fit once, and give it cached for many passes, with its number of rows.
+
+    The cache is backed by a checkpoint, so losing an executor halfway through a fit costs a file
+    read rather than the preparation of its rows.
+    """
+    stored = materialize(df)
+    n_rows = stored.count()
+    with cached(divide(stored, task_count(n_rows, rows_per_launch))) as rows:
+        yield rows, n_rows
 
 
 def concurrently(spark: SparkSession, steps: Mapping[Key, Callable[[], Value]]) -> dict[Key, Value]:

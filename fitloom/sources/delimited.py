@@ -24,6 +24,7 @@ def read_delimited(
     path: str,
     *,
     schema: StructType | str | None = None,
+    names: Sequence[str] = (),
     separator: str = ",",
     header: bool = False,
     infer_types: bool = False,
@@ -32,18 +33,26 @@ def read_delimited(
 ) -> DataFrame:
     """Read delimited files. A field that does not fit its declared type becomes null.
 
-    Without a ``schema`` the names come from the header, or are ``_c0``, ``_c1`` and so on, and the
-    columns are text unless ``infer_types`` is set, which costs a scan. ``text_columns`` stay text
-    even if they look numeric. ``multi_line`` allows line breaks within quotes; a file can then not
-    be split, so such input should come in many files.
+    Without a ``schema`` the columns are called by ``names``, else by the header, else ``_c0``, ``_c1``
+    and so on. They are then text unless ``infer_types`` is set, which costs a scan; ``text_columns``
+    stay text even if they look numeric. ``multi_line`` allows line breaks within quotes; a file can
+    then not be split, so such input should come in many files.
     """
-    # Spark reads a quoted empty field as null too, unless null is given a spelling that never occurs.
-    reader = spark.read.options(**_QUOTING, sep=separator, header=header, multiLine=multi_line, nullValue=uuid.uuid4().hex)
-    if schema is None and infer_types:
-        inferred = reader.csv(path, inferSchema=True).schema
-        schema = StructType(
-            [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
-        )
+    reader = spark.read.options(
+        **_QUOTING,
+        sep=separator,
+        header=header,
+        multiLine=multi_line,
+        # Spark reads a quoted empty field as null too, unless null is given a spelling that never occurs.
+        nullValue=uuid.uuid4().hex,
+        # By default this is the NUL character, which would vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
+    )
+    if schema is None:
+        found = reader.csv(path, inferSchema=infer_types).schema
+        type_of = dict(zip(names or found.names, (field.dataType for field in found)))
+        type_of |= dict.fromkeys(text_columns, StringType())
+        schema = StructType([StructField(name, type_of.get(name, StringType())) for name in names or found.names])
     return reader.csv(path, schema=schema)
 
 

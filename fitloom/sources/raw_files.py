@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.operators.cleaning import cast_columns
 from fitloom.sources import schemas
 from fitloom.sources.delimited import number_records, read_delimited
 
@@ -18,6 +19,7 @@ class TextLines:
     key: str | None = None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the files, numbering the lines in the column ``key`` if there is one."""
         lines = spark.read.text(path).select(F.col("value").alias(self.column))
         return number_records(lines, self.key) if self.key else lines
 
@@ -30,29 +32,48 @@ class Headerless:
     separator: str = ","
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the files with the declared names and types."""
         key, *fields = StructType.fromDDL(self.schema)
-        return number_records(read_delimited(spark, path, schema=StructType(fields), separator=self.separator), key.name)
+        records = read_delimited(spark, path, schema=StructType(fields), separator=self.separator)
+        return number_records(records, key.name)
 
 
 @dataclass(frozen=True)
-class WithHeader:
-    """Comma-separated fields named by a header. Records are numbered unless the header has the ``key``.
+class DeclaredWithHeader:
+    """Comma-separated fields under a header, with a declared schema whose first column the files may lack.
 
-    Types are those of ``schema``, or inferred if there is none.
+    Fields are found by name if the header has all the declared names, and otherwise by position.
     """
 
-    key: str
-    schema: str | None = None
+    schema: str
     multi_line: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        records = read_delimited(spark, path, header=True, infer_types=not self.schema, multi_line=self.multi_line)
-        if self.key not in records.columns:
-            records = number_records(records, self.key)
-        if not self.schema:
-            return records.withColumn(self.key, F.col(self.key).cast("long"))
+        """Read the files with the declared names and types, numbering the records if they have no key."""
         declared = StructType.fromDDL(self.schema)
-        return records.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in declared))
+        key, *fields = declared.names
+        records = read_delimited(spark, path, header=True, multi_line=self.multi_line)
+        header = [name.lower() for name in records.columns]
+        if not set(fields) <= set(header):
+            if len(header) not in (len(fields), len(declared)):
+                raise ValueError(f"{path} has the columns {header}, which do not fit {declared.names}")
+            header = declared.names[-len(header) :]
+        named = records.toDF(*header) if key in header else number_records(records, key).toDF(key, *header)
+        return cast_columns(named.select(*declared.names), {field.name: field.dataType for field in declared})
+
+
+@dataclass(frozen=True)
+class InferredWithHeader:
+    """Comma-separated fields with lower-cased names from the header and types from the values."""
+
+    key: str
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the files, numbering the records unless the header has the ``key``."""
+        records = read_delimited(spark, path, header=True, infer_types=True)
+        if self.key not in map(str.lower, records.columns):
+            records = number_records(records, self.key)
+        return cast_columns(records.toDF(*map(str.lower, records.columns)), {self.key: "BIGINT"})
 
 
 RAW_FORMATS = {
@@ -62,11 +83,11 @@ RAW_FORMATS = {
     "stop_words": TextLines("word"),
     "wine_samples": Headerless(schemas.WINE_SAMPLES, separator=";"),
     "pen_strokes": Headerless(schemas.PEN_STROKES),
-    "flights": WithHeader("record_id", schemas.FLIGHTS),
-    "house_sales": WithHeader("house_id", schemas.HOUSE_SALES),
-    "forum_posts": WithHeader("post_id", schemas.FORUM_POSTS, multi_line=True),
-    "outlet_sales": WithHeader("row_id"),
-    "churn_accounts": WithHeader("row_id"),
+    "flights": DeclaredWithHeader(schemas.FLIGHTS),
+    "house_sales": DeclaredWithHeader(schemas.HOUSE_SALES),
+    "forum_posts": DeclaredWithHeader(schemas.FORUM_POSTS, multi_line=True),
+    "outlet_sales": InferredWithHeader("row_id"),
+    "churn_accounts": InferredWithHeader("row_id"),
 }
 
 

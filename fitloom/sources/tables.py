@@ -1,7 +1,11 @@
 """Parquet tables, each a file or folder called ``<name>.parquet``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
@@ -26,9 +30,10 @@ def stream_table(
 
 def write_table(df: DataFrame, output_dir: str, name: str, *, partition_by: str | None = None) -> DataFrame:
     """Store ``df`` as the table ``name``, in place of an earlier run's, and return the stored rows."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(table_path(output_dir, name))
-    return df.sparkSession.read.schema(df.schema).parquet(table_path(output_dir, name))
+    path = table_path(output_dir, name)
+    logger.info("Writing %s.", path)
+    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

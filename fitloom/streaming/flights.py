@@ -34,7 +34,8 @@ def carrier_profile_job(flights_stream: DataFrame, output_dir: str) -> JobResult
             F.max(delay).alias("max_delay"),
         )
     )
-    return JobResult(KeyedTable(output_dir, "carrier_profile", "unique_carrier", F.lit(0)).keep_current(profile))
+    table = KeyedTable(output_dir, "carrier_profile", "unique_carrier", F.lit(0))
+    return JobResult(table.keep_current(profile), is_stored=True)
 
 
 def stream_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def daily_confusion_job(flights_stream: DataFrame, output_dir: str) -> JobResult
     )
     table = KeyedTable(output_dir, "daily_confusion", "flight_date", F.coalesce(F.year("flight_date"), F.lit(0)))
     with state_on_disk(flights_stream.sparkSession):
-        return JobResult(table.keep_current(daily))
+        return JobResult(table.keep_current(daily), is_stored=True)
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ def term_counts_job(forum_posts_stream: DataFrame, stop_words: DataFrame, output
     Rare terms stay listed, because later posts may make them eligible.
     """
     counts = term_statistics(with_terms(complete_posts(forum_posts_stream)), "terms")
-    listed = counts.join(stop_list(stop_words), "term", "anti").withColumn("is_eligible", F.col("df") >= MIN_POSTS_PER_TERM)
+    is_eligible = F.col("df") >= MIN_POSTS_PER_TERM
+    listed = counts.join(stop_list(stop_words), "term", "anti").withColumn("is_eligible", is_eligible)
     table = KeyedTable(output_dir, "term_counts", "term", F.pmod(F.xxhash64("term"), F.lit(TERM_FOLDERS)))
     with state_on_disk(forum_posts_stream.sparkSession):
-        return JobResult(table.keep_current(listed))
+        return JobResult(table.keep_current(listed), is_stored=True)
 
 
 def stream_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def spam_scoring_job(sms_lines: DataFrame, sms_lines_stream: DataFrame, output_d
     model = stored_spam_filter(sms_lines, f"{output_dir}/models/spam_filter")
     in_training = (F.col("label").isNotNull() & SPLIT.is_train()).alias("in_training")
     verdicts = model.transform(all_messages(sms_lines_stream)).select("line_id", in_training, *binary_verdict())
-    return JobResult(append_to_table(verdicts, output_dir, "spam_verdicts"))
+    return JobResult(append_to_table(verdicts, output_dir, "spam_verdicts"), is_stored=True)
 
 
 def stream_spam_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 
 from fitloom.models import batches
 from fitloom.models.linear import LinearModel, fit_elastic_net, fit_linear
-from fitloom.models.moments import Moments, moments
+from fitloom.operators.moments import Moments, moments
 from fitloom.plans import flight_models, flights_sql, houses, wine
 from tests.brute_force import elastic_net, penalised_regression
 from tests.support import bucket_of, data_dir, sql_frame, trains
