@@ -74,4 +74,5 @@ def quantiles_both_ways(df: DataFrame, column: str, percents: Sequence[int]) ->
         for percent in percents
     )
     n_values = F.coalesce(F.sum("n_values"), F.lit(0)).alias("n_values")
-    return cumulative_counts(df, column).agg(F.array(*rows).alias("rows"), n_values).select(F.inline("rows"), "n_values")
+    found = cumulative_counts(df, column).agg(F.array(*rows).alias("rows"), n_values)
+    return found.select(F.inline("rows"), "n_values")

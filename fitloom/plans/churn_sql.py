@@ -16,7 +16,8 @@ SPLIT_PROFILE = f"""
 WITH accounts AS (SELECT *, {side(SPLIT)} AS split FROM churn_accounts),
 cells(split, column_name, x, text) AS ({" UNION ALL ".join(_CELLS)})
 SELECT split, column_name, count(x) + count(text) AS n_values, count(*) - n_values AS n_missing,
-    count(DISTINCT x) + count(DISTINCT text) AS n_distinct, avg(x) AS mean, stddev_samp(x) AS stddev, var_samp(x) AS variance,
+    count(DISTINCT x) + count(DISTINCT text) AS n_distinct,
+    avg(x) AS mean, stddev_samp(x) AS stddev, var_samp(x) AS variance,
     min(x) AS min_value, {", ".join(f"{quantile('x', percent)} AS p{percent}" for percent in (25, 50, 75))},
     max(x) AS max_value, min(text) AS min_text, max(text) AS max_text
 FROM cells GROUP BY split, column_name

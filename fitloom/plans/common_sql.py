@@ -46,7 +46,9 @@ def side(split: HashSplit) -> str:
 
 def cells(table: str, columns: Iterable[str], value: str, keep: str = "") -> str:
     """One row per cell of the columns, as text, with its ``column_name``."""
-    selects = (f"SELECT {keep} '{name}' AS column_name, CAST({name} AS VARCHAR) AS {value} FROM {table}" for name in columns)
+    selects = (
+        f"SELECT {keep} '{name}' AS column_name, CAST({name} AS VARCHAR) AS {value} FROM {table}" for name in columns
+    )
     return f"({' UNION ALL '.join(selects)})"
 
 

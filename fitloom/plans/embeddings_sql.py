@@ -4,8 +4,10 @@ from fitloom.plans.common_sql import finite
 from fitloom.plans.embeddings import SLICED_DIMENSIONS
 
 DIMENSION_STATISTICS = """
-SELECT dimension, count(*) AS n_values, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, var_samp(x) AS variance
-FROM (SELECT CAST(generate_subscripts(embedding, 1) - 1 AS INT) AS dimension, CAST(unnest(embedding) AS DOUBLE) AS x FROM embeddings)
+SELECT dimension, count(*) AS n_values, min(x) AS min_value, max(x) AS max_value,
+    avg(x) AS mean, var_samp(x) AS variance
+FROM (SELECT CAST(generate_subscripts(embedding, 1) - 1 AS INT) AS dimension,
+    CAST(unnest(embedding) AS DOUBLE) AS x FROM embeddings)
 WHERE isfinite(x) GROUP BY dimension
 """
 

@@ -13,11 +13,14 @@ _NUMERIC_TEXT = [name for name in _TEXT if name not in (*CODE_COLUMNS, *UNUSED_C
 TYPED = f"(SELECT * REPLACE ({', '.join(f'{integer(name)} AS {name}' for name in _NUMERIC_TEXT)}) FROM flights)"
 BOTH_DELAYS = f"""(SELECT *, arr_delay > 15 AS label, dep_delay > 15 AS prediction
     FROM {TYPED} WHERE {present("arr_delay", "dep_delay")})"""
-CONFUSION_CELLS = """count(*) FILTER (label AND prediction) AS true_pos, count(*) FILTER (NOT label AND prediction) AS false_pos,
-    count(*) FILTER (NOT label AND NOT prediction) AS true_neg, count(*) FILTER (label AND NOT prediction) AS false_neg"""
+CONFUSION_CELLS = """count(*) FILTER (label AND prediction) AS true_pos,
+    count(*) FILTER (NOT label AND prediction) AS false_pos,
+    count(*) FILTER (NOT label AND NOT prediction) AS true_neg,
+    count(*) FILTER (label AND NOT prediction) AS false_neg"""
 
 TYPED_FLIGHTS = f"SELECT * EXCLUDE ({', '.join(UNUSED_COLUMNS)}) FROM {TYPED}"
 
+_KINDS = ("missing", "int", "bigint", "double", "other")
 TEXT_COLUMN_TYPES = rf"""
 WITH trimmed AS (SELECT column_name, trim(text, ' ') AS text FROM {cells("flights", _TEXT, "text")}),
 kinds AS (
@@ -29,16 +32,18 @@ kinds AS (
         ELSE 'other' END AS kind
     FROM trimmed)
 SELECT column_name,
-    CASE WHEN bool_or(kind = 'other') OR bool_and(kind = 'missing') THEN 'string' WHEN bool_or(kind = 'double') THEN 'double'
+    CASE WHEN bool_or(kind = 'other') OR bool_and(kind = 'missing') THEN 'string'
+        WHEN bool_or(kind = 'double') THEN 'double'
         WHEN bool_or(kind = 'bigint') THEN 'bigint' ELSE 'int' END AS inferred_type,
-    {", ".join(f"count(*) FILTER (kind = '{kind}') AS n_{kind}" for kind in ("missing", "int", "bigint", "double", "other"))}
+    {", ".join(f"count(*) FILTER (kind = '{kind}') AS n_{kind}" for kind in _KINDS)}
 FROM kinds GROUP BY column_name
 """
 
 TRAIN_TEST_SIDES = f"SELECT record_id, {bucket(SPLIT)} AS bucket, {side(SPLIT)} AS split FROM flights"
 
 LABEL_OVERLAP = f"""
-SELECT arr_delay AS label, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
+SELECT arr_delay AS label,
+    count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
     CASE WHEN count(DISTINCT split) = 2 THEN 'both' ELSE min(split) || '_only' END AS presence
 FROM (SELECT arr_delay, {side(SPLIT)} AS split FROM {TYPED} WHERE arr_delay IS NOT NULL) GROUP BY arr_delay
 """
@@ -55,20 +60,23 @@ _STATISTICS = {
     **{f"p{percent}": quantile("x", percent) for percent in (25, 50, 75)},
 }
 NUMERIC_PROFILE = f"""
-WITH typed AS {TYPED}, numbers AS (SELECT column_name, CAST(text AS DOUBLE) AS x FROM {cells("typed", PROFILED_COLUMNS, "text")})
+WITH typed AS {TYPED},
+numbers AS (SELECT column_name, CAST(text AS DOUBLE) AS x FROM {cells("typed", PROFILED_COLUMNS, "text")})
 """ + " UNION ALL ".join(
-    f"SELECT column_name, '{name}' AS statistic, CAST({value} AS DOUBLE) AS stat_value FROM numbers GROUP BY column_name"
+    f"SELECT column_name, '{name}' AS statistic, CAST({value} AS DOUBLE) AS stat_value FROM numbers GROUP BY ALL"
     for name, value in _STATISTICS.items()
 )
 
 FREQUENT_ITEMS = f"""
 SELECT column_name, item, count(*) AS n_rows, count(*) / (SELECT count(*) FROM flights) AS share
-FROM {cells("flights", _TYPES, "item")} GROUP BY column_name, item HAVING 10 * count(*) >= 3 * (SELECT count(*) FROM flights)
+FROM {cells("flights", _TYPES, "item")} GROUP BY column_name, item
+HAVING 10 * count(*) >= 3 * (SELECT count(*) FROM flights)
 """
 
 ORIGIN_DELAY_QUANTILES = f"""
 SELECT origin, count(*) AS n_values, min(arr_delay) AS min_delay,
-    {", ".join(f"{quantile('arr_delay', percent)} AS p{percent}" for percent in DELAY_PERCENTS)}, max(arr_delay) AS max_delay
+    {", ".join(f"{quantile('arr_delay', percent)} AS p{percent}" for percent in DELAY_PERCENTS)},
+    max(arr_delay) AS max_delay
 FROM {TYPED} WHERE arr_delay IS NOT NULL GROUP BY origin
 """
 
@@ -81,7 +89,8 @@ FROM flights GROUP BY origin
 WORST_DELAYS = f"""
 SELECT origin, CAST(row_number() OVER (PARTITION BY origin ORDER BY arr_delay DESC, record_id) AS INT) AS delay_rank,
     record_id, dest, arr_delay
-FROM (SELECT DISTINCT origin, record_id, dest, arr_delay FROM {TYPED} WHERE arr_delay IS NOT NULL) QUALIFY delay_rank <= 4
+FROM (SELECT DISTINCT origin, record_id, dest, arr_delay FROM {TYPED} WHERE arr_delay IS NOT NULL)
+QUALIFY delay_rank <= 4
 """
 
 CATEGORY_INDEX = f"""
@@ -101,7 +110,8 @@ FROM used {" ".join(f"JOIN {frequency_index('train', name)} of_{name} USING ({na
 """
 
 LATE_RULE_CONFUSION = f"""
-SELECT count(*) AS n_total, count(*) FILTER (label = prediction) AS n_correct, count(*) FILTER (label != prediction) AS n_wrong,
+SELECT count(*) AS n_total,
+    count(*) FILTER (label = prediction) AS n_correct, count(*) FILTER (label != prediction) AS n_wrong,
     {CONFUSION_CELLS},
     avg(CAST(label = prediction AS INT)) AS ratio_correct, avg(CAST(label != prediction AS INT)) AS ratio_wrong
 FROM {BOTH_DELAYS}
@@ -113,14 +123,16 @@ counts AS (
     SELECT DISTINCT dep_delay AS threshold, count(*) FILTER (label) OVER above AS true_pos,
         count(*) FILTER (NOT label) OVER above AS false_pos
     FROM used WINDOW above AS (ORDER BY dep_delay DESC))
-SELECT *, true_pos / (true_pos + false_pos) AS precision_rate, true_pos / nullif(max(true_pos) OVER (), 0) AS recall_rate,
+SELECT *, true_pos / (true_pos + false_pos) AS precision_rate,
+    true_pos / nullif(max(true_pos) OVER (), 0) AS recall_rate,
     false_pos / nullif(max(false_pos) OVER (), 0) AS false_pos_rate
 FROM counts
 """
 
 LATE_SCORE_AREAS = f"""
 WITH points AS (
-    SELECT DISTINCT origin, dep_delay, count(*) FILTER (label) OVER above AS tp, count(*) FILTER (NOT label) OVER above AS fp
+    SELECT DISTINCT origin, dep_delay,
+        count(*) FILTER (label) OVER above AS tp, count(*) FILTER (NOT label) OVER above AS fp
     FROM {BOTH_DELAYS} WINDOW above AS (PARTITION BY origin ORDER BY dep_delay DESC)),
 steps AS (
     SELECT *, lag(tp, 1, 0) OVER falling AS tp_before, lag(fp, 1, 0) OVER falling AS fp_before,
@@ -133,7 +145,8 @@ FROM steps GROUP BY origin
 """
 
 _BAND = "CASE WHEN {0} < 0 THEN 'early' WHEN {0} <= 15 THEN 'on_time' WHEN {0} <= 60 THEN 'late' ELSE 'very_late' END"
-_BANDS = f"""bands AS (SELECT unique_carrier, {_BAND.format("arr_delay")} AS label, {_BAND.format("dep_delay")} AS prediction
+_BANDS = f"""bands AS (SELECT unique_carrier,
+    {_BAND.format("arr_delay")} AS label, {_BAND.format("dep_delay")} AS prediction
     FROM {BOTH_DELAYS}),
 classes AS (SELECT label AS band FROM bands UNION SELECT prediction FROM bands)"""
 _BAND_COUNTS = """count(*) FILTER (label = band) AS n_label, count(*) FILTER (prediction = band) AS n_predicted,
@@ -154,14 +167,17 @@ _EACH_BAND = "(SELECT *, unnest((SELECT list(band) FROM classes)) AS band FROM b
 
 BAND_CLASS_METRICS = f"""
 WITH {_BANDS}
-SELECT band, n_label, n_predicted, n_correct, {_BAND_RATES} FROM (SELECT band, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY band)
+SELECT band, n_label, n_predicted, n_correct, {_BAND_RATES}
+FROM (SELECT band, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY band)
 """
 
 BAND_WEIGHTED_METRICS = f"""
 WITH {_BANDS},
-rates AS (SELECT *, {_BAND_RATES} FROM (SELECT unique_carrier, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY unique_carrier, band))
+rates AS (SELECT *, {_BAND_RATES}
+    FROM (SELECT unique_carrier, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY unique_carrier, band))
 SELECT unique_carrier, max(n_used) AS n_rows, sum(n_correct) / max(n_used) AS accuracy,
-    sum(precision_rate * n_label / n_used) AS weighted_precision, sum(recall_rate * n_label / n_used) AS weighted_recall,
+    sum(precision_rate * n_label / n_used) AS weighted_precision,
+    sum(recall_rate * n_label / n_used) AS weighted_recall,
     sum(f1 * n_label / n_used) AS weighted_f1, sum(false_pos_rate * n_label / n_used) AS weighted_false_pos_rate
 FROM rates GROUP BY unique_carrier
 """

@@ -11,9 +11,11 @@ FROM house_sales WHERE isfinite(price) QUALIFY price_rank <= 20
 MEAN_IMPUTATION = f"""
 WITH cells AS (
     SELECT column_name, CASE WHEN isfinite(x) THEN x END AS x
-    FROM (SELECT * EXCLUDE ({", ".join(SALE_COLUMNS)}) FROM house_sales) UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+    FROM (SELECT * EXCLUDE ({", ".join(SALE_COLUMNS)}) FROM house_sales)
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
 filled AS (SELECT *, coalesce(x, avg(x) OVER (PARTITION BY column_name)) AS filled FROM cells)
-SELECT column_name, count(*) - count(x) AS missing_before, count(*) - count(filled) AS missing_after, avg(x) AS fill_value,
+SELECT column_name, count(*) - count(x) AS missing_before, count(*) - count(filled) AS missing_after,
+    avg(x) AS fill_value,
     stddev_samp(x) AS stddev_before, stddev_samp(filled) AS stddev_after
 FROM filled GROUP BY column_name
 """

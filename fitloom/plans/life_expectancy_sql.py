@@ -10,7 +10,8 @@ _OBSERVATIONS = f"""(
 QUANTILES = f"""
 SELECT percent, sorted[greatest(1, (n * percent + 99) // 100)] AS by_rank,
     sorted[least(n, n * percent // 100 + 1)] AS by_position, n AS n_values
-FROM (SELECT *, unnest({list(PERCENTS)}) AS percent FROM (SELECT list_sort(list(years)) AS sorted, count(*) AS n FROM {_OBSERVATIONS}))
+FROM (SELECT *, unnest({list(PERCENTS)}) AS percent
+    FROM (SELECT list_sort(list(years)) AS sorted, count(*) AS n FROM {_OBSERVATIONS}))
 """
 
 BY_REGION = f"""

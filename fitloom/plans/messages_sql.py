@@ -23,7 +23,8 @@ FROM ({PARSED_LINES}) WHERE status = 'ok'
 """
 
 WHITESPACE_TOKENS = f"""
-SELECT line_id, tokens, CAST(len(tokens) AS INT) AS n_tokens, CAST(len(list_distinct(tokens)) AS INT) AS n_distinct FROM {_TOKENS}
+SELECT line_id, tokens, CAST(len(tokens) AS INT) AS n_tokens, CAST(len(list_distinct(tokens)) AS INT) AS n_distinct
+FROM {_TOKENS}
 """
 
 WORD_TOKENS = rf"""
@@ -31,29 +32,38 @@ WITH found AS (
     SELECT line_id, regexp_extract_all(content, '[\p{{L}}\p{{Nd}}]{{2,}}') AS every_word,
         (SELECT coalesce(list(word), []) FROM {STOP_LIST} listed(word)) AS stops
     FROM ({PARSED_LINES}) WHERE content IS NOT NULL)
-SELECT line_id, list_filter(every_word, lambda word: NOT list_contains(stops, lower(replace(word, 'İ', 'i' || chr(775))))) AS words,
+SELECT line_id,
+    list_filter(every_word, lambda word: NOT list_contains(stops, lower(replace(word, 'İ', 'i' || chr(775))))) AS words,
     CAST(len(every_word) - len(words) AS INT) AS n_removed
 FROM found
 """
 
 TFIDF_WEIGHTS = f"""
 WITH messages AS {_TOKENS},
-counts AS (SELECT line_id, term, count(*) AS tf FROM (SELECT line_id, unnest(tokens) AS term FROM messages) GROUP BY ALL)
-SELECT *, count(*) OVER (PARTITION BY term) AS df, tf * ln(((SELECT count(*) FROM messages) + 1) / (df + 1)) AS weight FROM counts
+counts AS (
+    SELECT line_id, term, count(*) AS tf FROM (SELECT line_id, unnest(tokens) AS term FROM messages) GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY term) AS df, tf * ln(((SELECT count(*) FROM messages) + 1) / (df + 1)) AS weight
+FROM counts
 """
 
-NAIVE_BAYES_LOG_ODDS = f"""
+_NAIVE_BAYES = f"""
 WITH messages AS (SELECT *, {side(SPLIT)} AS split FROM {_TOKENS} WHERE label IS NOT NULL),
 occurrences AS (SELECT line_id, label, split, unnest(tokens) AS term FROM messages),
 counts AS (
-    SELECT term, count(*) FILTER (label = 0) AS n0, count(*) FILTER (label = 1) AS n1
+    SELECT term, count(*) FILTER (label = 0) AS n_ham, count(*) FILTER (label = 1) AS n_spam
     FROM occurrences WHERE split = 'train' GROUP BY term),
-evidence AS (SELECT term, ln((n1 + 1) / sum(n1 + 1) OVER ()) - ln((n0 + 1) / sum(n0 + 1) OVER ()) AS log_ratio FROM counts),
+evidence AS (
+    SELECT *, ln((n_spam + 1) / sum(n_spam + 1) OVER ()) - ln((n_ham + 1) / sum(n_ham + 1) OVER ()) AS log_ratio
+    FROM counts)"""
+
+TERM_EVIDENCE = f"{_NAIVE_BAYES} SELECT * FROM evidence"
+
+NAIVE_BAYES_LOG_ODDS = f"""{_NAIVE_BAYES},
+prior_odds AS (
+    SELECT (count(*) FILTER (label = 1) + 1) / (count(*) FILTER (label = 0) + 1) FROM messages WHERE split = 'train'),
 sums AS (SELECT line_id, sum(log_ratio) AS total FROM occurrences JOIN evidence USING (term) GROUP BY line_id),
 scored AS (
-    SELECT line_id, label, coalesce(total, 0)
-        + (SELECT ln((count(*) FILTER (label = 1) + 1) / (count(*) FILTER (label = 0) + 1)) FROM messages WHERE split = 'train')
-        AS log_odds
+    SELECT line_id, label, coalesce(total, 0) + ln((SELECT * FROM prior_odds)) AS log_odds
     FROM messages LEFT JOIN sums USING (line_id) WHERE split = 'test')
 SELECT *, CAST(log_odds > 0 AS DOUBLE) AS prediction FROM scored
 """

@@ -3,13 +3,13 @@
 from fitloom.plans.common_sql import cells, finite, frequency_index, present, side
 from fitloom.plans.outlets import CATEGORIES, COUNTED_COLUMNS, NUMBERS, SIZE_BY_TYPE, SPLIT
 
+_SIZE_RULES = " ".join(f"WHEN '{kind}' THEN '{size}'" for kind, size in SIZE_BY_TYPE.items())
 REPAIRED_SALES = f"""
 SELECT row_id,
     CASE WHEN isfinite(s.item_weight) THEN s.item_weight
         ELSE (SELECT avg(item_weight) FROM outlet_sales WHERE isfinite(item_weight)) END AS item_weight,
     NOT {finite("s.item_weight")} AS weight_filled,
-    coalesce(s.outlet_size, CASE outlet_type {" ".join(f"WHEN '{kind}' THEN '{size}'" for kind, size in SIZE_BY_TYPE.items())} END, '')
-        AS outlet_size,
+    coalesce(s.outlet_size, CASE outlet_type {_SIZE_RULES} END, '') AS outlet_size,
     s.outlet_size IS NULL AS size_filled
 FROM outlet_sales s
 """
@@ -58,6 +58,7 @@ _SCALED = {"item_identifier": "item_scaled", "item_type": "type_scaled", "outlet
 _STANDARDISED = "coalesce(({0} - avg({0}) OVER ()) / nullif(stddev_samp({0}) OVER (), 0), 0)"
 SCALED_CATEGORIES = f"""
 WITH used AS (SELECT * FROM outlet_sales WHERE {present(*_SCALED)})
-SELECT row_id, {", ".join(f"{_STANDARDISED.format(f'of_{name}.position')} AS {output}" for name, output in _SCALED.items())}
+SELECT row_id,
+    {", ".join(f"{_STANDARDISED.format(f'of_{name}.position')} AS {output}" for name, output in _SCALED.items())}
 FROM used {" ".join(f"JOIN {frequency_index('used', name)} of_{name} USING ({name})" for name in _SCALED)}
 """

@@ -18,7 +18,8 @@ FROM ({TYPED_STROKES}) WHERE {present(*POINTS)}
 
 NEAREST_CENTERS = f"""
 WITH used AS (SELECT *, {side(SPLIT)} AS split FROM ({TYPED_STROKES}) WHERE n_missing = 0),
-centers AS (SELECT label, {", ".join(f"avg({name}) AS {name}" for name in POINTS)} FROM used WHERE split = 'train' GROUP BY label),
+centers AS (SELECT label, {", ".join(f"avg({name}) AS {name}" for name in POINTS)}
+    FROM used WHERE split = 'train' GROUP BY label),
 facing AS (SELECT *, unnest((SELECT list(centers) FROM centers)) AS center FROM used WHERE split = 'test')
 SELECT sample_id, label, center.label AS nearest_label,
     {" + ".join(f"pow({name} - center.{name}, 2)" for name in POINTS)} AS sq_distance

@@ -3,11 +3,13 @@
 from fitloom.plans.common_sql import STOP_LIST, side
 from fitloom.plans.posts import MIN_POSTS_PER_TERM, SPLIT, VOCABULARY_SIZE
 
-_POSTS = rf"""(SELECT post_id, tags, {side(SPLIT)} AS split, regexp_replace(post, 'https?://[^\t-\r ]+', '', 'g') AS unlinked
+_POSTS = rf"""(SELECT post_id, tags, {side(SPLIT)} AS split,
+    regexp_replace(post, 'https?://[^\t-\r ]+', '', 'g') AS unlinked
     FROM forum_posts WHERE post IS NOT NULL AND tags IS NOT NULL)"""
 
 OCCURRENCES = f"""(
-    SELECT * FROM (SELECT post_id, split, lower(unnest(regexp_extract_all(unlinked, '[A-Za-z0-9]{{3,}}'))) AS term FROM {_POSTS})
+    SELECT * FROM (
+        SELECT post_id, split, lower(unnest(regexp_extract_all(unlinked, '[A-Za-z0-9]{{3,}}'))) AS term FROM {_POSTS})
     WHERE NOT regexp_full_match(term, '[0-9]+') AND term NOT IN {STOP_LIST})"""
 
 
@@ -31,7 +33,8 @@ VOCABULARY = _vocabulary(OCCURRENCES)
 BAG_OF_WORDS = f"""
 WITH occurrences AS {OCCURRENCES},
 vocabulary AS ({_vocabulary("(SELECT * FROM occurrences WHERE split = 'train')")}),
-entries AS (SELECT post_id, term_index, CAST(count(*) AS INT) AS n FROM occurrences JOIN vocabulary USING (term) GROUP BY ALL),
+entries AS (SELECT post_id, term_index, CAST(count(*) AS INT) AS n
+    FROM occurrences JOIN vocabulary USING (term) GROUP BY ALL),
 vectors AS (
     SELECT post_id, list(term_index ORDER BY term_index) AS indices, list(n ORDER BY term_index) AS counts
     FROM entries GROUP BY post_id)

@@ -5,8 +5,9 @@ from fitloom.plans.wine import CLASS_SPLIT, COLUMNS, MEASUREMENTS, STANDARDISED_
 
 SAMPLES_UNCHANGED = "SELECT * FROM wine_samples"
 
+_CELLS = " UNION ALL ".join(f"SELECT sample_id, '{name}' AS name, {name} AS x FROM wine_samples" for name in COLUMNS)
 CORRELATION_MATRIX = f"""
-WITH cells AS ({" UNION ALL ".join(f"SELECT sample_id, '{name}' AS name, {name} AS x FROM wine_samples" for name in COLUMNS)}),
+WITH cells AS ({_CELLS}),
 pairs AS (
     SELECT a.name AS column_a, b.name AS column_b,
         CASE WHEN {finite("a.x", "b.x")} THEN a.x END AS x, CASE WHEN {finite("a.x", "b.x")} THEN b.x END AS y
@@ -30,7 +31,8 @@ WITH counts AS (
     SELECT {side(CLASS_SPLIT)} AS split, CASE WHEN NOT isnan(quality) THEN quality END AS label, count(*) AS n_rows,
         count(*) FILTER ({" OR ".join(f"coalesce(isnan({name}), true)" for name in COLUMNS)}) AS n_incomplete
     FROM wine_samples GROUP BY ALL)
-SELECT *, CAST(sum(n_rows) OVER own AS BIGINT) AS split_rows, CAST(sum(n_incomplete) OVER own AS BIGINT) AS split_incomplete,
+SELECT *, CAST(sum(n_rows) OVER own AS BIGINT) AS split_rows,
+    CAST(sum(n_incomplete) OVER own AS BIGINT) AS split_incomplete,
     n_rows / sum(n_rows) OVER own AS share
 FROM counts WINDOW own AS (PARTITION BY split)
 """

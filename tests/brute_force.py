@@ -38,7 +38,7 @@ def logistic_probabilities(x: np.ndarray, y: np.ndarray, penalty: float, scored:
         weights -= step / max(1.0, np.abs(step).max() * 2)
         if np.abs(step).max() < 1e-10:
             break
-    return 1 / (1 + np.exp(-design(scored) @ weights))
+    return np.exp(-np.logaddexp(0, -design(scored) @ weights))
 
 
 def sq_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fitloom.cli import run_job
 from fitloom.operators import joins
+from fitloom.runner import run_job
 from fitloom.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import data_dir, frame
@@ -19,7 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("fitloom tests", master="local[4]", settings=settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("fitloom tests", master="local[4,2]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -92,6 +92,12 @@ def area_under_roc(labels, scores) -> float:
     return float((ranks[positive].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg))
 
 
+def plan_of(df) -> str:
+    """Run a DataFrame and return the physical plan that Spark settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def sparse_table(spark, points: np.ndarray):
     """The rows of a matrix as a table of ``key`` and sparse ``features``."""
     records = [(key, (len(row), row.nonzero()[0].tolist(), row[row != 0].tolist())) for key, row in enumerate(points)]

@@ -6,8 +6,9 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from fitloom.functions.numbers import binary_label
 from fitloom.models import classes, logistic
-from fitloom.models.classifiers import binary_verdict, training_set
+from fitloom.models.classifiers import binary_verdict, multiclass_verdict, training_set
 from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.plans import churn, flight_models, flights_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
@@ -35,7 +36,7 @@ def chosen(probabilities: pd.DataFrame, predictions) -> np.ndarray:
 def test_one_vs_rest_equals_mllib_class_by_class(blobs):
     model = fit_one_vs_rest(blobs[1], "name", penalty=0.01)
     for number, name in enumerate(model.classes):
-        binary = blobs[1].select((F.col("name") == name).cast("double").alias("label"), array_to_vector("features").alias("features"))
+        binary = blobs[1].withColumns({"label": binary_label("name", name), "features": array_to_vector("features")})
         expected = LogisticRegression(regParam=0.01, tol=1e-12).fit(binary.coalesce(1))
         assert model.weights[number] == pytest.approx(expected.coefficients.toArray(), rel=1e-3, abs=1e-6)
         assert model.intercepts[number] == pytest.approx(expected.intercept, rel=1e-3)
@@ -54,9 +55,28 @@ def test_a_single_class_is_always_predicted(blobs):
     assert rows(model.transform(blobs[1]).select("prediction").distinct()) == [("b",)]
 
 
+def test_without_training_rows_there_is_a_warning_and_no_prediction(blobs, caplog):
+    model = fit_one_vs_rest(blobs[1].limit(0), "name", penalty=0.01)
+    assert "no training rows" in caplog.text
+    assert rows(model.transform(blobs[1]), "prediction") == [(None,)] * 300
+    plain = blobs[1].drop("features")
+    with training_set(plain.limit(0), ["key"], "name") as data:
+        scored = data.fit(LogisticRegression()).transform(plain)
+    assert rows(scored.select(*multiclass_verdict())) == [(None, None)] * 300
+
+
+@pytest.mark.parametrize(
+    ("label_type", "labels"),
+    [("STRING", ["it's", "a\\b"]), ("DOUBLE", [-0.0, 0.1]), ("BIGINT", [-1, 2**62 + 1]), ("BOOLEAN", [False, True])],
+)
+def test_labels_of_any_type_come_back_unchanged(spark, label_type, labels):
+    records = [(label, [float(position)]) for position, label in enumerate(labels)] * 2 + [(None, [0.0])]
+    df = spark.createDataFrame(records, f"name {label_type}, features ARRAY<DOUBLE>")
+    scored = fit_one_vs_rest(df, "name", penalty=1.0).transform(df.dropna())
+    assert rows(scored, "prediction") == rows(scored, "name")
+
+
 def test_unusable_labels_are_refused(blobs, monkeypatch):
-    with pytest.raises(ValueError, match="no training rows"):
-        fit_one_vs_rest(blobs[1].limit(0), "name", penalty=0.01)
     with pytest.raises(ValueError, match="must not be a feature"), training_set(blobs[1], ["key"], "key"):
         pass
     monkeypatch.setattr(classes, "MAX_CLASSES", 100)
@@ -100,7 +120,8 @@ def test_outlet_types_come_from_the_exact_models(published, odd_dir):
     test = ~train
     for name in categories:
         counts = sales[name][train].value_counts()
-        columns += [sales[name] == value for value in sorted(counts.index, key=lambda value: (-counts[value], value))[:-1]]
+        commonest_first = sorted(counts.index, key=lambda value: (-counts[value], value))
+        columns += [sales[name] == value for value in commonest_first[:-1]]
         test &= sales[name].isin(counts.index).to_numpy()
     x = np.column_stack(columns).astype(float)
     exact = one_vs_rest_probabilities(x[train], sales.outlet_type[train].to_numpy(), x[test])

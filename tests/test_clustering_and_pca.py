@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from fitloom.models import kmeans
-from fitloom.models.kmeans import fit_kmeans, fit_kmeans_from_first_rows
+from fitloom.models.kmeans import Clustering, fit_kmeans, fit_kmeans_from_centers, fit_kmeans_from_first_rows
 from fitloom.models.pca import fit_pca, fit_sparse_pca, leading_axes
 from fitloom.plans import flowers, flowers_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
@@ -17,13 +17,13 @@ def measurements():
     return np.stack(lines.features)
 
 
-@pytest.fixture(scope="module")
-def strokes(odd_dir):
-    return sql_frame(f"{pens_sql.TYPED_STROKES} ORDER BY sample_id", odd_dir)[list(pens.POINTS)].dropna().to_numpy()
+def stroke_matrix(folder: str) -> np.ndarray:
+    return sql_frame(f"{pens_sql.TYPED_STROKES} ORDER BY sample_id", folder)[list(pens.POINTS)].dropna().to_numpy()
 
 
-def test_kmeans_from_the_first_distinct_strokes(spark, odd_dir, strokes, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 50)
+def test_kmeans_from_the_first_distinct_strokes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "LIGHT_PASS", 50)
+    strokes = stroke_matrix(odd_dir)
     centers = np.array(list(dict.fromkeys(map(tuple, strokes)))[:10])
     for _ in range(20):
         nearest = sq_distances(strokes, centers).argmin(axis=1)
@@ -41,6 +41,19 @@ def test_fewer_distinct_vectors_than_clusters(spark):
     assert fit_kmeans(df, "key", [3], max_iterations=5, seed=1)[0].sizes.tolist() == [3, 3, 0]
 
 
+def test_given_centres_move_to_their_rows_and_one_without_rows_stays(spark):
+    df = spark.createDataFrame([([value],) for value in (0.0, 2.0, 10.0)], "features ARRAY<DOUBLE>")
+    fit = fit_kmeans_from_centers(df, np.array([[0.0], [4.0], [99.0]]), max_iterations=5)
+    assert fit.model.centers.tolist() == [[1.0], [10.0], [99.0]]
+    assert (fit.sizes.tolist(), fit.costs.tolist()) == ([2, 1, 0], [2.0, 0.0, 0.0])
+
+
+def test_far_rows_and_far_centres_are_assigned_exactly(spark):
+    outlier = spark.createDataFrame([([1e12, 0.6],)], "features ARRAY<DOUBLE>")
+    for offset in (0.0, 1e12):
+        assert Clustering(np.array([[offset, 0.0], [offset, 1.0]])).transform(outlier).first().cluster == 1
+
+
 def test_sparse_and_dense_vectors_cluster_alike_in_any_row_order(spark):
     chance = np.random.default_rng(0)
     points = chance.normal(size=(80, 6)) * (chance.random((80, 6)) < 0.4)
@@ -92,7 +105,7 @@ def test_missing_directions_have_singular_value_zero(spark):
 
 
 def test_pen_projection(published):
-    points = sql_frame(f"{pens_sql.TYPED_STROKES} ORDER BY sample_id", data_dir())[list(pens.POINTS)].dropna().to_numpy()
+    points = stroke_matrix(data_dir())
     tables, axes = published("pen_pca_projection"), principal_axes(points, 3)[1]
     found = tables["result"].sort_values("sample_id")[["pc1", "pc2", "pc3"]].to_numpy()
     assert found == pytest.approx((points - points.mean(axis=0)) @ axes.T, abs=1e-8)
@@ -139,6 +152,6 @@ def test_sales_segments(spark, published, tmp_path):
     train = (found.split == "train").to_numpy()
     assert found.cluster[train].nunique() == 10
     assert found.sq_distance[train].sum() <= 0.08 * points[train].var(axis=0).sum() * train.sum()
-    assert tables["examples"].groupby("cluster").size().tolist() == found.groupby("cluster").size().clip(upper=4).tolist()
+    assert tables["examples"].groupby("cluster").size().equals(found.groupby("cluster").size().clip(upper=4))
     assert set(outlets.CATEGORIES) <= set(tables["examples"].columns)
     assert tables["summary_after_repair"].set_index("column_name").n_missing[["item_weight", "outlet_size"]].sum() == 0

@@ -1,4 +1,3 @@
-import inspect
 import random
 
 import pandas as pd
@@ -8,7 +7,8 @@ import pytest
 from fitloom import cli
 from fitloom.catalog import CATALOG
 from fitloom.plans import posts
-from fitloom.runtime import shared_dir
+from fitloom.runner import job_inputs
+from fitloom.sources.delimited import read_delimited
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import FORUM_POSTS
 from tests.support import assert_same_table, data_dir, rows
@@ -18,7 +18,8 @@ SMALL = "sf0.001"
 
 def test_any_text_survives_the_file_round_trip(spark, tmp_path):
     # Made-up texts from the characters that delimited files trip over.
-    chance, pieces = random.Random(0), ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "﻿", "é", "a", "\\N"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\x00", "﻿", "é", "a", "\\N"]
+    chance = random.Random(0)
     texts = [None, "", "post", *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(2_000))]
     table = spark.createDataFrame([(key, text, chance.choice(texts)) for key, text in enumerate(texts)], FORUM_POSTS)
     assert rows(posts.file_round_trip_job(table, str(tmp_path)).table) == rows(table)
@@ -68,6 +69,23 @@ def test_delivered_files_read_as_their_table(spark, tmp_path, name, separator, h
     assert_same_table(read_raw(spark, name, str(tmp_path / "delivery.csv")).toArrow(), expected)
 
 
+def test_a_header_with_other_names_is_read_by_position(spark, tmp_path):
+    path = tmp_path / "posts.csv"
+    path.write_text("Body,Topic\nfirst,a\nsecond,b\n")
+    assert rows(read_raw(spark, "forum_posts", str(path))) == [(1, "first", "a"), (2, "second", "b")]
+    path.write_text("Tags,Post_Id,Post\na,7,first\n")
+    assert rows(read_raw(spark, "forum_posts", str(path))) == [(7, "first", "a")]
+    path.write_text("Body\nfirst\n")
+    with pytest.raises(ValueError, match="do not fit"):
+        read_raw(spark, "forum_posts", str(path))
+
+
+def test_headerless_fields_take_the_given_names(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("1 Ara\n2 Bel 70\n")
+    table = read_delimited(spark, str(tmp_path), names=["counter", "place", "years"], separator=" ")
+    assert rows(table, "counter", "place", "years") == [("1", "Ara", None), ("2", "Bel", "70")]
+
+
 @pytest.mark.parametrize(
     ("job", "source", "outputs"),
     [
@@ -117,7 +135,9 @@ def test_the_command_runs_a_job_on_a_raw_file(tmp_path, capsys):
     [
         (["wine_elastic_net"], "needs --data or --raw wine_samples=PATH"),
         (["wine_elastic_net", "--raw", "flights=x"], "does not read raw files of flights"),
-        (["random_columns_report"], "needs --rows"),
+        (["random_columns_report", "--set", "rows=5"], "has no setting 'rows'; it has n_rows"),
+        (["random_columns_report", "--set", "n_rows=many"], "n_rows must be of type int"),
+        (["random_columns_report", "--set", "n_rows"], "expected a name, '=' and a value"),
     ],
 )
 def test_the_command_says_what_is_missing(tmp_path, capsys, arguments, complaint):
@@ -129,10 +149,23 @@ def test_the_command_says_what_is_missing(tmp_path, capsys, arguments, complaint
 def test_every_job_is_described_and_asks_only_for_known_inputs(capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(CATALOG)
-    known = {"spark", "data_dir", "output_dir", "n_rows", *RAW_FORMATS}
-    for job in CATALOG.values():
-        assert {name.removesuffix("_stream") for name in inspect.signature(job).parameters} <= known
+    known = {"spark", "data_dir", "output_dir", *RAW_FORMATS}
+    for job in CATALOG:
+        assert {name.removesuffix("_stream") for name in job_inputs(job)} <= known
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in shared_dir(spark)
+@pytest.mark.usefixtures("spark")
+def test_an_ingested_file_can_be_profiled(tmp_path):
+    (tmp_path / "sales.csv").write_text("Item_Weight,Outlet_Size\n1.5,High\n,High\n2.5,\n")
+    cli.main(["ingest", "outlet_sales", f"{tmp_path}/sales.csv", "--output", f"{tmp_path}/tables"])
+    cli.main(["profile", f"{tmp_path}/tables/outlet_sales.parquet", "--output", f"{tmp_path}/out"])
+    summary = pd.read_parquet(tmp_path / "out/result.parquet").set_index("column_name")
+    assert summary.n_missing.to_dict() == {"row_id": 0, "item_weight": 1, "outlet_size": 1}
+    assert summary["mean"]["item_weight"] == 2.0
+    assert pd.read_parquet(tmp_path / "out/reports/fitness.parquet").iloc[0].tolist() == [3, 3, 2, 1]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_setting_reaches_the_job(tmp_path):
+    cli.main(["run", "random_columns_report", "--set", "n_rows=7", "--output", str(tmp_path)])
+    assert len(pd.read_parquet(tmp_path / "result.parquet")) == 7

@@ -15,7 +15,8 @@ from tests.support import area_under_roc, data_dir, rows, sql_frame
 def scored(spark):
     chance = np.random.default_rng(0)
     label = chance.integers(0, 2, 500)
-    columns = {"label": label, "score": np.round(label + chance.normal(size=500), 1)}
+    # Adding zero turns -0.0 into 0.0; MLlib would rank the two apart.
+    columns = {"label": label, "score": np.round(label + chance.normal(size=500), 1) + 0.0}
     columns |= {"grade": chance.integers(0, 4, 500), "prediction": chance.integers(1, 5, 500)}
     return spark.createDataFrame(pd.DataFrame(columns).astype(float))
 
@@ -27,9 +28,15 @@ def test_areas_equal_mllib_without_binning(scored):
         assert area == pytest.approx(evaluator.evaluate(scored))
 
 
+def test_the_two_zeros_are_one_score(spark):
+    tied = spark.createDataFrame([(1, 0.0), (0, -0.0)], "label INT, score DOUBLE")
+    assert curve_areas(tied, "score").first().auc_roc == approximate_auc(tied, "score").first().auc_roc == 0.5
+
+
 def test_weighted_metrics_equal_mllib(scored):
     metrics = ("accuracy", "weightedPrecision", "weightedRecall", "weightedFMeasure", "weightedFalsePositiveRate")
-    expected = [MulticlassClassificationEvaluator(labelCol="grade", metricName=name).evaluate(scored) for name in metrics]
+    evaluator = MulticlassClassificationEvaluator(labelCol="grade")
+    expected = [evaluator.setMetricName(name).evaluate(scored) for name in metrics]
     assert list(weighted_metrics(scored, "grade").first()) == pytest.approx([500, *expected])
 
 
@@ -67,6 +74,11 @@ def test_approximate_area_is_within_its_error(spark, odd_dir, tables):
     assert found.auc_roc == pytest.approx(area_under_roc(used.label, used.dep_delay / used.crs_elapsed_time), abs=0.001)
 
 
+def test_scores_too_close_to_bin_still_get_their_area(scored):
+    crowded = scored.selectExpr("label", "1e9 + score AS score")
+    assert rows(approximate_auc(crowded, "score")) == rows(curve_areas(scored, "score").drop("auc_pr"))
+
+
 def test_the_late_rule_can_be_queried_by_sql(spark):
     report = flight_baselines.late_rule_confusion(spark, data_dir("sf0.001")).first()
     agreeing = spark.sql(f"SELECT count(*) FROM {flight_baselines.LATE_RULE_VIEW} WHERE label = prediction").first()[0]

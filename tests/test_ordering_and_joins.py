@@ -5,23 +5,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
-from fitloom.operators.ordering import first_rows, first_rows_per_group, number_rows, running_totals
-from tests.support import rows
+from fitloom.operators.ordering import (
+    first_distinct_rows_per_group,
+    first_rows,
+    first_rows_per_group,
+    number_rows,
+    running_totals,
+)
+from tests.support import plan_of, rows
 
 
 @pytest.fixture(scope="module")
 def amounts(spark):
-    chance = random.Random(1)
-    records = [(chance.choice(["hot", "hot", "a", "b", None]), position, chance.randint(0, 9)) for position in range(400)]
+    chance, names = random.Random(1), ["hot", "hot", "a", "b", None]
+    records = [(chance.choice(names), position, chance.randint(0, 9)) for position in range(400)]
     chance.shuffle(records)
     return records, spark.createDataFrame(records, "name STRING, position INT, amount INT")
 
 
-def plan_of(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("many_ranges", [False, True])
 def test_running_totals_equal_a_sequential_sum(amounts, request, many_ranges):
     if many_ranges:
@@ -58,6 +59,13 @@ def test_first_rows_per_group_are_limited_before_the_shuffle(amounts):
     assert "row_number(), 2, Partial" in plan_of(first)
 
 
+def test_copies_in_every_task_count_once_among_the_first_rows(spark):
+    copies = spark.range(600, numPartitions=6).selectExpr("id % 2 AS parity", "id % 10 AS digit")
+    first = first_distinct_rows_per_group(copies, "rank", [F.desc("digit")], ["parity"], 2)
+    assert rows(first) == [(0, 6, 2), (0, 8, 1), (1, 7, 2), (1, 9, 1)]
+    assert ", 2, Partial" in plan_of(first).rpartition("Exchange")[2]
+
+
 def test_a_limit_too_large_to_push_down_keeps_every_row(amounts):
     assert first_rows_per_group(amounts[1], "rank", ["position"], ["name"], 5_000).count() == 400
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from fitloom.models import batches
 from fitloom.models.linear import LinearModel, fit_elastic_net, fit_linear
+from fitloom.operators import batches
 from fitloom.operators.moments import Moments, moments
 from fitloom.plans import flight_models, flights_sql, houses, wine
 from tests.brute_force import elastic_net, penalised_regression
@@ -31,7 +31,8 @@ def xy(samples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def test_moments_merge_through_a_tree_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 2)
     values = np.column_stack([1e9 + np.random.default_rng(0).normal(size=50), np.full(50, 0.1)])
-    found = moments(spark.createDataFrame(pd.DataFrame(values, columns=["far", "constant"])).repartition(7), ["far", "constant"])
+    df = spark.createDataFrame(pd.DataFrame(values, columns=["far", "constant"])).repartition(7)
+    found = moments(df, df.columns)
     assert found.n == 50
     assert found.stddev(sample=True).tolist() == [pytest.approx(values[:, 0].std(ddof=1), rel=1e-6), 0.0]
 
@@ -43,7 +44,7 @@ def test_fits_meet_the_optimality_conditions_on_collinear_and_constant_features(
     x = np.column_stack([base, base[:, 0] + base[:, 1], base[:, 2], np.full(len(base), 0.1)])
     y = x @ chance.normal(size=7) + chance.normal(size=len(x))
     l1, l2 = chance.choice([0, 0.001, 0.3]), chance.choice([0, 1e-7, 0.1])
-    model = fit_linear(Moments.of(np.column_stack([x, y])), list("abcdefg"), l1=l1, l2=l2)
+    model = fit_linear(Moments.of(list("abcdefgy"), np.column_stack([x, y])), list("abcdefg"), "y", l1=l1, l2=l2)
 
     weights, residuals = model.scaled_weights[:-1], y - x @ model.weights - model.intercept
     slopes = ((x - x.mean(axis=0))[:, :-1] / x[:, :-1].std(axis=0)).T @ residuals / len(y) - l2 * weights
@@ -57,7 +58,7 @@ def test_elastic_net_equals_mllib(spark, wines):
     samples = spark.createDataFrame(wines)
     estimator = LinearRegression(labelCol="quality", regParam=0.05, elasticNetParam=0.5, maxIter=1_000, tol=1e-14)
     expected = estimator.fit(VectorAssembler(inputCols=MEASUREMENTS, outputCol="features").transform(samples))
-    model = fit_elastic_net(moments(samples, wine.COLUMNS), MEASUREMENTS, 0.05, 0.5)
+    model = fit_elastic_net(moments(samples, wine.COLUMNS), MEASUREMENTS, "quality", 0.05, 0.5)
     assert model.weights == pytest.approx(expected.coefficients.toArray(), rel=1e-4)
     assert model.intercept == pytest.approx(expected.intercept, rel=1e-4)
 
@@ -142,6 +143,16 @@ def test_house_prices(published, odd_dir):
     assert (len(tables["training_residuals"]), len(tables["test_scores"])) == (train.sum(), (~train).sum())
 
 
+def test_house_price_variants(published, odd_dir):
+    sales = pd.read_parquet(f"{odd_dir}/house_sales.parquet").replace([np.inf, -np.inf], np.nan)
+    sales = sales.fillna({"sqft_basement": sales.sqft_basement.mean()}).dropna(subset=[*houses.FEATURES, "price"])
+    x, y, train = sales[list(houses.FEATURES)].to_numpy(), sales.price.to_numpy(), trains(sales, houses.SPLIT)
+    found = published("house_price_variants", odd_dir)["result"].groupby("variant").prediction
+    for variant, features in (("raw", x), ("unit", x / np.linalg.norm(x, axis=1, keepdims=True))):
+        expected = elastic_net(features[train], y[train])[1](features[~train])
+        assert np.sort(found.get_group(variant)) == pytest.approx(np.sort(expected), rel=1e-5)
+
+
 def test_delay_residuals_count_copies_in_the_fit_only(published, odd_dir):
     columns = ["record_id", *flight_models.REGRESSORS, "arr_delay"]
     used = sql_frame(f"SELECT {', '.join(columns)} FROM {flights_sql.TYPED}", odd_dir).dropna()

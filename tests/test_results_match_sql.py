@@ -62,6 +62,7 @@ SQL_OF = {
     messages.sms_word_tokens: messages_sql.WORD_TOKENS,
     messages.sms_tfidf_weights: messages_sql.TFIDF_WEIGHTS,
     spam.sms_naive_bayes: messages_sql.NAIVE_BAYES_LOG_ODDS,
+    spam.sms_term_evidence: messages_sql.TERM_EVIDENCE,
     posts.post_file_read: posts_sql.POSTS_UNCHANGED,
     posts.post_text_cleaning: posts_sql.CLEANED_POSTS,
     posts.post_vocabulary: posts_sql.VOCABULARY,

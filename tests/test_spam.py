@@ -12,14 +12,21 @@ from fitloom.sources.tables import read_table
 from tests.support import accuracy, area_under_roc, data_dir, frame
 
 
-def test_linear_filters(published):
-    tables = published("spam_linear_models")
+@pytest.mark.parametrize("job", ["spam_linear_models", "spam_lemma_models"])
+def test_linear_filters(spark, published, tmp_path, job):
+    tables = published(job)
     n_test = tables["class_sizes"].query("split == 'test'").n_rows.sum()
     assert set(tables["result"].model) == {"logistic", "svm"}
     for _, found in tables["result"].groupby("model"):
         assert len(found) == n_test and (found.prediction == (found.score > 0)).all()
         assert accuracy(found) >= 0.89 and area_under_roc(found.label, found.score) >= 0.90
 
+    stored = PipelineModel.load(str(tmp_path / "models/svm"))
+    everything = stored.transform(messages.all_messages(read_table(spark, data_dir(), "sms_lines")))
+    rescored = frame(everything.select("line_id", *margin_verdict())).set_index("line_id")
+    found = tables["result"].query("model == 'svm'")
+    assert rescored.score[found.line_id].to_numpy() == pytest.approx(found.score.to_numpy())
+
 
 def test_the_stored_filter_reads_raw_content(spark, published, tmp_path):
     found = published("spam_tfidf_classifier")["result"]

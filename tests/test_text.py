@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import term_counts
-from fitloom.functions.english import sentences, treebank_tokens
+from fitloom.functions.english import DETERMINERS, sentences, treebank_tokens
 from fitloom.functions.text import clean_text, content_terms, whitespace_tokens, words
 from fitloom.models.lemmas import fit_lemmatizer
 from fitloom.models.text_features import fit_bag_of_words
@@ -51,6 +51,11 @@ def test_cleaning_is_idempotent_and_agrees_with_the_terms(apply):
     assert apply(clean_text, "ab", "ab 12", "Go to http://a.test/b now!") == ["", " ", " now "]
 
 
+def test_cleaning_can_keep_the_words_of_a_link(apply):
+    cleaned = apply(lambda text: clean_text(text, keep_link_words=True), "Go to http://a.test/b now!")
+    assert cleaned == [" http test now "]
+
+
 def test_term_counts(apply):
     counted = apply(lambda text: term_counts(whitespace_tokens(text)), "b a b c b", "", "a")
     assert [[tuple(entry) for entry in found] for found in counted] == [[("a", 1), ("b", 3), ("c", 1)], [], [("a", 1)]]
@@ -59,8 +64,11 @@ def test_term_counts(apply):
 @pytest.mark.parametrize("inline_limit", [10, 1])
 def test_stop_words_are_removed_inline_or_by_a_join(spark, stop_words, monkeypatch, inline_limit):
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", inline_limit)
-    docs = spark.createDataFrame([(1, ["THE", "Cat", "the", "Cat"]), (2, ["dog"]), (3, [])], "id INT, terms ARRAY<STRING>")
-    assert rows(terms.remove_stop_words(docs, "id", "terms", stop_words)) == [(1, ["Cat", "Cat"]), (2, ["dog"]), (3, [])]
+    records = [(1, ["THE", "Cat", "the", "Cat"]), (2, ["dog"]), (3, [])]
+    docs = spark.createDataFrame(records, "id INT, terms ARRAY<STRING>")
+    for listed in (stop_words, terms.english_stop_words(spark)):
+        kept = terms.remove_stop_words(docs, "id", "terms", listed)
+        assert rows(kept) == [(1, ["Cat", "Cat"]), (2, ["dog"]), (3, [])]
 
 
 def test_an_empty_vocabulary_gives_empty_vectors(spark, stop_words):
@@ -108,7 +116,8 @@ def test_sentences_end_at_punctuation_but_not_at_abbreviations(apply):
 
 def test_treebank_tokens(apply):
     text = "I can’t, she's gonna pay $3.50 (well-known) at www.shop.test/a. Mr. X cannot mail a.b@shop.test..."
-    expected = "I ca n't , she 's gon na pay $ 3.50 ( well-known ) at www.shop.test/a . Mr. X can not mail a.b@shop.test ..."
+    expected = """I ca n't , she 's gon na pay $ 3.50 ( well-known ) at www.shop.test/a .
+        Mr. X can not mail a.b@shop.test ..."""
     assert apply(treebank_tokens, text) == [expected.split()]
 
 
@@ -149,4 +158,9 @@ def test_lemma_features_cover_every_message(spark, odd_dir):
     assert sorted(features.line_id) == sorted(lines.line_id[lines.line.str.contains("\t")])
     assert all(list(lemmas) == sorted(set(lemmas)) for lemmas in features.lemmas)
     assert max(counts.max(initial=0) for counts in features.counts) == 3_000
-    assert not {"the", "be", "keys", "running"} & {lemma for lemmas in features.lemmas for lemma in lemmas}
+    assert not {"the", "be", "keys"} & {lemma for lemmas in features.lemmas for lemma in lemmas}
+
+    # "running" becomes "run", except where a determiner makes it a noun.
+    as_noun = lines.line_id[lines.line.str.contains(rf"(?i)\b(?:{'|'.join(DETERMINERS)})\s+running\b")]
+    assert set(features.line_id[["running" in lemmas for lemmas in features.lemmas]]) == set(as_noun)
+    assert any("run" in lemmas for lemmas in features.lemmas)
