@@ -1,6 +1,5 @@
 """Numbering the classes of a label column of any type, and turning the numbers back into labels."""
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +11,6 @@ from fitloom.functions.sql import array_literal
 from fitloom.models.stored import StoredModel
 from fitloom.runtime import cached, divide, materialize, small_table, task_count
 
-logger = logging.getLogger(__name__)
-
 # A model holds parameters for every class, so a label with more is an identifier, not a class.
 MAX_CLASSES = 10_000
 
@@ -62,8 +59,6 @@ def numbered_rows(
     """
     stored = materialize(train.dropna(subset=[label]))
     size_of = dict(per_class(stored.groupBy(label).count(), label))
-    if not size_of:
-        logger.warning("There are no training rows, so the model of %r learns nothing.", label)
     decoder = ClassDecoder(list(classes or size_of), train.schema[label].dataType.simpleString())
     numbers = small_table(train.sparkSession, enumerate(decoder.classes), f"_number INT, _class {decoder.class_type}")
     numbered = stored.join(F.broadcast(numbers), F.col(label) == F.col("_class")).drop(label, "_class")

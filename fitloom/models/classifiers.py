@@ -1,5 +1,7 @@
 """Fitting MLlib classifiers on numeric columns, for labels of any type, and reading their verdicts."""
 
+import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,26 +17,46 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import exceeds
 from fitloom.models.classes import NumberedRows, numbered_rows
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import HEAVY_PASS, concurrently
+from fitloom.operators.batches import FAN_IN
+from fitloom.runtime import MAX_ROWS_PER_TASK, MEDIUM_PASS, concurrently
+
+logger = logging.getLogger(__name__)
 
 BINARY_CLASSES = (0.0, 1.0)
 
 
 @dataclass(eq=False)
-class UntrainedClassifier(StoredModel):
-    """Stands in for an MLlib classifier that had no training rows, and so prefers neither of two classes."""
+class ConstantClassifier(StoredModel):
+    """Stands in for an MLlib classifier that had fewer than two classes to tell apart.
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        margins, probabilities = array_to_vector(F.lit([0.0, 0.0])), array_to_vector(F.lit([0.5, 0.5]))
-        return dataset.withColumns({"rawPrediction": margins, "probability": probabilities, "prediction": F.lit(0.0)})
+    Every row gets the smoothed shares of the ``class_sizes``, which are even if there were no rows.
+    """
 
+    class_sizes: list[int]
 
-def fit_classifier(classifier: Estimator, rows: DataFrame, n_rows: int, n_classes: int = 2) -> Transformer:
-    """Fit on ``n_rows`` rows of ``features`` whose ``label`` is a class number below ``n_classes``."""
-    if not n_rows:
-        return UntrainedClassifier()
-    # Stating the number of classes saves MLlib a scan and keeps a class that training lacks.
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        shares = [(size + 1) / (sum(self.class_sizes) + len(self.class_sizes)) for size in self.class_sizes]
+        return dataset.withColumns(
+            {
+                "rawPrediction": array_to_vector(F.lit([math.log(share / (1 - share)) for share in shares])),
+                "probability": array_to_vector(F.lit(shares)),
+                "prediction": F.lit(float(shares.index(max(shares)))),
+            }
+        )
+
+
+def fit_classifier(classifier: Estimator, rows: DataFrame, class_sizes: Sequence[int]) -> Transformer:
+    """Fit on ``features`` whose ``label`` numbers two or more classes, with these numbers of rows."""
+    n_present = sum(size > 0 for size in class_sizes)
+    if n_present < 2:
+        logger.warning("The training rows hold %d classes, so %s learns nothing.", n_present, type(classifier).__name__)
+        return ConstantClassifier(list(class_sizes))
+    # By default MLlib merges the tasks' gradients in two levels, however many tasks there are.
+    levels = math.ceil(math.log(sum(class_sizes) / MAX_ROWS_PER_TASK, FAN_IN))
+    if classifier.hasParam("aggregationDepth") and levels > classifier.getAggregationDepth():
+        classifier = classifier.copy({classifier.aggregationDepth: levels})
+    # Stating the number of classes saves MLlib a scan.
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": len(class_sizes)}}
     return classifier.fit(rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", metadata))
 
 
@@ -46,15 +68,15 @@ class TrainingSet:
     features: list[str]
 
     @property
-    def n_classes(self) -> int:
-        """The number of classes; MLlib needs at least two."""
-        return max(len(self.numbered.class_sizes), 2)
+    def class_sizes(self) -> list[int]:
+        """The rows in each class, with empty classes added if there are fewer than the two that MLlib needs."""
+        sizes = self.numbered.class_sizes
+        return sizes + [0] * (2 - len(sizes))
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier. The model reads the original feature columns and predicts original labels."""
         assembler = VectorAssembler(inputCols=self.features, outputCol="features")
-        vectors = assembler.transform(self.numbered.rows)
-        model = fit_classifier(classifier, vectors, sum(self.numbered.class_sizes), self.n_classes)
+        model = fit_classifier(classifier, assembler.transform(self.numbered.rows), self.class_sizes)
         return PipelineModel([assembler, model, self.numbered.decoder])
 
     def fit_all(self, classifiers: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
@@ -64,7 +86,8 @@ class TrainingSet:
 
     def perceptron(self, hidden_layers: Sequence[int], **params) -> MultilayerPerceptronClassifier:
         """A network with one input per feature and one output per class."""
-        return MultilayerPerceptronClassifier(layers=[len(self.features), *hidden_layers, self.n_classes], **params)
+        layers = [len(self.features), *hidden_layers, len(self.class_sizes)]
+        return MultilayerPerceptronClassifier(layers=layers, **params)
 
 
 @contextmanager
@@ -76,7 +99,7 @@ def training_set(
     classes: Sequence | None = None,
     order_by: str | None = None,
     weight: str | None = None,
-    rows_per_launch: int = HEAVY_PASS,
+    rows_per_launch: int = MEDIUM_PASS,
 ) -> Iterator[TrainingSet]:
     """Prepare ``train`` for fitting, for the length of the block.
 

@@ -34,12 +34,14 @@ def minimise(
     points = start.copy()
     value, gradient, hessian = evaluate(points, np.arange(len(points)))
     lengths, history = np.ones(len(points)), deque(maxlen=MEMORY)
+    # A Newton step squares a small error, so the last one is taken without a scan to confirm it.
+    threshold = tolerance if hessian is None else tolerance**0.5
     for iteration in range(1, max_iterations + 1):
         directions = -(_quasi_newton(gradient, history) if hessian is None else _newton(gradient, hessian))
         expected = -_dots(gradient, directions)
-        which = np.flatnonzero(expected > tolerance * value)
+        which = np.flatnonzero(expected > threshold * value)
         if not which.size:
-            break
+            return points if hessian is None else points + directions
         logger.info("Iteration %d: %d of %d models are still improving.", iteration, which.size, len(points))
         steps = lengths[which, None] * directions[which]
         trial = evaluate(points[which] + steps, which)

@@ -1,5 +1,6 @@
 """One-versus-rest classification: a logistic model per class, all trained in the same scans."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from fitloom.models.stored import StoredModel
 from fitloom.operators.batches import aggregate_batches, slices
 from fitloom.runtime import HEAVY_PASS
 
+logger = logging.getLogger(__name__)
+
 # A variance below this share of the squared mean is the rounding error of a constant feature.
 CONSTANT = 1e-13
 
@@ -46,21 +49,24 @@ def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterati
     standard deviation. The number of scans does not grow with the number of classes.
     """
     with numbered_rows(train.select(label, "features"), label, HEAVY_PASS) as numbered:
-        sizes, weights, intercepts = np.array(numbered.class_sizes), np.empty(0), np.empty(0)
-        if len(sizes) > 1:
-            means, stddevs = _means_and_stddevs(numbered.rows, sizes.sum())
-            family = LogisticFamily(
-                positive=np.arange(len(sizes), dtype=np.int32),
-                held_out=np.full(len(sizes), NO_FOLD, dtype=np.int32),
-                n_rows=np.full(len(sizes), sizes.sum()),
-                n_positive=sizes,
-                means=means,
-                scales=np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0),
-                penalty=penalty,
-            )
-            rows = numbered.rows.withColumn("fold", F.lit(0))
-            weights, intercepts = fit_logistic_family(rows, family, max_iterations)
-    return OneVsRestModel(numbered.decoder.classes, numbered.decoder.class_type, weights, intercepts)
+        decoder, sizes = numbered.decoder, np.array(numbered.class_sizes)
+        if not decoder.classes:
+            logger.warning("There are no training rows, so the model of %r learns nothing.", label)
+        if len(decoder.classes) < 2:
+            return OneVsRestModel(decoder.classes, decoder.class_type, np.empty(0), np.empty(0))
+
+        means, stddevs = _means_and_stddevs(numbered.rows, sizes.sum())
+        family = LogisticFamily(
+            positive=np.arange(len(sizes), dtype=np.int32),
+            held_out=np.full(len(sizes), NO_FOLD, dtype=np.int32),
+            n_rows=np.full(len(sizes), sizes.sum()),
+            n_positive=sizes,
+            means=means,
+            scales=np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0),
+            penalty=penalty,
+        )
+        weights, intercepts = fit_logistic_family(numbered.rows.withColumn("fold", F.lit(0)), family, max_iterations)
+    return OneVsRestModel(decoder.classes, decoder.class_type, weights, intercepts)
 
 
 def _means_and_stddevs(rows: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -95,45 +95,55 @@ class SparseProjection(StoredModel):
 
 
 def fit_sparse_pca(df: DataFrame, width: int, k: int) -> SparseProjection:
-    """Find the top ``k`` axes of the sparse column ``features`` without ever making a row dense.
-
-    Each task adds up the products of its rows' non-zero entries, and a shuffle sums these by cell.
-    """
+    """Find the top ``k`` axes of the sparse column ``features`` without ever making a row dense."""
     if width > MAX_SPARSE_WIDTH:
         raise ValueError(f"principal components need at most {MAX_SPARSE_WIDTH} features, not {width}")
+    products = _summed_products(df, width)
+    n_rows, totals, scatter = int(products[-1, -1]), products[-1, :-1], products[:-1, :-1]
+    means = totals / max(n_rows, 1)
+    scatter -= np.outer(totals, means)
+    return SparseProjection(n_rows, means, leading_axes(scatter, k)[1])
+
+
+def _summed_products(df: DataFrame, width: int) -> np.ndarray:
+    """The product of every two features, summed over the rows. Tasks sum their own rows, and a shuffle sums by cell.
+
+    A constant 1 counts as the last feature, so the matrix also holds the column sums and the row count.
+    """
+    size = width + 1
+    n_cells = _triangle_cell(size, 0)
 
     def partition_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A constant 1 as the last feature makes the same matrix hold the column sums and the row count.
-        products = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            if batch.num_rows:
-                _add_products(products, as_rows(batch["features"]))
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "product": products.ravel()[cells]})
+        own = np.zeros(n_cells)
+        for batch in filter(len, batches):
+            _add_products(own, as_rows(batch["features"]))
+        cells = np.flatnonzero(own)
+        yield pa.record_batch({"cell": cells.astype(np.int32), "product": own[cells]})
 
     partial_sums = df.select("features").mapInArrow(partition_products, "cell INT, product DOUBLE")
     sums = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    left, right = np.divmod(sums["cell"].to_numpy(), width + 1)
-    products = np.zeros((width + 1, width + 1))
-    products[left, right] = products[right, left] = sums["product"].to_numpy()
-
-    n_rows, totals, scatter = int(products[-1, -1]), products[-1, :-1], products[:-1, :-1]
-    means = totals / max(n_rows, 1)
-    scatter -= np.outer(totals, means)
-    return SparseProjection(n_rows, means, leading_axes(scatter, k)[1])
+    triangle, products, lower = np.zeros(n_cells), np.zeros((size, size)), np.tri(size, dtype=bool)
+    triangle[sums["cell"].to_numpy()] = sums["product"].to_numpy()
+    products[lower] = products.T[lower] = triangle
+    return products
 
 
-def _add_products(products: np.ndarray, features: SparseRows) -> None:
-    """Add the rows' outer products to the upper triangle, pairing each entry with the next, the second next..."""
-    columns, values, cells = features.columns, features.values, products.ravel()
+def _add_products(triangle: np.ndarray, features: SparseRows) -> None:
+    """Add the rows' outer products to a lower triangle: each entry times itself, the next entry, and so on."""
+    columns, values = features.columns, features.values
     row_ends = features.lengths.cumsum().repeat(features.lengths)
     entries, gap = np.arange(len(values)), 0
     while entries.size:
         partners = entries + gap
-        np.add.at(cells, columns[entries] * len(products) + columns[partners], values[entries] * values[partners])
+        np.add.at(triangle, _triangle_cell(columns[partners], columns[entries]), values[entries] * values[partners])
         entries, gap = entries[partners + 1 < row_ends[entries]], gap + 1
-    products[:-1, -1] += features.weighted_sums(np.ones((1, len(features))))[0]
-    products[-1, -1] += len(features)
+    (totals,) = features.weighted_sums(np.ones((1, len(features))))
+    triangle[_triangle_cell(features.width, 0) :] += np.append(totals, len(features))
+
+
+def _triangle_cell(row: np.ndarray | int, column: np.ndarray | int) -> np.ndarray | int:
+    """Where a cell lies when a lower triangle is stored row after row."""
+    return row * (row + 1) // 2 + column
 
 
 def leading_axes(scatter: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import text
 from fitloom.functions.vectors import from_ml_sparse, sparse_vector
-from fitloom.models.classifiers import fit_classifier
+from fitloom.models.classes import numbered_rows
+from fitloom.models.classifiers import BINARY_CLASSES, fit_classifier
 from fitloom.models.stored import StoredModel
 from fitloom.operators.terms import remove_stop_words, vocabulary
-from fitloom.runtime import LIGHT_PASS, training_rows
+from fitloom.runtime import LIGHT_PASS
 
 TOKENIZERS = {"whitespace": text.whitespace_tokens, "words": text.words, "content": text.content_terms}
 
@@ -98,15 +99,15 @@ def fit_idf(docs: DataFrame, *, is_empty: bool) -> Transformer:
 
 @dataclass(frozen=True)
 class TfIdfTrainingSet:
-    """``n_rows`` cached TF-IDF ``features`` with their 0/1 ``label``, and the stages that make them from new rows."""
+    """Cached TF-IDF ``features`` with their 0/1 ``label``, and the stages that make them from new rows."""
 
     rows: DataFrame
-    n_rows: int
+    class_sizes: list[int]
     stages: list[Transformer]
 
     def fit(self, classifier: Estimator) -> PipelineModel:
         """Fit a classifier, and return it together with the stages before it as one model."""
-        return PipelineModel([*self.stages, fit_classifier(classifier, self.rows, self.n_rows)])
+        return PipelineModel([*self.stages, fit_classifier(classifier, self.rows, self.class_sizes)])
 
 
 @contextmanager
@@ -114,6 +115,6 @@ def tfidf_training_set(train: DataFrame, to_terms: Sequence[Transformer], width:
     """Tokenise and hash ``train`` once, and learn the inverse document frequencies from it alone."""
     counting = [*to_terms, hashed_counts(width)]
     counts = PipelineModel(counting).transform(train).select("label", "counts")
-    with training_rows(counts, LIGHT_PASS) as (rows, n_rows):
-        weighting = fit_idf(rows, is_empty=not n_rows)
-        yield TfIdfTrainingSet(weighting.transform(rows), n_rows, [*counting, weighting])
+    with numbered_rows(counts, "label", LIGHT_PASS, classes=BINARY_CLASSES) as numbered:
+        weighting = fit_idf(numbered.rows, is_empty=not any(numbered.class_sizes))
+        yield TfIdfTrainingSet(weighting.transform(numbered.rows), numbered.class_sizes, [*counting, weighting])

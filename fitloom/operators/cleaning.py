@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType, StructType
 
 from fitloom.functions.numbers import NumberFormat
 from fitloom.functions.sql import is_finite, quoted
@@ -74,3 +74,17 @@ def split_fields(df: DataFrame, column: str, separator: str, names: Sequence[str
     pieces = with_column_once(df, "_fields", F.split(column, re.escape(separator), len(names) + 1)).drop(column)
     fields = {name: F.expr(f"nullif(get(_fields, {position}), '')") for position, name in enumerate(names)}
     return pieces.withColumns(fields).drop("_fields")
+
+
+def typed_fields(
+    df: DataFrame, column: str, separator: str, schema: str, number: NumberFormat, *, required: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a line of unquoted text by the fields of a DDL ``schema``.
+
+    A numeric field that is not written as a ``number`` becomes null and spoils no other. If it is
+    one of the ``required`` ones, the line is dropped.
+    """
+    declared = StructType.fromDDL(schema)
+    numeric = [field.name for field in declared if isinstance(field.dataType, NumericType)]
+    usable = require_numbers(split_fields(df, column, separator, declared.names), required, number)
+    return cast_columns(parse_numbers(usable, numeric, number), {field.name: field.dataType for field in declared})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql import quoted, text_literal
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.reshaping import stack_as_text
+from fitloom.runtime import for_sketching
 
 MAX_HEADINGS = 1_000
 
@@ -60,7 +61,7 @@ def frequent_item_candidates(df: DataFrame, columns: Sequence[str], support: flo
 
     A task keeps ``1 / support`` counters per column, so columns of unique values cost no shuffle.
     """
-    sketches = df.stat.freqItems([quoted(name) for name in columns], support).toDF(*columns)
+    sketches = for_sketching(df).stat.freqItems([quoted(name) for name in columns], support).toDF(*columns)
     lists = ", ".join(f"{text_literal(name)}, CAST({quoted(name)} AS ARRAY<STRING>)" for name in columns)
     per_column = sketches.selectExpr(f"stack({len(columns)}, {lists}) AS (column_name, items)")
     return per_column.select("column_name", F.explode("items").alias("item"))

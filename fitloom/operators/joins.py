@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.runtime import materialize
+
 BROADCAST_BYTES = 32 * 2**20
 ENTRY_OVERHEAD_BYTES = 64
 
-# A key below this share of the rows cannot overload a task. One above it is divided among SALTS tasks.
-HOT_KEY_SHARE = 0.001
-SALTS = 512
+# A key is divided among one task per this many of its rows.
+ROWS_PER_SALT = 250_000
+# The commonest keys that are divided, at 16 bytes each. Any other key holds under 1 in this many rows.
+MAX_SALTED_KEYS = 100_000
 
 
 def entry_bytes(key: str) -> Column:
@@ -20,7 +23,7 @@ def entry_bytes(key: str) -> Column:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, table_bytes: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a materialised ``table`` that has one row per ``key``.
+    """Inner or left join ``rows`` to a materialised ``table`` that has one row per ``key``.
 
     The table is measured unless ``table_bytes`` is known. A small one is broadcast and the rows
     stay where they are. Against a large one the rows are shuffled, and those of frequent keys are
@@ -31,9 +34,20 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
 
-    hot_keys = [value for value in rows.stat.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
-    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
+    hot_keys = F.broadcast(_hot_keys(rows, key))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_hash", F.xxhash64(key)).join(hot_keys, "_hash", "left")
+        return marked.fillna(1, "_salts").withColumn("_salt", F.expr(salt)).drop("_hash", "_salts")
+
     # The source partition is a salt that a retried task reproduces, and it separates equal rows too.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    return salted.join(table.withColumn("_salt", F.explode(salts)).hint("merge"), [key, "_salt"], how).drop("_salt")
+    salted_rows = with_salt(rows, "spark_partition_id() % _salts")
+    same_key_type = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    salted_table = with_salt(same_key_type, "explode(sequence(0, _salts - 1))")
+    return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The ``_hash`` of each key, null included, that is too frequent for one task, and its number of ``_salts``."""
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    return materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quoted
 from fitloom.operators.ordering import running_totals
+from fitloom.runtime import for_sketching
 
 
 def cumulative_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +51,7 @@ def approximate_quantiles(
 
     A quantile's position is off by at most ``rank_error`` times the group's size.
     """
-    sketched = df.groupBy(*by).agg(
+    sketched = for_sketching(df).groupBy(*by).agg(
         F.count(column).alias("n_values"),
         F.min(column).alias("min_value"),
         F.percentile_approx(column, [percent / 100 for percent in percents], round(1 / rank_error)).alias("found"),

@@ -1,5 +1,6 @@
 """Classifying and clustering flowers. A raw line is four measurements and a species, separated by commas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -16,14 +17,15 @@ from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.models.pca import fit_pca
 from fitloom.models.scaling import fit_standardizer
 from fitloom.models.scoring import score_side_by_side
-from fitloom.operators.cleaning import parse_numbers, require_numbers, split_fields
+from fitloom.operators.cleaning import typed_fields
 from fitloom.operators.profiling import column_summary, fitness, numeric_statistics
 from fitloom.operators.splitting import HashSplit, bernoulli_sample
 from fitloom.plans.results import JobResult, multiclass_evaluations
 from fitloom.runtime import concurrently, small_table, spread
+from fitloom.sources.schemas import FLOWER_FIELDS
+from fitloom.sources.schemas import FLOWER_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.tables import read_table
 
-MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SPLIT = HashSplit("line_id", seed=9_999, train_percent=70)
 N_COMPONENTS = 3
 COST_SAMPLE_SHARE = 0.2
@@ -33,19 +35,19 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flower_lines")
 
 
-def _fields(flower_lines: DataFrame) -> DataFrame:
-    fields = split_fields(spread(flower_lines), "line", ",", [*MEASUREMENTS, "species"])
+def _typed(flower_lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    fields = typed_fields(spread(flower_lines), "line", ",", FLOWER_FIELDS, UNSIGNED_DECIMAL, required=required)
     return fields.withColumn("species", F.expr("nullif(trim(species), '')"))
 
 
 def measured_flowers(flower_lines: DataFrame) -> DataFrame:
     """The lines with four readable measurements, typed, with their ``species`` or null."""
-    return require_numbers(_fields(flower_lines), MEASUREMENTS, UNSIGNED_DECIMAL)
+    return _typed(flower_lines, required=MEASUREMENTS)
 
 
 def load_job(flower_lines: DataFrame) -> JobResult:
     """Apply the five-column schema to every line. A malformed field becomes null and spoils no other."""
-    typed = parse_numbers(_fields(flower_lines), MEASUREMENTS, UNSIGNED_DECIMAL)
+    typed = _typed(flower_lines)
     with_vector = typed.withColumn("features", F.when(all_finite(*MEASUREMENTS), dense_vector(MEASUREMENTS)))
     return JobResult(
         with_vector.withColumn("is_valid", F.expr("features IS NOT NULL AND species IS NOT NULL")),

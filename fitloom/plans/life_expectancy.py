@@ -1,30 +1,32 @@
 """Life expectancy by place. A raw line is five fields separated by single spaces."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import DECIMAL
-from fitloom.operators.cleaning import parse_numbers, require_numbers, split_fields
+from fitloom.operators.cleaning import typed_fields
 from fitloom.operators.profiling import column_summary
 from fitloom.operators.quantiles import quantiles_both_ways
 from fitloom.plans.results import JobResult
+from fitloom.sources.schemas import LIFE_FIELDS
 from fitloom.sources.tables import read_table
 
-FIELDS = ("counter", "place", "life_expectancy", "year", "region")
 PERCENTS = (0, 10, 20, 25, 30, 50, 75, 80, 100)
 
 
-def observations(life_lines: DataFrame) -> DataFrame:
-    """The named fields of the lines that have a numeric ``life_expectancy``."""
-    return require_numbers(split_fields(life_lines, "line", " ", FIELDS), ["life_expectancy"], DECIMAL)
+def observations(life_lines: DataFrame, required: Sequence[str] = ("life_expectancy",)) -> DataFrame:
+    """The named and typed fields of the lines in which the ``required`` ones are numbers."""
+    return typed_fields(life_lines, "line", " ", LIFE_FIELDS, DECIMAL, required=required)
 
 
 def quantiles_job(life_lines: DataFrame) -> JobResult:
     """Find exact quantiles of the life expectancy under the rank and the positional definition."""
-    typed = parse_numbers(split_fields(life_lines, "line", " ", FIELDS), ["counter", "life_expectancy"], DECIMAL)
+    every_line = observations(life_lines, required=())
     return JobResult(
         quantiles_both_ways(observations(life_lines), "life_expectancy", PERCENTS),
-        reports={"summary": lambda: column_summary(typed, ["counter", "life_expectancy", "region"])},
+        reports={"summary": lambda: column_summary(every_line, ["counter", "life_expectancy", "region"])},
     )
 
 

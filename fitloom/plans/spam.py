@@ -184,11 +184,11 @@ def pca_classifier_job(
         projection = fit_sparse_pca(SparseFeatures().transform(data.rows), HASHED_SLOTS, n_components)
         reduction = [SparseFeatures(), projection, MlFeatures("components")]
         with cached(PipelineModel(reduction).transform(data.rows).select("label", "features")) as reduced:
-            model = PipelineModel([*data.stages, *reduction, fit_classifier(logistic, reduced, data.n_rows)])
+            model = PipelineModel([*data.stages, *reduction, fit_classifier(logistic, reduced, data.class_sizes)])
     matrix_sizes = [
-        ("training_features", data.n_rows, HASHED_SLOTS),
+        ("training_features", projection.n_rows, HASHED_SLOTS),
         ("principal_axes", HASHED_SLOTS, n_components),
-        ("training_components", data.n_rows, n_components),
+        ("training_components", projection.n_rows, n_components),
     ]
     return JobResult(
         model.transform(test).select("line_id", "label", "components", *margin_verdict()),

@@ -18,11 +18,14 @@ Key = TypeVar("Key")
 Value = TypeVar("Value")
 
 # How many rows one pass of an iterative fit gets through in the time it takes to launch a task.
-# K-means and single linear models make light passes; trees, networks and many models at once make heavy ones.
+# Passes are light for k-means or one linear model, medium for trees or a network, and heavy for many models at once.
 LIGHT_PASS = 12_500
+MEDIUM_PASS = 6_000
 HEAVY_PASS = 2_500
 MAX_ROWS_PER_TASK = 2_000_000
 
+MAX_SKETCHES = 4_096
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -74,13 +77,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or partition_count(scan) >= cores else scan.repartition(cores)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Combine the partitions of a huge scan, without a shuffle, ahead of an aggregate that builds sketches.
+
+    One task merges all the sketches of a group. This keeps their number from growing with the table.
+    """
+    return df.coalesce(MAX_SKETCHES)
+
+
 def task_count(n_rows: int, rows_per_launch: int) -> int:
     """The number of tasks for each pass of an iterative fit.
 
     More tasks shorten a pass but take longer to launch, and the square root balances the two. The
     cluster's size plays no part, so a fit gives the same model wherever it runs.
     """
-    balanced = math.sqrt(max(n_rows / rows_per_launch, 1))
+    balanced = math.sqrt(n_rows / rows_per_launch)
+    if balanced < 2:
+        return 1
     return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 

@@ -13,6 +13,7 @@ WINE_MEASUREMENTS = (
     "sulphates",
     "alcohol",
 )
+FLOWER_MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 PEN_COLUMNS = tuple(f"c{position}" for position in range(17))
 
 WINE_SAMPLES = f"sample_id BIGINT, {', '.join(f'{name} DOUBLE' for name in WINE_MEASUREMENTS)}, quality DOUBLE"
@@ -20,6 +21,10 @@ PEN_STROKES = f"sample_id BIGINT, {', '.join(f'{name} STRING' for name in PEN_CO
 LINES = "line_id BIGINT, line STRING"
 FORUM_POSTS = "post_id BIGINT, post STRING, tags STRING"
 
+# The fields within a line of `flower_lines` and of `life_lines`.
+FLOWER_FIELDS = f"{', '.join(f'{name} DOUBLE' for name in FLOWER_MEASUREMENTS)}, species STRING"
+LIFE_FIELDS = "counter DOUBLE, place STRING, life_expectancy DOUBLE, year STRING, region STRING"
+
 # The feed writes NA into some numeric columns, so those arrive as text.
 FLIGHTS = """
     record_id BIGINT, flight_year INT, flight_month INT, day_of_month INT, day_of_week INT,

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+# A backlog is streamed in batches of this size, so that a failure does not undo all the catching up.
+BYTES_PER_BATCH = 512 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in ``data_dir``."""
@@ -21,11 +24,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream, to which files added to its folder later also belong."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # A stream accepts a folder or a pattern but not a single file, so the name is given as a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return spark.readStream.schema(schema).options(**batch_size).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def write_table(df: DataFrame, output_dir: str, name: str, *, partition_by: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.classifiers import binary_verdict
+from fitloom.models.classifiers import ConstantClassifier, binary_verdict
 from fitloom.plans.messages import SPLIT, all_messages, labelled_messages
 from fitloom.plans.results import JobResult
 from fitloom.plans.spam import fit_spam_filter
@@ -17,13 +17,16 @@ from fitloom.streaming.sinks import append_to_table
 def stored_spam_filter(sms_lines: DataFrame, path: str) -> PipelineModel:
     """Load the filter stored at ``path``, fitting and storing it first unless an earlier run completed that.
 
-    A restarted stream therefore gives the same verdicts as before.
+    A restarted stream therefore gives the same verdicts as before. Only a filter that did not see
+    both ham and spam is fitted again.
     """
     spark, completed = sms_lines.sparkSession, f"{path}/_SUCCESS"
     if not exists(spark, completed):
         train, _ = SPLIT.sides(labelled_messages(sms_lines))
-        fit_spam_filter(train, width=10_000, penalty=0.01, max_iterations=100).write().overwrite().save(path)
-        create_marker(spark, completed)
+        model = fit_spam_filter(train, width=10_000, penalty=0.01, max_iterations=100)
+        model.write().overwrite().save(path)
+        if not isinstance(model.stages[-1], ConstantClassifier):
+            create_marker(spark, completed)
     return PipelineModel.load(path)
 
 

@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,8 +20,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    # Four cores, and a second attempt for a task that fails.
-    session = build_session("fitloom tests", master="local[4,2]", settings=settings)
+    # As on a cluster, a task that fails gets a second attempt, and tasks cannot import from the source folder.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = build_session("fitloom tests", master="local[4,2]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,7 +38,7 @@ def large_table_paths(spark, monkeypatch) -> Iterator[None]:
     """Make small inputs take the routes meant for large ones: many ranges, and no broadcast."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "SALTS", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import binary_label
 from fitloom.models import classes, logistic
-from fitloom.models.classifiers import binary_verdict, multiclass_verdict, training_set
+from fitloom.models.classifiers import binary_verdict, fit_classifier, multiclass_verdict, training_set
 from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.plans import churn, flight_models, flights_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
@@ -84,6 +84,12 @@ def test_unusable_labels_are_refused(blobs, monkeypatch):
         fit_one_vs_rest(blobs[1], "key", penalty=0.01)
 
 
+def test_gradients_of_very_many_tasks_are_merged_in_more_levels(blobs):
+    vectors = blobs[1].withColumns({"label": binary_label("name", "a"), "features": array_to_vector("features")})
+    models = [fit_classifier(LogisticRegression(maxIter=1), vectors, [size, size]) for size in (150, 10**12)]
+    assert [model.getAggregationDepth() for model in models] == [2, 4]
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark):
     accounts = churn.labelled_accounts(read_table(spark, data_dir("sf0.001"), "churn_accounts"), churn.USAGE)
 

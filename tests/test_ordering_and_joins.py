@@ -4,6 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.operators import joins
 from fitloom.operators.joins import lookup
 from fitloom.operators.ordering import (
     first_distinct_rows_per_group,
@@ -78,7 +79,16 @@ def test_lookup_equals_a_plain_join(spark, amounts, request, how, salted):
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("absent", 3)], "name STRING, code INT")
     joined = lookup(amounts[1], table, "name", how)
     assert rows(joined) == rows(amounts[1].join(table, "name", how))
-    assert ("BroadcastHashJoin" in plan_of(joined)) != salted
+    plan = plan_of(joined)
+    assert ("BroadcastHashJoin [name" in plan, "SortMergeJoin [name" in plan) == (not salted, salted)
+
+
+@pytest.mark.usefixtures("large_table_paths")
+def test_hot_keys_beyond_the_salted_ones_and_of_another_type_still_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
+    copies = spark.range(1_000, numPartitions=5).selectExpr("id % 4 AS key")
+    table = spark.createDataFrame([(key, -key) for key in range(4)], "key INT, code INT")
+    assert rows(lookup(copies, table, "key")) == rows(copies.join(table, "key"))
 
 
 @pytest.mark.usefixtures("large_table_paths")

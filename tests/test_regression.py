@@ -1,10 +1,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from fitloom.models.linear import LinearModel, fit_elastic_net, fit_linear
+from fitloom.functions.hashing import hash_bucket
+from fitloom.models.cross_validation import cross_validate
+from fitloom.models.linear import LinearModel, cross_validate_ridge, fit_elastic_net, fit_linear
 from fitloom.operators import batches
 from fitloom.operators.moments import Moments, moments
 from fitloom.plans import flight_models, flights_sql, houses, wine
@@ -118,6 +121,17 @@ def test_ridge_cross_validation(published, odd_dir, wines):
     assert refitted.to_numpy() == pytest.approx(penalised_regression(x, y, 0, best / y.std())[0], abs=1e-9)
 
 
+def test_fitting_every_fold_with_mllib_gives_the_scores_of_the_single_scan(spark, wines):
+    samples, fold, penalties = spark.createDataFrame(wines).coalesce(1), hash_bucket("sample_id", 1, 2), [1.0, 0.01]
+    expected, best = cross_validate_ridge(samples, MEASUREMENTS, "quality", fold, 2, penalties)
+    ridge, evaluator = LinearRegression(labelCol="quality"), RegressionEvaluator(labelCol="quality")
+    vectors = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features").transform(samples)
+    scores, model = cross_validate(ridge, {ridge.regParam: penalties}, evaluator, vectors, fold, 2)
+    found = {float(row.setting["regParam"]): row.mean_score for row in scores.collect()}
+    assert found == pytest.approx({row.reg_param: row.mean_rmse for row in expected.collect()})
+    assert model.coefficients.toArray() == pytest.approx(best.weights)
+
+
 def test_scoring_from_the_stored_model(published, odd_dir, all_wines, wines, tmp_path):
     scored = published("wine_saved_model_scoring", odd_dir)["result"].sort_values("sample_id")
     x = xy(all_wines)[0]

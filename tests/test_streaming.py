@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from fitloom.models.classifiers import ConstantClassifier
 from fitloom.plans.messages import SPLIT
 from fitloom.sources.schemas import STREAM_SCHEMAS
 from fitloom.sources.tables import read_table, stream_table
@@ -89,3 +90,9 @@ def test_every_message_gets_one_verdict_from_the_model_stored_first(spark, tmp_p
     assert (verdicts.in_training == (labelled & trains(verdicts, SPLIT))).all()
     assert verdicts.groupby(content).probability.nunique().max() == 1
     assert (verdicts.prediction == (tag.str.strip(" ") == "spam"))[labelled & ~verdicts.in_training].mean() >= 0.91
+
+
+def test_a_filter_without_training_lines_is_replaced_once_there_are_some(spark, tmp_path):
+    history, path = read_table(spark, data_dir("sf0.001"), "sms_lines"), str(tmp_path / "filter")
+    assert isinstance(spam.stored_spam_filter(history.limit(0), path).stages[-1], ConstantClassifier)
+    assert spam.stored_spam_filter(history, path).stages[-1].numFeatures == 10_000
