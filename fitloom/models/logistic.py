@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.models.descent import Evaluation, minimise
-from fitloom.models.matrices import Rows, as_rows
+from fitloom.models.matrices import as_rows
 from fitloom.operators.batches import aggregate_batches, ship_with_tasks
 
 # As the held-out fold of a model, this means that it trains on all rows.
@@ -22,9 +22,11 @@ NO_FOLD = -1
 MAX_NEWTON_WIDTH = 64
 # Rows and models handled at once, few enough for their margins to stay in the CPU cache.
 ROWS_PER_STEP = 2_500
-MODELS_PER_STEP = 40
-# This many factors between 1 and 2 can be multiplied without overflow.
-FACTORS_PER_LOG = 500
+MODELS_PER_STEP = 20
+# Beyond this margin a probability is 0 or 1 to the last digit.
+CERTAIN = 40.0
+# Multiplying is cheaper than taking logarithms, and this many factors up to exp(CERTAIN) cannot overflow.
+FACTORS_PER_LOG = 17
 TOLERANCE = 1e-9
 
 
@@ -54,7 +56,8 @@ def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations:
     """
     n_models, width = len(family.positive), family.means.shape[-1]
     means, scales = np.broadcast_to(family.means, (n_models, width)), np.broadcast_to(family.scales, (n_models, width))
-    row_shares, with_hessian = 1 / np.maximum(family.n_rows, 1), width <= MAX_NEWTON_WIDTH
+    row_shares = 1 / np.maximum(family.n_rows, 1)
+    origin = means[0] if width <= MAX_NEWTON_WIDTH else None
     # A point is a model's weights followed by its intercept.
     start, penalties = np.zeros((2, n_models, width + 1))
     start[:, -1] = np.log((family.n_positive + 0.5) / (family.n_rows - family.n_positive + 0.5))
@@ -66,52 +69,53 @@ def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations:
 
     def evaluate(points: np.ndarray, which: np.ndarray) -> Evaluation:
         models = (family.positive[which], family.held_out[which], *in_own_units(points, which))
-        summarise = partial(_batch_sums, models=models, with_hessian=with_hessian)
+        summarise = partial(_batch_sums, models=models, origin=origin)
         loss, slope, intercept_slope, products = aggregate_batches(rows, summarise, max_rows=ROWS_PER_STEP)
 
         share, penalty = row_shares[which], penalties[which]
         value = loss * share + (penalty * points**2).sum(axis=1) / 2
         slope = (slope - intercept_slope[:, None] * means[which]) * scales[which]
         gradient = np.column_stack([slope, intercept_slope]) * share[:, None] + penalty * points
-        if not with_hessian:
+        if origin is None:
             return Evaluation(value, gradient, None)
-        curvature = _standardised_hessian(products * share[:, None], means[which], scales[which])
+        curvature = _standardised_hessian(products * share[:, None], means[which] - origin, scales[which])
         return Evaluation(value, gradient, curvature + penalty[:, :, None] * np.eye(width + 1))
 
     return in_own_units(minimise(evaluate, start, max_iterations, TOLERANCE), np.arange(n_models))
 
 
-def _batch_sums(batch: pa.RecordBatch, models: tuple[np.ndarray, ...], with_hessian: bool) -> tuple:
-    """Per model, the batch's log-loss, its slopes by weight and by intercept, and its Hessian's triangle."""
+def _batch_sums(batch: pa.RecordBatch, models: tuple[np.ndarray, ...], origin: np.ndarray | None) -> tuple:
+    """Per model, the batch's log-loss and its slopes by weight and by intercept.
+
+    With an ``origin`` to measure the features from, also the triangle of its Hessian.
+    """
     features, labels, folds = as_rows(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-    products = _feature_products(features) if with_hessian else np.empty((len(features), 0))
+    products = np.empty((len(features), 0)) if origin is None else _pair_products(features.dense() - origin)
     parts = []
     for first in range(0, len(models[0]), MODELS_PER_STEP):
         positive, held_out, weights, intercepts = (field[first : first + MODELS_PER_STEP] for field in models)
-        signs = (2 * (labels == positive[:, None]).astype(np.int8) - 1) * (folds != held_out[:, None])
-        loss, slope, curvature = _log_loss(features.dot(weights) + intercepts[:, None], signs.astype(float))
+        margins, is_hidden = features.dot(weights), folds == held_out[:, None]
+        margins += intercepts[:, None]
+        # A row that a model must not see counts as a negative one that it is certain of, and so adds nothing.
+        margins[is_hidden] = -CERTAIN
+        loss, slope, curvature = _log_loss(margins, is_negative=is_hidden | (labels != positive[:, None]))
         parts.append((loss, features.weighted_sums(slope), slope.sum(axis=1), curvature @ products))
     return tuple(np.concatenate(part) for part in zip(*parts))
 
 
-def _log_loss(margins: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each model's summed loss, and its first and second derivative by every row's margin.
-
-    A sign is +1 for a positive row, -1 for a negative one and 0 for one that the model must not see.
-    """
-    errors = -signs * margins
-    sizes = np.abs(errors)
-    # The loss is log(1 + exp(error)). Written around exp(-|error|), it cannot overflow.
-    factors = np.exp(-sizes) * np.abs(signs) + 1
+def _log_loss(margins: np.ndarray, is_negative: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each model's summed loss, and its first and second derivative by every row's margin."""
+    negative, capped = is_negative.astype(float), np.minimum(margins, CERTAIN)
+    factors = np.exp(capped) + 1
     logs = np.log(np.multiply.reduceat(factors, np.arange(0, margins.shape[1], FACTORS_PER_LOG), axis=1))
-    loss = logs.sum(axis=1) + (sizes + errors).sum(axis=1) / 2
-    likelier = 1 / factors
-    return loss, signs * (-0.5 - np.copysign(likelier - 0.5, errors)), likelier - likelier**2
+    loss = logs.sum(axis=1) + (negative * margins - capped).sum(axis=1)
+    chance_of_negative = 1 / factors
+    return loss, negative - chance_of_negative, (1 - chance_of_negative) * chance_of_negative
 
 
-def _feature_products(features: Rows) -> np.ndarray:
+def _pair_products(features: np.ndarray) -> np.ndarray:
     """Each row's products of two features, a constant 1 counting as the last feature."""
-    design = np.vstack([features.dense().T, np.ones(len(features))]).copy(order="C")
+    design = np.ascontiguousarray(np.vstack([features.T, np.ones(len(features))]))
     return np.vstack([design[first] * design[first:] for first in range(len(design))]).T
 
 

@@ -1,6 +1,7 @@
 """One-versus-rest classification: a logistic model per class, all trained in the same scans."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.models.classes import ClassDecoder, numbered_rows
 from fitloom.models.logistic import NO_FOLD, ROWS_PER_STEP, LogisticFamily, fit_logistic_family
-from fitloom.models.matrices import as_rows, map_entries
+from fitloom.models.matrices import as_arrow_lists, as_rows, map_entries
 from fitloom.models.stored import StoredModel
 from fitloom.operators.batches import aggregate_batches, slices
 from fitloom.runtime import HEAVY_PASS
@@ -23,7 +24,10 @@ CONSTANT = 1e-13
 
 @dataclass(eq=False)
 class OneVsRestModel(StoredModel):
-    """Adds ``prediction``, the class whose model scores the row's ``features`` highest."""
+    """Adds ``margins``, each class's score for the row's ``features``, and ``prediction``, the highest-scoring class.
+
+    Spark computes the two apart, so the margins of many classes cost nothing unless they are selected.
+    """
 
     classes: list
     class_type: str
@@ -31,15 +35,23 @@ class OneVsRestModel(StoredModel):
     intercepts: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        weights, intercepts = self.weights, self.intercepts[:, None]
+        decoder, weights, intercepts = ClassDecoder(self.classes, self.class_type), self.weights, self.intercepts
+        if len(self.classes) < 2:
+            no_contest = {"margins": F.array_repeat(F.lit(0.0), len(self.classes)), "prediction": F.lit(0)}
+            return decoder.transform(dataset.withColumns(no_contest))
+
+        def margins_in_pieces(features: pa.Array) -> Iterator[np.ndarray]:
+            return (as_rows(piece).dot(weights).T + intercepts for piece in slices(features, ROWS_PER_STEP))
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def margins(features: pa.Array) -> pa.Array:
+            return as_arrow_lists(np.concatenate(list(margins_in_pieces(features))))
 
         @F.arrow_udf("BIGINT")
-        def best_class(features: pa.Array) -> pa.Array:
-            margins = (as_rows(piece).dot(weights) + intercepts for piece in slices(features, ROWS_PER_STEP))
-            return pa.array(np.concatenate([piece.argmax(axis=0) for piece in margins]))
+        def best(features: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([piece.argmax(axis=1) for piece in margins_in_pieces(features)]))
 
-        numbered = dataset.withColumn("prediction", best_class("features") if len(self.classes) > 1 else F.lit(0))
-        return ClassDecoder(self.classes, self.class_type).transform(numbered)
+        return decoder.transform(dataset.withColumns({"margins": margins("features"), "prediction": best("features")}))
 
 
 def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterations: int = 100) -> OneVsRestModel:

@@ -125,7 +125,7 @@ def tfidf_classifier_job(
     scored.createOrReplaceTempView(PREDICTIONS_VIEW)
     return JobResult(
         scored,
-        reports={"input_summary": lambda: column_summary(messages, ["label", "content"])},
+        reports={"input_summary": lambda: column_summary(messages.selectExpr("label", "length(content) AS length"))},
         evaluations=binary_evaluations("probability"),
         models={"spam_filter": model},
     )

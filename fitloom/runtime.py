@@ -89,7 +89,7 @@ def task_count(n_rows: int, rows_per_launch: int) -> int:
     """The number of tasks for each pass of an iterative fit.
 
     More tasks shorten a pass but take longer to launch, and the square root balances the two. The
-    cluster's size plays no part, so a fit gives the same model wherever it runs.
+    cluster's size plays no part, so a forest draws the same samples wherever it is fitted.
     """
     balanced = math.sqrt(n_rows / rows_per_launch)
     if balanced < 2:

@@ -13,7 +13,7 @@ from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.plans import churn, flight_models, flights_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
 from tests.brute_force import logistic_probabilities
-from tests.support import accuracy, area_under_roc, data_dir, frame, rows, sparse_table, sql_frame, trains
+from tests.support import accuracy, area_under_roc, data_dir, frame, plan_of, rows, sparse_table, sql_frame, trains
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,15 @@ def test_one_vs_rest_equals_mllib_class_by_class(blobs):
         assert model.intercepts[number] == pytest.approx(expected.intercept, rel=1e-3)
 
 
+def test_margins_are_those_of_the_exact_models_and_are_computed_only_on_demand(blobs):
+    points, df = blobs
+    scored = fit_one_vs_rest(df, "name", penalty=0.01).transform(df)
+    found = frame(scored).sort_values("key")
+    exact = one_vs_rest_probabilities(points[:, :2], found.name.to_numpy(), points[:, :2])
+    assert 1 / (1 + np.exp(-np.stack(found.margins))) == pytest.approx(exact.to_numpy(), rel=1e-3)
+    assert "margins(" not in plan_of(scored.select("prediction"))
+
+
 def test_quasi_newton_on_sparse_rows_finds_the_same_models(spark, blobs, monkeypatch):
     points, dense = blobs
     expected = fit_one_vs_rest(dense, "name", penalty=0.01)
