@@ -79,6 +79,8 @@ def fit_linear(
     ``v`` are the weights of the features once divided by their population, or else sample,
     standard deviation.
     """
+    if not (l1 >= 0 and l2 >= 0):
+        raise ValueError(f"penalties must not be negative, but l1 is {l1} and l2 is {l2}")
     rows = rows.select([*features, label])
     stddevs = rows.stddev(sample=sample_stddev)[:-1]
     scale = np.append(np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0), 1.0)
@@ -147,6 +149,8 @@ def cross_validate_ridge(
     Returns the held-out ``rmse`` per ``reg_param`` and ``fold``, and the refitted model. Equal
     ``mean_rmse`` goes to the larger penalty.
     """
+    if n_folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
     folds = moments_by_group(df, [*features, label], fold, n_folds)
     nothing = Moments.empty([*features, label])
 

@@ -54,6 +54,8 @@ def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations:
 
     ``rows`` should be cached. It needs the integers ``label`` and ``fold``, and dense or sparse ``features``.
     """
+    if not np.min(family.penalty) >= 0:
+        raise ValueError(f"penalties must not be negative, but one is {np.min(family.penalty)}")
     n_models, width = len(family.positive), family.means.shape[-1]
     means, scales = np.broadcast_to(family.means, (n_models, width)), np.broadcast_to(family.scales, (n_models, width))
     row_shares = 1 / np.maximum(family.n_rows, 1)

@@ -148,6 +148,8 @@ def _triangle_cell(row: np.ndarray | int, column: np.ndarray | int) -> np.ndarra
 
 def leading_axes(scatter: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest eigenvalues and their unit eigenvectors, each with its largest loading positive."""
+    if not 1 <= k <= len(scatter):
+        raise ValueError(f"{len(scatter)} features have 1 to {len(scatter)} components, not {k}")
     values, vectors = _krylov_eigenpairs(scatter, k) or np.linalg.eigh(scatter)
     values, axes = values[::-1][:k], vectors.T[::-1][:k]
     largest = np.isclose(np.abs(axes), np.abs(axes).max(axis=1, keepdims=True), rtol=1e-9, atol=0).argmax(axis=1)

@@ -77,6 +77,8 @@ def search_tfidf_logistic(
     max_iterations: int,
 ) -> GridSearch:
     """Cross-validate on rows with ``terms`` and a 0/1 ``label``. Ties go to the narrower, then the more penalised."""
+    if n_folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
     hashing = PipelineModel([hashed_counts(width, f"counts_{width}") for width in widths])
     vectors = hashing.transform(train).select(
         F.col("label").cast("int"),

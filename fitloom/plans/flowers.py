@@ -105,11 +105,11 @@ def flower_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
 def kmeans_clusters_job(
     flower_lines: DataFrame, *, n_clusters: int = 3, max_clusters: int = 7, max_iterations: int = 5, seed: int = 1
 ) -> JobResult:
-    """Group the standardised flowers by k-means. The same scans price every smaller and some larger groupings."""
+    """Group the standardised flowers by k-means. The same scans give the cost of other numbers of clusters."""
     spark, flowers = flower_lines.sparkSession, measured_flowers(flower_lines)
     preparation = [fit_standardizer(flowers, MEASUREMENTS), DenseAssembler(list(MEASUREMENTS))]
     scaled = PipelineModel(preparation).transform(flowers)
-    cluster_counts = range(1, max(n_clusters, max_clusters) + 1)
+    cluster_counts = sorted({n_clusters, *range(1, max_clusters + 1)})
     fits = fit_kmeans(scaled, "line_id", cluster_counts, max_iterations=max_iterations, seed=seed)
     clustering = fits[cluster_counts.index(n_clusters)].model
     center = F.lit(clustering.centers.tolist()).cast("array<array<double>>")[F.col("cluster")]

@@ -135,6 +135,7 @@ def test_the_command_runs_a_job_on_a_raw_file(tmp_path, capsys):
     [
         (["wine_elastic_net"], "needs --data or --raw wine_samples=PATH"),
         (["wine_elastic_net", "--raw", "flights=x"], "does not read raw files of flights"),
+        (["wine_elastic_net", "--data", "nowhere"], "no table at nowhere/wine_samples.parquet"),
         (["random_columns_report", "--set", "rows=5"], "has no setting 'rows'; it has n_rows"),
         (["random_columns_report", "--set", "n_rows=many"], "n_rows must be of type int"),
         (["random_columns_report", "--set", "n_rows"], "expected a name, '=' and a value"),
@@ -169,3 +170,19 @@ def test_an_ingested_file_can_be_profiled(tmp_path):
 def test_a_setting_reaches_the_job(tmp_path):
     cli.main(["run", "random_columns_report", "--set", "n_rows=7", "--output", str(tmp_path)])
     assert len(pd.read_parquet(tmp_path / "result.parquet")) == 7
+
+
+@pytest.mark.parametrize(
+    ("job", "settings", "complaint"),
+    [
+        ("wine_elastic_net_summary", {"penalty": -1}, "must not be negative"),
+        ("wine_elastic_net_summary", {"l1_share": 1.5}, "must not be negative"),
+        ("pen_digit_classifier", {"penalty": -1}, "must not be negative"),
+        ("wine_ridge_cross_validation", {"n_folds": 1}, "at least two folds"),
+        ("flower_kmeans_clusters", {"n_clusters": 0}, "at least one cluster"),
+        ("pen_pca_projection", {"n_components": 17}, "1 to 16 components"),
+    ],
+)
+def test_impossible_settings_are_refused(published, job, settings, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        published(job, data_dir(SMALL), settings=settings)
