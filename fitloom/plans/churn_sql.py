@@ -1,24 +1,29 @@
 """The exactly defined churn results as DuckDB SQL over a view ``churn_accounts``."""
 
 from fitloom.plans.churn import PLANS, SPLIT, TREE_FEATURES
-from fitloom.plans.common_sql import quantile, side
+from fitloom.plans.common_sql import cells, quantiles, side
 
-_CELLS = [
-    *(
-        f"SELECT split, '{name}', CASE WHEN isfinite({name}) THEN CAST({name} AS DOUBLE) END, NULL FROM accounts"
-        for name in TREE_FEATURES
-        if name not in PLANS
-    ),
-    *(f"SELECT split, '{name}', NULL, CAST({name} AS VARCHAR) FROM accounts" for name in ("district", *PLANS, "churn")),
-]
+_NUMBERS = [name for name in TREE_FEATURES if name not in PLANS]
+_TEXTS = ["district", *PLANS, "churn"]
 
 SPLIT_PROFILE = f"""
-WITH accounts AS (SELECT *, {side(SPLIT)} AS split FROM churn_accounts),
-cells(split, column_name, x, text) AS ({" UNION ALL ".join(_CELLS)})
-SELECT split, column_name, count(x) + count(text) AS n_values, count(*) - n_values AS n_missing,
+WITH accounts AS (
+    SELECT *, {side(SPLIT)} AS split FROM churn_accounts
+), cells AS (
+    SELECT split, column_name, CASE WHEN isfinite(x) THEN x END AS x
+    FROM {cells("accounts", _NUMBERS, "x", keep=["split"], sql_type="DOUBLE")}
+    UNION ALL BY NAME
+    SELECT * FROM {cells("accounts", _TEXTS, "text", keep=["split"])}
+)
+SELECT
+    split,
+    column_name,
+    count(x) + count(text) AS n_values,
+    count(*) - n_values AS n_missing,
     count(DISTINCT x) + count(DISTINCT text) AS n_distinct,
     avg(x) AS mean, stddev_samp(x) AS stddev, var_samp(x) AS variance,
-    min(x) AS min_value, {", ".join(f"{quantile('x', percent)} AS p{percent}" for percent in (25, 50, 75))},
-    max(x) AS max_value, min(text) AS min_text, max(text) AS max_text
-FROM cells GROUP BY split, column_name
+    min(x) AS min_value, {quantiles("x", [25, 50, 75])}, max(x) AS max_value,
+    min(text) AS min_text, max(text) AS max_text
+FROM cells
+GROUP BY split, column_name
 """

@@ -8,6 +8,11 @@ from fitloom.operators.splitting import HashSplit
 STOP_LIST = "(SELECT lower(trim(word, ' ')) FROM stop_words)"
 
 
+def each(template: str, names: Iterable, separator: str = ", ") -> str:
+    """Repeat a piece of SQL for every name, which takes the place of each ``@``."""
+    return separator.join(template.replace("@", str(name)) for name in names)
+
+
 def number(text: str, form: NumberFormat = DECIMAL) -> str:
     """The text's value, or null if it is not a number of this form."""
     value = f"trim({text}, ' ')"
@@ -21,12 +26,12 @@ def integer(text: str) -> str:
 
 def finite(*columns: str) -> str:
     """A condition that holds if all the columns are finite."""
-    return " AND ".join(f"coalesce(isfinite({column}), false)" for column in columns)
+    return each("coalesce(isfinite(@), false)", columns, " AND ")
 
 
 def present(*columns: str) -> str:
     """A condition that holds if none of the columns is null."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    return each("@ IS NOT NULL", columns, " AND ")
 
 
 def digest(split: HashSplit) -> str:
@@ -44,20 +49,20 @@ def side(split: HashSplit) -> str:
     return f"CASE WHEN {bucket(split)} < {split.train_percent} THEN 'train' ELSE 'test' END"
 
 
-def cells(table: str, columns: Iterable[str], value: str, keep: str = "") -> str:
-    """One row per cell of the columns, as text, with its ``column_name``."""
-    selects = (
-        f"SELECT {keep} '{name}' AS column_name, CAST({name} AS VARCHAR) AS {value} FROM {table}" for name in columns
-    )
-    return f"({' UNION ALL '.join(selects)})"
+def cells(table: str, columns: Iterable[str], value: str, keep: Iterable[str] = (), sql_type: str = "VARCHAR") -> str:
+    """One row per cell of the columns: the kept columns, its ``column_name`` and its ``value``."""
+    selected = ", ".join([*keep, "'@' AS column_name", f"CAST(@ AS {sql_type}) AS {value}"])
+    return "(" + each(f"SELECT {selected} FROM {table}", columns, " UNION ALL ") + ")"
 
 
-def frequency_index(table: str, column: str) -> str:
-    """A column's categories with their ``position``, commonest first, and the number of categories."""
-    return f"""(SELECT {column}, row_number() OVER (ORDER BY count(*) DESC, CAST({column} AS VARCHAR)) - 1 AS position,
-        count(*) OVER () AS size FROM {table} GROUP BY {column})"""
+def frequency_joins(table: str, columns: Iterable[str]) -> str:
+    """Join each column to ``of_<column>``: its category's ``position`` in ``table``, commonest first, of ``size``."""
+    position = "row_number() OVER (ORDER BY count(*) DESC, CAST(@ AS VARCHAR)) - 1"
+    index = f"SELECT @, {position} AS position, count(*) OVER () AS size FROM {table} GROUP BY @"
+    return each(f"JOIN ({index}) of_@ USING (@)", columns, " ")
 
 
-def quantile(column: str, percent: int) -> str:
-    """The aggregate for the value at position ``ceil(n * percent / 100)``."""
-    return f"list_sort(list({column}) FILTER ({column} IS NOT NULL))[(count({column}) * {percent} + 99) // 100]"
+def quantiles(column: str, percents: Iterable[int]) -> str:
+    """The aggregates ``p<percent>`` for the values at the positions ``ceil(n * percent / 100)``."""
+    ordered = f"list_sort(list({column}) FILTER ({column} IS NOT NULL))"
+    return each(f"{ordered}[(count({column}) * @ + 99) // 100] AS p@", percents)

@@ -1,18 +1,24 @@
-"""The embedding results as DuckDB SQL over a view ``embeddings``."""
+"""The embedding results as DuckDB SQL over a view ``embeddings``. DuckDB counts list positions from 1."""
 
-from fitloom.plans.common_sql import finite
+from fitloom.plans.common_sql import each, finite
 from fitloom.plans.embeddings import SLICED_DIMENSIONS
 
 DIMENSION_STATISTICS = """
-SELECT dimension, count(*) AS n_values, min(x) AS min_value, max(x) AS max_value,
-    avg(x) AS mean, var_samp(x) AS variance
-FROM (SELECT CAST(generate_subscripts(embedding, 1) - 1 AS INT) AS dimension,
-    CAST(unnest(embedding) AS DOUBLE) AS x FROM embeddings)
-WHERE isfinite(x) GROUP BY dimension
+WITH elements AS (
+    SELECT CAST(generate_subscripts(embedding, 1) - 1 AS INT) AS dimension, CAST(unnest(embedding) AS DOUBLE) AS x
+    FROM embeddings
+)
+SELECT
+    dimension, count(*) AS n_values, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, var_samp(x) AS variance
+FROM elements
+WHERE isfinite(x)
+GROUP BY dimension
 """
 
 _CHOSEN = [f"CAST(embedding[{dimension + 1}] AS DOUBLE)" for dimension in SLICED_DIMENSIONS]
+
 CENTERED_SLICE = f"""
-SELECT vec_id, [{", ".join(_CHOSEN)}] AS sliced, [{", ".join(f"{x} - avg({x}) OVER ()" for x in _CHOSEN)}] AS centered
-FROM embeddings WHERE {finite(*_CHOSEN)}
+SELECT vec_id, [{", ".join(_CHOSEN)}] AS sliced, [{each("@ - avg(@) OVER ()", _CHOSEN)}] AS centered
+FROM embeddings
+WHERE {finite(*_CHOSEN)}
 """

@@ -1,6 +1,6 @@
 """The exactly defined flight results as DuckDB SQL over a view ``flights``."""
 
-from fitloom.plans.common_sql import bucket, cells, frequency_index, integer, present, quantile, side
+from fitloom.plans.common_sql import bucket, cells, each, frequency_joins, integer, present, quantiles, side
 from fitloom.plans.flight_models import CATEGORIES, NUMBERS
 from fitloom.plans.flight_profiles import DELAY_PERCENTS, PROFILED_COLUMNS
 from fitloom.plans.flight_records import CODE_COLUMNS, SPLIT, UNUSED_COLUMNS
@@ -10,120 +10,157 @@ _TYPES = dict(field.split() for field in FLIGHTS.split(","))
 _TEXT = [name for name, kind in _TYPES.items() if kind == "STRING"]
 _NUMERIC_TEXT = [name for name in _TEXT if name not in (*CODE_COLUMNS, *UNUSED_COLUMNS)]
 
-TYPED = f"(SELECT * REPLACE ({', '.join(f'{integer(name)} AS {name}' for name in _NUMERIC_TEXT)}) FROM flights)"
-BOTH_DELAYS = f"""(SELECT *, arr_delay > 15 AS label, dep_delay > 15 AS prediction
-    FROM {TYPED} WHERE {present("arr_delay", "dep_delay")})"""
-CONFUSION_CELLS = """count(*) FILTER (label AND prediction) AS true_pos,
+TYPED = f"(SELECT * REPLACE ({each(integer('@') + ' AS @', _NUMERIC_TEXT)}) FROM flights)"
+
+BOTH_DELAYS = f"""(
+    SELECT *, arr_delay > 15 AS label, dep_delay > 15 AS prediction
+    FROM {TYPED}
+    WHERE arr_delay IS NOT NULL AND dep_delay IS NOT NULL
+)"""
+
+CONFUSION_CELLS = """
+    count(*) FILTER (label AND prediction) AS true_pos,
     count(*) FILTER (NOT label AND prediction) AS false_pos,
     count(*) FILTER (NOT label AND NOT prediction) AS true_neg,
-    count(*) FILTER (label AND NOT prediction) AS false_neg"""
+    count(*) FILTER (label AND NOT prediction) AS false_neg
+"""
 
 TYPED_FLIGHTS = f"SELECT * EXCLUDE ({', '.join(UNUSED_COLUMNS)}) FROM {TYPED}"
 
-_KINDS = ("missing", "int", "bigint", "double", "other")
 TEXT_COLUMN_TYPES = rf"""
-WITH trimmed AS (SELECT column_name, trim(text, ' ') AS text FROM {cells("flights", _TEXT, "text")}),
-kinds AS (
+WITH trimmed AS (
+    SELECT column_name, trim(text, ' ') AS text FROM {cells("flights", _TEXT, "text")}
+), kinds AS (
     SELECT column_name, CASE
         WHEN text IS NULL OR text IN ('', 'NA') THEN 'missing'
         WHEN regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS INT) IS NOT NULL THEN 'int'
         WHEN regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) IS NOT NULL THEN 'bigint'
         WHEN regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?') THEN 'double'
         ELSE 'other' END AS kind
-    FROM trimmed)
-SELECT column_name,
-    CASE WHEN bool_or(kind = 'other') OR bool_and(kind = 'missing') THEN 'string'
+    FROM trimmed
+)
+SELECT
+    column_name,
+    CASE
+        WHEN bool_or(kind = 'other') OR bool_and(kind = 'missing') THEN 'string'
         WHEN bool_or(kind = 'double') THEN 'double'
-        WHEN bool_or(kind = 'bigint') THEN 'bigint' ELSE 'int' END AS inferred_type,
-    {", ".join(f"count(*) FILTER (kind = '{kind}') AS n_{kind}" for kind in _KINDS)}
-FROM kinds GROUP BY column_name
+        WHEN bool_or(kind = 'bigint') THEN 'bigint'
+        ELSE 'int' END AS inferred_type,
+    {each("count(*) FILTER (kind = '@') AS n_@", ["missing", "int", "bigint", "double", "other"])}
+FROM kinds
+GROUP BY column_name
 """
 
 TRAIN_TEST_SIDES = f"SELECT record_id, {bucket(SPLIT)} AS bucket, {side(SPLIT)} AS split FROM flights"
 
 LABEL_OVERLAP = f"""
-SELECT arr_delay AS label,
-    count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows,
+SELECT
+    arr_delay AS label,
+    count(*) FILTER (split = 'train') AS train_rows,
+    count(*) FILTER (split = 'test') AS test_rows,
     CASE WHEN count(DISTINCT split) = 2 THEN 'both' ELSE min(split) || '_only' END AS presence
-FROM (SELECT arr_delay, {side(SPLIT)} AS split FROM {TYPED} WHERE arr_delay IS NOT NULL) GROUP BY arr_delay
-"""
-
-_STATISTICS = {
-    "count": "count(x)",
-    "missing": "count(*) - count(x)",
-    "distinct": "count(DISTINCT x)",
-    "mean": "avg(x)",
-    "stddev": "stddev_samp(x)",
-    "variance": "var_samp(x)",
-    "min": "min(x)",
-    "max": "max(x)",
-    **{f"p{percent}": quantile("x", percent) for percent in (25, 50, 75)},
-}
+FROM (SELECT arr_delay, {side(SPLIT)} AS split FROM {TYPED} WHERE arr_delay IS NOT NULL)
+GROUP BY arr_delay
+"""
+
 NUMERIC_PROFILE = f"""
-WITH typed AS {TYPED},
-numbers AS (SELECT column_name, CAST(text AS DOUBLE) AS x FROM {cells("typed", PROFILED_COLUMNS, "text")})
-""" + " UNION ALL ".join(
-    f"SELECT column_name, '{name}' AS statistic, CAST({value} AS DOUBLE) AS stat_value FROM numbers GROUP BY ALL"
-    for name, value in _STATISTICS.items()
+WITH typed AS {TYPED}, summary AS (
+    SELECT
+        column_name,
+        count(x) AS "count", count(*) - count(x) AS missing, count(DISTINCT x) AS "distinct",
+        avg(x) AS mean, stddev_samp(x) AS stddev, var_samp(x) AS variance,
+        min(x) AS "min", {quantiles("x", [25, 50, 75])}, max(x) AS "max"
+    FROM {cells("typed", PROFILED_COLUMNS, "x", sql_type="DOUBLE")}
+    GROUP BY column_name
 )
+SELECT * FROM summary UNPIVOT INCLUDE NULLS (stat_value FOR statistic IN (COLUMNS(* EXCLUDE column_name)))
+"""
 
 FREQUENT_ITEMS = f"""
 SELECT column_name, item, count(*) AS n_rows, count(*) / (SELECT count(*) FROM flights) AS share
-FROM {cells("flights", _TYPES, "item")} GROUP BY column_name, item
+FROM {cells("flights", _TYPES, "item")}
+GROUP BY column_name, item
 HAVING 10 * count(*) >= 3 * (SELECT count(*) FROM flights)
 """
 
 ORIGIN_DELAY_QUANTILES = f"""
-SELECT origin, count(*) AS n_values, min(arr_delay) AS min_delay,
-    {", ".join(f"{quantile('arr_delay', percent)} AS p{percent}" for percent in DELAY_PERCENTS)},
+SELECT
+    origin,
+    count(*) AS n_values,
+    min(arr_delay) AS min_delay,
+    {quantiles("arr_delay", DELAY_PERCENTS)},
     max(arr_delay) AS max_delay
-FROM {TYPED} WHERE arr_delay IS NOT NULL GROUP BY origin
+FROM {TYPED}
+WHERE arr_delay IS NOT NULL
+GROUP BY origin
 """
 
 ORIGIN_BY_WEEKDAY = f"""
-SELECT origin, {", ".join(f"count(*) FILTER (day_of_week = {day}) AS day_{day}" for day in range(1, 8))},
+SELECT
+    origin,
+    {each("count(*) FILTER (day_of_week = @) AS day_@", range(1, 8))},
     count(*) FILTER (coalesce(day_of_week, 0) NOT BETWEEN 1 AND 7) AS day_other
-FROM flights GROUP BY origin
+FROM flights
+GROUP BY origin
 """
 
 WORST_DELAYS = f"""
-SELECT origin, CAST(row_number() OVER (PARTITION BY origin ORDER BY arr_delay DESC, record_id) AS INT) AS delay_rank,
+SELECT
+    origin,
+    CAST(row_number() OVER (PARTITION BY origin ORDER BY arr_delay DESC, record_id) AS INT) AS delay_rank,
     record_id, dest, arr_delay
 FROM (SELECT DISTINCT origin, record_id, dest, arr_delay FROM {TYPED} WHERE arr_delay IS NOT NULL)
 QUALIFY delay_rank <= 4
 """
 
 CATEGORY_INDEX = f"""
-SELECT column_name, category,
+SELECT
+    column_name,
+    category,
     CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS INT) AS category_index,
     count(*) AS n_rows
-FROM {cells("flights", CATEGORIES, "category")} WHERE category IS NOT NULL GROUP BY column_name, category
+FROM {cells("flights", CATEGORIES, "category")}
+WHERE category IS NOT NULL
+GROUP BY column_name, category
 """
 
 FEATURE_VECTORS = f"""
-WITH used AS (SELECT *, {side(SPLIT)} AS split FROM {TYPED} WHERE {present("arr_delay", *CATEGORIES, *NUMBERS)}),
-train AS (SELECT * FROM used WHERE split = 'train')
-SELECT DISTINCT record_id, split,
-    CAST([{", ".join([*(f"of_{name}.position" for name in CATEGORIES), *NUMBERS])}] AS DOUBLE[]) AS features,
+WITH used AS (
+    SELECT *, {side(SPLIT)} AS split FROM {TYPED} WHERE {present("arr_delay", *CATEGORIES, *NUMBERS)}
+), train AS (
+    SELECT * FROM used WHERE split = 'train'
+)
+SELECT DISTINCT
+    record_id,
+    split,
+    CAST([{each("of_@.position", CATEGORIES)}, {", ".join(NUMBERS)}] AS DOUBLE[]) AS features,
     CAST(arr_delay > 15 AS DOUBLE) AS label
-FROM used {" ".join(f"JOIN {frequency_index('train', name)} of_{name} USING ({name})" for name in CATEGORIES)}
+FROM used {frequency_joins("train", CATEGORIES)}
 """
 
 LATE_RULE_CONFUSION = f"""
-SELECT count(*) AS n_total,
-    count(*) FILTER (label = prediction) AS n_correct, count(*) FILTER (label != prediction) AS n_wrong,
+SELECT
+    count(*) AS n_total,
+    count(*) FILTER (label = prediction) AS n_correct,
+    count(*) FILTER (label != prediction) AS n_wrong,
     {CONFUSION_CELLS},
-    avg(CAST(label = prediction AS INT)) AS ratio_correct, avg(CAST(label != prediction AS INT)) AS ratio_wrong
+    avg(CAST(label = prediction AS INT)) AS ratio_correct,
+    avg(CAST(label != prediction AS INT)) AS ratio_wrong
 FROM {BOTH_DELAYS}
 """
 
 LATE_SCORE_CURVE = f"""
-WITH used AS {BOTH_DELAYS},
-counts AS (
-    SELECT DISTINCT dep_delay AS threshold, count(*) FILTER (label) OVER above AS true_pos,
+WITH counts AS (
+    SELECT DISTINCT
+        dep_delay AS threshold,
+        count(*) FILTER (label) OVER above AS true_pos,
         count(*) FILTER (NOT label) OVER above AS false_pos
-    FROM used WINDOW above AS (ORDER BY dep_delay DESC))
-SELECT *, true_pos / (true_pos + false_pos) AS precision_rate,
+    FROM {BOTH_DELAYS}
+    WINDOW above AS (ORDER BY dep_delay DESC)
+)
+SELECT
+    *,
+    true_pos / (true_pos + false_pos) AS precision_rate,
     true_pos / nullif(max(true_pos) OVER (), 0) AS recall_rate,
     false_pos / nullif(max(false_pos) OVER (), 0) AS false_pos_rate
 FROM counts
@@ -131,63 +168,96 @@ FROM counts
 
 LATE_SCORE_AREAS = f"""
 WITH points AS (
-    SELECT DISTINCT origin, dep_delay,
-        count(*) FILTER (label) OVER above AS tp, count(*) FILTER (NOT label) OVER above AS fp
-    FROM {BOTH_DELAYS} WINDOW above AS (PARTITION BY origin ORDER BY dep_delay DESC)),
-steps AS (
-    SELECT *, lag(tp, 1, 0) OVER falling AS tp_before, lag(fp, 1, 0) OVER falling AS fp_before,
+    SELECT DISTINCT
+        origin, dep_delay, count(*) FILTER (label) OVER above AS tp, count(*) FILTER (NOT label) OVER above AS fp
+    FROM {BOTH_DELAYS}
+    WINDOW above AS (PARTITION BY origin ORDER BY dep_delay DESC)
+), steps AS (
+    SELECT
+        *,
+        lag(tp, 1, 0) OVER falling AS tp_before,
+        lag(fp, 1, 0) OVER falling AS fp_before,
         coalesce(lag(tp / (tp + fp)) OVER falling, tp / (tp + fp)) AS precision_before
-    FROM points WINDOW falling AS (PARTITION BY origin ORDER BY dep_delay DESC))
-SELECT origin, max(tp) AS n_pos, max(fp) AS n_neg,
+    FROM points
+    WINDOW falling AS (PARTITION BY origin ORDER BY dep_delay DESC)
+)
+SELECT
+    origin,
+    max(tp) AS n_pos,
+    max(fp) AS n_neg,
     sum((fp - fp_before) * (tp + tp_before) / 2) / nullif(max(tp) * max(fp), 0) AS auc_roc,
     sum((tp - tp_before) * (tp / (tp + fp) + precision_before) / 2) / nullif(max(tp), 0) AS auc_pr
-FROM steps GROUP BY origin
+FROM steps
+GROUP BY origin
 """
 
 _BAND = "CASE WHEN {0} < 0 THEN 'early' WHEN {0} <= 15 THEN 'on_time' WHEN {0} <= 60 THEN 'late' ELSE 'very_late' END"
-_BANDS = f"""bands AS (SELECT unique_carrier,
-    {_BAND.format("arr_delay")} AS label, {_BAND.format("dep_delay")} AS prediction
-    FROM {BOTH_DELAYS}),
-classes AS (SELECT label AS band FROM bands UNION SELECT prediction FROM bands)"""
-_BAND_COUNTS = """count(*) FILTER (label = band) AS n_label, count(*) FILTER (prediction = band) AS n_predicted,
-    count(*) FILTER (label = band AND prediction = band) AS n_correct, count(*) AS n_used"""
-_BAND_RATES = """coalesce(n_correct / nullif(n_predicted, 0), 0) AS precision_rate,
+
+# `judged` repeats every flight once for each band that it is judged against.
+_WITH_BANDS = f"""
+WITH bands AS (
+    SELECT unique_carrier, {_BAND.format("arr_delay")} AS label, {_BAND.format("dep_delay")} AS prediction
+    FROM {BOTH_DELAYS}
+), classes AS (
+    SELECT label AS band FROM bands UNION SELECT prediction FROM bands
+), judged AS (
+    SELECT *, unnest((SELECT list(band) FROM classes)) AS band FROM bands
+)"""
+
+_BAND_METRICS = """
+    count(*) FILTER (label = band) AS n_label,
+    count(*) FILTER (prediction = band) AS n_predicted,
+    count(*) FILTER (label = band AND prediction = band) AS n_correct,
+    coalesce(n_correct / nullif(n_predicted, 0), 0) AS precision_rate,
     coalesce(n_correct / nullif(n_label, 0), 0) AS recall_rate,
     coalesce(2 * n_correct / nullif(n_label + n_predicted, 0), 0) AS f1,
-    coalesce((n_predicted - n_correct) / nullif(n_used - n_label, 0), 0) AS false_pos_rate"""
+    coalesce((n_predicted - n_correct) / nullif(count(*) - n_label, 0), 0) AS false_pos_rate
+"""
 
-BAND_CONFUSION_MATRIX = f"""
-WITH {_BANDS}, pairs AS (SELECT band AS label, unnest((SELECT list(band) FROM classes)) AS prediction FROM classes)
-SELECT label, prediction, count(bands.label) AS n_rows,
+BAND_CONFUSION_MATRIX = f"""{_WITH_BANDS}
+SELECT
+    label,
+    prediction,
+    count(bands.label) AS n_rows,
     CAST(row_number() OVER (ORDER BY count(bands.label) DESC, label, prediction) AS INT) AS count_rank
-FROM pairs LEFT JOIN bands USING (label, prediction) GROUP BY label, prediction
+FROM (SELECT band AS label, unnest((SELECT list(band) FROM classes)) AS prediction FROM classes)
+LEFT JOIN bands USING (label, prediction)
+GROUP BY label, prediction
 """
 
-_EACH_BAND = "(SELECT *, unnest((SELECT list(band) FROM classes)) AS band FROM bands)"
-
-BAND_CLASS_METRICS = f"""
-WITH {_BANDS}
-SELECT band, n_label, n_predicted, n_correct, {_BAND_RATES}
-FROM (SELECT band, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY band)
-"""
+BAND_CLASS_METRICS = f"{_WITH_BANDS} SELECT band, {_BAND_METRICS} FROM judged GROUP BY band"
 
-BAND_WEIGHTED_METRICS = f"""
-WITH {_BANDS},
-rates AS (SELECT *, {_BAND_RATES}
-    FROM (SELECT unique_carrier, {_BAND_COUNTS} FROM {_EACH_BAND} GROUP BY unique_carrier, band))
-SELECT unique_carrier, max(n_used) AS n_rows, sum(n_correct) / max(n_used) AS accuracy,
-    sum(precision_rate * n_label / n_used) AS weighted_precision,
-    sum(recall_rate * n_label / n_used) AS weighted_recall,
-    sum(f1 * n_label / n_used) AS weighted_f1, sum(false_pos_rate * n_label / n_used) AS weighted_false_pos_rate
-FROM rates GROUP BY unique_carrier
+BAND_WEIGHTED_METRICS = f"""{_WITH_BANDS}
+SELECT
+    unique_carrier,
+    CAST(sum(n_label) AS BIGINT) AS n_rows,
+    sum(n_correct) / n_rows AS accuracy,
+    sum(precision_rate * n_label) / n_rows AS weighted_precision,
+    sum(recall_rate * n_label) / n_rows AS weighted_recall,
+    sum(f1 * n_label) / n_rows AS weighted_f1,
+    sum(false_pos_rate * n_label) / n_rows AS weighted_false_pos_rate
+FROM (SELECT unique_carrier, {_BAND_METRICS} FROM judged GROUP BY unique_carrier, band)
+GROUP BY unique_carrier
 """
 
 SCHEDULE_ERRORS = f"""
 WITH used AS (
-    SELECT unique_carrier, CAST(actual_elapsed_time AS DOUBLE) - crs_elapsed_time AS error,
+    SELECT
+        unique_carrier,
+        CAST(actual_elapsed_time AS DOUBLE) - crs_elapsed_time AS error,
         actual_elapsed_time - avg(actual_elapsed_time) OVER (PARTITION BY unique_carrier) AS deviation
-    FROM {TYPED} WHERE {present("actual_elapsed_time", "crs_elapsed_time")})
-SELECT unique_carrier, count(*) AS n_rows, sum(error * error) AS sse, sum(deviation * deviation) AS sst,
-    avg(abs(error)) AS mae, sse / n_rows AS mse, sqrt(sse / n_rows) AS rmse, 1 - sse / nullif(sst, 0) AS r2
-FROM used GROUP BY unique_carrier
+    FROM {TYPED}
+    WHERE actual_elapsed_time IS NOT NULL AND crs_elapsed_time IS NOT NULL
+)
+SELECT
+    unique_carrier,
+    count(*) AS n_rows,
+    sum(error * error) AS sse,
+    sum(deviation * deviation) AS sst,
+    avg(abs(error)) AS mae,
+    sse / n_rows AS mse,
+    sqrt(mse) AS rmse,
+    1 - sse / nullif(sst, 0) AS r2
+FROM used
+GROUP BY unique_carrier
 """

@@ -1,21 +1,28 @@
 """The exactly defined house results as DuckDB SQL over a view ``house_sales``."""
 
-from fitloom.plans.houses import SALE_COLUMNS
-
 TOP_PRICES = """
-SELECT CAST(row_number() OVER (ORDER BY price DESC, house_id, sale_date NULLS LAST) AS INT) AS price_rank,
+SELECT
+    CAST(row_number() OVER (ORDER BY price DESC, house_id, sale_date NULLS LAST) AS INT) AS price_rank,
     house_id, sale_date, price
-FROM house_sales WHERE isfinite(price) QUALIFY price_rank <= 20
+FROM house_sales
+WHERE isfinite(price)
+QUALIFY price_rank <= 20
 """
 
-MEAN_IMPUTATION = f"""
+MEAN_IMPUTATION = """
 WITH cells AS (
     SELECT column_name, CASE WHEN isfinite(x) THEN x END AS x
-    FROM (SELECT * EXCLUDE ({", ".join(SALE_COLUMNS)}) FROM house_sales)
-    UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
-filled AS (SELECT *, coalesce(x, avg(x) OVER (PARTITION BY column_name)) AS filled FROM cells)
-SELECT column_name, count(*) - count(x) AS missing_before, count(*) - count(filled) AS missing_after,
+    FROM house_sales UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (house_id, sale_date, price))))
+), filled AS (
+    SELECT *, coalesce(x, avg(x) OVER (PARTITION BY column_name)) AS filled FROM cells
+)
+SELECT
+    column_name,
+    count(*) - count(x) AS missing_before,
+    count(*) - count(filled) AS missing_after,
     avg(x) AS fill_value,
-    stddev_samp(x) AS stddev_before, stddev_samp(filled) AS stddev_after
-FROM filled GROUP BY column_name
+    stddev_samp(x) AS stddev_before,
+    stddev_samp(filled) AS stddev_after
+FROM filled
+GROUP BY column_name
 """

@@ -1,64 +1,87 @@
 """The exactly defined outlet results as DuckDB SQL over a view ``outlet_sales``."""
 
-from fitloom.plans.common_sql import cells, finite, frequency_index, present, side
+from fitloom.plans.common_sql import cells, each, finite, frequency_joins, present, side
 from fitloom.plans.outlets import CATEGORIES, COUNTED_COLUMNS, NUMBERS, SIZE_BY_TYPE, SPLIT
 
 _SIZE_RULES = " ".join(f"WHEN '{kind}' THEN '{size}'" for kind, size in SIZE_BY_TYPE.items())
+
 REPAIRED_SALES = f"""
-SELECT row_id,
-    CASE WHEN isfinite(s.item_weight) THEN s.item_weight
+SELECT
+    row_id,
+    CASE WHEN isfinite(sales.item_weight) THEN sales.item_weight
         ELSE (SELECT avg(item_weight) FROM outlet_sales WHERE isfinite(item_weight)) END AS item_weight,
-    NOT {finite("s.item_weight")} AS weight_filled,
-    coalesce(s.outlet_size, CASE outlet_type {_SIZE_RULES} END, '') AS outlet_size,
-    s.outlet_size IS NULL AS size_filled
-FROM outlet_sales s
+    NOT {finite("sales.item_weight")} AS weight_filled,
+    coalesce(sales.outlet_size, CASE outlet_type {_SIZE_RULES} END, '') AS outlet_size,
+    sales.outlet_size IS NULL AS size_filled
+FROM outlet_sales sales
 """
 
 CATEGORY_FREQUENCIES = f"""
-SELECT column_name, category, count(*) AS n_rows,
+SELECT
+    column_name,
+    category,
+    count(*) AS n_rows,
     row_number() OVER (PARTITION BY column_name ORDER BY count(*), category NULLS LAST) AS rarity_rank
-FROM {cells("outlet_sales", COUNTED_COLUMNS, "category")} GROUP BY column_name, category
+FROM {cells("outlet_sales", COUNTED_COLUMNS, "category")}
+GROUP BY column_name, category
 """
 
 UNSEEN_CATEGORIES = f"""
-WITH marked AS (
+WITH sales AS (
+    SELECT *, {side(SPLIT)} AS split FROM outlet_sales
+), marked AS (
     SELECT *, category IS NOT NULL AND NOT bool_or(split = 'train') OVER (PARTITION BY column_name, category) AS unseen
-    FROM {cells("outlet_sales", CATEGORIES, "category", keep=f"{side(SPLIT)} AS split,")})
-SELECT column_name, count(DISTINCT category) FILTER (split = 'train') AS train_categories,
+    FROM {cells("sales", CATEGORIES, "category", keep=["split"])}
+)
+SELECT
+    column_name,
+    count(DISTINCT category) FILTER (split = 'train') AS train_categories,
     count(DISTINCT category) FILTER (split = 'test') AS test_categories,
-    count(DISTINCT category) FILTER (unseen) AS unseen_categories, count(*) FILTER (unseen) AS unseen_rows,
+    count(DISTINCT category) FILTER (unseen) AS unseen_categories,
+    count(*) FILTER (unseen) AS unseen_rows,
     count(*) FILTER (split = 'test' AND category IS NULL) AS null_rows
-FROM marked GROUP BY column_name
+FROM marked
+GROUP BY column_name
 """
 
-_BLOCK_STARTS = [
-    " + ".join([str(len(NUMBERS)), *(f"of_{name}.size - 1" for name in CATEGORIES[:blocks])])
-    for blocks in range(len(CATEGORIES) + 1)
-]
-_ENTRIES = [
-    *(f"{{'at': {at}, 'x': CAST({name} AS DOUBLE)}}" for at, name in enumerate(NUMBERS)),
-    *(
-        f"{{'at': {start} + of_{name}.position, 'x': CAST(of_{name}.position < of_{name}.size - 1 AS DOUBLE)}}"
-        for name, start in zip(CATEGORIES, _BLOCK_STARTS)
-    ),
-]
+# A row fills one place per block. A number is a block of width 1; a rarest category's place lies beyond its block.
 ONE_HOT_FEATURES = f"""
-WITH used AS (SELECT *, {side(SPLIT)} AS split FROM outlet_sales WHERE {finite(*NUMBERS)} AND {present(*CATEGORIES)}),
-train AS (SELECT * FROM used WHERE split = 'train'),
-encoded AS (
-    SELECT row_id, split, CAST({_BLOCK_STARTS[-1]} AS INT) AS vector_size,
-        list_filter([{", ".join(_ENTRIES)}], lambda entry: entry.x != 0) AS filled
-    FROM used {" ".join(f"JOIN {frequency_index('train', name)} of_{name} USING ({name})" for name in CATEGORIES)})
-SELECT row_id, split, vector_size, list_transform(filled, lambda entry: CAST(entry.at AS INT)) AS indices,
-    list_transform(filled, lambda entry: entry.x) AS entries
-FROM encoded
+WITH used AS (
+    SELECT *, {side(SPLIT)} AS split FROM outlet_sales WHERE {finite(*NUMBERS)} AND {present(*CATEGORIES)}
+), train AS (
+    SELECT * FROM used WHERE split = 'train'
+), blocks AS (
+    SELECT
+        row_id,
+        split,
+        [{each("1", NUMBERS)}, {each("of_@.size - 1", CATEGORIES)}] AS widths,
+        [{each("0", NUMBERS)}, {each("of_@.position", CATEGORIES)}] AS places,
+        [{each("@", NUMBERS)}, {each("1", CATEGORIES)}] AS amounts
+    FROM used {frequency_joins("train", CATEGORIES)}
+), sparse AS (
+    SELECT *, list_filter(range(1, len(widths) + 1), lambda b: amounts[b] != 0 AND places[b] < widths[b]) AS filled
+    FROM blocks
+)
+SELECT
+    row_id,
+    split,
+    CAST(list_sum(widths) AS INT) AS vector_size,
+    list_transform(filled, lambda b: CAST(list_sum(widths[1:b]) - widths[b] + places[b] AS INT)) AS indices,
+    list_select(amounts, filled) AS entries
+FROM sparse
 """
 
-_SCALED = {"item_identifier": "item_scaled", "item_type": "type_scaled", "outlet_identifier": "outlet_scaled"}
 _STANDARDISED = "coalesce(({0} - avg({0}) OVER ()) / nullif(stddev_samp({0}) OVER (), 0), 0)"
+_SCALED = ("item_identifier", "item_type", "outlet_identifier")
+
 SCALED_CATEGORIES = f"""
-WITH used AS (SELECT * FROM outlet_sales WHERE {present(*_SCALED)})
-SELECT row_id,
-    {", ".join(f"{_STANDARDISED.format(f'of_{name}.position')} AS {output}" for name, output in _SCALED.items())}
-FROM used {" ".join(f"JOIN {frequency_index('used', name)} of_{name} USING ({name})" for name in _SCALED)}
+WITH used AS (
+    SELECT * FROM outlet_sales WHERE {present(*_SCALED)}
+)
+SELECT
+    row_id,
+    {_STANDARDISED.format("of_item_identifier.position")} AS item_scaled,
+    {_STANDARDISED.format("of_item_type.position")} AS type_scaled,
+    {_STANDARDISED.format("of_outlet_identifier.position")} AS outlet_scaled
+FROM used {frequency_joins("used", _SCALED)}
 """

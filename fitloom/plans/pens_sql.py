@@ -1,27 +1,33 @@
 """The exactly defined pen-stroke results as DuckDB SQL over a view ``pen_strokes``."""
 
-from fitloom.plans.common_sql import number, present, side
+from fitloom.plans.common_sql import each, number, present, side
 from fitloom.plans.pens import COLUMNS, POINTS, SPLIT
-from fitloom.sources.schemas import PEN_COLUMNS
 
 TYPED_STROKES = f"""
-SELECT sample_id, {", ".join(f"{number(raw)} AS {name}" for raw, name in zip(PEN_COLUMNS, COLUMNS))},
-    {" + ".join(f"CAST({name} IS NULL AS INT)" for name in COLUMNS)} AS n_missing
+SELECT
+    sample_id,
+    {each(number("c@") + " AS pixc@", range(16))},
+    {number("c16")} AS label,
+    {each("CAST(@ IS NULL AS INT)", COLUMNS, " + ")} AS n_missing
 FROM pen_strokes
 """
 
 UNIT_VECTORS = f"""
-SELECT sample_id, sqrt({" + ".join(f"{name} * {name}" for name in POINTS)}) AS l2_norm,
-    [{", ".join(f"coalesce({name} / nullif(l2_norm, 0), 0)" for name in POINTS)}] AS features
-FROM ({TYPED_STROKES}) WHERE {present(*POINTS)}
+SELECT
+    sample_id,
+    sqrt({each("@ * @", POINTS, " + ")}) AS l2_norm,
+    [{each("coalesce(@ / nullif(l2_norm, 0), 0)", POINTS)}] AS features
+FROM ({TYPED_STROKES})
+WHERE {present(*POINTS)}
 """
 
 NEAREST_CENTERS = f"""
-WITH used AS (SELECT *, {side(SPLIT)} AS split FROM ({TYPED_STROKES}) WHERE n_missing = 0),
-centers AS (SELECT label, {", ".join(f"avg({name}) AS {name}" for name in POINTS)}
-    FROM used WHERE split = 'train' GROUP BY label),
-facing AS (SELECT *, unnest((SELECT list(centers) FROM centers)) AS center FROM used WHERE split = 'test')
-SELECT sample_id, label, center.label AS nearest_label,
-    {" + ".join(f"pow({name} - center.{name}, 2)" for name in POINTS)} AS sq_distance
-FROM facing QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY sq_distance, nearest_label) = 1
+WITH used AS (
+    SELECT *, {side(SPLIT)} AS split FROM ({TYPED_STROKES}) WHERE n_missing = 0
+), centers AS (
+    SELECT label, {each("avg(@) AS @", POINTS)} FROM used WHERE split = 'train' GROUP BY label
+)
+SELECT sample_id, label, center.label AS nearest_label, {each("pow(@ - center.@, 2)", POINTS, " + ")} AS sq_distance
+FROM (SELECT *, unnest((SELECT list(centers) FROM centers)) AS center FROM used WHERE split = 'test')
+QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY sq_distance, nearest_label) = 1
 """

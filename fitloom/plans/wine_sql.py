@@ -1,38 +1,51 @@
 """The exactly defined wine results as DuckDB SQL over a view ``wine_samples``."""
 
-from fitloom.plans.common_sql import finite, side
+from fitloom.plans.common_sql import cells, each, finite, side
 from fitloom.plans.wine import CLASS_SPLIT, COLUMNS, MEASUREMENTS, STANDARDISED_SPLIT
 
 SAMPLES_UNCHANGED = "SELECT * FROM wine_samples"
 
-_CELLS = " UNION ALL ".join(f"SELECT sample_id, '{name}' AS name, {name} AS x FROM wine_samples" for name in COLUMNS)
 CORRELATION_MATRIX = f"""
-WITH cells AS ({_CELLS}),
-pairs AS (
-    SELECT a.name AS column_a, b.name AS column_b,
-        CASE WHEN {finite("a.x", "b.x")} THEN a.x END AS x, CASE WHEN {finite("a.x", "b.x")} THEN b.x END AS y
-    FROM cells a JOIN cells b USING (sample_id))
-SELECT column_a, column_b, count(x) AS n_rows, covar_samp(x, y) AS covariance,
+WITH cells AS {cells("wine_samples", COLUMNS, "x", keep=["sample_id"], sql_type="DOUBLE")}, pairs AS (
+    SELECT
+        a.column_name AS column_a,
+        b.column_name AS column_b,
+        CASE WHEN isfinite(a.x) AND isfinite(b.x) THEN a.x END AS x,
+        CASE WHEN isfinite(a.x) AND isfinite(b.x) THEN b.x END AS y
+    FROM cells a JOIN cells b USING (sample_id)
+)
+SELECT
+    column_a,
+    column_b,
+    count(x) AS n_rows,
+    covar_samp(x, y) AS covariance,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
-FROM pairs GROUP BY column_a, column_b
+FROM pairs
+GROUP BY column_a, column_b
 """
 
-_STANDARDISED = (
-    "coalesce(({0} - avg({0}) FILTER (split = 'train') OVER ())"
-    " / nullif(stddev_samp({0}) FILTER (split = 'train') OVER (), 0), 0)"
-)
+_MEAN = "avg(@) FILTER (split = 'train') OVER ()"
+_STDDEV = "stddev_samp(@) FILTER (split = 'train') OVER ()"
+
 STANDARDISED_FEATURES = f"""
-SELECT sample_id, split, [{", ".join(map(_STANDARDISED.format, MEASUREMENTS))}] AS features
+SELECT sample_id, split, [{each(f"coalesce((@ - {_MEAN}) / nullif({_STDDEV}, 0), 0)", MEASUREMENTS)}] AS features
 FROM (SELECT *, {side(STANDARDISED_SPLIT)} AS split FROM wine_samples WHERE {finite(*MEASUREMENTS)})
 """
 
 QUALITY_SPLIT_AUDIT = f"""
 WITH counts AS (
-    SELECT {side(CLASS_SPLIT)} AS split, CASE WHEN NOT isnan(quality) THEN quality END AS label, count(*) AS n_rows,
-        count(*) FILTER ({" OR ".join(f"coalesce(isnan({name}), true)" for name in COLUMNS)}) AS n_incomplete
-    FROM wine_samples GROUP BY ALL)
-SELECT *, CAST(sum(n_rows) OVER own AS BIGINT) AS split_rows,
-    CAST(sum(n_incomplete) OVER own AS BIGINT) AS split_incomplete,
-    n_rows / sum(n_rows) OVER own AS share
-FROM counts WINDOW own AS (PARTITION BY split)
+    SELECT
+        {side(CLASS_SPLIT)} AS split,
+        CASE WHEN NOT isnan(quality) THEN quality END AS label,
+        count(*) AS n_rows,
+        count(*) FILTER ({each("coalesce(isnan(@), true)", COLUMNS, " OR ")}) AS n_incomplete
+    FROM wine_samples
+    GROUP BY ALL
+)
+SELECT
+    *,
+    CAST(sum(n_rows) OVER (PARTITION BY split) AS BIGINT) AS split_rows,
+    CAST(sum(n_incomplete) OVER (PARTITION BY split) AS BIGINT) AS split_incomplete,
+    n_rows / split_rows AS share
+FROM counts
 """

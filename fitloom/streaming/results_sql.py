@@ -5,19 +5,30 @@ from fitloom.plans.posts import MIN_POSTS_PER_TERM
 from fitloom.plans.posts_sql import OCCURRENCES
 
 CARRIER_PROFILE = f"""
-SELECT unique_carrier, count(arr_delay) AS n_values, count(*) - count(arr_delay) AS n_missing, avg(arr_delay) AS mean,
-    var_samp(arr_delay) AS variance, min(arr_delay) AS min_delay, max(arr_delay) AS max_delay
-FROM {TYPED} GROUP BY unique_carrier
+SELECT
+    unique_carrier,
+    count(arr_delay) AS n_values,
+    count(*) - count(arr_delay) AS n_missing,
+    avg(arr_delay) AS mean,
+    var_samp(arr_delay) AS variance,
+    min(arr_delay) AS min_delay,
+    max(arr_delay) AS max_delay
+FROM {TYPED}
+GROUP BY unique_carrier
 """
 
 DAILY_CONFUSION = f"""
-SELECT CASE WHEN flight_year BETWEEN 1900 AND 9999
-    THEN try_cast(flight_year || '-' || flight_month || '-' || day_of_month AS DATE) END AS flight_date,
-    {CONFUSION_CELLS}, avg(CAST(label = prediction AS INT)) AS accuracy
-FROM (SELECT DISTINCT * FROM {BOTH_DELAYS}) GROUP BY flight_date
+SELECT
+    CASE WHEN flight_year BETWEEN 1900 AND 9999
+        THEN try_cast(flight_year || '-' || flight_month || '-' || day_of_month AS DATE) END AS flight_date,
+    {CONFUSION_CELLS},
+    avg(CAST(label = prediction AS INT)) AS accuracy
+FROM (SELECT DISTINCT * FROM {BOTH_DELAYS})
+GROUP BY flight_date
 """
 
 TERM_COUNTS = f"""
 SELECT term, count(*) AS tf, count(DISTINCT post_id) AS df, df >= {MIN_POSTS_PER_TERM} AS is_eligible
-FROM {OCCURRENCES} GROUP BY term
+FROM {OCCURRENCES}
+GROUP BY term
 """
