@@ -27,6 +27,7 @@ from fitloom.streaming import spam as spam_streams
 
 # Jobs with side outputs. Their parameters are named after the tables they read; keyword-only ones are settings.
 JOBS: dict[str, Callable] = {
+    "churn_classifier_comparison": churn.classifier_comparison_job,
     "churn_logistic_model": churn.logistic_model_job,
     "churn_split_profile": churn.split_profile_job,
     "churn_tree_models": churn.tree_models_job,

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,10 @@ CONSTANT = 1e-13
 
 @dataclass(eq=False)
 class OneVsRestModel(StoredModel):
-    """Adds ``margins``, each class's score for the row's ``features``, and ``prediction``, the highest-scoring class.
+    """Adds ``prediction``, the class whose model scores the row's ``features`` highest.
 
-    Spark computes the two apart, so the margins of many classes cost nothing unless they are selected.
+    It also adds ``probability``, an MLlib vector of each class's chance against the rest. Spark
+    computes the two apart, so with many classes that vector costs nothing unless it is selected.
     """
 
     classes: list
@@ -35,23 +37,25 @@ class OneVsRestModel(StoredModel):
     intercepts: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        decoder, weights, intercepts = ClassDecoder(self.classes, self.class_type), self.weights, self.intercepts
-        if len(self.classes) < 2:
-            no_contest = {"margins": F.array_repeat(F.lit(0.0), len(self.classes)), "prediction": F.lit(0)}
-            return decoder.transform(dataset.withColumns(no_contest))
+        weights, intercepts = self.weights, self.intercepts
 
-        def margins_in_pieces(features: pa.Array) -> Iterator[np.ndarray]:
+        def margins(features: pa.Array) -> Iterator[np.ndarray]:
             return (as_rows(piece).dot(weights).T + intercepts for piece in slices(features, ROWS_PER_STEP))
 
-        @F.arrow_udf("ARRAY<DOUBLE>")
-        def margins(features: pa.Array) -> pa.Array:
-            return as_arrow_lists(np.concatenate(list(margins_in_pieces(features))))
-
         @F.arrow_udf("BIGINT")
-        def best(features: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([piece.argmax(axis=1) for piece in margins_in_pieces(features)]))
+        def best_class(features: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([piece.argmax(axis=1) for piece in margins(features)]))
 
-        return decoder.transform(dataset.withColumns({"margins": margins("features"), "prediction": best("features")}))
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def class_chances(features: pa.Array) -> pa.Array:
+            return as_arrow_lists(np.concatenate([np.exp(-np.logaddexp(0, -piece)) for piece in margins(features)]))
+
+        if len(self.classes) > 1:
+            best, chances = best_class("features"), class_chances("features")
+        else:
+            best, chances = F.lit(0), F.array_repeat(F.lit(1.0), len(self.classes))
+        numbered = dataset.withColumns({"probability": array_to_vector(chances), "prediction": best})
+        return ClassDecoder(self.classes, self.class_type).transform(numbered)
 
 
 def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterations: int = 100) -> OneVsRestModel:

@@ -1,4 +1,4 @@
-"""Which phone customers leave: a profile of the accounts and three models of their churn."""
+"""Which phone customers leave: a profile of the accounts and models of their churn."""
 
 from collections.abc import Sequence
 
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import binary_label
 from fitloom.models.classifiers import BINARY_CLASSES, binary_verdict, training_set
 from fitloom.models.scoring import score_side_by_side
+from fitloom.models.standard_classifiers import fit_standard_classifiers
+from fitloom.operators.classification_metrics import binary_confusion
 from fitloom.operators.cleaning import drop_incomplete
+from fitloom.operators.curves import curve_areas
 from fitloom.operators.profiling import column_summary, fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, binary_evaluations
-from fitloom.runtime import LIGHT_PASS
+from fitloom.runtime import LIGHT_PASS, materialize
 from fitloom.sources.tables import read_table
 
 SPLIT = HashSplit("row_id", seed=99_999_999_999_999_999, train_percent=70)
@@ -21,6 +24,7 @@ PLANS = ("international_plan", "voice_mail_plan")
 USAGE = tuple(f"{period}_{unit}" for period in ("day", "eve", "night", "intl") for unit in ("minutes", "calls"))
 LOGISTIC_FEATURES = ("account_length", "vmail_messages", "service_calls", *USAGE, *PLANS)
 TREE_FEATURES = (*LOGISTIC_FEATURES, "monthly_charge")
+COMPARED = ("naive_bayes", "decision_tree", "random_forest", "boosted_trees", "logistic", "one_vs_rest")
 
 
 def labelled_accounts(churn_accounts: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -80,3 +84,23 @@ def tree_models_job(churn_accounts: DataFrame, *, max_depth: int = 5, n_trees: i
 def churn_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probability of churn for each test account."""
     return tree_models_job(read_table(spark, data_dir, "churn_accounts")).table
+
+
+def classifier_comparison_job(churn_accounts: DataFrame) -> JobResult:
+    """Judge six kinds of classifier on the same accounts, to see which is worth tuning."""
+    # A negative count, duration or charge is a recording error, and one that naive Bayes would reject.
+    accounts = labelled_accounts(churn_accounts, TREE_FEATURES).where(F.least(*TREE_FEATURES) >= 0)
+    train, test = SPLIT.sides(accounts)
+    models = fit_standard_classifiers(train, TREE_FEATURES, "label", COMPARED, key="row_id", classes=BINARY_CLASSES)
+    scored = materialize(score_side_by_side(test, models, ["row_id", "label"], binary_verdict()))
+    areas = curve_areas(scored, "probability", by=["model"]).select("model", "auc_roc", "auc_pr")
+    return JobResult(
+        binary_confusion(scored, by=["model"]).join(areas, "model"),
+        reports={"test_scores": lambda: scored},
+        models=models,
+    )
+
+
+def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's confusion counts and its areas under the ROC and precision-recall curves."""
+    return classifier_comparison_job(read_table(spark, data_dir, "churn_accounts")).table

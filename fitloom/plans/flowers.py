@@ -1,32 +1,30 @@
 """Classifying and clustering flowers. A raw line is four measurements and a species, separated by commas."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import UNSIGNED_DECIMAL, all_finite
 from fitloom.functions.vectors import dense_vector
-from fitloom.models.classifiers import TrainingSet, training_set
 from fitloom.models.encoding import DenseAssembler
 from fitloom.models.kmeans import cluster_table, cost_curve, fit_kmeans, total_cost
-from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.models.pca import fit_pca
 from fitloom.models.scaling import fit_standardizer
 from fitloom.models.scoring import score_side_by_side
+from fitloom.models.standard_classifiers import fit_standard_classifiers
 from fitloom.operators.cleaning import typed_fields
 from fitloom.operators.profiling import column_summary, fitness, numeric_statistics
 from fitloom.operators.splitting import HashSplit, bernoulli_sample
 from fitloom.plans.results import JobResult, multiclass_evaluations
-from fitloom.runtime import concurrently, small_table, spread
+from fitloom.runtime import small_table, spread
 from fitloom.sources.schemas import FLOWER_FIELDS
 from fitloom.sources.schemas import FLOWER_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.tables import read_table
 
 SPLIT = HashSplit("line_id", seed=9_999, train_percent=70)
+COMPARED = ("naive_bayes", "decision_tree", "random_forest", "logistic", "perceptron", "one_vs_rest")
 N_COMPONENTS = 3
 COST_SAMPLE_SHARE = 0.2
 
@@ -73,16 +71,7 @@ def classifier_comparison_job(flower_lines: DataFrame) -> JobResult:
     """Fit six kinds of classifier side by side on one cached training set, and score the same test lines."""
     flowers = measured_flowers(flower_lines).dropna(subset=["species"])
     train, test = SPLIT.sides(flowers)
-    with training_set(train, MEASUREMENTS, "species", order_by="line_id") as data:
-        classifiers = {
-            "naive_bayes": NaiveBayes(smoothing=1.0),
-            "decision_tree": DecisionTreeClassifier(maxDepth=5, seed=1),
-            "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=1),
-            "logistic": LogisticRegression(family="multinomial"),
-            "perceptron": data.perceptron((5, 4), maxIter=100, seed=1_234),
-        }
-        fits = {name: partial(data.fit, classifier) for name, classifier in classifiers.items()}
-        models = concurrently(flower_lines.sparkSession, {**fits, "one_vs_rest": partial(_fit_per_species, data)})
+    models = fit_standard_classifiers(train, MEASUREMENTS, "species", COMPARED, key="line_id")
     return JobResult(
         score_side_by_side(test, models, ["line_id", "species"]),
         reports={"shape": lambda: fitness(flowers), "summary": lambda: column_summary(flowers.drop("line_id"))},
@@ -91,12 +80,6 @@ def classifier_comparison_job(flower_lines: DataFrame) -> JobResult:
     )
 
 
-def _fit_per_species(data: TrainingSet) -> PipelineModel:
-    assembler = DenseAssembler(data.features)
-    classifier = fit_one_vs_rest(assembler.transform(data.numbered.rows), "label", penalty=0.01)
-    return PipelineModel([assembler, classifier, data.numbered.decoder])
-
-
 def flower_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's predicted species for each test line."""
     return classifier_comparison_job(_read(spark, data_dir)).table

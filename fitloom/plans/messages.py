@@ -20,7 +20,6 @@ SPLIT = HashSplit("line_id", seed=12_345, train_percent=80)
 HASHED_SLOTS = 5_000
 
 TAGS = ("ham", "spam")
-LINE_WITH_MESSAGE = r"\t"
 LABELLED_LINE = rf"\A *(?:{'|'.join(TAGS)}) *\t"
 
 
@@ -35,18 +34,20 @@ def parse_lines(sms_lines: DataFrame) -> DataFrame:
     )
 
 
-def _messages(sms_lines: DataFrame, pattern: str) -> DataFrame:
-    return parse_lines(sms_lines.where(F.col("line").rlike(pattern))).select("line_id", "label", "content")
+def _messages(sms_lines: DataFrame, *, labelled: bool = False) -> DataFrame:
+    """Lines are chosen by their raw text, so that each is parsed only once."""
+    is_wanted = F.col("line").rlike(LABELLED_LINE) if labelled else F.col("line").contains("\t")
+    return parse_lines(sms_lines.where(is_wanted)).select("line_id", "label", "content")
 
 
 def all_messages(sms_lines: DataFrame) -> DataFrame:
     """The ``line_id``, ``label`` and ``content`` of every line that has a message, whatever its tag."""
-    return _messages(spread(sms_lines), LINE_WITH_MESSAGE)
+    return _messages(spread(sms_lines))
 
 
 def labelled_messages(sms_lines: DataFrame) -> DataFrame:
     """The messages tagged ham or spam."""
-    return _messages(spread(sms_lines), LABELLED_LINE)
+    return _messages(spread(sms_lines), labelled=True)
 
 
 def class_sizes(assigned: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def sms_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split_job(sms_lines: DataFrame) -> JobResult:
     """Split 80/20 so that ham and spam each get exactly that share."""
-    labels = _messages(sms_lines, LABELLED_LINE).select("line_id", "label")
+    labels = _messages(sms_lines, labelled=True).select("line_id", "label")
     return JobResult(
         stratified_split(labels, "label", SPLIT.key, SPLIT.seed, SPLIT.train_percent),
         evaluations={"class_sizes": class_sizes},
@@ -130,7 +131,7 @@ def sms_hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's occupied slots among 5,000, with their token counts and TF-IDF weights."""
     sms_lines = read_table(spark, data_dir, "sms_lines")
     counted = hashed_counts(HASHED_SLOTS).transform(_tokens(sms_lines))
-    weighting = fit_idf(counted, is_empty=_messages(sms_lines, LINE_WITH_MESSAGE).isEmpty())
+    weighting = fit_idf(counted, is_empty=_messages(sms_lines).isEmpty())
     weighted = SparseFeatures().transform(weighting.transform(counted))
     return weighted.select(
         "line_id",

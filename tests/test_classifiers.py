@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import binary_label
@@ -42,13 +42,13 @@ def test_one_vs_rest_equals_mllib_class_by_class(blobs):
         assert model.intercepts[number] == pytest.approx(expected.intercept, rel=1e-3)
 
 
-def test_margins_are_those_of_the_exact_models_and_are_computed_only_on_demand(blobs):
+def test_probabilities_are_those_of_the_exact_models_and_are_computed_only_on_demand(blobs):
     points, df = blobs
     scored = fit_one_vs_rest(df, "name", penalty=0.01).transform(df)
-    found = frame(scored).sort_values("key")
+    found = frame(scored.withColumn("probability", vector_to_array("probability"))).sort_values("key")
     exact = one_vs_rest_probabilities(points[:, :2], found.name.to_numpy(), points[:, :2])
-    assert 1 / (1 + np.exp(-np.stack(found.margins))) == pytest.approx(exact.to_numpy(), rel=1e-3)
-    assert "margins(" not in plan_of(scored.select("prediction"))
+    assert np.stack(found.probability) == pytest.approx(exact.to_numpy(), rel=1e-3)
+    assert "class_chances" in plan_of(scored) and "class_chances" not in plan_of(scored.select("prediction"))
 
 
 def test_quasi_newton_on_sparse_rows_finds_the_same_models(spark, blobs, monkeypatch):
@@ -178,6 +178,16 @@ def test_churn_trees(published):
     assert tables["result"].query("model == 'decision_tree'").probability.nunique() <= 32
 
 
+def test_every_standard_classifier_is_judged_on_the_same_accounts(published):
+    tables = published("churn_classifier_comparison")
+    judged, scores = tables["result"].set_index("model"), tables["test_scores"]
+    assert set(judged.index) == set(churn.COMPARED) and judged.n_total.eq(scores.row_id.nunique()).all()
+    for name, own in scores.groupby("model"):
+        expected = accuracy(own), area_under_roc(own.label, own.probability)
+        assert (judged.ratio_correct[name], judged.auc_roc[name]) == pytest.approx(expected)
+    assert judged.auc_roc["naive_bayes"] > 0.5 and judged.auc_roc.drop("naive_bayes").min() >= 0.75
+
+
 def test_late_arrival_boosted_trees(spark):
     found = frame(flight_models.flight_late_boosted_trees(spark, data_dir()))
     assert found.record_id.is_unique and (found.prediction == (found.probability > 0.5)).all()
