@@ -5,7 +5,7 @@ the table thousands of times. Here every scan advances all the models by one ite
 each model's loss and derivatives over their rows, and only those sums leave the executors.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
@@ -28,11 +28,13 @@ CERTAIN = 40.0
 # Multiplying is cheaper than taking logarithms, and this many factors up to exp(CERTAIN) cannot overflow.
 FACTORS_PER_LOG = 17
 TOLERANCE = 1e-9
+# Each scan sends this many weights at most to the tasks, or 32 MB. A larger family is fitted in parts.
+MAX_WEIGHTS_PER_SCAN = 4_000_000
 
 
 @dataclass(frozen=True)
 class LogisticFamily:
-    """What distinguishes the models. Each field has an entry per model; the last three may be shared by all.
+    """What distinguishes the models. Each field has an entry per model.
 
     A model takes the rows whose ``label`` is its ``positive`` as positive and all others as
     negative, and does not see those whose ``fold`` is its ``held_out``. It is linear in
@@ -46,7 +48,11 @@ class LogisticFamily:
     n_positive: np.ndarray
     means: np.ndarray
     scales: np.ndarray
-    penalty: np.ndarray | float
+    penalty: np.ndarray
+
+    def part(self, models: slice) -> "LogisticFamily":
+        """The family of just these models."""
+        return LogisticFamily(*(getattr(self, field.name)[models] for field in fields(self)))
 
 
 def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,16 +60,23 @@ def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations:
 
     ``rows`` should be cached. It needs the integers ``label`` and ``fold``, and dense or sparse ``features``.
     """
-    if not np.min(family.penalty) >= 0:
-        raise ValueError(f"penalties must not be negative, but one is {np.min(family.penalty)}")
-    n_models, width = len(family.positive), family.means.shape[-1]
-    means, scales = np.broadcast_to(family.means, (n_models, width)), np.broadcast_to(family.scales, (n_models, width))
-    row_shares = 1 / np.maximum(family.n_rows, 1)
+    if not family.penalty.min() >= 0:
+        raise ValueError(f"penalties must not be negative, but one is {family.penalty.min()}")
+    n_models, width = family.means.shape
+    per_scan = max(MAX_WEIGHTS_PER_SCAN // (width + 1), 1)
+    parts = (family.part(slice(first, first + per_scan)) for first in range(0, n_models, per_scan))
+    weights, intercepts = zip(*(_fit_together(rows, part, max_iterations) for part in parts))
+    return np.concatenate(weights), np.concatenate(intercepts)
+
+
+def _fit_together(rows: DataFrame, family: LogisticFamily, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
+    n_models, width = family.means.shape
+    means, scales, row_shares = family.means, family.scales, 1 / np.maximum(family.n_rows, 1)
     origin = means[0] if width <= MAX_NEWTON_WIDTH else None
     # A point is a model's weights followed by its intercept.
     start, penalties = np.zeros((2, n_models, width + 1))
     start[:, -1] = np.log((family.n_positive + 0.5) / (family.n_rows - family.n_positive + 0.5))
-    penalties[:, :-1] = np.reshape(family.penalty, (-1, 1))
+    penalties[:, :-1] = family.penalty[:, None]
 
     def in_own_units(points: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = points[:, :-1] * scales[which]

@@ -1,6 +1,7 @@
 """One-versus-rest classification: a logistic model per class, all trained in the same scans."""
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 # A variance below this share of the squared mean is the rounding error of a constant feature.
 CONSTANT = 1e-13
+# A task that scores rows holds the whole model. This many weights take 800 MB.
+MAX_WEIGHTS = 100_000_000
 
 
 @dataclass(eq=False)
@@ -72,14 +75,17 @@ def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterati
             return OneVsRestModel(decoder.classes, decoder.class_type, np.empty(0), np.empty(0))
 
         means, stddevs = _means_and_stddevs(numbered.rows, sizes.sum())
+        shape = (len(sizes), len(means))
+        if math.prod(shape) > MAX_WEIGHTS:
+            raise ValueError(f"{shape[0]} classes of {shape[1]} features need more than {MAX_WEIGHTS} weights")
         family = LogisticFamily(
             positive=np.arange(len(sizes), dtype=np.int32),
             held_out=np.full(len(sizes), NO_FOLD, dtype=np.int32),
             n_rows=np.full(len(sizes), sizes.sum()),
             n_positive=sizes,
-            means=means,
-            scales=np.divide(1.0, stddevs, out=np.zeros(len(stddevs)), where=stddevs > 0),
-            penalty=penalty,
+            means=np.broadcast_to(means, shape),
+            scales=np.broadcast_to(1 / np.where(stddevs > 0, stddevs, np.inf), shape),
+            penalty=np.full(len(sizes), penalty),
         )
         weights, intercepts = fit_logistic_family(numbered.rows.withColumn("fold", F.lit(0)), family, max_iterations)
     return OneVsRestModel(decoder.classes, decoder.class_type, weights, intercepts)

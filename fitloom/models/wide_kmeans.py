@@ -1,0 +1,85 @@
+"""K-means on sparse vectors so wide that the centres must stay a table.
+
+One-hot vectors of an identifier get wider as the data grows. Here no centre is ever held whole:
+the rows' entries are joined to the centres' coordinates, and grouped to find distances and means.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.sql import double_literal
+from fitloom.models.stored import StoredModel
+from fitloom.operators.joins import ENTRY_OVERHEAD_BYTES, lookup
+from fitloom.runtime import materialize
+
+CENTERS_SCHEMA = "feature INT, coordinates ARRAY<DOUBLE>"
+
+
+@dataclass(eq=False)
+class WideClustering(StoredModel):
+    """Adds ``cluster``, the nearest centre, and the ``sq_distance`` to it, to rows that ``key`` identifies.
+
+    ``centers`` has a row per ``feature`` with the ``coordinates`` of all centres; absent ones are zero.
+    """
+
+    key: str
+    centers: DataFrame
+    sq_lengths: list[float]
+    table_bytes: int
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def sq_distance(cluster: int) -> str:
+            own_part = f"sum(value * (value - 2 * coalesce(coordinates[{cluster}], 0)))"
+            return f"greatest({double_literal(self.sq_lengths[cluster])} + coalesce({own_part}, 0), 0)"
+
+        options = (
+            f"struct({sq_distance(cluster)} AS sq_distance, {cluster} AS cluster)"
+            for cluster in range(len(self.sq_lengths))
+        )
+        nearest = (
+            lookup(_entries(dataset, self.key), self.centers, "feature", "left", table_bytes=self.table_bytes)
+            .groupBy(self.key)
+            .agg(F.expr(f"array_min(array({', '.join(options)})) AS nearest"))
+        )
+        return dataset.join(nearest.select(self.key, "nearest.cluster", "nearest.sq_distance"), self.key)
+
+
+def fit_wide_kmeans(
+    rows: DataFrame, key: str, starts: DataFrame, k: int, max_iterations: int
+) -> tuple[WideClustering, np.ndarray, np.ndarray]:
+    """Move the ``k`` centres in ``starts`` until the cost stops falling. Also returns each cluster's size and cost."""
+    centers, last_cost = starts, math.inf
+    for _ in range(max_iterations + 1):
+        model = _clustering(key, materialize(centers), k)
+        assigned = materialize(model.transform(rows))
+        sizes, costs = np.zeros(k, dtype=int), np.zeros(k)
+        for cluster, size, cost in assigned.groupBy("cluster").agg(F.count("*"), F.sum("sq_distance")).collect():
+            sizes[cluster], costs[cluster] = size, cost
+        if costs.sum() >= last_cost:
+            break
+        centers, last_cost = _means(assigned, sizes, model.centers), costs.sum()
+    return model, sizes, costs
+
+
+def _clustering(key: str, centers: DataFrame, k: int) -> WideClustering:
+    squares = (f"coalesce(sum(pow(coordinates[{cluster}], 2)), 0)" for cluster in range(k))
+    n_features, *sq_lengths = centers.selectExpr("count(*)", *squares).first()
+    return WideClustering(key, centers, sq_lengths, table_bytes=n_features * (ENTRY_OVERHEAD_BYTES + 8 * k))
+
+
+def _means(assigned: DataFrame, sizes: np.ndarray, centers: DataFrame) -> DataFrame:
+    """The mean of each cluster's rows. A centre without rows counts as its own only row, and so stays."""
+    old = centers.select("feature", F.posexplode("coordinates").alias("cluster", "value"))
+    members = _entries(assigned, "cluster").unionByName(old.where(F.lit((sizes == 0).tolist())[F.col("cluster")]))
+    means = (f"sum(IF(cluster = {cluster}, value, 0)) / {max(size, 1)}" for cluster, size in enumerate(sizes))
+    return members.dropna().groupBy("feature").agg(F.expr(f"array({', '.join(means)}) AS coordinates"))
+
+
+def _entries(rows: DataFrame, keep: str) -> DataFrame:
+    """One row per non-zero ``feature`` and its ``value``. A vector of zeros keeps one row, with nulls."""
+    entries = F.inline_outer(F.arrays_zip("features.indices", "features.values"))
+    return rows.select(keep, entries.alias("feature", "value"))

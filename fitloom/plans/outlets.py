@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import all_finite
 from fitloom.models.encoding import fit_category_indexer, fit_one_hot_encoder, index_name
 from fitloom.models.filling import CompleteRows, RuleFiller, fit_mean_imputer, imputation_report
-from fitloom.models.kmeans import cluster_table, fit_kmeans
+from fitloom.models.kmeans import fit_kmeans, total_cost
 from fitloom.models.one_vs_rest import fit_one_vs_rest
 from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.frequencies import category_frequencies
@@ -125,9 +125,8 @@ def segments_job(
             "summary_after_repair": lambda: column_summary(repair.transform(outlet_sales).drop("row_id")),
             "category_frequencies": lambda: category_frequencies(outlet_sales, COUNTED_COLUMNS),
             "imputation": lambda: imputation_report(outlet_sales, ["item_weight"]),
-            "segments": lambda: cluster_table(outlet_sales.sparkSession, [fit]).drop("k"),
         },
-        evaluations={"examples": examples},
+        evaluations={"examples": examples, "segments": lambda segmented: total_cost(segmented, ["split", "cluster"])},
         models={"sales_segments": model},
     )
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from fitloom.operators.splitting import HashSplit
 
+SPARSE_SCHEMA = "key INT, features STRUCT<size: INT, indices: ARRAY<INT>, values: ARRAY<DOUBLE>>"
+
 
 def data_dir(scale: str = "sf0.01") -> str:
     """The folder of the test tables at one scale."""
@@ -101,5 +103,4 @@ def plan_of(df) -> str:
 def sparse_table(spark, points: np.ndarray):
     """The rows of a matrix as a table of ``key`` and sparse ``features``."""
     records = [(key, (len(row), row.nonzero()[0].tolist(), row[row != 0].tolist())) for key, row in enumerate(points)]
-    schema = "key INT, features STRUCT<size: INT, indices: ARRAY<INT>, values: ARRAY<DOUBLE>>"
-    return spark.createDataFrame(records, schema)
+    return spark.createDataFrame(records, SPARSE_SCHEMA)

@@ -59,6 +59,12 @@ def test_quasi_newton_on_sparse_rows_finds_the_same_models(spark, blobs, monkeyp
     assert found.weights == pytest.approx(expected.weights, rel=1e-2, abs=1e-5)
 
 
+def test_classes_fitted_in_parts_get_the_same_models(blobs, monkeypatch):
+    expected = fit_one_vs_rest(blobs[1], "name", penalty=0.01)
+    monkeypatch.setattr(logistic, "MAX_WEIGHTS_PER_SCAN", 8)
+    assert fit_one_vs_rest(blobs[1], "name", penalty=0.01).weights == pytest.approx(expected.weights, rel=1e-6)
+
+
 def test_a_single_class_is_always_predicted(blobs):
     model = fit_one_vs_rest(blobs[1].where("name = 'b'"), "name", penalty=0.01)
     assert rows(model.transform(blobs[1]).select("prediction").distinct()) == [("b",)]

@@ -5,10 +5,11 @@ from pyspark.ml import PipelineModel
 from fitloom.models import kmeans
 from fitloom.models.kmeans import Clustering, fit_kmeans, fit_kmeans_from_centers, fit_kmeans_from_first_rows
 from fitloom.models.pca import fit_pca, fit_sparse_pca, leading_axes
+from fitloom.models.wide_kmeans import WideClustering
 from fitloom.plans import flowers, flowers_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
 from tests.brute_force import principal_axes, sq_distances
-from tests.support import data_dir, frame, rows, sparse_table, sql_frame
+from tests.support import SPARSE_SCHEMA, assert_same_table, data_dir, frame, rows, sparse_table, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,28 @@ def test_sparse_and_dense_vectors_cluster_alike_in_any_row_order(spark):
     assert assigned.sq_distance.to_numpy() == pytest.approx(sq_distances(points, fits[1].model.centers).min(axis=1))
 
 
+@pytest.mark.usefixtures("large_table_paths")
+@pytest.mark.parametrize("n_distinct", [2, 150])
+def test_centres_kept_as_a_table_give_the_same_clusters(spark, monkeypatch, tmp_path, n_distinct):
+    chance = np.random.default_rng(3)
+    points = chance.integers(1, 99, (n_distinct, 6)) * (chance.random((n_distinct, 6)) < 0.4)
+    df = sparse_table(spark, np.resize(points, (150, 6)).astype(float))
+    (shipped,) = fit_kmeans(df, "key", [3], max_iterations=2, seed=2)
+    monkeypatch.setattr(kmeans, "MAX_SHIPPED_COORDINATES", 0)
+    (wide,) = fit_kmeans(df, "key", [3], max_iterations=2, seed=2)
+    assert wide.sizes.tolist() == shipped.sizes.tolist() and wide.costs == pytest.approx(shipped.costs)
+
+    wide.model.save(str(tmp_path / "model"))
+    stored = WideClustering.load(str(tmp_path / "model"))
+    assert_same_table(*(model.transform(df).drop("features").toArrow() for model in (stored, shipped.model)))
+
+
+def test_a_billion_features_are_clustered_without_a_dense_centre(spark):
+    records = [(key, (10**9, [0, 10**9 - 1 - key], [1.0 + 100 * (key % 2), 1.0])) for key in range(8)]
+    (fit,) = fit_kmeans(spark.createDataFrame(records, SPARSE_SCHEMA), "key", [2], max_iterations=1, seed=1)
+    assert (fit.sizes.tolist(), fit.costs.tolist()) == ([4, 4], [3.0, 3.0])
+
+
 def test_flower_clusters(published, measurements):
     tables = published("flower_kmeans_clusters")
     found, centers = tables["result"].sort_values("line_id"), np.stack(tables["centers"].sort_values("cluster").center)
@@ -138,8 +161,9 @@ def test_nearest_center_without_training_rows(spark):
 
 def test_sales_segments(spark, published, tmp_path):
     tables = published("outlet_sales_segments")
-    found, centers = tables["result"].set_index("row_id"), np.stack(tables["segments"].sort_values("cluster").center)
     model = PipelineModel.load(str(tmp_path / "models/sales_segments"))
+    found, centers = tables["result"].set_index("row_id"), model.stages[-1].centers
+    assert tables["segments"][["n_rows", "cost"]].sum().tolist() == pytest.approx([len(found), found.sq_distance.sum()])
     encoded = frame(model.transform(read_table(spark, data_dir(), "outlet_sales"))).set_index("row_id")
     assert sorted(encoded.index) == sorted(found.index)
     points = np.zeros((len(found), centers.shape[1]))
