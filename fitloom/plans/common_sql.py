@@ -55,6 +55,11 @@ def cells(table: str, columns: Iterable[str], value: str, keep: Iterable[str] =
     return "(" + each(f"SELECT {selected} FROM {table}", columns, " UNION ALL ") + ")"
 
 
+def every_column(columns: Iterable[str]) -> str:
+    """One row per ``column_name``, to keep the columns of an empty table in a result."""
+    return f"(SELECT unnest({list(columns)}) AS column_name)"
+
+
 def frequency_joins(table: str, columns: Iterable[str]) -> str:
     """Join each column to ``of_<column>``: its category's ``position`` in ``table``, commonest first, of ``size``."""
     position = "row_number() OVER (ORDER BY count(*) DESC, CAST(@ AS VARCHAR)) - 1"

@@ -1,6 +1,16 @@
 """The exactly defined flight results as DuckDB SQL over a view ``flights``."""
 
-from fitloom.plans.common_sql import bucket, cells, each, frequency_joins, integer, present, quantiles, side
+from fitloom.plans.common_sql import (
+    bucket,
+    cells,
+    each,
+    every_column,
+    frequency_joins,
+    integer,
+    present,
+    quantiles,
+    side,
+)
 from fitloom.plans.flight_models import CATEGORIES, NUMBERS
 from fitloom.plans.flight_profiles import DELAY_PERCENTS, PROFILED_COLUMNS
 from fitloom.plans.flight_records import CODE_COLUMNS, SPLIT, UNUSED_COLUMNS
@@ -42,12 +52,13 @@ WITH trimmed AS (
 SELECT
     column_name,
     CASE
-        WHEN bool_or(kind = 'other') OR bool_and(kind = 'missing') THEN 'string'
+        WHEN bool_or(kind = 'other') THEN 'string'
         WHEN bool_or(kind = 'double') THEN 'double'
         WHEN bool_or(kind = 'bigint') THEN 'bigint'
-        ELSE 'int' END AS inferred_type,
+        WHEN bool_or(kind = 'int') THEN 'int'
+        ELSE 'string' END AS inferred_type,
     {each("count(*) FILTER (kind = '@') AS n_@", ["missing", "int", "bigint", "double", "other"])}
-FROM kinds
+FROM {every_column(_TEXT)} LEFT JOIN kinds USING (column_name)
 GROUP BY column_name
 """
 
@@ -67,10 +78,11 @@ NUMERIC_PROFILE = f"""
 WITH typed AS {TYPED}, summary AS (
     SELECT
         column_name,
-        count(x) AS "count", count(*) - count(x) AS missing, count(DISTINCT x) AS "distinct",
+        count(x) AS "count", count(record_id) - count(x) AS missing, count(DISTINCT x) AS "distinct",
         avg(x) AS mean, stddev_samp(x) AS stddev, var_samp(x) AS variance,
         min(x) AS "min", {quantiles("x", [25, 50, 75])}, max(x) AS "max"
-    FROM {cells("typed", PROFILED_COLUMNS, "x", sql_type="DOUBLE")}
+    FROM {every_column(PROFILED_COLUMNS)}
+    LEFT JOIN {cells("typed", PROFILED_COLUMNS, "x", keep=["record_id"], sql_type="DOUBLE")} USING (column_name)
     GROUP BY column_name
 )
 SELECT * FROM summary UNPIVOT INCLUDE NULLS (stat_value FOR statistic IN (COLUMNS(* EXCLUDE column_name)))

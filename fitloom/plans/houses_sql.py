@@ -9,17 +9,21 @@ WHERE isfinite(price)
 QUALIFY price_rank <= 20
 """
 
+# The added row of nulls keeps the columns of an empty table. It has no house, so it is never counted.
 MEAN_IMPUTATION = """
-WITH cells AS (
-    SELECT column_name, CASE WHEN isfinite(x) THEN x END AS x
-    FROM house_sales UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (house_id, sale_date, price))))
+WITH padded AS (
+    SELECT * FROM house_sales UNION ALL BY NAME SELECT NULL AS house_id
+), cells AS (
+    SELECT house_id, column_name, CASE WHEN isfinite(x) THEN x END AS x
+    FROM padded UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (house_id, sale_date, price))))
 ), filled AS (
-    SELECT *, coalesce(x, avg(x) OVER (PARTITION BY column_name)) AS filled FROM cells
+    SELECT *, CASE WHEN house_id IS NOT NULL THEN coalesce(x, avg(x) OVER (PARTITION BY column_name)) END AS filled
+    FROM cells
 )
 SELECT
     column_name,
-    count(*) - count(x) AS missing_before,
-    count(*) - count(filled) AS missing_after,
+    count(house_id) - count(x) AS missing_before,
+    count(house_id) - count(filled) AS missing_after,
     avg(x) AS fill_value,
     stddev_samp(x) AS stddev_before,
     stddev_samp(filled) AS stddev_after

@@ -1,6 +1,6 @@
 """The exactly defined outlet results as DuckDB SQL over a view ``outlet_sales``."""
 
-from fitloom.plans.common_sql import cells, each, finite, frequency_joins, present, side
+from fitloom.plans.common_sql import cells, each, every_column, finite, frequency_joins, present, side
 from fitloom.plans.outlets import CATEGORIES, COUNTED_COLUMNS, NUMBERS, SIZE_BY_TYPE, SPLIT
 
 _SIZE_RULES = " ".join(f"WHEN '{kind}' THEN '{size}'" for kind, size in SIZE_BY_TYPE.items())
@@ -40,7 +40,7 @@ SELECT
     count(DISTINCT category) FILTER (unseen) AS unseen_categories,
     count(*) FILTER (unseen) AS unseen_rows,
     count(*) FILTER (split = 'test' AND category IS NULL) AS null_rows
-FROM marked
+FROM {every_column(CATEGORIES)} LEFT JOIN marked USING (column_name)
 GROUP BY column_name
 """
 

@@ -1,18 +1,22 @@
 """The exactly defined wine results as DuckDB SQL over a view ``wine_samples``."""
 
-from fitloom.plans.common_sql import cells, each, finite, side
+from fitloom.plans.common_sql import cells, each, every_column, finite, side
 from fitloom.plans.wine import CLASS_SPLIT, COLUMNS, MEASUREMENTS, STANDARDISED_SPLIT
 
 SAMPLES_UNCHANGED = "SELECT * FROM wine_samples"
 
 CORRELATION_MATRIX = f"""
-WITH cells AS {cells("wine_samples", COLUMNS, "x", keep=["sample_id"], sql_type="DOUBLE")}, pairs AS (
+WITH cells AS (
+    SELECT *
+    FROM {every_column(COLUMNS)}
+    LEFT JOIN {cells("wine_samples", COLUMNS, "x", keep=["sample_id"], sql_type="DOUBLE")} USING (column_name)
+), pairs AS (
     SELECT
         a.column_name AS column_a,
         b.column_name AS column_b,
         CASE WHEN isfinite(a.x) AND isfinite(b.x) THEN a.x END AS x,
         CASE WHEN isfinite(a.x) AND isfinite(b.x) THEN b.x END AS y
-    FROM cells a JOIN cells b USING (sample_id)
+    FROM cells a JOIN cells b ON a.sample_id IS NOT DISTINCT FROM b.sample_id
 )
 SELECT
     column_a,

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from fitloom.operators import joins
 from fitloom.runner import run_job
 from fitloom.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import data_dir, frame
 
 
@@ -33,6 +33,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """The tables with no rows."""
+    return write_empty_tables(data_dir("sf0.001"), tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def large_table_paths(spark, monkeypatch) -> Iterator[None]:
     """Make small inputs take the routes meant for large ones: many ranges, and no broadcast."""

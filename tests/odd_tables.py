@@ -78,3 +78,10 @@ def write_odd_tables(source: str, target: Path) -> str:
         pq.write_table(pa.Table.from_pylist(records, table.schema), target / f"{name}.parquet")
     pq.write_table(pq.read_table(f"{source}/stop_words.parquet"), target / "stop_words.parquet")
     return str(target)
+
+
+def write_empty_tables(source: str, target: Path) -> str:
+    """Copy the tables without any of their rows."""
+    for name in (*KEYS, "stop_words"):
+        pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), target / f"{name}.parquet")
+    return str(target)

@@ -92,6 +92,15 @@ SQL_OF = {
     flight_streams.stream_daily_confusion: results_sql.DAILY_CONFUSION,
     post_streams.stream_post_term_counts: results_sql.TERM_COUNTS,
 }
+ROWS_WITHOUT_INPUT = (
+    flight_baselines.late_rule_confusion,
+    flight_profiles.flight_numeric_profile,
+    flight_records.flight_type_inference,
+    houses.house_mean_imputation,
+    life_expectancy.life_expectancy_quantiles,
+    outlets.outlet_unseen_categories,
+    wine.wine_correlation_matrix,
+)
 SIZE_DEPENDENT = (
     flight_baselines.late_score_areas,
     flight_profiles.flight_numeric_profile,
@@ -112,3 +121,10 @@ def test_result_on_odd_tables(spark, odd_dir, query):
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=lambda query: query.__name__)
 def test_result_by_the_routes_for_large_tables(spark, odd_dir, query):
     assert_same_table(query(spark, odd_dir).toArrow(), run_sql(SQL_OF[query], odd_dir))
+
+
+@pytest.mark.parametrize("query", ROWS_WITHOUT_INPUT, ids=lambda query: query.__name__)
+def test_result_on_empty_tables(spark, empty_dir, query):
+    result = query(spark, empty_dir).toArrow()
+    assert result.num_rows > 0
+    assert_same_table(result, run_sql(SQL_OF[query], empty_dir))

@@ -1,22 +1,12 @@
 """Jobs that fit models still run, and store all their reports, when there is nothing or little to learn from."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import messages, spam
 from fitloom.sources.tables import read_table
-from tests.odd_tables import KEYS
 from tests.support import data_dir, rows
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in (*KEYS, "stop_words"):
-        pq.write_table(pq.read_schema(f"{data_dir()}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
