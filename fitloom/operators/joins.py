@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from fitloom.functions.sql import quoted
 from fitloom.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -14,10 +16,10 @@ ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
 
-def entry_bytes(key: str) -> Column:
-    """An aggregate that estimates the memory of a lookup table with short values and this key."""
-    per_entry = F.octet_length(F.col(key).cast("string")) + ENTRY_OVERHEAD_BYTES
-    return F.coalesce(F.sum(per_entry), F.lit(0))
+def entry_bytes(*columns: str) -> Column:
+    """An aggregate that estimates the memory of a lookup table with these columns and a few numbers."""
+    sizes = (F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)) for name in columns)
+    return F.coalesce(F.sum(sum(sizes, F.lit(ENTRY_OVERHEAD_BYTES))), F.lit(0))
 
 
 def lookup(
@@ -30,7 +32,8 @@ def lookup(
     salted so that no task receives a whole hot key.
     """
     if table_bytes is None:
-        table_bytes = table.agg(entry_bytes(key)).first()[0]
+        of_any_length = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+        table_bytes = table.agg(entry_bytes(*of_any_length)).first()[0]
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
 

@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, to record that a step which writes several files has finished."""
     file_system, location = _resolve(spark, path)
