@@ -129,12 +129,25 @@ class JaccardJoin:
         return gathered.agg(F.sort_array(F.collect_list(ranked)).alias("shared")).where(self._front_length > 0)
 
     def _cheapest_boundary(self) -> int:
-        """Weigh the subsets against the list scans that they would spare, in bands of size a quarter octave wide."""
-        length = self._front_length.cast("double")
+        """Weigh the subsets against the list scans that they would spare, in bands of size a quarter octave wide.
+
+        A subset's list is shorter than a shingle's by the chance that two sets which agree on one shingle also agree on
+        the next. That is measured at the end of the fronts. Near copies nearly always do, so subsets gain them nothing.
+        """
+        length = self._front_length
         list_lengths = F.transform(self._front(), lambda shingle: F.pow(2, F.shiftright(shingle, RARITY_SHIFT)))
-        by_lists = F.aggregate(list_lengths, ENTRY_COST * length, lambda total, more: total + more)
-        by_subsets = ENTRY_COST * length * (length + 1) / 2
-        bands = self._ordered.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum(by_subsets - by_lists))
+        scanned = F.aggregate(list_lengths, F.lit(0.0), lambda total, more: total + more)
+        band, subsets_per_shingle = F.floor(4 * F.log2("size")).alias("band"), (length + 1) / 2
+        last, following = F.get("shared", length - 1).alias("last"), F.get("shared", length)
+        by_subset = self._ordered.groupBy(band, last, following).agg(
+            F.count("*").alias("n_sets"),
+            F.max("size").alias("size"),
+            F.sum(ENTRY_COST * (subsets_per_shingle - 1) * length - scanned).alias("extra_cost"),
+            F.sum(subsets_per_shingle * scanned).alias("unshortened"),
+        )
+        extra_cost = F.expr("sum(extra_cost) + sum(n_sets * unshortened) / sum(n_sets) AS extra_cost")
+        by_shingle = by_subset.groupBy("band", "last").agg(F.max("size").alias("size"), extra_cost)
+        bands = by_shingle.groupBy("band").agg(F.max("size"), F.sum("extra_cost"))
         _, sizes, extra_costs = zip((None, 0, 0.0), *sorted(bands.collect()))
         return min(zip(accumulate(extra_costs), sizes))[1]
 
