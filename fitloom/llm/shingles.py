@@ -7,8 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from fitloom.llm.text_arrays import WHITE_SPACE, Words, byte_slices, distinct, mix, run_starts, text_udf, window_hashes
 from fitloom.operators.batches import ship_with_tasks
@@ -72,10 +71,17 @@ def unshared_shingles(docs: DataFrame, n_words: int, share: float, n_shingles: i
         if n_held:
             yield _packed(block, tags, n_buckets)
 
-    dealt = docs.select("text").mapInArrow(deal, "bucket INT, hashes BINARY, owners BINARY")
-    buckets = dealt.repartition(n_buckets, "bucket").groupBy("bucket")
-    counts = buckets.applyInArrow(_count_unshared, "tag BIGINT, n_unshared BIGINT")
-    return counts.groupBy("tag").agg(F.sum("n_unshared").alias("n_unshared"))
+    def count(bucket: pa.Table) -> pa.Table:
+        _, owners = _merge_owners(_unpacked(bucket, "hashes", np.uint32), _unpacked(bucket, "owners", np.int64))
+        tags, counts = np.unique(owners[owners > 0], return_counts=True)
+        return pa.table(_rows_by_bucket(tags % n_buckets, tags=tags, counts=counts.astype(np.uint32)))
+
+    def per_bucket(dealt: DataFrame) -> GroupedData:
+        return dealt.repartition(n_buckets, "bucket").groupBy("bucket")
+
+    by_shingle = docs.select("text").mapInArrow(deal, "bucket INT, hashes BINARY, owners BINARY")
+    by_set = per_bucket(by_shingle).applyInArrow(count, "bucket INT, tags BINARY, counts BINARY")
+    return per_bucket(by_set).applyInArrow(_sum_counts, "tag BIGINT, n_unshared BIGINT")
 
 
 def _tag(shingles: np.ndarray) -> int:
@@ -92,23 +98,32 @@ def _merge_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _packed(block: list[np.ndarray], tags: list[int], n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket. A set's shingles stay side by side, so that their repeated owner compresses away."""
+    """A block's different shingles. Those of a set stay side by side, so that their repeated owner compresses away."""
     hashes, owners = np.concatenate(block), np.repeat(tags, list(map(len, block)))
     places, merged = _merge_owners(hashes, owners)
     owners[places] = merged
-    buckets = (hashes[places] >> 40).view(np.int64) % n_buckets
-    buckets, places = np.divmod(np.sort(buckets * len(hashes) + places), len(hashes))
-    firsts = run_starts(buckets)
-    columns = {"hashes": (hashes[places] >> 8).astype(np.uint32), "owners": owners[places]}
-    cut = {name: [piece.tobytes() for piece in np.split(values, firsts[1:])] for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[firsts].astype(np.int32), **cut})
-
-
-def _count_unshared(bucket: pa.Table) -> pa.Table:
-    hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint32)
-    _, owners = _merge_owners(hashes, np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64))
-    tags, counts = np.unique(owners[owners > 0], return_counts=True)
-    return pa.table({"tag": tags, "n_unshared": counts})
+    places.sort()
+    buckets, shortened = (hashes[places] >> 40) % n_buckets, (hashes[places] >> 8).astype(np.uint32)
+    return _rows_by_bucket(buckets, hashes=shortened, owners=owners[places])
+
+
+def _rows_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the bytes of its part of each column."""
+    order = buckets.argsort(kind="stable")
+    firsts = run_starts(buckets[order])
+    parts = [order[first:end] for first, end in pairwise([*firsts, len(order)])]
+    cut = {name: pa.array([values[part].tobytes() for part in parts], pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **cut})
+
+
+def _unpacked(bucket: pa.Table, column: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket[column].to_pylist()), dtype)
+
+
+def _sum_counts(bucket: pa.Table) -> pa.Table:
+    tags, places = np.unique(_unpacked(bucket, "tags", np.int64), return_inverse=True)
+    sums = np.bincount(places, _unpacked(bucket, "counts", np.uint32))
+    return pa.table({"tag": tags, "n_unshared": sums.astype(np.int64)})
 
 
 ship_with_tasks(__name__)
