@@ -41,6 +41,8 @@ N_STATISTICS = len(CHARACTER_KINDS) + 9
 MIN_SPREAD = 0.05
 N_FOLDS = 5
 CALIBRATION_DIGITS = 2
+# The equations that a task passes on take megabytes, so it should have read more than that.
+ROWS_PER_TASK = 20_000
 
 
 def text_statistics(text: bytes) -> list[float]:
@@ -121,7 +123,9 @@ def fit_quality_model(
             F.pmod(F.xxhash64("text"), N_FOLDS).alias("fold"),
         )
     )
-    spreads = rows.agg(*(F.stddev_pop(F.col("statistics")[i]) for i in range(N_STATISTICS))).first()
+    deviations = (F.stddev_pop(F.col("statistics")[i]) for i in range(N_STATISTICS))
+    n_rows, *spreads = rows.agg(F.count("*"), *deviations).first()
+    rows = rows.coalesce(1 + n_rows // ROWS_PER_TASK)
     scales = bandwidth * np.array([max(spread or 0.0, MIN_SPREAD) for spread in spreads])
     random = np.random.default_rng(seed)
     frequencies = random.standard_normal((N_STATISTICS, n_features)) / scales[:, None]
