@@ -105,15 +105,15 @@ class HashSet:
 
 
 class Words:
-    """The words of several texts, with A-Z in lower case.
+    """The words of several texts, with A-Z in lower case unless ``keep_case``.
 
     ``data`` holds all the texts with a space for each separator, and text ``t`` begins there at ``origins[t]``.
     Its words are those from ``bounds[t]`` up to ``bounds[t + 1]``, and word ``w`` is ``data[starts[w]:ends[w]]``.
     """
 
-    def __init__(self, texts: Sequence[bytes], separators: bytes):
-        folded = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
-        self.data = b" ".join([b"", *texts, b" " * 8]).translate(folded)
+    def __init__(self, texts: Sequence[bytes], separators: bytes, keep_case: bool = False):
+        spacing = bytes.maketrans(separators, b" " * len(separators))
+        self.data = b" ".join([b"", *texts, b" " * 8]).translate(spacing if keep_case else spacing.lower())
         in_word = np.frombuffer(self.data, np.uint8) != SPACE
         edges = (in_word[1:] != in_word[:-1]).nonzero()[0] + 1
         self.starts, self.ends = edges[::2], edges[1::2]

@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.addressable_codes import Level, encode, take
 from fitloom.llm.documents import row_key
-from fitloom.llm.text_arrays import byte_slices, offsets_of, run_starts
-from fitloom.llm.tokenizing import ID_BYTES, TextEncoder, read_tokenizer
+from fitloom.llm.text_arrays import ROW_BYTES, byte_slices, offsets_of, run_starts
+from fitloom.llm.tokenizing import TextEncoder, read_tokenizer
 from fitloom.operators.batches import ship_with_tasks
 from fitloom.operators.ordering import running_totals
-from fitloom.runtime import materialize, partition_count
+from fitloom.runtime import materialize
 from fitloom.sources.tables import exists, qualified, read_table, table_path
 
 MAGIC = b"TOKDAC01"
 END_ID = 2
+ID_BYTES = 4
+# A task gets this much text, so that what it learns of the words is used many times.
+BYTES_PER_TASK = 256 * 2**20
 TOKENS_PER_FILE = 2**23
 TOKENS_PER_BATCH = 2**16
 TOKENS_PER_LOOKUP = 2**20
@@ -126,7 +129,7 @@ def write_tokens(
         for batch in batches:
             for rows, (texts,) in byte_slices(batch["text"]):
                 for doc_id, encoded in zip(batch["doc_id"][rows].to_pylist(), encoder(texts), strict=True):
-                    ids += encoded + ending
+                    ids += encoded.tobytes() + ending
                     doc_ids.append(doc_id)
                     offsets.append(len(ids) // ID_BYTES)
                     if offsets[-1] >= tokens_per_file:
@@ -145,7 +148,8 @@ def write_tokens(
 
     # The source partition separates even equal rows, so that a crowd of them is divided among ranges.
     keyed = docs.select(row_key(), F.spark_partition_id().alias("origin"), "text")
-    n_ranges = max(partition_count(keyed), spark.sparkContext.defaultParallelism)
+    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    n_ranges = max(1 + n_bytes // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     ordered = keyed.repartitionByRange(n_ranges, "key", "origin").sortWithinPartitions("key")
     files = materialize(ordered.select("key.doc_id", "text").mapInArrow(write_range, FILES_SCHEMA))
     totals = running_totals(files, ["n_tokens"], ["range", "number"])

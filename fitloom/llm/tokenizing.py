@@ -1,7 +1,7 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import os
-from array import array
+import re
 from collections.abc import Sequence
 from itertools import batched, pairwise
 from pathlib import Path
@@ -9,17 +9,20 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from fitloom.llm.text_arrays import WHITE_SPACE
+from fitloom.llm.text_arrays import SPACE, WHITE_SPACE, Words, offsets_of
 from fitloom.operators.batches import ship_with_tasks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ID_BYTES = 4
 
-# The words that a task remembers, in about 100 MB.
-MAX_KNOWN_WORDS = 650_000
+# A task remembers words in this many slots, 64 MB in all, and up to this many of their ids, 32 MB.
+SLOT_BITS = 22
+MAX_KNOWN_IDS = 2**23
+SLOT = np.dtype([("hash", "u8"), ("first", "i4"), ("count", "i4")])
+
 WORDS_PER_CALL = 256
 DIVIDER = b"~"
-PROBE_WORDS = ("It's", "A", "café,", "12", "34", "--", "?", "\u0301x", "'s", "new", "york", "~")
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+PROBE_WORDS = ("It's", "A", "café,", "12", "34", "--", "?", "\u0301x", "'s", "new", "york.", "e.g.,", "so,", "~")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -28,45 +31,79 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts, without special tokens, padding or truncation, as little-endian unsigned 32-bit ids.
+    """Encodes whole texts, without special tokens, padding or truncation, as unsigned 32-bit ids.
 
-    If the tokenizer drops white space and no token crosses it, a text's ids are those of its words in turn. Each
-    different word is then encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    If no token crosses white space, or joins a letter to a full stop or comma, a text's ids are those of its words in
+    turn. Each different word is then encoded once and remembered under its hash, which is several times faster. A probe
+    tells whether a tokenizer ``goes_by_words``; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._slots, self._known_ids, self._n_known = np.zeros(2**SLOT_BITS, SLOT), np.empty(MAX_KNOWN_IDS, "<u4"), 0
         self._divider = self._encode(DIVIDER)
-        words = [word.encode() for word in PROBE_WORDS]
-        spaced = (gap.join([b"", *words, b"", b""]) for gap in (bytes([space]) for space in WHITE_SPACE))
-        one_by_one = b"".join(map(self._encode, words))
-        self.goes_by_words = len(self._divider) == ID_BYTES and all(self._encode(text) == one_by_one for text in spaced)
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        probes = [bytes([space]).join([b"", *map(str.encode, PROBE_WORDS), b"", b""]) for space in WHITE_SPACE]
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.goes_by_words = (
+            len(self._divider) == 1
+            and not re.search(r"[\s.,]", added)
+            and all(map(np.array_equal, self._by_words(probes), map(self._encode, probes)))
+        )
+
+    def __call__(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        if not self.goes_by_words:
-            return list(map(self._encode, texts))
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self._known), WORDS_PER_CALL):
-            self._known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+        return self._by_words(texts) if self.goes_by_words else list(map(self._encode, texts))
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode many words in one call with a divider between them, or one by one if a word holds the divider too."""
+    def _encode(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _by_words(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        if self._n_known > MAX_KNOWN_IDS:
+            self._slots[:], self._n_known = 0, 0
+        words = Words(_with_stops_apart(texts), WHITE_SPACE, keep_case=True)
+        hashes = words.hashes()
+        places = (hashes >> (64 - SLOT_BITS)).view(np.int64)
+        found = self._slots.take(places)
+        if len(unknown := (found["hash"] != hashes).nonzero()[0]):
+            _, examples, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+            new = unknown[examples]
+            spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+            learned = self._learn(hashes[new], [words.data[start:end] for start, end in spans])
+            self._slots[places[new]], found[unknown] = learned, learned.take(which)
+        offsets = offsets_of(found["count"])
+        ids = self._known_ids.take((found["first"] - offsets[:-1]).repeat(found["count"]) + np.arange(offsets[-1]))
+        return [ids[first:end] for first, end in pairwise(offsets[words.bounds].tolist())]
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Append the words' ids to the known ones, and return a slot for each."""
+        ids, counts = map(np.concatenate, zip(*map(self._encode_words, batched(words, WORDS_PER_CALL))))
+        first, self._n_known = self._n_known, self._n_known + len(ids)
+        if self._n_known > len(self._known_ids):
+            self._known_ids.resize(self._n_known, refcheck=False)
+        self._known_ids[first : self._n_known] = ids
+        return np.rec.fromarrays([hashes, first + offsets_of(counts)[:-1], counts], SLOT)
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, Sequence[int]]:
+        """The words' ids and how many each has. One call serves them all, unless a word holds the divider itself."""
         ids = self._encode((b" %b " % DIVIDER).join(words))
-        dividers = ID_BYTES * (np.frombuffer(ids, "<u4") == np.frombuffer(self._divider, "<u4")).nonzero()[0]
-        if len(dividers) != len(words) - 1:
-            return list(map(self._encode, words))
-        return [ids[after + ID_BYTES : before] for after, before in pairwise([-ID_BYTES, *dividers.tolist(), len(ids)])]
+        dividers = (ids == self._divider).nonzero()[0]
+        if len(dividers) == len(words) - 1:
+            return np.delete(ids, dividers), np.diff(dividers, prepend=-1, append=len(ids)) - 1
+        one_by_one = list(map(self._encode, words))
+        return np.concatenate(one_by_one), list(map(len, one_by_one))
+
+
+def _with_stops_apart(texts: Sequence[bytes]) -> list[bytes]:
+    """Put a space between a letter and a full stop or comma, so that a word is not learned anew with each of them."""
+    data = np.frombuffer(b"\xff".join(texts), np.uint8)
+    stops = ((data[1:] == ord(".")) | (data[1:] == ord(","))).nonzero()[0] + 1
+    stops = stops[IS_LETTER[data[stops - 1]]]
+    spaced, origins = np.insert(data, stops, SPACE).tobytes(), offsets_of([len(text) + 1 for text in texts])
+    return [spaced[first : end - 1] for first, end in pairwise((origins + stops.searchsorted(origins)).tolist())]
 
 
 ship_with_tasks(__name__)

@@ -14,7 +14,7 @@ from fitloom.llm.tokenizing import TextEncoder, read_tokenizer
 from tests.llm.support import DOCUMENTS, documents, prose
 from tests.support import data_dir, rows, run_sql
 
-PIECES = ("It's", *"'s \n\x0b\x1c\xa0e\u0301", "ΟΔΟΣ", "~", "12", "😀", "<|endoftext|>", "İ")
+PIECES = ("It's", *".,'s \n\x0b\x1c\xa0e\u0301", "ΟΔΟΣ", "~", "12", "😀", "<|endoftext|>", "İ")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -45,7 +45,10 @@ def test_small_numbers_take_few_bits():
 
 
 @pytest.mark.parametrize(("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_whole_texts(name, by_words):
+@pytest.mark.parametrize("slot_bits", [4, 22])
+def test_the_encoder_gives_the_ids_of_whole_texts(monkeypatch, name, by_words, slot_bits):
+    monkeypatch.setattr("fitloom.llm.tokenizing.SLOT_BITS", slot_bits)
+    monkeypatch.setattr("fitloom.llm.tokenizing.MAX_KNOWN_IDS", 2**slot_bits)
     rng = random.Random(14)
     encoder = TextEncoder(read_tokenizer(tokenizer_file(name)))
     assert encoder.goes_by_words == by_words
