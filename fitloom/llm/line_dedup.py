@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import text_literal
-from fitloom.llm.documents import id_range_ends, row_key, unwrap, wrap
+from fitloom.llm.documents import row_key, unwrap, wrap
 from fitloom.llm.text_arrays import WHITE_SPACE, text_udf
 from fitloom.operators.joins import lookup
 from fitloom.runtime import materialize, new_work_dir, small_table
 from fitloom.sources.tables import exists
 
 MIN_CHARS = 10
+LINES_PER_BUCKET = 5_000_000
 MANIFEST_SCHEMA = "n_buckets INT, runs_per_level INT, runs ARRAY<STRUCT<level: INT, name: STRING>>"
 
 
@@ -63,7 +64,7 @@ class LineIndex:
 
     def add(self, lines: DataFrame) -> tuple["LineIndex", DataFrame]:
         """Take in a batch of ``hashed_lines``. Return the grown index and the lines that others held first."""
-        fresh = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"))
+        fresh = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id")).repartition(self.n_buckets, "line")
         for run in self.runs:
             fresh = fresh.join(self._read(run).hint("merge"), "line", "left_anti")
         own = self._write(fresh, level=0)
@@ -85,7 +86,9 @@ class LineIndex:
 
     def _write(self, lines: DataFrame, level: int) -> Run:
         run = Run(level, f"run-{level}-{uuid.uuid4().hex}")
-        writer = lines.repartition(self.n_buckets, "line").write.bucketBy(self.n_buckets, "line").sortBy("line")
+        # A task per bucket, and so one sorted file, also when the rows come from the buckets of several runs.
+        by_bucket = lines.repartitionById(self.n_buckets, F.pmod(F.hash("line"), self.n_buckets))
+        writer = by_bucket.write.bucketBy(self.n_buckets, "line").sortBy("line")
         with self._table_name() as table:
             writer.saveAsTable(table, "parquet", path=f"{self.folder}/{run.name}")
         return run
@@ -149,11 +152,14 @@ def drop_repeated_lines(docs: DataFrame, *, min_chars: int = MIN_CHARS, n_batche
     same id count as one document, and a row without an id neither loses nor claims lines. An empty table stays empty.
     Earlier columns with the names of the results are replaced.
     """
-    lines = hashed_lines(docs, min_chars)
-    index = LineIndex.open(docs.sparkSession, new_work_dir(docs.sparkSession, "line-index"))
+    spark, lines = docs.sparkSession, hashed_lines(docs, min_chars)
+    shares = [number / n_batches for number in range(n_batches)]
+    n_lines, first_ids = lines.agg(F.count("*"), F.percentile_approx("doc_id", shares, accuracy=100)).first()
+    n_buckets = max(spark.sparkContext.defaultParallelism, n_lines // LINES_PER_BUCKET)
+    index = LineIndex.open(spark, new_work_dir(spark, "line-index"), n_buckets=n_buckets)
     repeated = lines.limit(0)
-    for after, last in pairwise([None, *id_range_ends(lines, n_batches)]):
-        later = lines if after is None else lines.where(F.col("doc_id") > after)
-        index, seen_before = index.add(later.where(F.col("doc_id") <= last))
+    for first, following in pairwise([None, *first_ids[1:], None] if n_lines else []):
+        batch = lines if first is None else lines.where(F.col("doc_id") >= first)
+        index, seen_before = index.add(batch if following is None else batch.where(F.col("doc_id") < following))
         repeated = repeated.unionByName(seen_before)
     return without_lines(docs, repeated)

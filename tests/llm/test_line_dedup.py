@@ -45,7 +45,8 @@ def test_an_index_carries_on_between_runs_and_compacts_full_levels(spark, tmp_pa
         levels.append([run.level for run in index.runs])
     assert cleaned == brute_force(texts)
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
-    for path in (tmp_path / index.runs[0].name).glob("*.parquet"):
+    first_bucket, second_bucket = (tmp_path / index.runs[0].name).glob("*.parquet")
+    for path in (first_bucket, second_bucket):
         assert (hashes := pq.read_table(path)["line"].to_pylist()) == sorted(set(hashes))
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
