@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,7 @@ from fitloom.operators.batches import ship_with_tasks
 # Texts are handled in runs of about this size. That bounds a task's memory and keeps its arrays in the CPU's cache.
 SLICE_BYTES = 2**19
 ROW_BYTES = 64
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -26,6 +27,14 @@ GOLDEN_GAMMA, FIRST_MIXER, SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 LOW_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Its default suits short rows. Documents fill such batches with tens of megabytes, held twice on either side.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+
 def byte_slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[list[bytes]]]]:
     """Cut text columns into runs of whole rows, and give each run's place and each column's UTF-8 texts in it."""
     encoded = [column.cast(pa.large_binary()).fill_null(b"") for column in columns]
@@ -40,6 +49,7 @@ def text_udf(function: Callable[..., Sequence], returns: str) -> Callable[..., C
 
     It is declared non-deterministic only so that Spark does not run it a second time for a filter on its result.
     """
+    bound_arrow_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

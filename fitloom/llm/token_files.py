@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.addressable_codes import Level, encode, take
 from fitloom.llm.documents import row_key
-from fitloom.llm.text_arrays import ROW_BYTES, byte_slices, offsets_of, run_starts
+from fitloom.llm.text_arrays import ROW_BYTES, bound_arrow_batches, byte_slices, offsets_of, run_starts
 from fitloom.llm.tokenizing import TextEncoder, read_tokenizer
 from fitloom.operators.batches import ship_with_tasks
 from fitloom.operators.ordering import running_totals
@@ -36,7 +36,7 @@ END_ID = 2
 ID_BYTES = 4
 # A task gets this much text, so that what it learns of the words is used many times.
 BYTES_PER_TASK = 256 * 2**20
-TOKENS_PER_FILE = 2**23
+TOKENS_PER_FILE = 2**22
 TOKENS_PER_BATCH = 2**16
 TOKENS_PER_LOOKUP = 2**20
 FILES_PER_TASK = 4
@@ -117,6 +117,7 @@ def write_tokens(
     spark = docs.sparkSession
     if exists(spark, table_path(folder, "index")):
         raise FileExistsError(f"{folder} already holds token files")
+    bound_arrow_batches(spark)
     root, definition = qualified(spark, folder), read_tokenizer(tokenizer_file)
     ending = end_id.to_bytes(ID_BYTES, "little")
 

@@ -14,9 +14,9 @@ from fitloom.operators.batches import ship_with_tasks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# A task remembers words in this many slots, 64 MB in all, and up to this many of their ids, 32 MB.
-SLOT_BITS = 22
-MAX_KNOWN_IDS = 2**23
+# A task remembers words in this many slots, 32 MB in all, and up to this many of their ids, 24 MB.
+SLOT_BITS = 21
+MAX_KNOWN_IDS = 6 * 2**20
 SLOT = np.dtype([("hash", "u8"), ("first", "i4"), ("count", "i4")])
 
 WORDS_PER_CALL = 256
