@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from fitloom.plans import (
+    any_table,
     churn,
     embeddings,
     flight_baselines,
@@ -28,9 +29,11 @@ from fitloom.streaming import spam as spam_streams
 # Jobs with side outputs. Their parameters are named after the tables they read; keyword-only ones are settings.
 JOBS: dict[str, Callable] = {
     "churn_classifier_comparison": churn.classifier_comparison_job,
+    "churn_forest_tuning": churn.forest_tuning_job,
     "churn_logistic_model": churn.logistic_model_job,
     "churn_split_profile": churn.split_profile_job,
     "churn_tree_models": churn.tree_models_job,
+    "delimited_file_profile": any_table.file_profile_job,
     "flight_delay_minutes_classifier": flight_models.delay_minutes_job,
     "flight_delay_residuals": flight_models.delay_residuals_job,
     "flight_label_overlap": flight_records.label_overlap_job,
@@ -67,6 +70,7 @@ JOBS: dict[str, Callable] = {
     "stream_flight_profile": flight_streams.carrier_profile_job,
     "stream_post_term_counts": post_streams.term_counts_job,
     "stream_spam_scoring": spam_streams.spam_scoring_job,
+    "tabular_classifier_scoring": any_table.classifier_scoring_job,
     "wine_elastic_net": wine.elastic_net_job,
     "wine_elastic_net_summary": wine.elastic_net_summary_job,
     "wine_file_read": wine.file_round_trip_job,
@@ -77,7 +81,7 @@ JOBS: dict[str, Callable] = {
     "wine_saved_model_scoring": wine.saved_model_scoring_job,
 }
 
-# Jobs whose only output is one table. They take the session and the folder of Parquet tables.
+# Jobs whose only output is one table. They take the session and what ``read_table`` takes as a folder.
 SINGLE_TABLE_JOBS: tuple[Callable, ...] = (
     embeddings.embedding_dimension_stats,
     embeddings.embedding_slice_centered,
@@ -107,6 +111,7 @@ SINGLE_TABLE_JOBS: tuple[Callable, ...] = (
     life_expectancy.life_expectancy_by_region,
     messages.sms_hashed_tfidf,
     messages.sms_lemma_features,
+    messages.sms_prose_lemmas,
     messages.sms_sentence_tokens,
     messages.sms_tfidf_weights,
     messages.sms_whitespace_tokens,

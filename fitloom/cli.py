@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fitloom.catalog import CATALOG
-from fitloom.plans.input_checks import profile_job
+from fitloom.plans.any_table import classify_job, profile_job
 from fitloom.runner import UsageError, job_settings, run_job
 from fitloom.session import build_session
+from fitloom.sources.delimited import read_with_inferred_types
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.tables import write_table
 
@@ -49,9 +50,24 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("path", metavar="PATH", help="a text file or a folder of them")
     ingest.set_defaults(command=_ingest)
 
-    profile = commands.add_parser("profile", parents=[output], help="summarise any Parquet table")
-    profile.add_argument("path", metavar="PATH", help="a Parquet file or a folder of them")
+    names = {"nargs": "+", "default": [], "metavar": "COLUMN"}
+    any_table = argparse.ArgumentParser(add_help=False, parents=[output])
+    any_table.add_argument("path", metavar="PATH", help="a file or a folder of them; Parquet unless --delimiter is set")
+    any_table.add_argument("--delimiter", help="read delimited text, with empty and NA fields as missing")
+    any_table.add_argument("--columns", **names, help="the names of the fields, if the text has no header")
+    any_table.add_argument("--unquoted", action="store_true", help="take quotes in the text as ordinary characters")
+
+    profile = commands.add_parser("profile", parents=[any_table], help="summarise any table")
+    profile.add_argument("--categories", **names, help="also count the values of these columns")
     profile.set_defaults(command=_profile)
+
+    classify = commands.add_parser("classify", parents=[any_table], help="fit and test a classifier on any table")
+    classify.add_argument("--key", required=True, help="a column that identifies the rows")
+    classify.add_argument("--label", required=True, help="the column to predict")
+    classify.add_argument("--numeric", **names, help="features that are numbers")
+    classify.add_argument("--categorical", **names, help="features that are categories")
+    classify.add_argument("--solver", choices=["newton", "lbfgs"], default="newton", help="lbfgs for many categories")
+    classify.set_defaults(command=_classify)
     return parser
 
 
@@ -79,9 +95,22 @@ def _ingest(options: argparse.Namespace) -> None:
     _announce({options.table: write_table(table, options.output, options.table)}, options.show)
 
 
+def _any_table(options: argparse.Namespace) -> DataFrame:
+    spark = build_session()
+    if options.delimiter is None:
+        return spark.read.parquet(options.path)
+    layout = {"separator": options.delimiter, "names": options.columns, "is_quoted": not options.unquoted}
+    return read_with_inferred_types(spark, options.path, **layout)
+
+
 def _profile(options: argparse.Namespace) -> None:
-    table = build_session("fitloom profile").read.parquet(options.path)
-    _announce(profile_job(table).publish(options.output), options.show)
+    _announce(profile_job(_any_table(options), options.categories).publish(options.output), options.show)
+
+
+def _classify(options: argparse.Namespace) -> None:
+    features = {"numeric": options.numeric, "categorical": options.categorical, "solver": options.solver}
+    result = classify_job(_any_table(options), options.key, options.label, options.output, **features)
+    _announce(result.publish(options.output), options.show)
 
 
 def _announce(stored: Mapping[str, DataFrame], n_rows: int) -> None:

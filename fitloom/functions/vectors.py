@@ -6,8 +6,11 @@ A dense vector is an ``ARRAY<DOUBLE>``. A sparse one is a struct of ``size``, as
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fitloom.functions.sql import double_literal, quoted
 
@@ -27,6 +30,14 @@ def from_ml_sparse(vector: str) -> Column:
     return F.struct(*(F.unwrap_udt(vector)[field].alias(field) for field in ("size", "indices", "values")))
 
 
+def to_ml_vector(df: DataFrame, vector: str) -> Column:
+    """A dense or sparse vector column as MLlib's. Only Spark's JSON reader can make a sparse one."""
+    if isinstance(df.schema[vector].dataType, ArrayType):
+        return array_to_vector(F.col(vector))
+    stored_form = F.struct(F.lit(0).alias("type"), f"{vector}.*").alias("vector")
+    return F.from_json(F.to_json(F.struct(stored_form)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def euclidean_length(columns: Iterable[str]) -> Column:
     """The length of the vector that the numeric columns form."""
     values = [f"CAST({quoted(name)} AS DOUBLE)" for name in columns]

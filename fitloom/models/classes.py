@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql import array_literal
 from fitloom.models.stored import StoredModel
-from fitloom.runtime import cached, divide, materialize, small_table, task_count
+from fitloom.runtime import cached, divide, materialize, small_table
 
 # A model holds parameters for every class, so a label with more is an identifier, not a class.
 MAX_CLASSES = 10_000
@@ -45,14 +45,7 @@ def per_class(summary: DataFrame, label: str) -> list[Row]:
 
 
 @contextmanager
-def numbered_rows(
-    train: DataFrame,
-    label: str,
-    rows_per_launch: int,
-    *,
-    classes: Sequence | None = None,
-    order_by: str | None = None,
-) -> Iterator[NumberedRows]:
+def numbered_rows(train: DataFrame, label: str, *, classes: Sequence | None = None, **layout) -> Iterator[NumberedRows]:
     """Prepare labelled rows for an iterative fit, as ``training_rows`` does, for the length of the block.
 
     ``classes`` defaults to the labels that occur. Rows with a null or any other label are left out.
@@ -62,6 +55,5 @@ def numbered_rows(
     decoder = ClassDecoder(list(classes or size_of), train.schema[label].dataType.simpleString())
     numbers = small_table(train.sparkSession, enumerate(decoder.classes), f"_number INT, _class {decoder.class_type}")
     numbered = stored.join(F.broadcast(numbers), F.col(label) == F.col("_class")).drop(label, "_class")
-    tasks = task_count(sum(size_of.values()), rows_per_launch)
-    with cached(divide(numbered.withColumnRenamed("_number", "label"), tasks, order_by)) as rows:
+    with cached(divide(numbered.withColumnRenamed("_number", "label"), sum(size_of.values()), **layout)) as rows:
         yield NumberedRows(rows, [size_of.get(value, 0) for value in decoder.classes], decoder)

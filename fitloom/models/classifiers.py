@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import exceeds
 from fitloom.models.classes import NumberedRows, numbered_rows
+from fitloom.models.filling import CompleteRows
 from fitloom.models.stored import StoredModel
 from fitloom.operators.batches import FAN_IN
-from fitloom.runtime import MAX_ROWS_PER_TASK, MEDIUM_PASS, concurrently
+from fitloom.runtime import MAX_ROWS_PER_TASK, concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -73,11 +74,11 @@ class TrainingSet:
         sizes = self.numbered.class_sizes
         return sizes + [0] * (2 - len(sizes))
 
-    def fit(self, classifier: Estimator) -> PipelineModel:
-        """Fit a classifier. The model reads the original feature columns and predicts original labels."""
-        assembler = VectorAssembler(inputCols=self.features, outputCol="features")
+    def fit(self, classifier: Estimator, assembler: Transformer | None = None) -> PipelineModel:
+        """Fit a classifier. The model reads the feature columns, skips incomplete rows and predicts the labels."""
+        assembler = assembler or VectorAssembler(inputCols=self.features, outputCol="features")
         model = fit_classifier(classifier, assembler.transform(self.numbered.rows), self.class_sizes)
-        return PipelineModel([assembler, model, self.numbered.decoder])
+        return PipelineModel([CompleteRows(self.features), assembler, model, self.numbered.decoder])
 
     def fit_all(self, classifiers: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
         """Fit several classifiers at the same time."""
@@ -99,17 +100,18 @@ def training_set(
     classes: Sequence | None = None,
     order_by: str | None = None,
     weight: str | None = None,
-    rows_per_launch: int = MEDIUM_PASS,
+    **layout,
 ) -> Iterator[TrainingSet]:
     """Prepare ``train`` for fitting, for the length of the block.
 
     ``classes`` defaults to the labels that occur. Give a unique key as ``order_by`` for learners
-    that depend on row order, such as trees and networks, to make them repeatable.
+    that depend on row order, such as trees and networks, to make them repeatable. ``layout`` holds
+    the other keywords of ``divide``.
     """
     if label in features:
         raise ValueError(f"the label {label!r} must not be a feature")
     used = train.select(*(name for name in (order_by, weight) if name), *features, label)
-    with numbered_rows(used, label, rows_per_launch, classes=classes, order_by=order_by) as numbered:
+    with numbered_rows(used, label, classes=classes, order_by=order_by, **layout) as numbered:
         yield TrainingSet(numbered, list(features))
 
 

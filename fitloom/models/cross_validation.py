@@ -1,47 +1,82 @@
-"""Tuning any MLlib estimator or pipeline on repeatable folds.
+"""Tuning any chain of feature and model stages on repeatable folds."""
 
-This fits one model per setting and fold. ``linear`` and ``tuning`` have far cheaper searches for
-ridge regression and for logistic models on hashed text.
-"""
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.evaluation import Evaluator
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.models.scoring import score_side_by_side
+from fitloom.runtime import CONCURRENT_FITS, concurrently, materialize, training_rows
+
+Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A ``setting``, named by its choices, with the rows scored in each non-empty fold and their score or ``None``."""
+
+    setting: tuple
+    folds: dict[int, tuple[int, float | None]]
+
+    @property
+    def mean_score(self) -> float | None:
+        """The mean over the folds that have a score."""
+        scores = [score for _, score in self.folds.values() if score is not None]
+        return sum(scores) / len(scores) if scores else None
 
-from fitloom.runtime import materialize, small_table
+
+@dataclass(frozen=True)
+class Tuning:
+    """Every trial, the best one, and its ``model`` refitted on all rows; ``None`` if there are no rows."""
+
+    trials: list[Trial]
+    best: Trial
+    model: PipelineModel | None
 
 
 def cross_validate(
-    estimator: Estimator,
-    grid: Mapping[Param, Sequence],
-    evaluator: Evaluator,
+    stages: Sequence[Estimator | Transformer],
+    grid: Mapping[Param, Mapping],
     train: DataFrame,
-    fold: Column,
-    n_folds: int,
     *,
-    parallelism: int = 4,
-) -> tuple[DataFrame, Model]:
-    """Try every combination of the ``grid`` on each ``fold``, such as a ``hash_bucket`` of the key.
+    key: str,
+    fold: Column,
+    outputs: Sequence[Column | str],
+    metric: Metric,
+    n_partitions: int = 0,
+) -> Tuning:
+    """Fit every stage anew without each ``fold``, such as a ``hash_bucket`` of the unique ``key``, and score the fold.
 
-    Returns the ``mean_score`` and ``score_stddev`` of each ``setting``, and the best one's model
-    refitted on all rows.
+    The ``grid`` names the values of parameters of any of the stages. ``metric(scored, by)`` turns the models'
+    ``outputs`` into ``n_rows`` and a ``score`` per group. The highest mean wins, and on a tie the earliest in the grid.
+    Stages before the first tuned one are fitted once per fold. ``n_partitions`` is as for ``training_rows``.
     """
-    builder = ParamGridBuilder()
-    for param, values in grid.items():
-        builder.addGrid(param, list(values))
-    settings = builder.build()
-    search = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=settings,
-        evaluator=evaluator,
-        numFolds=n_folds,
-        foldCol="_fold",
-        parallelism=parallelism,
-    ).fit(materialize(train.withColumn("_fold", fold.cast("int"))))
-    named = ({param.name: str(value) for param, value in setting.items()} for setting in settings)
-    schema = "setting MAP<STRING, STRING>, mean_score DOUBLE, score_stddev DOUBLE"
-    return small_table(train.sparkSession, zip(named, search.avgMetrics, search.stdMetrics), schema), search.bestModel
+    settings = list(product(*grid.values()))
+    params = [{param: choices[name] for (param, choices), name in zip(grid.items(), names)} for names in settings]
+    first_tuned = min([stage.uid for stage in stages].index(param.parent) for param in grid)
+
+    def fit(chain: Sequence, rows: DataFrame, values: Mapping) -> PipelineModel:
+        return Pipeline(stages=[stage.copy(dict(values)) for stage in chain]).fit(rows)
+
+    def held_out_scores(rows: DataFrame, number: int) -> DataFrame:
+        others, own = rows.where(F.col("_fold") != number), rows.where(F.col("_fold") == number)
+        shared = fit(stages[:first_tuned], others, {})
+        prepared = shared.transform(others)
+        models = {str(n): fit(stages[first_tuned:], prepared, values) for n, values in enumerate(params)}
+        return materialize(score_side_by_side(shared.transform(own), models, ["_fold"], outputs, name="_setting"))
+
+    layout = {"order_by": key, "n_fits": CONCURRENT_FITS, "n_partitions": n_partitions}
+    with training_rows(train.withColumn("_fold", fold.cast("int")), **layout) as (rows, n_rows):
+        folds, found = sorted(number for (number,) in rows.select("_fold").distinct().collect()), {}
+        if len(folds) > 1:
+            scored = concurrently(train.sparkSession, {n: partial(held_out_scores, rows, n) for n in folds})
+            measured = metric(reduce(DataFrame.unionByName, scored.values()), ["_setting", "_fold"]).collect()
+            found = {(int(row["_setting"]), row["_fold"]): (row.n_rows, row.score) for row in measured}
+        trials = [Trial(names, {f: found.get((n, f), (0, None)) for f in folds}) for n, names in enumerate(settings)]
+        best = max(trials, key=lambda trial: (trial.mean_score is not None, trial.mean_score or 0.0))
+        return Tuning(trials, best, fit(stages, rows, params[trials.index(best)]) if n_rows else None)

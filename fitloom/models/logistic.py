@@ -1,25 +1,26 @@
-"""Many binary logistic regressions over the same rows, fitted in shared scans.
+"""The exact logistic regression of every class against the rest, fitted in shared scans.
 
-MLlib fits one model at a time, so one-versus-rest over 500 classes, or a grid of 120 fits, reads
-the table thousands of times. Here every scan advances all the models by one iteration: tasks sum
-each model's loss and derivatives over their rows, and only those sums leave the executors.
+MLlib fits one model at a time, so 500 classes read the table thousands of times. Here every scan takes one Newton
+step for all the classes: tasks sum each model's loss and derivatives, and only those sums leave the executors.
 """
 
-from dataclasses import dataclass, fields
+import logging
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.models.descent import Evaluation, minimise
 from fitloom.models.matrices import as_rows
 from fitloom.operators.batches import aggregate_batches, ship_with_tasks
+from fitloom.operators.moments import Moments, summed_moments
 
-# As the held-out fold of a model, this means that it trains on all rows.
-NO_FOLD = -1
-# Up to this many features a Hessian per model is cheap, and Newton's method needs few scans.
-MAX_NEWTON_WIDTH = 64
+logger = logging.getLogger(__name__)
+
+# A model's Hessian grows with the square of the features.
+MAX_WIDTH = 512
+# A scan sums this many cells of Hessians at most, or 32 MB. More classes are fitted in parts.
+MAX_CELLS_PER_SCAN = 4_000_000
 # Rows and models handled at once, few enough for their margins to stay in the CPU cache.
 ROWS_PER_STEP = 2_500
 MODELS_PER_STEP = 20
@@ -27,94 +28,89 @@ MODELS_PER_STEP = 20
 CERTAIN = 40.0
 # Multiplying is cheaper than taking logarithms, and this many factors up to exp(CERTAIN) cannot overflow.
 FACTORS_PER_LOG = 17
-TOLERANCE = 1e-9
-# Each scan sends this many weights at most to the tasks, or 32 MB. A larger family is fitted in parts.
-MAX_WEIGHTS_PER_SCAN = 4_000_000
-
-
-@dataclass(frozen=True)
-class LogisticFamily:
-    """What distinguishes the models. Each field has an entry per model.
-
-    A model takes the rows whose ``label`` is its ``positive`` as positive and all others as
-    negative, and does not see those whose ``fold`` is its ``held_out``. It is linear in
-    ``(features - means) * scales``, and minimises its mean log-loss plus ``penalty / 2`` times its
-    squared weights, with a free intercept.
-    """
-
-    positive: np.ndarray
-    held_out: np.ndarray
-    n_rows: np.ndarray
-    n_positive: np.ndarray
-    means: np.ndarray
-    scales: np.ndarray
-    penalty: np.ndarray
+# A step that expects to gain less than this share of the loss is the last. It squares the error that is left.
+LAST_GAIN = 3e-5
+# A step must deliver this share of its expected gain, or it is tried again at a quarter of its length.
+SUFFICIENT_DECREASE = 1e-4
+SHORTEST_STEP = 1e-9
 
-    def part(self, models: slice) -> "LogisticFamily":
-        """The family of just these models."""
-        return LogisticFamily(*(getattr(self, field.name)[models] for field in fields(self)))
 
+def fit_each_class(
+    rows: DataFrame, class_sizes: list[int], width: int, penalty: float, max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's weights and intercept, from cached rows of a class number ``label`` and any ``features``.
 
-def fit_logistic_family(rows: DataFrame, family: LogisticFamily, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each model's weights and intercept, in the features' own units.
-
-    ``rows`` should be cached. It needs the integers ``label`` and ``fold``, and dense or sparse ``features``.
-    """
-    if not family.penalty.min() >= 0:
-        raise ValueError(f"penalties must not be negative, but one is {family.penalty.min()}")
-    n_models, width = family.means.shape
-    per_scan = max(MAX_WEIGHTS_PER_SCAN // (width + 1), 1)
-    parts = (family.part(slice(first, first + per_scan)) for first in range(0, n_models, per_scan))
-    weights, intercepts = zip(*(_fit_together(rows, part, max_iterations) for part in parts))
-    return np.concatenate(weights), np.concatenate(intercepts)
-
-
-def _fit_together(rows: DataFrame, family: LogisticFamily, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
-    n_models, width = family.means.shape
-    means, scales, row_shares = family.means, family.scales, 1 / np.maximum(family.n_rows, 1)
-    origin = means[0] if width <= MAX_NEWTON_WIDTH else None
-    # A point is a model's weights followed by its intercept.
-    start, penalties = np.zeros((2, n_models, width + 1))
-    start[:, -1] = np.log((family.n_positive + 0.5) / (family.n_rows - family.n_positive + 0.5))
-    penalties[:, :-1] = family.penalty[:, None]
-
-    def in_own_units(points: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = points[:, :-1] * scales[which]
-        return weights, points[:, -1] - (weights * means[which]).sum(axis=1)
-
-    def evaluate(points: np.ndarray, which: np.ndarray) -> Evaluation:
-        models = (family.positive[which], family.held_out[which], *in_own_units(points, which))
-        summarise = partial(_batch_sums, models=models, origin=origin)
-        loss, slope, intercept_slope, products = aggregate_batches(rows, summarise, max_rows=ROWS_PER_STEP)
-
-        share, penalty = row_shares[which], penalties[which]
-        value = loss * share + (penalty * points**2).sum(axis=1) / 2
-        slope = (slope - intercept_slope[:, None] * means[which]) * scales[which]
-        gradient = np.column_stack([slope, intercept_slope]) * share[:, None] + penalty * points
-        if origin is None:
-            return Evaluation(value, gradient, None)
-        curvature = _standardised_hessian(products * share[:, None], means[which] - origin, scales[which])
-        return Evaluation(value, gradient, curvature + penalty[:, :, None] * np.eye(width + 1))
-
-    return in_own_units(minimise(evaluate, start, max_iterations, TOLERANCE), np.arange(n_models))
-
-
-def _batch_sums(batch: pa.RecordBatch, models: tuple[np.ndarray, ...], origin: np.ndarray | None) -> tuple:
-    """Per model, the batch's log-loss and its slopes by weight and by intercept.
-
-    With an ``origin`` to measure the features from, also the triangle of its Hessian.
+    A model minimises its mean log-loss plus ``penalty / 2`` times the squared weights of the standardised features.
     """
-    features, labels, folds = as_rows(batch["features"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
-    products = np.empty((len(features), 0)) if origin is None else _pair_products(features.dense() - origin)
-    parts = []
-    for first in range(0, len(models[0]), MODELS_PER_STEP):
-        positive, held_out, weights, intercepts = (field[first : first + MODELS_PER_STEP] for field in models)
-        margins, is_hidden = features.dot(weights), folds == held_out[:, None]
-        margins += intercepts[:, None]
-        # A row that a model must not see counts as a negative one that it is certain of, and so adds nothing.
-        margins[is_hidden] = -CERTAIN
-        loss, slope, curvature = _log_loss(margins, is_negative=is_hidden | (labels != positive[:, None]))
-        parts.append((loss, features.weighted_sums(slope), slope.sum(axis=1), curvature @ products))
+    if width > MAX_WIDTH:
+        raise ValueError(f"exact fits take at most {MAX_WIDTH} features, not {width}; choose the solver 'lbfgs'")
+    (spread,) = summed_moments(rows, lambda batch: [Moments.of(range(width), as_rows(batch["features"]).dense())])
+    stddevs = spread.stddev(sample=True)
+    means, scales = spread.mean, 1 / np.where(stddevs > 0, stddevs, np.inf)
+
+    per_scan, classes = MAX_CELLS_PER_SCAN // (width + 1) ** 2, np.arange(len(class_sizes))
+    fit = partial(_fit_together, rows, np.array(class_sizes), means, scales, penalty, max_iterations)
+    points = np.concatenate([fit(classes[first : first + per_scan]) for first in classes[::per_scan]])
+    weights = points[:, :-1] * scales
+    return weights, points[:, -1] - weights @ means
+
+
+def _fit_together(
+    rows: DataFrame,
+    class_sizes: np.ndarray,
+    means: np.ndarray,
+    scales: np.ndarray,
+    penalty: float,
+    max_iterations: int,
+    classes: np.ndarray,
+) -> np.ndarray:
+    """For each of ``classes`` a point: its weights for the standardised features, followed by its intercept."""
+    n_rows, size = class_sizes.sum(), len(means) + 1
+    ridge, (left, right) = np.append(np.full(size - 1, penalty), 0.0), np.triu_indices(size)
+
+    def evaluate(at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The objective at each point, the Newton step from there, and the gain that it expects."""
+        summarise = partial(_batch_sums, means=means, scales=scales, classes=classes[which], points=at)
+        sums = aggregate_batches(rows, summarise, max_rows=min(ROWS_PER_STEP, MAX_CELLS_PER_SCAN // len(left)))
+        loss, slope, triangles = (total / n_rows for total in sums)
+        gradient, hessian = slope + ridge * at, np.zeros((len(at), size, size))
+        hessian[:, left, right] = hessian[:, right, left] = triangles
+        step = -(np.linalg.pinv(hessian + np.diag(ridge), hermitian=True) @ gradient[..., None])[..., 0]
+        return loss + (ridge * at**2).sum(axis=1) / 2, step, -(gradient * step).sum(axis=1)
+
+    points = np.zeros((len(classes), size))
+    points[:, -1] = np.log((class_sizes[classes] + 0.5) / (n_rows - class_sizes[classes] + 0.5))
+    values, steps, gains = evaluate(points, np.arange(len(classes)))
+    lengths, n_steps = np.ones(len(classes)), np.zeros(len(classes))
+    while True:
+        is_open = gains > LAST_GAIN * values
+        which = np.flatnonzero(is_open & (n_steps < max_iterations) & (lengths > SHORTEST_STEP))
+        if not which.size:
+            break
+        logger.info("%d of %d models are still improving.", which.size, len(classes))
+        tried = points[which] + lengths[which, None] * steps[which]
+        found = evaluate(tried, which)
+        helped = found[0] <= values[which] - SUFFICIENT_DECREASE * lengths[which] * gains[which]
+        for current, new in zip((points, values, steps, gains), (tried, *found)):
+            current[which[helped]] = new[helped]
+        n_steps[which] += helped
+        lengths[which] = np.where(helped, 1.0, lengths[which] / 4)
+    if is_open.any():
+        logger.warning("%d of %d models did not converge in %d steps.", is_open.sum(), len(classes), max_iterations)
+    return points + steps * ~is_open[:, None]
+
+
+def _batch_sums(
+    batch: pa.RecordBatch, means: np.ndarray, scales: np.ndarray, classes: np.ndarray, points: np.ndarray
+) -> tuple:
+    """Per model, the batch's log-loss, its gradient and the upper triangle of its Hessian."""
+    standardised, labels = (as_rows(batch["features"]).dense() - means) * scales, batch["label"].to_numpy()
+    design = np.ascontiguousarray(np.vstack([standardised.T, np.ones(len(labels))]))
+    products, parts = np.vstack([design[first] * design[first:] for first in range(len(design))]).T, []
+    for first in range(0, len(classes), MODELS_PER_STEP):
+        some = slice(first, first + MODELS_PER_STEP)
+        loss, slope, curvature = _log_loss(points[some] @ design, is_negative=labels != classes[some, None])
+        parts.append((loss, slope @ design.T, curvature @ products))
     return tuple(np.concatenate(part) for part in zip(*parts))
 
 
@@ -128,22 +124,4 @@ def _log_loss(margins: np.ndarray, is_negative: np.ndarray) -> tuple[np.ndarray,
     return loss, negative - chance_of_negative, (1 - chance_of_negative) * chance_of_negative
 
 
-def _pair_products(features: np.ndarray) -> np.ndarray:
-    """Each row's products of two features, a constant 1 counting as the last feature."""
-    design = np.ascontiguousarray(np.vstack([features.T, np.ones(len(features))]))
-    return np.vstack([design[first] * design[first:] for first in range(len(design))]).T
-
-
-def _standardised_hessian(triangles: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Unfold summed feature products and express them in centred and scaled features."""
-    n_models, width = means.shape
-    left, right = np.triu_indices(width + 1)
-    own_units, change = np.zeros((2, n_models, width + 1, width + 1))
-    own_units[:, left, right] = own_units[:, right, left] = triangles
-    change[:, range(width), range(width)] = scales
-    change[:, :-1, -1] = -means * scales
-    change[:, -1, -1] = 1.0
-    return change @ own_units @ change.transpose(0, 2, 1)
-
-
 ship_with_tasks(__name__, as_rows.__module__)

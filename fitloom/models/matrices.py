@@ -1,7 +1,6 @@
 """A batch of feature vectors as a NumPy matrix, for arithmetic inside a task."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +15,15 @@ class DenseRows:
     def __len__(self) -> int:
         return len(self.values)
 
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return self.values.shape[1]
+
     def dense(self) -> np.ndarray:
         """The rows as a two-dimensional array."""
         return self.values
 
-    def row(self, index: int) -> np.ndarray:
-        """One row as a full vector."""
-        return self.values[index]
-
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its dot product with every row."""
         return vectors @ self.values.T
@@ -57,10 +57,6 @@ class SparseRows:
     def dense(self) -> np.ndarray:
         return self.group_sums(np.arange(len(self)), len(self))
 
-    def row(self, index: int) -> np.ndarray:
-        own = slice(self.lengths[:index].sum(), self.lengths[: index + 1].sum())
-        return _sums_by_slot(self.columns[own], self.values[own], self.width)
-
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         return np.array([self._row_sums(self.values * vector.take(self.columns)) for vector in vectors])
 
@@ -90,11 +86,6 @@ def _sums_by_slot(slots: np.ndarray, entries: np.ndarray, n_slots: int) -> np.nd
     return np.bincount(slots, entries, n_slots).astype(float, copy=False)
 
 
-def map_entries(rows: Rows, function: Callable[[np.ndarray], np.ndarray]) -> Rows:
-    """Apply a function that keeps zero at zero to every entry."""
-    return replace(rows, values=function(rows.values))
-
-
 def as_rows(vectors: pa.Array) -> Rows:
     """Read a non-empty Arrow column of dense or sparse vectors."""
     if not pa.types.is_struct(vectors.type):

@@ -1,29 +1,28 @@
-"""One-versus-rest classification: a logistic model per class, all trained in the same scans."""
+"""One-versus-rest classification: a logistic model per class."""
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.models.classes import ClassDecoder, numbered_rows
-from fitloom.models.logistic import NO_FOLD, ROWS_PER_STEP, LogisticFamily, fit_logistic_family
-from fitloom.models.matrices import as_arrow_lists, as_rows, map_entries
+from fitloom.functions.vectors import to_ml_vector
+from fitloom.models.classes import ClassDecoder, NumberedRows, numbered_rows
+from fitloom.models.logistic import ROWS_PER_STEP, fit_each_class
+from fitloom.models.matrices import as_arrow_lists, as_rows
 from fitloom.models.stored import StoredModel
-from fitloom.operators.batches import aggregate_batches, slices
-from fitloom.runtime import HEAVY_PASS
+from fitloom.operators.batches import slices
+from fitloom.runtime import CONCURRENT_FITS
 
 logger = logging.getLogger(__name__)
 
-# A variance below this share of the squared mean is the rounding error of a constant feature.
-CONSTANT = 1e-13
-# A task that scores rows holds the whole model. This many weights take 800 MB.
-MAX_WEIGHTS = 100_000_000
+# A task that scores rows holds the whole model. This many weights take 80 MB.
+MAX_WEIGHTS = 10_000_000
 
 
 @dataclass(eq=False)
@@ -61,42 +60,42 @@ class OneVsRestModel(StoredModel):
         return ClassDecoder(self.classes, self.class_type).transform(numbered)
 
 
-def fit_one_vs_rest(train: DataFrame, label: str, *, penalty: float, max_iterations: int = 100) -> OneVsRestModel:
+def fit_one_vs_rest(
+    train: DataFrame, label: str, *, penalty: float, max_iterations: int = 100, solver: str = "newton"
+) -> OneVsRestModel:
     """Fit on the dense or sparse column ``features``.
 
-    As in MLlib, the L2 ``penalty`` applies to the weights of features scaled to unit sample
-    standard deviation. The number of scans does not grow with the number of classes.
+    As in MLlib, the L2 ``penalty`` applies to the weights of features scaled to unit sample standard deviation. The
+    solver ``newton`` reaches the exact minimum in a few scans however many classes there are, for up to some hundred
+    features. ``lbfgs`` is MLlib's, for any number of features, and fits each class on its own.
     """
-    with numbered_rows(train.select(label, "features"), label, HEAVY_PASS) as numbered:
-        decoder, sizes = numbered.decoder, np.array(numbered.class_sizes)
-        if not decoder.classes:
-            logger.warning("There are no training rows, so the model of %r learns nothing.", label)
-        if len(decoder.classes) < 2:
-            return OneVsRestModel(decoder.classes, decoder.class_type, np.empty(0), np.empty(0))
-
-        means, stddevs = _means_and_stddevs(numbered.rows, sizes.sum())
-        shape = (len(sizes), len(means))
-        if math.prod(shape) > MAX_WEIGHTS:
-            raise ValueError(f"{shape[0]} classes of {shape[1]} features need more than {MAX_WEIGHTS} weights")
-        family = LogisticFamily(
-            positive=np.arange(len(sizes), dtype=np.int32),
-            held_out=np.full(len(sizes), NO_FOLD, dtype=np.int32),
-            n_rows=np.full(len(sizes), sizes.sum()),
-            n_positive=sizes,
-            means=np.broadcast_to(means, shape),
-            scales=np.broadcast_to(1 / np.where(stddevs > 0, stddevs, np.inf), shape),
-            penalty=np.full(len(sizes), penalty),
-        )
-        weights, intercepts = fit_logistic_family(numbered.rows.withColumn("fold", F.lit(0)), family, max_iterations)
+    n_fits = CONCURRENT_FITS if solver == "lbfgs" else 1
+    with numbered_rows(train.select(label, "features"), label, n_fits=n_fits) as numbered:
+        return fit_numbered(numbered, penalty=penalty, max_iterations=max_iterations, solver=solver)
+
+
+def fit_numbered(
+    numbered: NumberedRows, *, penalty: float, max_iterations: int = 100, solver: str = "newton"
+) -> OneVsRestModel:
+    """``fit_one_vs_rest`` on rows that are already prepared."""
+    if solver not in ("newton", "lbfgs"):
+        raise ValueError(f"the solver must be 'newton' or 'lbfgs', not {solver!r}")
+    if not penalty >= 0:
+        raise ValueError(f"the penalty must not be negative, but it is {penalty}")
+    rows, decoder = numbered.rows.select("label", "features"), numbered.decoder
+    if not decoder.classes:
+        logger.warning("There are no training rows, so the model learns nothing.")
+    if len(decoder.classes) < 2:
+        return OneVsRestModel(decoder.classes, decoder.class_type, np.empty(0), np.empty(0))
+
+    width = as_rows(rows.limit(1).toArrow()["features"].combine_chunks()).width
+    if len(decoder.classes) * width > MAX_WEIGHTS:
+        raise ValueError(f"{len(decoder.classes)} classes of {width} features need more than {MAX_WEIGHTS} weights")
+    if solver == "newton" or width == 0:
+        weights, intercepts = fit_each_class(rows, numbered.class_sizes, width, penalty, max_iterations)
+    else:
+        binary = LogisticRegression(regParam=penalty, maxIter=max_iterations)
+        vectors = rows.withColumn("features", to_ml_vector(rows, "features"))
+        models = OneVsRest(classifier=binary, parallelism=CONCURRENT_FITS).fit(vectors).models
+        weights, intercepts = map(np.array, zip(*((model.coefficients.toArray(), model.intercept) for model in models)))
     return OneVsRestModel(decoder.classes, decoder.class_type, weights, intercepts)
-
-
-def _means_and_stddevs(rows: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    def summarise(batch: pa.RecordBatch) -> tuple:
-        features, ones = as_rows(batch["features"]), np.ones((1, batch.num_rows))
-        return features.weighted_sums(ones)[0], map_entries(features, np.square).weighted_sums(ones)[0]
-
-    sums, squares = aggregate_batches(rows, summarise)
-    means = sums / n_rows
-    variances = (squares - n_rows * means**2) / (n_rows - 1)
-    return means, np.sqrt(np.where(variances > CONSTANT * means**2, variances, 0.0))

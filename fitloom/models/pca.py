@@ -4,7 +4,7 @@ Either way one scan yields the scatter matrix, whose size depends only on the nu
 and the axes are its leading eigenvectors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,9 @@ from fitloom.runtime import small_table
 MAX_SPARSE_WIDTH = 10_000
 # Eigenvalues below this share of the largest are rounding error.
 NEGLIGIBLE = 1e-13
-RESIDUAL_TOLERANCE = 1e-8
+# The cells of the scatter matrix travel in blocks of this many, without those that are zero.
+CELLS_PER_BLOCK = 2**16
+BLOCKS_SCHEMA = "block INT, cells ARRAY<INT>, products ARRAY<DOUBLE>"
 
 
 @dataclass(eq=False)
@@ -106,7 +108,7 @@ def fit_sparse_pca(df: DataFrame, width: int, k: int) -> SparseProjection:
 
 
 def _summed_products(df: DataFrame, width: int) -> np.ndarray:
-    """The product of every two features, summed over the rows. Tasks sum their own rows, and a shuffle sums by cell.
+    """The product of every two features, summed over the rows. Tasks sum their own rows, and a shuffle by block.
 
     A constant 1 counts as the last feature, so the matrix also holds the column sums and the row count.
     """
@@ -117,17 +119,29 @@ def _summed_products(df: DataFrame, width: int) -> np.ndarray:
         own = np.zeros(n_cells)
         for batch in filter(len, batches):
             _add_products(own, as_rows(batch["features"]))
-        cells = np.flatnonzero(own)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "product": own[cells]})
-
-    partial_sums = df.select("features").mapInArrow(partition_products, "cell INT, product DOUBLE")
-    sums = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    triangle, products, lower = np.zeros(n_cells), np.zeros((size, size)), np.tri(size, dtype=bool)
-    triangle[sums["cell"].to_numpy()] = sums["product"].to_numpy()
+        yield _as_blocks(own)
+
+    def added_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(n_cells)
+        for batch in batches:
+            np.add.at(total, batch["cells"].flatten().to_numpy(), batch["products"].flatten().to_numpy())
+        return total
+
+    blocks = df.select("features").mapInArrow(partition_products, BLOCKS_SCHEMA).repartition("block")
+    merged = blocks.mapInArrow(lambda batches: [_as_blocks(added_up(batches))], BLOCKS_SCHEMA)
+    triangle = added_up(merged.toArrow().to_batches())
+    products, lower = np.zeros((size, size)), np.tri(size, dtype=bool)
     products[lower] = products.T[lower] = triangle
     return products
 
 
+def _as_blocks(triangle: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(triangle).astype(np.int32)
+    blocks, firsts = np.unique(cells // CELLS_PER_BLOCK, return_index=True)
+    lists = (pa.ListArray.from_arrays(np.append(firsts, len(cells)), values) for values in (cells, triangle[cells]))
+    return pa.record_batch([blocks, *lists], names=["block", "cells", "products"])
+
+
 def _add_products(triangle: np.ndarray, features: SparseRows) -> None:
     """Add the rows' outer products to a lower triangle: each entry times itself, the next entry, and so on."""
     columns, values = features.columns, features.values
@@ -150,33 +164,11 @@ def leading_axes(scatter: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest eigenvalues and their unit eigenvectors, each with its largest loading positive."""
     if not 1 <= k <= len(scatter):
         raise ValueError(f"{len(scatter)} features have 1 to {len(scatter)} components, not {k}")
-    values, vectors = _krylov_eigenpairs(scatter, k) or np.linalg.eigh(scatter)
+    values, vectors = np.linalg.eigh(scatter)
     values, axes = values[::-1][:k], vectors.T[::-1][:k]
     largest = np.isclose(np.abs(axes), np.abs(axes).max(axis=1, keepdims=True), rtol=1e-9, atol=0).argmax(axis=1)
     signs = np.sign(axes[np.arange(len(axes)), largest])
     return np.where(values > NEGLIGIBLE * values[0], values, 0.0), axes * signs[:, None]
 
 
-def _krylov_eigenpairs(scatter: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """The top ``k`` eigenpairs, ascending, from a block Krylov space; ``None`` if a full solve is as cheap."""
-    size = len(scatter)
-    max_blocks = size // (2 * k)
-    basis, images = np.empty((2, max_blocks * k, size))
-    block = np.random.default_rng(0).standard_normal((k, size))
-    for blocks in range(1, max_blocks + 1):
-        used = blocks * k
-        for _ in range(2):
-            block = np.linalg.qr((block - (block @ basis[: used - k].T) @ basis[: used - k]).T)[0].T
-        basis[used - k : used] = block
-        images[used - k : used] = block = block @ scatter
-        if blocks % 4 == 0:
-            values, mixes = np.linalg.eigh(images[:used] @ basis[:used].T)
-            values, mixes = values[-k:], mixes[:, -k:].T
-            vectors = mixes @ basis[:used]
-            residuals = np.linalg.norm(mixes @ images[:used] - values[:, None] * vectors, axis=1)
-            if residuals.max() <= RESIDUAL_TOLERANCE * values[-1]:
-                return values, vectors.T
-    return None
-
-
 ship_with_tasks(__name__, as_rows.__module__)

@@ -20,7 +20,7 @@ def score_side_by_side(
     """One row per model and input row: the model's key as ``name``, the ``keep`` columns and its ``outputs``.
 
     A union of each model's scores would read and prepare the rows once per model. Here the models
-    take turns within one scan, so each must only add columns and keep every row.
+    take turns within one scan, so each must only add columns, and a row that one skips is lost to all.
     """
     for key, model in models.items():
         rows = model.transform(rows).select(*map(quoted, rows.columns), F.struct(*outputs).alias(f"_{key}"))

@@ -1,6 +1,7 @@
 """Seven kinds of classifier with sensible settings, for a first look at which suits a table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -14,8 +15,8 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame
 
 from fitloom.models.classifiers import ConstantClassifier, TrainingSet, training_set
-from fitloom.models.encoding import DenseAssembler
-from fitloom.models.one_vs_rest import fit_one_vs_rest
+from fitloom.models.encoding import CountAssembler, DenseAssembler
+from fitloom.models.one_vs_rest import fit_numbered
 from fitloom.runtime import concurrently
 
 
@@ -23,13 +24,13 @@ def _one_vs_rest(data: TrainingSet) -> PipelineModel:
     if sum(size > 0 for size in data.class_sizes) < 2:
         return PipelineModel([ConstantClassifier(data.class_sizes), data.numbered.decoder])
     assembler = DenseAssembler(data.features)
-    classifier = fit_one_vs_rest(assembler.transform(data.numbered.rows), "label", penalty=0.01)
-    return PipelineModel([assembler, classifier, data.numbered.decoder])
+    assembled = replace(data.numbered, rows=assembler.transform(data.numbered.rows))
+    return PipelineModel([assembler, fit_numbered(assembled, penalty=0.01)])
 
 
-# Naive Bayes needs features that are not negative, and boosted trees need exactly two classes.
+# Naive Bayes reads a negative feature as 0, and boosted trees need exactly two classes.
 KINDS: dict[str, Callable[[TrainingSet], PipelineModel]] = {
-    "naive_bayes": lambda data: data.fit(NaiveBayes(smoothing=1.0)),
+    "naive_bayes": lambda data: data.fit(NaiveBayes(smoothing=1.0), CountAssembler(data.features)),
     "decision_tree": lambda data: data.fit(DecisionTreeClassifier(maxDepth=5, seed=1)),
     "random_forest": lambda data: data.fit(RandomForestClassifier(numTrees=20, maxDepth=5, seed=1)),
     "boosted_trees": lambda data: data.fit(GBTClassifier(maxIter=10, maxDepth=5, seed=1)),
@@ -47,6 +48,7 @@ def fit_standard_classifiers(
     *,
     key: str,
     classes: Sequence | None = None,
+    n_partitions: int = 0,
 ) -> dict[str, PipelineModel]:
     """Fit some of the ``KINDS`` at the same time, on one cached copy of rows with a unique ``key``.
 
@@ -54,5 +56,6 @@ def fit_standard_classifiers(
     """
     if unknown := sorted(set(kinds) - set(KINDS)):
         raise ValueError(f"unknown classifiers {unknown}; choose among {list(KINDS)}")
-    with training_set(train, features, label, classes=classes, order_by=key) as data:
+    layout = {"order_by": key, "n_fits": len(kinds), "n_partitions": n_partitions}
+    with training_set(train, features, label, classes=classes, **layout) as data:
         return concurrently(train.sparkSession, {kind: partial(KINDS[kind], data) for kind in kinds})

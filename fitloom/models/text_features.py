@@ -17,20 +17,20 @@ from fitloom.models.classes import numbered_rows
 from fitloom.models.classifiers import BINARY_CLASSES, fit_classifier
 from fitloom.models.stored import StoredModel
 from fitloom.operators.terms import remove_stop_words, vocabulary
-from fitloom.runtime import LIGHT_PASS
 
 TOKENIZERS = {"whitespace": text.whitespace_tokens, "words": text.words, "content": text.content_terms}
 
 
 @dataclass(eq=False)
 class Tokenizer(StoredModel):
-    """Replaces the text ``column`` by ``terms``, its pieces under one of the ``TOKENIZERS``."""
+    """Replaces the text ``column`` by ``terms``, its pieces under one of the ``TOKENIZERS``. Null has none."""
 
     column: str
     kind: str
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("terms", TOKENIZERS[self.kind](self.column)).drop(self.column)
+        terms = TOKENIZERS[self.kind](F.coalesce(self.column, F.lit("")))
+        return dataset.withColumn("terms", terms).drop(self.column)
 
 
 @dataclass(eq=False)
@@ -111,10 +111,12 @@ class TfIdfTrainingSet:
 
 
 @contextmanager
-def tfidf_training_set(train: DataFrame, to_terms: Sequence[Transformer], width: int) -> Iterator[TfIdfTrainingSet]:
+def tfidf_training_set(
+    train: DataFrame, to_terms: Sequence[Transformer], width: int, n_fits: int = 1
+) -> Iterator[TfIdfTrainingSet]:
     """Tokenise and hash ``train`` once, and learn the inverse document frequencies from it alone."""
     counting = [*to_terms, hashed_counts(width)]
     counts = PipelineModel(counting).transform(train).select("label", "counts")
-    with numbered_rows(counts, "label", LIGHT_PASS, classes=BINARY_CLASSES) as numbered:
+    with numbered_rows(counts, "label", classes=BINARY_CLASSES, n_fits=n_fits) as numbered:
         weighting = fit_idf(numbered.rows, is_empty=not any(numbered.class_sizes))
         yield TfIdfTrainingSet(weighting.transform(numbered.rows), numbered.class_sizes, [*counting, weighting])

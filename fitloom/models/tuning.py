@@ -1,7 +1,7 @@
 """Choosing the hash width and the penalty of a TF-IDF logistic model by cross-validation.
 
-All penalties and folds of a width are one ``LogisticFamily``, so a grid costs about as many scans
-as a single fit. Each fold's document frequencies come from its own training rows.
+The terms are hashed once per width, and MLlib fits several folds at a time on the cached counts. Each fold's document
+frequencies come from its own training rows.
 """
 
 from collections.abc import Sequence
@@ -12,18 +12,18 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import exceeds
 from fitloom.functions.vectors import from_ml_sparse
-from fitloom.models.logistic import NO_FOLD, LogisticFamily, fit_logistic_family
-from fitloom.models.matrices import as_arrow_lists, as_rows, map_entries
+from fitloom.models.classifiers import fit_classifier
+from fitloom.models.matrices import as_arrow_lists, as_rows
 from fitloom.models.stored import StoredModel
-from fitloom.models.text_features import SparseFeatures, hashed_counts
-from fitloom.operators.batches import aggregate_batches
+from fitloom.models.text_features import SparseFeatures, fit_idf, hashed_counts
 from fitloom.operators.curves import curve_areas
-from fitloom.runtime import HEAVY_PASS, concurrently, training_rows
+from fitloom.runtime import CONCURRENT_FITS, concurrently, training_rows
 
 
 @dataclass(eq=False)
@@ -80,68 +80,54 @@ def search_tfidf_logistic(
     if n_folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
     hashing = PipelineModel([hashed_counts(width, f"counts_{width}") for width in widths])
-    vectors = hashing.transform(train).select(
-        F.col("label").cast("int"),
-        fold.cast("int").alias("fold"),
-        *(from_ml_sparse(f"counts_{width}").alias(f"counts_{width}") for width in widths),
-    )
-    with training_rows(vectors, HEAVY_PASS) as (rows, _):
-        of_width = {width: rows.selectExpr("label", "fold", f"counts_{width} AS features") for width in widths}
+    counts = [f"counts_{width}" for width in widths]
+    vectors = hashing.transform(train).select(F.col("label").cast("int"), fold.cast("int").alias("fold"), *counts)
+    with training_rows(vectors, n_fits=CONCURRENT_FITS) as (rows, _):
+        class_sizes = np.zeros((n_folds + 1, 2), int)
+        for number, label, n_rows in rows.groupBy("fold", "label").count().collect():
+            class_sizes[number, label] = n_rows
 
-        def fit(width: int, held_out: Sequence[int], tried: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-            return _fit_models(of_width[width], width, n_folds, list(product(held_out, tried)), max_iterations)
+        def fit(width: int, held_out: int, tried: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+            others = rows.where(F.col("fold") != held_out).selectExpr("label", f"counts_{width} AS counts")
+            sizes = class_sizes.sum(axis=0) - class_sizes[held_out]
+            return _fit_models(others, sizes.tolist(), width, tried, max_iterations)
+
+        cells = product(widths, range(n_folds))
+        fits = concurrently(train.sparkSession, {cell: partial(fit, *cell, penalties) for cell in cells})
 
         def held_out_scores(width: int) -> DataFrame:
-            weights, intercepts = fit(width, range(n_folds), penalties)
-            return _score_own_fold(of_width[width], weights, intercepts, n_folds).withColumn("width", F.lit(width))
+            weights, intercepts = map(np.array, zip(*(fits[width, held_out] for held_out in range(n_folds))))
+            own = rows.select("label", "fold", from_ml_sparse(f"counts_{width}").alias("features"))
+            return _score_own_fold(own, weights, intercepts).withColumn("width", F.lit(width))
 
-        scores = concurrently(train.sparkSession, {width: partial(held_out_scores, width) for width in widths})
-        area_of = _areas(reduce(DataFrame.unionByName, scores.values()))
+        area_of = _areas(reduce(DataFrame.unionByName, map(held_out_scores, widths)))
         settings = [
             Setting(width, penalty, [area_of.get((width, number, held_out)) for held_out in range(n_folds)])
             for width, (number, penalty) in product(widths, enumerate(penalties))
         ]
         best = max(settings, key=lambda setting: (setting.mean_auc or 0.0, -setting.width, setting.penalty))
-        (weights,), (intercept,) = fit(best.width, [NO_FOLD], [best.penalty])
+        # No row is in the fold after the last, so holding it out fits on all of them.
+        (weights,), (intercept,) = fit(best.width, n_folds, [best.penalty])
     stages = [hashed_counts(best.width, "features"), SparseFeatures(), LogisticScorer(weights, float(intercept))]
     return GridSearch(settings, best, PipelineModel(stages))
 
 
 def _fit_models(
-    rows: DataFrame, width: int, n_folds: int, models: Sequence[tuple[int, float]], max_iterations: int
+    rows: DataFrame, class_sizes: list[int], width: int, penalties: Sequence[float], max_iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fit a model per held-out fold and penalty. Its weights apply to plain counts, its IDF folded in."""
-
-    def per_fold(batch: pa.RecordBatch) -> tuple:
-        counts, folds = as_rows(batch["features"]), batch["fold"].to_numpy()
-        return (
-            np.bincount(folds, minlength=n_folds),
-            np.bincount(folds, batch["label"].to_numpy(), n_folds),
-            counts.group_sums(folds, n_folds),
-            map_entries(counts, np.sign).group_sums(folds, n_folds),
-        )
-
-    sums = aggregate_batches(rows, per_fold)
-    if sums is None:
-        return np.zeros((len(models), width)), np.zeros(len(models))
-    held_out, penalties = map(np.array, zip(*models))
-    trains_on = np.arange(n_folds) != held_out[:, None]
-    n_rows, n_positive, occurrences, documents = (trains_on @ fold_sums for fold_sums in sums)
-    family = LogisticFamily(
-        positive=np.ones(len(models), dtype=np.int32),
-        held_out=held_out,
-        n_rows=n_rows,
-        n_positive=n_positive,
-        means=occurrences / np.maximum(n_rows, 1)[:, None],
-        scales=np.log((n_rows[:, None] + 1) / (documents + 1)),
-        penalty=penalties,
-    )
-    return fit_logistic_family(rows, family, max_iterations)
-
-
-def _score_own_fold(rows: DataFrame, weights: np.ndarray, intercepts: np.ndarray, n_folds: int) -> DataFrame:
-    """Score each row with the models, one per penalty, that held out its fold."""
-    weights, intercepts = weights.reshape(n_folds, -1, weights.shape[1]), intercepts.reshape(n_folds, -1)
+    """The weights and intercept for each penalty. The weights apply to plain ``counts``, with the IDF folded in."""
+    if not all(class_sizes):
+        prior = np.log((class_sizes[1] + 1) / (class_sizes[0] + 1))
+        return np.zeros((len(penalties), width)), np.full(len(penalties), prior)
+    weighting = fit_idf(rows, is_empty=False)
+    weighted, learner = weighting.transform(rows), LogisticRegression(maxIter=max_iterations, standardization=False)
+    models = [fit_classifier(learner.setRegParam(penalty), weighted, class_sizes) for penalty in penalties]
+    weights = np.array([model.coefficients.toArray() for model in models]) * weighting.idf.toArray()
+    return weights, np.array([model.intercept for model in models])
+
+
+def _score_own_fold(rows: DataFrame, weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
+    """Score each row with the models, one per penalty, that held out its fold. The arrays' first axis is the fold."""
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def margins(features: pa.Array, fold: pa.Array) -> pa.Array:

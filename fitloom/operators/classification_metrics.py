@@ -15,9 +15,6 @@ from fitloom.operators.frequencies import value_counts
 from fitloom.operators.ordering import number_rows
 from fitloom.runtime import materialize
 
-# Beyond this many classes the zeros of a full confusion matrix would dwarf its content.
-MAX_PADDED_CLASSES = 1_000
-
 # The cells of a binary confusion table, as aggregates over 0/1 columns `label` and `prediction`.
 BINARY_CELLS = {
     "true_pos": "count_if(label = 1 AND prediction = 1)",
@@ -51,18 +48,19 @@ def binary_confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def confusion_matrix(scored: DataFrame, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
-    """``prediction_counts`` with zeros for the pairs that never occur and a ``count_rank`` by size.
+def confusion_matrix(scored: DataFrame, label: str = "label", by: Sequence[str] = (), padded: bool = True) -> DataFrame:
+    """``prediction_counts`` with a ``count_rank`` by size, and if ``padded`` with zeros for the pairs that never occur.
 
-    With more than ``MAX_PADDED_CLASSES`` classes the zeros are left implied.
+    A padded matrix has the square of the classes as rows, however many there are.
     """
     cells = materialize(prediction_counts(scored, label, by))
-    classes = cells.select(*by, F.explode(F.array("label", "prediction")).alias("class")).distinct()
-    if classes.count() <= MAX_PADDED_CLASSES:
+    if padded:
+        classes = cells.select(*by, F.explode(F.array("label", "prediction")).alias("class")).distinct()
         zeros = (
             classes.groupBy(*by)
             .agg(F.collect_list("class").alias("classes"))
             .withColumn("label", F.explode("classes"))
+            .repartition(*by, "label")
             .select(*by, "label", F.explode("classes").alias("prediction"), F.lit(0).alias("n_rows"))
         )
         cells = cells.unionByName(zeros).groupBy(*by, "label", "prediction").agg(F.sum("n_rows").alias("n_rows"))

@@ -19,6 +19,11 @@ def text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns of any numeric type."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def floating_columns(df: DataFrame) -> list[str]:
     """The names of the columns that can hold NaN and infinities."""
     return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]

@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.operators.moments import Moments, moments_by_pair
-from fitloom.runtime import small_table
-
-PAIR_SCHEMA = "column_a STRING, column_b STRING, n_rows BIGINT, covariance DOUBLE, correlation DOUBLE"
+from fitloom.functions.sql import array_literal, finite_value
 
 
 def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -17,18 +15,30 @@ def pair_statistics(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     A pair uses the ``n_rows`` rows in which both its values are finite. The correlation is null
     if either column is constant in them.
     """
-    return small_table(df.sparkSession, map(_statistics, moments_by_pair(df, pairs)), PAIR_SCHEMA)
+    columns = sorted({name for pair in pairs for name in pair})
+    lefts, rights = zip(*pairs)
+    vectors = df.selectExpr(f"array({', '.join(map(finite_value, columns))}) AS cells")
+    # A row without values gives every pair its group, even in an empty table.
+    vectors = vectors.union(df.sparkSession.sql("SELECT NULL"))
+    x, y = (f"cells[{array_literal(map(columns.index, side), 'INT')}[pair]]" for side in (lefts, rights))
+    values = vectors.selectExpr("cells", f"explode(sequence(0, {len(pairs) - 1})) AS pair")
+    sums = values.selectExpr("pair", f"{x} AS x", f"{y} AS y").groupBy("pair").agg(
+        F.expr("count(x, y) AS n_rows"),
+        F.expr("covar_samp(x, y) AS covariance"),
+        F.expr("stddev_samp(nvl2(y, x, NULL)) * stddev_samp(nvl2(x, y, NULL)) AS spread"),
+    )
+    return sums.selectExpr(
+        f"{array_literal(lefts)}[pair] AS column_a",
+        f"{array_literal(rights)}[pair] AS column_b",
+        "n_rows",
+        "covariance",
+        "IF(spread > 0, greatest(-1, least(1, covariance / spread)), NULL) AS correlation",
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_statistics`` for every ordered pair of the columns; one triangle is computed and mirrored."""
-    triangle = moments_by_pair(df, list(combinations_with_replacement(columns, 2)))
-    mirrored = [pair.select(pair.columns[::-1]) for pair in triangle if len(set(pair.columns)) == 2]
-    return small_table(df.sparkSession, map(_statistics, triangle + mirrored), PAIR_SCHEMA)
-
-
-def _statistics(pair: Moments) -> tuple:
-    if pair.n < 2:
-        return (*pair.columns, pair.n, None, None)
-    covariance, spread = pair.scatter[0, 1] / (pair.n - 1), pair.stddev(sample=True).prod()
-    return (*pair.columns, pair.n, covariance, (covariance / spread).clip(-1, 1) if spread else None)
+    triangle = pair_statistics(df, list(combinations_with_replacement(columns, 2)))
+    both_ways = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
+    mirrored = triangle.selectExpr(f"explode(array_distinct({both_ways})) AS names", *triangle.columns[2:])
+    return mirrored.select("names.*", *triangle.columns[2:])

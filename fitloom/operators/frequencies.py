@@ -1,15 +1,19 @@
 """How often values occur: category counts, contingency tables and frequent items."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quoted, text_literal
+from fitloom.operators.batches import aggregate_batches, ship_with_tasks
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.reshaping import stack_as_text
-from fitloom.runtime import for_sketching
+from fitloom.runtime import small_table
 
 MAX_HEADINGS = 1_000
 
@@ -59,12 +63,29 @@ def crosstab(
 def frequent_item_candidates(df: DataFrame, columns: Sequence[str], support: float) -> DataFrame:
     """List per ``column_name`` every ``item`` filling more than ``support`` of the rows, and some rarer ones.
 
-    A task keeps ``1 / support`` counters per column, so columns of unique values cost no shuffle.
+    A task keeps ``1 / support`` Misra-Gries counters per column, so columns of unique values cost no shuffle. The
+    tasks' counters are merged in a tree, however many there are.
     """
-    sketches = for_sketching(df).stat.freqItems([quoted(name) for name in columns], support).toDF(*columns)
-    lists = ", ".join(f"{text_literal(name)}, CAST({quoted(name)} AS ARRAY<STRING>)" for name in columns)
-    per_column = sketches.selectExpr(f"stack({len(columns)}, {lists}) AS (column_name, items)")
-    return per_column.select("column_name", F.explode("items").alias("item"))
+    n_counters = int(1 / support)
+
+    def summarise(batch: pa.RecordBatch) -> list[dict]:
+        tallies = (column.value_counts().flatten() for column in batch.columns)
+        return [_strongest(items, counts.to_numpy(), n_counters) for items, counts in tallies]
+
+    def merge(left: list[dict], right: list[dict]) -> list[dict]:
+        sums = (Counter(one) + Counter(other) for one, other in zip(left, right))
+        return [_strongest(pa.array(list(both)), np.array(list(both.values())), n_counters) for both in sums]
+
+    as_text = df.selectExpr(*(f"string({quoted(name)}) AS c{number}" for number, name in enumerate(columns)))
+    counters = aggregate_batches(as_text, summarise, merge) or []
+    listed = ((name, item) for name, items in zip(columns, counters) for item in items)
+    return small_table(df.sparkSession, listed, "column_name STRING, item STRING")
+
+
+def _strongest(items: pa.Array, counts: np.ndarray, n_counters: int) -> dict:
+    """Lower all counts alike until at most ``n_counters`` are left above zero."""
+    lowered = counts - (np.sort(counts)[-n_counters - 1] if len(counts) > n_counters else 0)
+    return dict(zip(items.filter(lowered > 0).to_pylist(), lowered[lowered > 0].tolist()))
 
 
 def frequent_items(df: DataFrame, columns: Sequence[str], support: Fraction) -> DataFrame:
@@ -86,3 +107,6 @@ def frequent_items(df: DataFrame, columns: Sequence[str], support: Fraction) ->
     ).selectExpr("inline(counts)", "total")
     frequent = counted.where(F.col("n_rows") * support.denominator >= F.col("total") * support.numerator)
     return frequent.selectExpr("column_name", "item", "n_rows", "n_rows / total AS share")
+
+
+ship_with_tasks(__name__)

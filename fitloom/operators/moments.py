@@ -64,39 +64,24 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column, n_groups: int) -> list[Moments]:
     """The moments of finite ``columns`` for each value of ``group``, an integer below ``n_groups``."""
 
-    def per_group(values: np.ndarray) -> Iterable[Moments]:
+    def per_group(batch: pa.RecordBatch) -> Iterable[Moments]:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
         return (Moments.of(columns, values[values[:, 0] == number, 1:]) for number in range(n_groups))
 
-    return _aggregate(df.select(group.cast("int").alias("_group"), *map(quoted, columns)), per_group)
+    grouped = df.select(group.cast("int").alias("_group"), *map(quoted, columns))
+    return summed_moments(grouped, per_group) or [Moments.empty(columns)] * n_groups
 
 
-def moments_by_pair(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> list[Moments]:
-    """The moments of each pair of numeric columns, over the rows in which both are finite."""
-    columns = sorted({name for pair in pairs for name in pair})
-
-    def per_pair(values: np.ndarray) -> Iterable[Moments]:
-        value_of, is_finite = dict(zip(columns, values.T)), dict(zip(columns, np.isfinite(values.T)))
-        for left, right in pairs:
-            both = is_finite[left] & is_finite[right]
-            yield Moments.of((left, right), np.array([value_of[left][both], value_of[right][both]]).T)
-
-    return _aggregate(df.select(*map(quoted, columns)), per_pair)
-
-
-def _aggregate(df: DataFrame, describe: Callable[[np.ndarray], Iterable[Moments]]) -> list[Moments]:
-    """Add up what ``describe`` finds in each batch of ``df``, given as a matrix with NaN for null."""
+def summed_moments(df: DataFrame, describe: Callable[[pa.RecordBatch], Iterable[Moments]]) -> list[Moments]:
+    """Add up what ``describe`` finds in each batch of ``df``; nothing if there are no rows."""
 
     def summarise(batch: pa.RecordBatch) -> list[tuple]:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float)
-        return [astuple(found) for found in describe(values.T)]
+        return [astuple(found) for found in describe(batch)]
 
     def merge(left: list[tuple], right: list[tuple]) -> list[tuple]:
         return [astuple(Moments(*a) + Moments(*b)) for a, b in zip(left, right, strict=True)]
 
-    totals = aggregate_batches(df, summarise, merge)
-    if totals is None:
-        return list(describe(np.empty((0, len(df.columns)))))
-    return [Moments(*fields) for fields in totals]
+    return [Moments(*fields) for fields in aggregate_batches(df, summarise, merge) or []]
 
 
 ship_with_tasks(__name__)

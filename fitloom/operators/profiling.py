@@ -1,6 +1,7 @@
 """What a table holds: its shape, gaps, types and the distribution of each column."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
 from fitloom.functions.numbers import all_finite
 from fitloom.functions.sql import array_literal, finite_value, quoted
-from fitloom.operators.cleaning import floating_columns, text_columns
+from fitloom.operators.cleaning import floating_columns, numeric_columns, text_columns
 from fitloom.operators.ordering import running_totals
 from fitloom.operators.quantiles import value_by_rank
 from fitloom.operators.reshaping import aggregate_per_column, stack_as_text, with_every_column
@@ -65,10 +66,35 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
 
     Every column gets ``n_values``, ``n_missing`` (null, NaN or infinite) and ``n_distinct``.
     Numeric ones also get their mean, sample spread, extremes and quartiles, and all others their
-    extremes as text. Everything derives from the count of each distinct value, so the table is
-    scanned once and a value that fills a third of it is shuffled as one row per task.
+    extremes as text. Everything derives from the count of each distinct value, so each column is
+    read once and a value that fills a third of it is shuffled as one row per task. Only numbers are ordered.
     """
-    columns = columns or [name for name in df.columns if name not in by]
+    columns, numeric = columns or [name for name in df.columns if name not in by], set(numeric_columns(df))
+    kinds = {
+        _number_summary: [name for name in columns if name in numeric],
+        _text_summary: [name for name in columns if name not in numeric],
+    }
+    return reduce(DataFrame.unionByName, (summarise(df, names, by) for summarise, names in kinds.items() if names))
+
+
+def updated_summary(summary: DataFrame, df: DataFrame, changed: Sequence[str]) -> DataFrame:
+    """The ``column_summary`` of ``df``, given that of a table which differs from it only in the ``changed`` columns."""
+    return summary.where(~F.col("column_name").isin(list(changed))).unionByName(column_summary(df, changed))
+
+
+def _text_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    for_numbers = ("mean", "stddev", "variance", "min_value", "p25", "p50", "p75", "max_value")
+    return _histogram(df, columns, by).groupBy(*by, "column_name").agg(
+        F.expr("sum(nvl2(text, n_cells, 0)) AS n_values"),
+        F.expr("coalesce(sum(nvl2(text, 0, n_cells)), 0) AS n_missing"),
+        F.expr("count(text) AS n_distinct"),
+        *(F.lit(None).cast("double").alias(name) for name in for_numbers),
+        F.expr("min(text) AS min_text"),
+        F.expr("max(text) AS max_text"),
+    )
+
+
+def _number_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     weighted = _histogram(df, columns, by).selectExpr(
         "*", "IF(number IS NULL AND text IS NULL, 0, n_cells) AS n_values", "number * n_cells AS amount"
     )
@@ -82,8 +108,6 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
         F.expr("min(number) AS min_value"),
         *(value_by_rank("number", percent).alias(f"p{percent}") for percent in QUARTILES),
         F.expr("max(number) AS max_value"),
-        F.expr("min(IF(number IS NULL, text, NULL)) AS min_text"),
-        F.expr("max(IF(number IS NULL, text, NULL)) AS max_text"),
     )
     variance = "try_divide(IF(min_value = max_value, 0, squares), n_values - 1)"
     return summary.selectExpr(
@@ -91,7 +115,7 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
         *("column_name", "n_values", "n_missing", "n_distinct", "mean"),
         f"sqrt({variance}) AS stddev",
         f"{variance} AS variance",
-        *("min_value", "p25", "p50", "p75", "max_value", "min_text", "max_text"),
+        *("min_value", "p25", "p50", "p75", "max_value", "string(NULL) AS min_text", "string(NULL) AS max_text"),
     )
 
 

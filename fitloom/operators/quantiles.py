@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quoted
 from fitloom.operators.ordering import running_totals
-from fitloom.runtime import for_sketching
+from fitloom.runtime import partition_count
+
+# One task merges all the sketches of a group, and every task of the scan may send it one.
+MAX_SKETCHES = 4_096
 
 
 def cumulative_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -49,9 +52,12 @@ def approximate_quantiles(
 ) -> DataFrame:
     """The columns of ``exact_quantiles`` from mergeable sketches, in one pass and without ordering.
 
-    A quantile's position is off by at most ``rank_error`` times the group's size.
+    A quantile's position is off by at most ``rank_error`` times the group's size. Spark cannot merge these sketches in
+    stages, so a scan of more than ``MAX_SKETCHES`` tasks merges counts by range instead, which has no error at all.
     """
-    sketched = for_sketching(df).groupBy(*by).agg(
+    if partition_count(df) > MAX_SKETCHES:
+        return exact_quantiles(df, column, percents, by)
+    sketched = df.groupBy(*by).agg(
         F.count(column).alias("n_values"),
         F.min(column).alias("min_value"),
         F.percentile_approx(column, [percent / 100 for percent in percents], round(1 / rank_error)).alias("found"),

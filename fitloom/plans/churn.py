@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.hashing import hash_bucket
 from fitloom.functions.numbers import binary_label
 from fitloom.models.classifiers import BINARY_CLASSES, binary_verdict, training_set
+from fitloom.models.cross_validation import cross_validate
+from fitloom.models.filling import CompleteRows
 from fitloom.models.scoring import score_side_by_side
 from fitloom.models.standard_classifiers import fit_standard_classifiers
 from fitloom.operators.classification_metrics import binary_confusion
-from fitloom.operators.cleaning import drop_incomplete
+from fitloom.operators.cleaning import drop_incomplete, numeric_columns, text_columns
 from fitloom.operators.curves import curve_areas
 from fitloom.operators.profiling import column_summary, fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, binary_evaluations
-from fitloom.runtime import LIGHT_PASS, materialize
+from fitloom.runtime import materialize, small_table
 from fitloom.sources.tables import read_table
 
 SPLIT = HashSplit("row_id", seed=99_999_999_999_999_999, train_percent=70)
@@ -25,6 +30,8 @@ USAGE = tuple(f"{period}_{unit}" for period in ("day", "eve", "night", "intl") f
 LOGISTIC_FEATURES = ("account_length", "vmail_messages", "service_calls", *USAGE, *PLANS)
 TREE_FEATURES = (*LOGISTIC_FEATURES, "monthly_charge")
 COMPARED = ("naive_bayes", "decision_tree", "random_forest", "boosted_trees", "logistic", "one_vs_rest")
+TUNED_DEPTHS = (2, 5, 8)
+FOLD_SEED = 12_345
 
 
 def labelled_accounts(churn_accounts: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -51,7 +58,7 @@ def churn_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_model_job(churn_accounts: DataFrame, *, max_iterations: int = 200) -> JobResult:
     """Estimate the probability of churn by maximum likelihood."""
     train, test = SPLIT.sides(labelled_accounts(churn_accounts, LOGISTIC_FEATURES))
-    with training_set(train, LOGISTIC_FEATURES, "label", classes=BINARY_CLASSES, rows_per_launch=LIGHT_PASS) as data:
+    with training_set(train, LOGISTIC_FEATURES, "label", classes=BINARY_CLASSES) as data:
         model = data.fit(LogisticRegression(maxIter=max_iterations))
     return JobResult(
         model.transform(test).select("row_id", "label", *binary_verdict()),
@@ -65,14 +72,17 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_model_job(read_table(spark, data_dir, "churn_accounts")).table
 
 
-def tree_models_job(churn_accounts: DataFrame, *, max_depth: int = 5, n_trees: int = 20, seed: int = 1) -> JobResult:
+def tree_models_job(
+    churn_accounts: DataFrame, *, max_depth: int = 5, n_trees: int = 20, seed: int = 1, n_partitions: int = 0
+) -> JobResult:
     """Compare a decision tree and a random forest on the same accounts."""
     train, test = SPLIT.sides(labelled_accounts(churn_accounts, TREE_FEATURES))
     classifiers = {
         "decision_tree": DecisionTreeClassifier(maxDepth=max_depth, seed=seed),
         "random_forest": RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed),
     }
-    with training_set(train, TREE_FEATURES, "label", classes=BINARY_CLASSES, order_by="row_id") as data:
+    layout = {"order_by": "row_id", "n_fits": len(classifiers), "n_partitions": n_partitions}
+    with training_set(train, TREE_FEATURES, "label", classes=BINARY_CLASSES, **layout) as data:
         models = data.fit_all(classifiers)
     return JobResult(
         score_side_by_side(test, models, ["row_id", "label"], binary_verdict()),
@@ -86,12 +96,12 @@ def churn_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_models_job(read_table(spark, data_dir, "churn_accounts")).table
 
 
-def classifier_comparison_job(churn_accounts: DataFrame) -> JobResult:
+def classifier_comparison_job(churn_accounts: DataFrame, *, n_partitions: int = 0) -> JobResult:
     """Judge six kinds of classifier on the same accounts, to see which is worth tuning."""
-    # A negative count, duration or charge is a recording error, and one that naive Bayes would reject.
-    accounts = labelled_accounts(churn_accounts, TREE_FEATURES).where(F.least(*TREE_FEATURES) >= 0)
-    train, test = SPLIT.sides(accounts)
-    models = fit_standard_classifiers(train, TREE_FEATURES, "label", COMPARED, key="row_id", classes=BINARY_CLASSES)
+    train, test = SPLIT.sides(labelled_accounts(churn_accounts, TREE_FEATURES))
+    models = fit_standard_classifiers(
+        train, TREE_FEATURES, "label", COMPARED, key="row_id", classes=BINARY_CLASSES, n_partitions=n_partitions
+    )
     scored = materialize(score_side_by_side(test, models, ["row_id", "label"], binary_verdict()))
     areas = curve_areas(scored, "probability", by=["model"]).select("model", "auc_roc", "auc_pr")
     return JobResult(
@@ -104,3 +114,65 @@ def classifier_comparison_job(churn_accounts: DataFrame) -> JobResult:
 def churn_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's confusion counts and its areas under the ROC and precision-recall curves."""
     return classifier_comparison_job(read_table(spark, data_dir, "churn_accounts")).table
+
+
+def forest_tuning_job(
+    churn_accounts: DataFrame, *, n_folds: int = 10, n_trees: int = 20, seed: int = 1, n_partitions: int = 0
+) -> JobResult:
+    """Choose a forest's depth and its encoding of text together by cross-validation, then refit and test the best."""
+    if n_folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
+    spark, texts = churn_accounts.sparkSession, text_columns(churn_accounts)
+    numbers = [name for name in numeric_columns(churn_accounts) if name != "row_id"]
+    train, test = SPLIT.sides(drop_incomplete(churn_accounts).withColumn("label", F.col("churn").cast("double")))
+
+    indices, ranks, indicators = ([f"{name}_{kind}" for name in texts] for kind in ("index", "rank", "one_hot"))
+    # A tree splits an index as a set of categories. Any arithmetic on it gives a plain number.
+    as_numbers = ", ".join(f"{index} + 0 AS {rank}" for index, rank in zip(indices, ranks))
+    assembler, forest = VectorAssembler(outputCol="features"), RandomForestClassifier(numTrees=n_trees, seed=seed)
+    stages = [
+        CompleteRows([*numbers, *texts]),
+        StringIndexer(inputCols=texts, outputCols=indices, handleInvalid="skip"),
+        SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__"),
+        OneHotEncoder(inputCols=ranks, outputCols=indicators, handleInvalid="keep"),
+        assembler,
+        forest,
+    ]
+    grid = {
+        forest.maxDepth: {depth: depth for depth in TUNED_DEPTHS},
+        assembler.inputCols: {"index": numbers + ranks, "one_hot": numbers + indicators},
+    }
+    chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0)).alias("probability")
+    outputs, fold = ["label", chance, "prediction"], hash_bucket("row_id", FOLD_SEED, n_folds)
+    tuning = cross_validate(
+        stages, grid, train, key="row_id", fold=fold, outputs=outputs, metric=_roc_area, n_partitions=n_partitions
+    )
+
+    scored = small_table(spark, [], "row_id BIGINT, label DOUBLE, probability DOUBLE, prediction DOUBLE")
+    if tuning.model:
+        scored = materialize(tuning.model.transform(test).select("row_id", *outputs))
+    test_auc, rows = _roc_area(scored).first().score, []
+    for trial in tuning.trials:
+        (depth, encoding), is_best = trial.setting, trial is tuning.best
+        verdict = (trial.mean_score, is_best, test_auc if is_best else None)
+        rows += [(encoding, depth, number, *measured, *verdict) for number, measured in trial.folds.items()]
+    schema = """encoding STRING, max_depth INT, fold INT, n_rows BIGINT, auc DOUBLE, mean_auc DOUBLE,
+        is_best BOOLEAN, test_auc DOUBLE"""
+    return JobResult(
+        small_table(spark, rows, schema),
+        reports={
+            "test_scores": lambda: scored,
+            "binary_confusion": lambda: binary_confusion(scored),
+            "curve_areas": lambda: curve_areas(scored, "probability"),
+        },
+        models={"best_forest": tuning.model} if tuning.model else {},
+    )
+
+
+def _roc_area(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return curve_areas(scored, "probability", by).selectExpr(*by, "n_pos + n_neg AS n_rows", "auc_roc AS score")
+
+
+def churn_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC area of each encoding and depth on each fold, and the test area of the best."""
+    return forest_tuning_job(read_table(spark, data_dir, "churn_accounts")).table

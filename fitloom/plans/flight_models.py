@@ -84,7 +84,7 @@ def delay_minutes_job(flights: DataFrame, *, penalty: float = 0.01) -> JobResult
             "distinct_labels": lambda: distinct_labels_per_side(overlap),
             "training_summary": lambda: column_summary(train.drop("record_id")),
         },
-        evaluations=multiclass_evaluations(),
+        evaluations=multiclass_evaluations(padded=False),
         models={"delay_minutes": model},
     )
 

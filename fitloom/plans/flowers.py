@@ -67,11 +67,13 @@ def flower_singular_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_pca(measured_flowers(_read(spark, data_dir)), MEASUREMENTS, N_COMPONENTS).spectrum(spark).drop("axis")
 
 
-def classifier_comparison_job(flower_lines: DataFrame) -> JobResult:
+def classifier_comparison_job(flower_lines: DataFrame, *, n_partitions: int = 0) -> JobResult:
     """Fit six kinds of classifier side by side on one cached training set, and score the same test lines."""
     flowers = measured_flowers(flower_lines).dropna(subset=["species"])
     train, test = SPLIT.sides(flowers)
-    models = fit_standard_classifiers(train, MEASUREMENTS, "species", COMPARED, key="line_id")
+    models = fit_standard_classifiers(
+        train, MEASUREMENTS, "species", COMPARED, key="line_id", n_partitions=n_partitions
+    )
     return JobResult(
         score_side_by_side(test, models, ["line_id", "species"]),
         reports={"shape": lambda: fitness(flowers), "summary": lambda: column_summary(flowers.drop("line_id"))},
@@ -88,7 +90,7 @@ def flower_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFram
 def kmeans_clusters_job(
     flower_lines: DataFrame, *, n_clusters: int = 3, max_clusters: int = 7, max_iterations: int = 5, seed: int = 1
 ) -> JobResult:
-    """Group the standardised flowers by k-means. The same scans give the cost of other numbers of clusters."""
+    """Group the standardised flowers by k-means, and give the cost of other numbers of clusters too."""
     spark, flowers = flower_lines.sparkSession, measured_flowers(flower_lines)
     preparation = [fit_standardizer(flowers, MEASUREMENTS), DenseAssembler(list(MEASUREMENTS))]
     scaled = PipelineModel(preparation).transform(flowers)

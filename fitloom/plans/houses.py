@@ -1,5 +1,7 @@
 """House sales: filling their gaps and predicting their price. Resales and repeated rows all count."""
 
+from functools import cache
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,11 @@ from fitloom.models.linear import fit_elastic_net, fit_raw_and_unit_elastic_nets
 from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.moments import moments
 from fitloom.operators.ordering import first_rows
-from fitloom.operators.profiling import column_summary
+from fitloom.operators.profiling import column_summary, updated_summary
 from fitloom.operators.regression_metrics import regression_errors, with_residual
 from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, regression_variants
+from fitloom.runtime import materialize
 from fitloom.sources.tables import read_table
 
 SALE_COLUMNS = ("house_id", "sale_date", "price")
@@ -63,6 +66,7 @@ def price_regression_job(house_sales: DataFrame, *, penalty: float = 0.3, l1_sha
     sales = drop_incomplete(filled, [*FEATURES, "price"])
     train, test = SPLIT.sides(sales)
     regression = fit_elastic_net(moments(train, [*FEATURES, "price"]), FEATURES, "price", penalty, l1_share)
+    summary = cache(lambda: materialize(column_summary(house_sales)))
 
     def scored(side: DataFrame) -> DataFrame:
         return with_residual(regression.transform(side).select(*SALE_COLUMNS, "prediction"), "price")
@@ -70,8 +74,8 @@ def price_regression_job(house_sales: DataFrame, *, penalty: float = 0.3, l1_sha
     return JobResult(
         regression_errors(SPLIT.assign(scored(sales)), "price", by=["split"]).drop("sse", "sst"),
         reports={
-            "summary_before_filling": lambda: column_summary(house_sales),
-            "summary_after_filling": lambda: column_summary(filled),
+            "summary_before_filling": summary,
+            "summary_after_filling": lambda: updated_summary(summary(), filled, ["sqft_basement"]),
             "imputation": lambda: imputation_report(house_sales, ["sqft_basement"]),
             "coefficients": lambda: regression.coefficients(spark),
             "objective_history": lambda: regression.history(spark),

@@ -121,8 +121,17 @@ def sms_sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sms_lemma_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's label, if it has one, and its distinct ``lemmas`` with their ``counts``."""
-    messages = _read_messages(spark, data_dir)
-    lemmatizer = fit_lemmatizer(messages, "content", read_table(spark, data_dir, "stop_words"))
+    return _lemma_counts(_read_messages(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+
+
+def sms_prose_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lemma counts of the messages that are written in whole English sentences."""
+    messages = all_messages(read_table(spark, data_dir, "sms_prose"))
+    return _lemma_counts(messages, read_table(spark, data_dir, "stop_words"))
+
+
+def _lemma_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
+    lemmatizer = fit_lemmatizer(messages, "content", stop_words)
     counted = lemmatizer.transform(messages).withColumn("counted", term_counts("terms"))
     return counted.selectExpr("line_id", "label", "counted.term AS lemmas", "counted.tf AS counts")
 

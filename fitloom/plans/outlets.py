@@ -1,5 +1,7 @@
 """Product turnover in outlets: repairing it, encoding its categories, segmenting and classifying it."""
 
+from functools import cache
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,12 @@ from fitloom.functions.numbers import all_finite
 from fitloom.models.encoding import fit_category_indexer, fit_one_hot_encoder, index_name
 from fitloom.models.filling import CompleteRows, RuleFiller, fit_mean_imputer, imputation_report
 from fitloom.models.kmeans import fit_kmeans, total_cost
-from fitloom.models.one_vs_rest import fit_one_vs_rest
+from fitloom.models.tabular import fit_tabular_classifier
 from fitloom.operators.cleaning import drop_incomplete
 from fitloom.operators.frequencies import category_frequencies
 from fitloom.operators.joins import lookup
 from fitloom.operators.ordering import first_rows_per_group
-from fitloom.operators.profiling import column_summary, summary_table
+from fitloom.operators.profiling import column_summary, summary_table, updated_summary
 from fitloom.operators.splitting import HashSplit, unseen_categories
 from fitloom.plans.results import JobResult, multiclass_evaluations
 from fitloom.runtime import materialize
@@ -114,15 +116,18 @@ def segments_job(
     (fit,) = fit_kmeans(encoder.transform(train), "row_id", [n_segments], max_iterations=max_iterations, seed=seed)
     model = PipelineModel([*preparation, *encoder.stages, fit.model])
 
+    summary = cache(lambda: materialize(column_summary(outlet_sales.drop("row_id"))))
+    repaired = repair.transform(outlet_sales)
+
     def examples(segmented: DataFrame) -> DataFrame:
         most_typical = first_rows_per_group(segmented, "example", ["sq_distance", "row_id"], ["cluster"], 4)
-        return lookup(repair.transform(outlet_sales), materialize(most_typical), "row_id")
+        return lookup(repaired, materialize(most_typical), "row_id")
 
     return JobResult(
         model.transform(SPLIT.assign(outlet_sales)).select("row_id", "split", "cluster", "sq_distance"),
         reports={
-            "summary_before_repair": lambda: column_summary(outlet_sales.drop("row_id")),
-            "summary_after_repair": lambda: column_summary(repair.transform(outlet_sales).drop("row_id")),
+            "summary_before_repair": summary,
+            "summary_after_repair": lambda: updated_summary(summary(), repaired, ["item_weight", "outlet_size"]),
             "category_frequencies": lambda: category_frequencies(outlet_sales, COUNTED_COLUMNS),
             "imputation": lambda: imputation_report(outlet_sales, ["item_weight"]),
         },
@@ -140,8 +145,7 @@ def type_classifier_job(outlet_sales: DataFrame, *, penalty: float = 0.01) -> Jo
     """Predict the outlet's type from numbers and one-hot categories, with one logistic model per type."""
     numbers, categories = ["item_visibility", "item_mrp", "item_outlet_sales"], ["item_type", "outlet_location_type"]
     train, test = SPLIT.sides(drop_incomplete(outlet_sales, [*numbers, *categories, "outlet_type"]))
-    encoder = fit_one_hot_encoder(train, numbers, categories)
-    model = PipelineModel([*encoder.stages, fit_one_vs_rest(encoder.transform(train), "outlet_type", penalty=penalty)])
+    model = fit_tabular_classifier(train, "outlet_type", numeric=numbers, categorical=categories, penalty=penalty)
     return JobResult(
         model.transform(test).select("row_id", "outlet_type", "prediction"),
         evaluations=multiclass_evaluations("outlet_type"),

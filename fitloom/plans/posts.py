@@ -13,7 +13,7 @@ from fitloom.operators.profiling import fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.operators.terms import vocabulary
 from fitloom.plans.results import JobResult, multiclass_evaluations
-from fitloom.runtime import cached, new_work_dir, spread
+from fitloom.runtime import materialize, new_work_dir, spread
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.tables import read_table
 
@@ -87,10 +87,10 @@ def tag_classifier_job(
     posts = complete_posts(forum_posts)
     train, test = SPLIT.sides(posts)
     tokenizer = Tokenizer("post", "content")
-    with cached(tokenizer.transform(train).select("tags", "terms")) as terms:
-        bag_of_words = fit_bag_of_words(terms, stop_words, min_df=MIN_POSTS_PER_TERM, size=vocabulary_size)
-        counts = bag_of_words.transform(terms)
-        classifier = fit_one_vs_rest(counts, "tags", penalty=penalty, max_iterations=max_iterations)
+    terms = materialize(tokenizer.transform(train).select("tags", "terms"))
+    bag_of_words = fit_bag_of_words(terms, stop_words, min_df=MIN_POSTS_PER_TERM, size=vocabulary_size)
+    counts = bag_of_words.transform(terms)
+    classifier = fit_one_vs_rest(counts, "tags", penalty=penalty, max_iterations=max_iterations, solver="lbfgs")
     model = PipelineModel([tokenizer, bag_of_words, classifier])
     return JobResult(
         model.transform(test).select("post_id", "tags", "prediction"),

@@ -61,10 +61,11 @@ class JobResult:
         return {"result": result, **stored}
 
 
-def multiclass_evaluations(label: str = "label", by: Sequence[str] = ()) -> dict[str, Evaluation]:
+def multiclass_evaluations(label: str = "label", by: Sequence[str] = (), padded: bool = True) -> dict[str, Evaluation]:
     """Prediction-by-label counts, accuracy with weighted metrics, per-class metrics and the confusion matrix."""
-    steps = (prediction_counts, weighted_metrics, class_metrics, confusion_matrix)
-    return {step.__name__: partial(step, label=label, by=by) for step in steps}
+    steps = {step.__name__: step for step in (prediction_counts, weighted_metrics, class_metrics)}
+    steps["confusion_matrix"] = partial(confusion_matrix, padded=padded)
+    return {name: partial(step, label=label, by=by) for name, step in steps.items()}
 
 
 def binary_evaluations(score: str, by: Sequence[str] = ()) -> dict[str, Evaluation]:

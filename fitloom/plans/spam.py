@@ -18,14 +18,12 @@ from fitloom.models.tuning import GridSearch, search_tfidf_logistic
 from fitloom.operators.curves import curve_areas
 from fitloom.operators.profiling import column_summary
 from fitloom.operators.splitting import assigned_sides, stratified_split
-from fitloom.plans.messages import HASHED_SLOTS, SPLIT, class_sizes, labelled_messages
+from fitloom.plans.messages import HASHED_SLOTS, SPLIT, class_sizes, labelled_messages, parse_lines
 from fitloom.plans.results import JobResult, binary_evaluations
 from fitloom.runtime import cached, concurrently, materialize, small_table
 from fitloom.sources.tables import read_table
 
 PREDICTIONS_VIEW = "spam_predictions"
-# Every iteration is a pass over the messages, so a fit stops once its loss improves by less than this.
-TOLERANCE = 1e-3
 
 GRID_WIDTHS = (1_000, 5_000, 10_000)
 GRID_PENALTIES = (1.0, 0.1, 0.03, 0.01)
@@ -66,9 +64,9 @@ def _compare_linear_models(
 ) -> JobResult:
     """Fit a logistic and a support-vector model on the hashed TF-IDF of messages that have a ``split``."""
     train, test = (side.drop("split") for side in assigned_sides(assigned))
-    settings = {"regParam": penalty, "maxIter": max_iterations, "tol": TOLERANCE, "standardization": False}
+    settings = {"regParam": penalty, "maxIter": max_iterations, "standardization": False}
     classifiers = {"logistic": LogisticRegression(**settings), "svm": LinearSVC(**settings)}
-    with tfidf_training_set(train, to_terms, HASHED_SLOTS) as data:
+    with tfidf_training_set(train, to_terms, HASHED_SLOTS, n_fits=len(classifiers)) as data:
         models = concurrently(train.sparkSession, {name: partial(data.fit, kind) for name, kind in classifiers.items()})
     test_features = PipelineModel(data.stages).transform(test)
     last_stages = {name: model.stages[-1] for name, model in models.items()}
@@ -109,7 +107,7 @@ def spam_lemma_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_spam_filter(train: DataFrame, *, width: int, penalty: float, max_iterations: int) -> PipelineModel:
     """One model from raw ``content`` to a verdict: tokens, hashed counts, IDF weights and logistic regression."""
-    classifier = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=TOLERANCE, standardization=False)
+    classifier = LogisticRegression(regParam=penalty, maxIter=max_iterations, standardization=False)
     with tfidf_training_set(train, [Tokenizer("content", "whitespace")], width) as data:
         return data.fit(classifier)
 
@@ -118,14 +116,14 @@ def tfidf_classifier_job(
     sms_lines: DataFrame, *, slots: int = 2**18, penalty: float = 0.0, max_iterations: int = 10
 ) -> JobResult:
     """Fit one reusable logistic filter on hashed TF-IDF. Its verdicts stay queryable as ``spam_predictions``."""
-    messages = labelled_messages(sms_lines)
-    train, test = SPLIT.sides(messages)
+    every_line = parse_lines(sms_lines).selectExpr("tag", "content", "label", "length(content) AS length")
+    train, test = SPLIT.sides(labelled_messages(sms_lines))
     model = fit_spam_filter(train, width=slots, penalty=penalty, max_iterations=max_iterations)
     scored = model.transform(test).select("line_id", "label", *binary_verdict())
     scored.createOrReplaceTempView(PREDICTIONS_VIEW)
     return JobResult(
         scored,
-        reports={"input_summary": lambda: column_summary(messages.selectExpr("label", "length(content) AS length"))},
+        reports={"input_summary": lambda: column_summary(every_line)},
         evaluations=binary_evaluations("probability"),
         models={"spam_filter": model},
     )

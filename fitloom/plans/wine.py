@@ -26,7 +26,7 @@ from fitloom.operators.profiling import column_summary, fitness, numeric_statist
 from fitloom.operators.regression_metrics import with_residual
 from fitloom.operators.splitting import HashSplit, split_audit
 from fitloom.plans.results import JobResult, multiclass_evaluations, regression_variants
-from fitloom.runtime import LIGHT_PASS, new_work_dir, small_table
+from fitloom.runtime import new_work_dir, small_table
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.schemas import WINE_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.schemas import WINE_SAMPLES
@@ -195,7 +195,7 @@ def wine_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier_job(wine_samples: DataFrame, *, max_iterations: int = 100) -> JobResult:
     """Predict the grade as a class, with multinomial logistic regression."""
     train, test = CLASS_SPLIT.sides(drop_incomplete(wine_samples, COLUMNS).withColumnRenamed("quality", "label"))
-    with training_set(train, MEASUREMENTS, "label", rows_per_launch=LIGHT_PASS) as data:
+    with training_set(train, MEASUREMENTS, "label") as data:
         model = data.fit(LogisticRegression(family="multinomial", maxIter=max_iterations))
     return JobResult(
         model.transform(test).select("sample_id", "label", *multiclass_verdict()),

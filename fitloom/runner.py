@@ -1,7 +1,7 @@
 """Running a job of the catalog by name: finding its inputs, applying settings and storing what it produces."""
 
 import inspect
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,23 +42,29 @@ def run_job(
     otherwise from the Parquet tables in ``data_dir``. With neither, stop words are MLlib's English ones.
     """
     raw_files, keywords = raw_files or {}, _typed_settings(name, settings or {})
-    if unused := sorted(set(raw_files) - set(job_inputs(name))):
-        raise UsageError(f"{name} does not read raw files of {', '.join(unused)}")
-
-    def provide(needed: str) -> SparkSession | DataFrame | str:
-        if needed == "spark":
-            return spark
-        if needed == "output_dir":
-            return output_dir
+    unread = set(raw_files)
+
+    def provide(needed: str) -> SparkSession | DataFrame | str | Callable:
+        given = {"spark": spark, "output_dir": output_dir, "data_dir": provide}
+        if needed in given:
+            return given[needed]
         if needed in raw_files:
+            unread.discard(needed)
             return read_raw(spark, needed, raw_files[needed])
         if data_dir is not None:
-            return data_dir if needed == "data_dir" else _stored_input(spark, data_dir, needed)
+            return _stored_input(spark, data_dir, needed)
         if needed == "stop_words":
             return english_stop_words(spark)
         raise UsageError(f"{name} needs --data" + (f" or --raw {needed}=PATH" if needed in RAW_FORMATS else ""))
 
+    def refuse(unused: set[str]) -> None:
+        if unused:
+            raise UsageError(f"{name} does not read raw files of {', '.join(sorted(unused))}")
+
+    # A job that takes the folder names its tables only when it asks for them.
+    refuse(unread - set(RAW_FORMATS if "data_dir" in job_inputs(name) else job_inputs(name)))
     result = CATALOG[name](*map(provide, job_inputs(name)), **keywords)
+    refuse(unread)
     return (result if isinstance(result, JobResult) else JobResult(result)).publish(output_dir)
 
 

@@ -17,14 +17,10 @@ from pyspark.sql.types import StructType
 Key = TypeVar("Key")
 Value = TypeVar("Value")
 
-# How many rows one pass of an iterative fit gets through in the time it takes to launch a task.
-# Passes are light for k-means or one linear model, medium for trees or a network, and heavy for many models at once.
-LIGHT_PASS = 12_500
-MEDIUM_PASS = 6_000
-HEAVY_PASS = 2_500
+# The rows that one task of an iterative fit gets. With fewer, launching it would cost more than its work.
+MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 2_000_000
-
-MAX_SKETCHES = 4_096
+CONCURRENT_FITS = 8
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,54 +73,44 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or partition_count(scan) >= cores else scan.repartition(cores)
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Combine the partitions of a huge scan, without a shuffle, ahead of an aggregate that builds sketches.
-
-    One task merges all the sketches of a group. This keeps their number from growing with the table.
-    """
-    return df.coalesce(MAX_SKETCHES)
-
-
-def task_count(n_rows: int, rows_per_launch: int) -> int:
-    """The number of tasks for each pass of an iterative fit.
-
-    More tasks shorten a pass but take longer to launch, and the square root balances the two. The
-    cluster's size plays no part, so a forest draws the same samples wherever it is fitted.
-    """
-    balanced = math.sqrt(n_rows / rows_per_launch)
-    if balanced < 2:
-        return 1
-    return max(2 ** round(math.log2(balanced)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int, n_cores: int) -> int:
+    """The number of tasks for each pass of an iterative fit: one per core, within the limits on a task's rows."""
+    return max(min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
-def divide(stored: DataFrame, tasks: int, order_by: str | None = None) -> DataFrame:
-    """Divide a materialised table among about ``tasks`` partitions. A large one is not shuffled just for that.
+def divide(
+    stored: DataFrame, n_rows: int, *, order_by: str | None = None, n_fits: int = 1, n_partitions: int = 0
+) -> DataFrame:
+    """Divide a materialised table so that ``n_fits`` concurrent fits use all cores. A large one is not shuffled for it.
 
-    ``order_by`` names a unique key. Rows are then placed and sorted by it, which makes learners
-    that draw random numbers per partition repeatable whatever the layout of the source files.
+    ``order_by`` names a unique key. Rows are then placed and sorted by it, which makes learners that draw random
+    numbers per partition repeatable whatever the layout of the source files. To make them repeatable on clusters of
+    different sizes too, state ``n_partitions``.
     """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = n_partitions or task_count(n_rows, math.ceil(cores / n_fits))
     if order_by:
         return stored.repartition(tasks, order_by).sortWithinPartitions(order_by)
-    is_small = partition_count(stored) <= stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(tasks) if is_small and tasks > 1 else stored.coalesce(tasks)
+    is_too_coarse = tasks > 1 and partition_count(stored) <= max(cores, tasks - 1)
+    return stored.repartition(tasks) if is_too_coarse else stored.coalesce(tasks)
 
 
 @contextmanager
-def training_rows(df: DataFrame, rows_per_launch: int) -> Iterator[tuple[DataFrame, int]]:
+def training_rows(df: DataFrame, **layout) -> Iterator[tuple[DataFrame, int]]:
     """Compute the input of an iterative fit once, and give it cached for many passes, with its number of rows.
 
     The cache is backed by a checkpoint, so losing an executor halfway through a fit costs a file
-    read rather than the preparation of its rows.
+    read rather than the preparation of its rows. ``layout`` holds the keywords of ``divide``.
     """
     stored = materialize(df)
     n_rows = stored.count()
-    with cached(divide(stored, task_count(n_rows, rows_per_launch))) as rows:
+    with cached(divide(stored, n_rows, **layout)) as rows:
         yield rows, n_rows
 
 
 def concurrently(spark: SparkSession, steps: Mapping[Key, Callable[[], Value]]) -> dict[Key, Value]:
     """Run independent steps at once, so that one's jobs fill the cores another leaves idle."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
         return {key: future.result() for key, future in futures.items()}
 

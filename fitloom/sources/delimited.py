@@ -1,5 +1,6 @@
 """Delimited text files that survive a write and a read unchanged."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -7,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fitloom.functions.sql import quoted
 from fitloom.operators.ordering import running_totals
 from fitloom.runtime import materialize
 
 # Quotes are doubled as in RFC 4180 and spaces are data; by default Spark uses a backslash and trims.
 _QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WHOLE = r"\A[+-]?[0-9]{1,18}\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def write_delimited(df: DataFrame, path: str, *, separator: str = ",", header: bool = False) -> None:
-    """Write one file per task. Null is an empty field and empty text is a quoted one."""
-    df.write.mode("overwrite").options(**_QUOTING).csv(path, sep=separator, header=header, lineSep="\n")
+def write_delimited(df: DataFrame, path: str, *, separator: str = ",", header: bool = False, missing: str = "") -> None:
+    """Write one file per task. Null is written as ``missing``, and empty text as a quoted empty field."""
+    writer = df.write.mode("overwrite").options(**_QUOTING)
+    writer.csv(path, sep=separator, header=header, lineSep="\n", nullValue=missing)
 
 
 def read_delimited(
@@ -56,6 +61,27 @@ def read_delimited(
     return reader.csv(path, schema=schema)
 
 
+def read_with_inferred_types(
+    spark: SparkSession, path: str, separator: str = ",", names: Sequence[str] = (), *, is_quoted: bool = True
+) -> DataFrame:
+    """Read any delimited files, which have a header unless ``names`` are given. Empty and ``NA`` fields are null.
+
+    A column whose other fields are all numbers is BIGINT or DOUBLE, which takes a scan to find. Unless ``is_quoted``,
+    every line is a record, blank or not, and its last field runs to the end of the line.
+    """
+    if is_quoted:
+        records = read_delimited(spark, path, names=names, separator=separator, header=not names, multi_line=True)
+    elif names:
+        fields = F.split("value", re.escape(separator), len(names))
+        records = spark.read.text(path).select(*(F.get(fields, place).alias(name) for place, name in enumerate(names)))
+    else:
+        raise ValueError("files without quoting need the names of their columns")
+    values = {name: F.expr(f"nullif(nullif({quoted(name)}, ''), 'NA')") for name in records.columns}
+    fits = (F.array(*(F.bool_and(value.rlike(form)) for form in (_WHOLE, _DECIMAL))) for value in values.values())
+    types = ("bigint" if whole else "double" if decimal else "string" for whole, decimal in records.agg(*fits).first())
+    return records.select(*(value.cast(kind).alias(name) for (name, value), kind in zip(values.items(), types)))
+
+
 def number_records(df: DataFrame, name: str) -> DataFrame:
     """Put a column ``name`` first that numbers the records of a file scan from 1, in file and line order.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.operators.cleaning import cast_columns
+from fitloom.operators.cleaning import cast_columns, text_columns
 from fitloom.sources import schemas
 from fitloom.sources.delimited import number_records, read_delimited
 
@@ -42,7 +42,7 @@ class Headerless:
 class DeclaredWithHeader:
     """Comma-separated fields under a header, with a declared schema whose first column the files may lack.
 
-    Fields are found by name if the header has all the declared names, and otherwise by position.
+    Fields with a declared name are found by it. The others take the remaining names in order.
     """
 
     schema: str
@@ -57,27 +57,37 @@ class DeclaredWithHeader:
         if not set(fields) <= set(header):
             if len(header) not in (len(fields), len(declared)):
                 raise ValueError(f"{path} has the columns {header}, which do not fit {declared.names}")
-            header = declared.names[-len(header) :]
+            remaining = [name for name in declared.names[-len(header) :] if name not in header]
+            if len(remaining) != sum(name not in declared.names for name in header):
+                raise ValueError(f"{path} has the columns {header}, which leave no place for all of {remaining}")
+            header = [name if name in declared.names else remaining.pop(0) for name in header]
         named = records.toDF(*header) if key in header else number_records(records, key).toDF(key, *header)
         return cast_columns(named.select(*declared.names), {field.name: field.dataType for field in declared})
 
 
 @dataclass(frozen=True)
 class InferredWithHeader:
-    """Comma-separated fields with lower-cased names from the header and types from the values."""
+    """Comma-separated fields with lower-cased names from the header and types from the values.
+
+    One ``NA`` makes a column look like text, so those in the DDL schema ``never_text`` then take their type from it.
+    """
 
     key: str
+    never_text: str
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the files, numbering the records unless the header has the ``key``."""
         records = read_delimited(spark, path, header=True, infer_types=True)
         if self.key not in map(str.lower, records.columns):
             records = number_records(records, self.key)
-        return cast_columns(records.toDF(*map(str.lower, records.columns)), {self.key: "BIGINT"})
+        records = records.toDF(*map(str.lower, records.columns))
+        misread = (field for field in StructType.fromDDL(self.never_text) if field.name in text_columns(records))
+        return cast_columns(records, {self.key: "BIGINT", **{field.name: field.dataType for field in misread}})
 
 
 RAW_FORMATS = {
     "sms_lines": TextLines("line", key="line_id"),
+    "sms_prose": TextLines("line", key="line_id"),
     "flower_lines": TextLines("line", key="line_id"),
     "life_lines": TextLines("line", key="line_id"),
     "stop_words": TextLines("word"),
@@ -86,8 +96,8 @@ RAW_FORMATS = {
     "flights": DeclaredWithHeader(schemas.FLIGHTS),
     "house_sales": DeclaredWithHeader(schemas.HOUSE_SALES),
     "forum_posts": DeclaredWithHeader(schemas.FORUM_POSTS, multi_line=True),
-    "outlet_sales": InferredWithHeader("row_id"),
-    "churn_accounts": InferredWithHeader("row_id"),
+    "outlet_sales": InferredWithHeader("row_id", schemas.OUTLET_NUMBERS),
+    "churn_accounts": InferredWithHeader("row_id", schemas.CHURN_NUMBERS),
 }
 
 

@@ -43,5 +43,15 @@ HOUSE_SALES = """
     zipcode DOUBLE, latitude DOUBLE, longitude DOUBLE, sqft_living15 DOUBLE, sqft_lot15 DOUBLE
 """
 
+# The types of these two tables are inferred, but the jobs cannot use the following columns as text.
+OUTLET_NUMBERS = """
+    item_weight DOUBLE, item_visibility DOUBLE, item_mrp DOUBLE, outlet_establishment_year INT, item_outlet_sales DOUBLE
+"""
+CHURN_NUMBERS = """
+    account_length INT, vmail_messages INT, day_minutes DOUBLE, eve_minutes DOUBLE, night_minutes DOUBLE,
+    intl_minutes DOUBLE, day_calls INT, eve_calls INT, night_calls INT, intl_calls INT, monthly_charge DOUBLE,
+    service_calls INT, churn BOOLEAN
+"""
+
 # A stream cannot infer its schema from files that have yet to arrive.
 STREAM_SCHEMAS = {"flights": FLIGHTS, "forum_posts": FORUM_POSTS, "sms_lines": LINES}

@@ -1,6 +1,7 @@
 """Parquet tables, each a file or folder called ``<name>.parquet``."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str | Callable[[str], DataFrame], name: str) -> DataFrame:
+    """Read a table. In place of a folder, a function may supply the tables by name."""
+    return data_dir(name) if callable(data_dir) else spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -43,6 +44,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def completed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that Spark has finished writing."""
+    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same on every machine."""
     file_system, location = _resolve(spark, path)

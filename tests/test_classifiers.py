@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from fitloom.functions.numbers import binary_label
 from fitloom.models import classes, logistic
 from fitloom.models.classifiers import binary_verdict, fit_classifier, multiclass_verdict, training_set
 from fitloom.models.one_vs_rest import fit_one_vs_rest
-from fitloom.plans import churn, flight_models, flights_sql, outlets, pens, pens_sql
+from fitloom.plans import churn, flight_models, flights_sql, outlets, pens, pens_sql, posts
 from fitloom.sources.tables import read_table
 from tests.brute_force import logistic_probabilities
 from tests.support import accuracy, area_under_roc, data_dir, frame, plan_of, rows, sparse_table, sql_frame, trains
@@ -51,17 +53,70 @@ def test_probabilities_are_those_of_the_exact_models_and_are_computed_only_on_de
     assert "class_chances" in plan_of(scored) and "class_chances" not in plan_of(scored.select("prediction"))
 
 
-def test_quasi_newton_on_sparse_rows_finds_the_same_models(spark, blobs, monkeypatch):
+def test_the_mllib_solver_on_sparse_rows_finds_the_same_models(spark, blobs):
     points, dense = blobs
     expected = fit_one_vs_rest(dense, "name", penalty=0.01)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 0)
-    found = fit_one_vs_rest(sparse_table(spark, points).join(dense.select("key", "name"), "key"), "name", penalty=0.01)
+    sparse = sparse_table(spark, points).join(dense.select("key", "name"), "key")
+    found = fit_one_vs_rest(sparse, "name", penalty=0.01, solver="lbfgs")
     assert found.weights == pytest.approx(expected.weights, rel=1e-2, abs=1e-5)
 
 
+def test_shifting_every_feature_far_away_changes_no_prediction(spark, blobs):
+    points, dense = blobs
+    far_dense = dense.withColumn("features", F.transform("features", lambda value: value + 9e8))
+    far_sparse = sparse_table(spark, points + 9e8).join(dense.select("key", "name"), "key")
+    scored = (fit_one_vs_rest(df, "name", penalty=0.01).transform(df) for df in (dense, far_dense, far_sparse))
+    expected, *shifted = (rows(df, "key", "prediction") for df in scored)
+    assert shifted == [expected, expected] and len({prediction for _, prediction in expected}) > 1
+
+
+def test_a_fit_that_has_not_converged_says_so(blobs, caplog):
+    fit_one_vs_rest(blobs[1], "name", penalty=0.01)
+    assert "did not converge" not in caplog.text
+    fit_one_vs_rest(blobs[1], "name", penalty=0.01, max_iterations=1)
+    assert "did not converge" in caplog.text
+
+
+def test_stored_models_skip_rows_with_missing_or_unseen_values(spark, tmp_path):
+    sales, accounts = (read_table(spark, data_dir("sf0.001"), name) for name in ("outlet_sales", "churn_accounts"))
+    strokes = read_table(spark, data_dir("sf0.001"), "pen_strokes")
+    cases = [
+        (outlets.type_classifier_job(sales), sales.dropna(), "item_mrp"),
+        (churn.tree_models_job(accounts, n_trees=2), churn.labelled_accounts(accounts.dropna(), ()), "day_minutes"),
+        (pens.digit_classifier_job(strokes), pens.labelled_strokes(strokes), "pixc3"),
+    ]
+    for job, usable, number in cases:
+        values = F.explode(F.array(*map(F.lit, [50.0, None, float("nan"), float("inf")])))
+        dirty = usable.limit(1).withColumn(number, values)
+        for name, model in job.models.items():
+            model.save(str(tmp_path / name))
+            scored = PipelineModel.load(str(tmp_path / name)).transform(dirty)
+            assert rows(scored.select(number, F.isnull("prediction"))) == [(50.0, False)]
+    unseen = sales.withColumn("item_type", F.lit("made up for the test"))
+    assert cases[0][0].models["outlet_type"].transform(unseen).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "split", "table", "label", "other_label"),
+    [
+        (partial(churn.tree_models_job, n_trees=2), churn.SPLIT, "churn_accounts", "churn", True),
+        (partial(pens.perceptron_job, max_iterations=5), pens.SPLIT, "pen_strokes", "c16", "3"),
+        (posts.tag_classifier_job, posts.SPLIT, "forum_posts", "tags", "made up for the test"),
+    ],
+    ids=["trees", "perceptron", "posts"],
+)
+def test_the_labels_of_test_rows_change_no_prediction(spark, job, split, table, label, other_label):
+    original = read_table(spark, data_dir("sf0.001"), table)
+    altered = original.withColumn(label, F.when(split.is_train(), F.col(label)).otherwise(other_label))
+    fixed = [read_table(spark, data_dir("sf0.001"), "stop_words")] * (table == "forum_posts")
+    verdicts = (job(df, *fixed).table.drop("label", "tags", "probability") for df in (original, altered))
+    before, after = (set(rows(df)) for df in verdicts)
+    assert set() < before <= after
+
+
 def test_classes_fitted_in_parts_get_the_same_models(blobs, monkeypatch):
     expected = fit_one_vs_rest(blobs[1], "name", penalty=0.01)
-    monkeypatch.setattr(logistic, "MAX_WEIGHTS_PER_SCAN", 8)
+    monkeypatch.setattr(logistic, "MAX_CELLS_PER_SCAN", 40)
     assert fit_one_vs_rest(blobs[1], "name", penalty=0.01).weights == pytest.approx(expected.weights, rel=1e-6)
 
 
@@ -194,6 +249,13 @@ def test_every_standard_classifier_is_judged_on_the_same_accounts(published):
     assert judged.auc_roc["naive_bayes"] > 0.5 and judged.auc_roc.drop("naive_bayes").min() >= 0.75
 
 
+def test_accounts_with_a_negative_charge_are_judged_too(spark):
+    accounts = read_table(spark, data_dir("sf0.001"), "churn_accounts")
+    refunded = accounts.withColumn("monthly_charge", -F.col("monthly_charge"))
+    _, test = churn.SPLIT.sides(churn.labelled_accounts(accounts, churn.TREE_FEATURES))
+    assert rows(churn.classifier_comparison_job(refunded).table, "n_total") == [(test.count(),)] * 6
+
+
 def test_late_arrival_boosted_trees(spark):
     found = frame(flight_models.flight_late_boosted_trees(spark, data_dir()))
     assert found.record_id.is_unique and (found.prediction == (found.probability > 0.5)).all()
@@ -219,3 +281,7 @@ def test_post_topics_and_the_stored_model(spark, published, tmp_path):
     rescored = frame(stored.transform(read_table(spark, data_dir(), "forum_posts").dropna())).set_index("post_id")
     assert rescored.prediction[found.index].tolist() == found.prediction.tolist()
     assert tables["class_frequencies"].n_rows.sum() == tables["side_fitness"].n_complete.sum() == len(rescored)
+
+
+def test_post_topics_improve_with_more_posts(spark):
+    assert accuracy(frame(posts.post_tag_classifier(spark, data_dir("sf0.1"))), "tags") >= 0.65

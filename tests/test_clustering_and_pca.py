@@ -2,14 +2,12 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from fitloom.models import kmeans
 from fitloom.models.kmeans import Clustering, fit_kmeans, fit_kmeans_from_centers, fit_kmeans_from_first_rows
 from fitloom.models.pca import fit_pca, fit_sparse_pca, leading_axes
-from fitloom.models.wide_kmeans import WideClustering
 from fitloom.plans import flowers, flowers_sql, outlets, pens, pens_sql
 from fitloom.sources.tables import read_table
 from tests.brute_force import principal_axes, sq_distances
-from tests.support import SPARSE_SCHEMA, assert_same_table, data_dir, frame, rows, sparse_table, sql_frame
+from tests.support import data_dir, frame, rows, sparse_table, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +21,7 @@ def stroke_matrix(folder: str) -> np.ndarray:
 
 
 def test_kmeans_from_the_first_distinct_strokes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(kmeans, "LIGHT_PASS", 50)
+    monkeypatch.setattr("fitloom.runtime.MIN_ROWS_PER_TASK", 50)
     strokes = stroke_matrix(odd_dir)
     centers = np.array(list(dict.fromkeys(map(tuple, strokes)))[:10])
     for _ in range(20):
@@ -65,26 +63,11 @@ def test_sparse_and_dense_vectors_cluster_alike_in_any_row_order(spark):
     assert assigned.sq_distance.to_numpy() == pytest.approx(sq_distances(points, fits[1].model.centers).min(axis=1))
 
 
-@pytest.mark.usefixtures("large_table_paths")
-@pytest.mark.parametrize("n_distinct", [2, 150])
-def test_centres_kept_as_a_table_give_the_same_clusters(spark, monkeypatch, tmp_path, n_distinct):
-    chance = np.random.default_rng(3)
-    points = chance.integers(1, 99, (n_distinct, 6)) * (chance.random((n_distinct, 6)) < 0.4)
-    df = sparse_table(spark, np.resize(points, (150, 6)).astype(float))
-    (shipped,) = fit_kmeans(df, "key", [3], max_iterations=2, seed=2)
-    monkeypatch.setattr(kmeans, "MAX_SHIPPED_COORDINATES", 0)
-    (wide,) = fit_kmeans(df, "key", [3], max_iterations=2, seed=2)
-    assert wide.sizes.tolist() == shipped.sizes.tolist() and wide.costs == pytest.approx(shipped.costs)
-
-    wide.model.save(str(tmp_path / "model"))
-    stored = WideClustering.load(str(tmp_path / "model"))
-    assert_same_table(*(model.transform(df).drop("features").toArrow() for model in (stored, shipped.model)))
-
-
-def test_a_billion_features_are_clustered_without_a_dense_centre(spark):
-    records = [(key, (10**9, [0, 10**9 - 1 - key], [1.0 + 100 * (key % 2), 1.0])) for key in range(8)]
-    (fit,) = fit_kmeans(spark.createDataFrame(records, SPARSE_SCHEMA), "key", [2], max_iterations=1, seed=1)
-    assert (fit.sizes.tolist(), fit.costs.tolist()) == ([4, 4], [3.0, 3.0])
+def test_two_far_groups_of_ten_are_found_among_200_000_rows(spark):
+    place = "array(CASE WHEN id < 10 THEN 500 WHEN id < 20 THEN -500 ELSE 0 END + sin(id) / 3, cos(7 * id) / 3)"
+    points = spark.range(200_000).selectExpr("id", f"{place} AS features")
+    (fit,) = fit_kmeans(points, "id", [3], max_iterations=5, seed=1)
+    assert sorted(fit.sizes) == [10, 10, 199_980]
 
 
 def test_flower_clusters(published, measurements):
@@ -145,7 +128,7 @@ def test_sparse_pca_equals_the_svd_of_the_dense_rows(spark):
 
 
 @pytest.mark.parametrize("n_rows", [8, 2_000])
-def test_the_partial_eigensolver_agrees_with_the_full_one(n_rows):
+def test_the_leading_axes_are_orthonormal_eigenvectors(n_rows):
     points = np.random.default_rng(2).normal(size=(n_rows, 600)) / np.arange(1, 601)
     values, axes = leading_axes(points.T @ points, 10)
     assert values == pytest.approx(np.linalg.eigvalsh(points.T @ points)[::-1][:10], abs=1e-9)

@@ -7,13 +7,19 @@ import pytest
 from fitloom import cli
 from fitloom.catalog import CATALOG
 from fitloom.plans import posts
+from fitloom.plans.flights_sql import LABEL_OVERLAP
+from fitloom.plans.flowers_sql import TYPED_LINES
+from fitloom.plans.messages_sql import NAIVE_BAYES_LOG_ODDS, STRATIFIED_SIDES
+from fitloom.plans.outlets_sql import REPAIRED_SALES
 from fitloom.runner import job_inputs
 from fitloom.sources.delimited import read_delimited
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import FORUM_POSTS
-from tests.support import assert_same_table, data_dir, rows
+from tests.support import assert_same_table, data_dir, rows, sql_frame
 
 SMALL = "sf0.001"
+CHURN_TRAINS = "CAST('0x' || md5('99999999999999999:' || row_id)[:8] AS BIGINT) % 100 < 70"
+WINE_CELLS = "UNPIVOT wine_samples ON COLUMNS(* EXCLUDE sample_id)"
 
 
 def test_any_text_survives_the_file_round_trip(spark, tmp_path):
@@ -75,11 +81,30 @@ def test_a_header_with_other_names_is_read_by_position(spark, tmp_path):
     assert rows(read_raw(spark, "forum_posts", str(path))) == [(1, "first", "a"), (2, "second", "b")]
     path.write_text("Tags,Post_Id,Post\na,7,first\n")
     assert rows(read_raw(spark, "forum_posts", str(path))) == [(7, "first", "a")]
+    path.write_text("tags,body\na,first\n")
+    assert rows(read_raw(spark, "forum_posts", str(path))) == [(1, "first", "a")]
+    path.write_text("post_id,body\n7,first\n")
+    with pytest.raises(ValueError, match="leave no place"):
+        read_raw(spark, "forum_posts", str(path))
     path.write_text("Body\nfirst\n")
     with pytest.raises(ValueError, match="do not fit"):
         read_raw(spark, "forum_posts", str(path))
 
 
+def test_an_unreadable_number_in_an_inferred_file_is_a_gap(published, tmp_path):
+    (tmp_path / "sales.csv").write_text("Item_Weight,Outlet_Size,Outlet_Type\n1.5,High,x\nNA,High,x\n2.5,High,x\n")
+    repaired = published("outlet_sales_cleaning", raw_files={"outlet_sales": f"{tmp_path}/sales.csv"})["result"]
+    assert repaired.sort_values("row_id").item_weight.tolist() == [1.5, 2.0, 2.5]
+
+
+def test_a_job_with_a_single_table_takes_a_raw_file_too(published, tmp_path):
+    (tmp_path / "posts.csv").write_text('post,tags\n"Why, oh why?",java\n')
+    cleaned = published("post_text_cleaning", raw_files={"forum_posts": f"{tmp_path}/posts.csv"})["result"]
+    assert cleaned.values.tolist() == [[1, "java", "Why why "]]
+    with pytest.raises(ValueError, match="does not read raw files of flights"):
+        published("post_text_cleaning", raw_files={"flights": f"{tmp_path}/posts.csv"})
+
+
 def test_headerless_fields_take_the_given_names(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("1 Ara\n2 Bel 70\n")
     table = read_delimited(spark, str(tmp_path), names=["counter", "place", "years"], separator=" ")
@@ -102,22 +127,25 @@ def test_a_rerun_replaces_the_stored_rows(published, odd_dir, tmp_path, job, sou
 
 
 @pytest.mark.parametrize(
-    ("job", "report", "n_rows"),
+    ("job", "report", "n_rows", "column", "total"),
     [
-        ("churn_split_profile", "training_shape", 1),
-        ("flight_label_overlap", "distinct_labels", 1),
-        ("flower_lines_load", "malformed_lines", 1),
-        ("house_mean_imputation", "filled_sales", 251),
-        ("outlet_sales_cleaning", "repaired_sales", 400),
-        ("pen_nearest_center", "centers", 10),
-        ("sms_naive_bayes", "curve_areas", 1),
-        ("sms_stratified_split", "class_sizes", 4),
-        ("wine_quality_split_audit", "summary", 12),
-        ("house_top_prices", "result", 20),
+        ("churn_split_profile", "training_shape", 1, "n_rows", f"count(*) FROM churn_accounts WHERE {CHURN_TRAINS}"),
+        ("flight_label_overlap", "distinct_labels", 1, "train_labels", f"sum(sign(train_rows)) FROM ({LABEL_OVERLAP})"),
+        ("flower_lines_load", "malformed_lines", 1, "n_malformed", f"count_if(NOT is_valid) FROM ({TYPED_LINES})"),
+        ("house_mean_imputation", "filled_sales", 251, "waterfront", "avg(waterfront) * count(*) FROM house_sales"),
+        ("outlet_sales_cleaning", "repaired_sales", 400, "item_weight", f"sum(item_weight) FROM ({REPAIRED_SALES})"),
+        ("pen_nearest_center", "centers", 10, "label", "sum(range) FROM range(10)"),
+        ("sms_naive_bayes", "curve_areas", 1, "n_pos", f"sum(label) FROM ({NAIVE_BAYES_LOG_ODDS})"),
+        ("sms_stratified_split", "class_sizes", 4, "n_rows", f"count(*) FROM ({STRATIFIED_SIDES})"),
+        ("wine_quality_split_audit", "summary", 12, "n_values", f"count(*) FROM ({WINE_CELLS}) WHERE isfinite(value)"),
+        ("house_top_prices", "result", 20, "price", "list_sum(max(price, 20)) FROM house_sales"),
     ],
+    ids=lambda value: value if str(value).isidentifier() else "",
 )
-def test_reports_are_stored(published, job, report, n_rows):
-    assert len(published(job, data_dir(SMALL))[report]) == n_rows
+def test_reports_are_stored_and_add_up(published, job, report, n_rows, column, total):
+    stored = published(job, data_dir(SMALL))[report]
+    expected = float(sql_frame(f"SELECT {total}", data_dir(SMALL)).iloc[0, 0])
+    assert (len(stored), stored[column].sum()) == (n_rows, pytest.approx(expected))
 
 
 @pytest.mark.usefixtures("spark")

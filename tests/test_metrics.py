@@ -3,7 +3,6 @@ import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 
-from fitloom.operators import classification_metrics
 from fitloom.operators.classification_metrics import binary_confusion, class_metrics, confusion_matrix, weighted_metrics
 from fitloom.operators.curves import approximate_auc, curve_areas
 from fitloom.operators.regression_metrics import regression_errors
@@ -59,10 +58,11 @@ def test_a_class_that_is_only_predicted_has_zero_rates(spark):
     assert rows(class_metrics(pairs)) == [("a", 2, 1, 1, 1.0, 0.5, 2 / 3, 0.0), ("b", 0, 1, 0, 0.0, 0.0, 0.0, 0.5)]
 
 
-def test_zeros_are_left_implied_among_very_many_classes(scored, monkeypatch):
-    assert confusion_matrix(scored, "grade").count() == 25
-    monkeypatch.setattr(classification_metrics, "MAX_PADDED_CLASSES", 4)
-    assert confusion_matrix(scored, "grade").count() == 16
+@pytest.mark.parametrize("n_classes", [4, 1_001])
+def test_the_matrix_has_the_chosen_shape_however_many_classes(spark, n_classes):
+    pairs = spark.range(n_classes).selectExpr("id AS label", "id AS prediction")
+    assert confusion_matrix(pairs).count() == n_classes**2
+    assert confusion_matrix(pairs, padded=False).count() == n_classes
 
 
 @pytest.mark.parametrize("tables", ["plain", "odd"])

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
@@ -10,6 +9,7 @@ from fitloom.models.cross_validation import cross_validate
 from fitloom.models.linear import LinearModel, cross_validate_ridge, fit_elastic_net, fit_linear
 from fitloom.operators import batches
 from fitloom.operators.moments import Moments, moments
+from fitloom.operators.regression_metrics import regression_errors
 from fitloom.plans import flight_models, flights_sql, houses, wine
 from tests.brute_force import elastic_net, penalised_regression
 from tests.support import bucket_of, data_dir, sql_frame, trains
@@ -124,12 +124,17 @@ def test_ridge_cross_validation(published, odd_dir, wines):
 def test_fitting_every_fold_with_mllib_gives_the_scores_of_the_single_scan(spark, wines):
     samples, fold, penalties = spark.createDataFrame(wines).coalesce(1), hash_bucket("sample_id", 1, 2), [1.0, 0.01]
     expected, best = cross_validate_ridge(samples, MEASUREMENTS, "quality", fold, 2, penalties)
-    ridge, evaluator = LinearRegression(labelCol="quality"), RegressionEvaluator(labelCol="quality")
-    vectors = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features").transform(samples)
-    scores, model = cross_validate(ridge, {ridge.regParam: penalties}, evaluator, vectors, fold, 2)
-    found = {float(row.setting["regParam"]): row.mean_score for row in scores.collect()}
+    assembler, ridge = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features"), LinearRegression()
+
+    def negative_error(scored, by):
+        return regression_errors(scored, "quality", by).selectExpr(*by, "n_rows", "-rmse AS score")
+
+    stages, grid = [assembler, ridge.setLabelCol("quality")], {ridge.regParam: dict(zip(penalties, penalties))}
+    outputs = ["quality", "prediction"]
+    tuning = cross_validate(stages, grid, samples, key="sample_id", fold=fold, outputs=outputs, metric=negative_error)
+    found = {trial.setting[0]: -trial.mean_score for trial in tuning.trials}
     assert found == pytest.approx({row.reg_param: row.mean_rmse for row in expected.collect()})
-    assert model.coefficients.toArray() == pytest.approx(best.weights)
+    assert tuning.model.stages[-1].coefficients.toArray() == pytest.approx(best.weights)
 
 
 def test_scoring_from_the_stored_model(published, odd_dir, all_wines, wines, tmp_path):

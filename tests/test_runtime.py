@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from fitloom.plans import churn, flight_baselines, flowers, messages, pens, posts, wine
-from fitloom.runtime import HEAVY_PASS, MAX_ROWS_PER_TASK, divide, materialize, shared_dir, spread, task_count
+from fitloom.runtime import MAX_ROWS_PER_TASK, divide, materialize, partition_count, shared_dir, spread, task_count
 from fitloom.sources.tables import read_table
 from tests.support import assert_same_table, data_dir, plan_of
 
@@ -25,14 +25,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_tasks_multiply_with_the_rows_and_never_get_too_many():
     sizes = [10**power for power in range(13)]
-    counts = [task_count(n_rows, HEAVY_PASS) for n_rows in sizes]
-    assert task_count(0, HEAVY_PASS) == counts[0] == 1 and counts == sorted(counts)
+    counts = [task_count(n_rows, 500) for n_rows in sizes]
+    assert task_count(0, 500) == counts[0] == 1 and counts == sorted(counts)
     assert all(n_rows / tasks <= MAX_ROWS_PER_TASK for n_rows, tasks in zip(sizes, counts))
+    assert task_count(3_000_000, 500) == 500
+
+
+def test_a_modest_fit_uses_every_core_unless_its_partitions_are_stated(spark):
+    table = materialize(spark.range(24_000, numPartitions=1))
+    layouts = [{}, {"order_by": "id"}, {"n_fits": 2}, {"order_by": "id", "n_partitions": 7}]
+    assert [partition_count(divide(table, 24_000, **layout)) for layout in layouts] == [4, 4, 2, 7]
 
 
 def test_a_table_with_enough_partitions_is_not_shuffled(spark):
     table = materialize(spark.range(100, numPartitions=9))
-    assert "Exchange" not in plan_of(spread(table)) + plan_of(divide(table, 6))
+    assert "Exchange" not in plan_of(spread(table)) + plan_of(divide(table, 6_000))
 
 
 @pytest.mark.parametrize(

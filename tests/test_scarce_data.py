@@ -10,11 +10,14 @@ from tests.support import data_dir, rows
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
+        ("churn_forest_tuning", 0),
+        ("delimited_file_profile", 16),
         ("flower_kmeans_clusters", 0),
         ("pen_kmeans_rounds", 0),
         ("post_tag_classifier", 0),
         ("sms_hashed_tfidf", 0),
         ("spam_grid_search", 12),
+        ("tabular_classifier_scoring", 0),
         ("wine_correlation_matrix", 144),
         ("wine_linear_lasso_ridge", 3),
     ],

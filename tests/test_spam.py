@@ -34,10 +34,10 @@ def test_the_stored_filter_reads_raw_content(spark, published, tmp_path):
     assert spark.sql(f"SELECT count(*) FROM {spam.PREDICTIONS_VIEW}").first()[0] == len(found)
 
     # Made-up messages that differ only in case, spacing and word order.
-    contents = spark.createDataFrame([("cash reward pending",), ("PENDING  Reward cash",), ("",)], "content STRING")
+    contents = spark.createDataFrame(zip(["cash reward pending", "PENDING  Reward cash", "", None]), "content STRING")
     verdicts = PipelineModel.load(str(tmp_path / "models/spam_filter")).transform(contents).select(*binary_verdict())
-    first, second, empty = (row.probability for row in verdicts.collect())
-    assert first == second and 0 <= empty <= 1
+    first, second, empty, null = (row.probability for row in verdicts.collect())
+    assert first == second and 0 <= empty == null <= 1
 
 
 def test_test_lines_do_not_affect_the_fit(spark):
