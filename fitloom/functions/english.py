@@ -22,56 +22,119 @@ PRONOUN_FORMS = {"i": "me my mine", "he": "him his", "she": "her hers", "we": "u
 # Irregular inflections, by their dictionary form.
 IRREGULAR_VERBS = {
     "be": "am is are was were been being",
+    "become": "became",
     "begin": "began begun",
+    "bend": "bent",
+    "bite": "bitten",
+    "blow": "blew blown",
     "break": "broke broken",
     "bring": "brought",
+    "build": "built",
     "buy": "bought",
     "catch": "caught",
     "choose": "chose chosen",
     "come": "came",
+    "deal": "dealt",
+    "dig": "dug",
     "do": "does did done doing",
+    "draw": "drew drawn",
+    "drink": "drank drunk",
     "drive": "drove driven",
     "eat": "ate eaten",
+    "fall": "fell fallen",
+    "feed": "fed",
     "feel": "felt",
+    "fight": "fought",
     "find": "found",
+    "flee": "fled",
+    "fly": "flew flown",
     "forget": "forgot forgotten",
+    "forgive": "forgave forgiven",
+    "freeze": "froze frozen",
     "get": "got gotten",
     "give": "gave given",
     "go": "goes went gone going",
+    "grow": "grew grown",
+    "hang": "hung",
     "have": "has had having",
     "hear": "heard",
+    "hide": "hid hidden",
     "hold": "held",
     "keep": "kept",
     "know": "knew known",
+    "lay": "laid",
+    "lead": "led",
     "leave": "left",
+    "lend": "lent",
+    "light": "lit",
     "lose": "lost",
     "make": "made",
     "mean": "meant",
     "meet": "met",
     "pay": "paid",
+    "ride": "rode ridden",
+    "ring": "rang rung",
+    "rise": "risen",
     "run": "ran",
     "say": "said",
     "see": "saw seen",
+    "seek": "sought",
     "sell": "sold",
     "send": "sent",
+    "shake": "shook shaken",
+    "show": "shown",
+    "sing": "sang sung",
+    "sink": "sank sunk",
+    "sit": "sat",
     "sleep": "slept",
     "speak": "spoke spoken",
     "spend": "spent",
+    "stand": "stood",
+    "steal": "stole stolen",
+    "stick": "stuck",
+    "strike": "struck",
+    "sweep": "swept",
+    "swim": "swam swum",
     "take": "took taken",
+    "teach": "taught",
+    "tear": "tore torn",
     "tell": "told",
     "think": "thought",
+    "throw": "threw thrown",
+    "understand": "understood",
     "use": "used using",
+    "wake": "woke woken",
+    "wear": "wore worn",
     "win": "won",
     "write": "wrote written",
 }
-IRREGULAR_NOUNS = {"child": "children", "foot": "feet", "life": "lives", "man": "men", "woman": "women"}
+IRREGULAR_NOUNS = {
+    "child": "children",
+    "foot": "feet",
+    "gas": "gases",
+    "goose": "geese",
+    "man": "men",
+    "mouse": "mice",
+    "ox": "oxen",
+    "person": "people",
+    "quiz": "quizzes",
+    "tooth": "teeth",
+    "woman": "women",
+}
 IRREGULAR_ADJECTIVES = {"bad": "worse worst", "good": "better best"}
 # What a contraction leaves of an auxiliary, as in "ca n't".
 CLIPPED_AUXILIARIES = {"can": "ca", "will": "wo"}
 
 # Words that only look inflected.
-UNINFLECTED = """always anything downstairs during evening everything hundred morning news nothing perhaps
-    series something sometimes upstairs""".split()
+UNINFLECTED = """always anything ceiling downstairs during evening everything hundred lens morning news nothing
+    perhaps series something sometimes species towards upstairs""".split()
+
+# The words whose spelling breaks the usual rule for their ending.
+_PAST_OF_EE = "(?:agre|decre|fre|guarante|refere)ed$"
+_PLURAL_OF_FE = "(?:kni|^li|wi)ves$"
+_PLURAL_OF_F = "(?:cal|^el|hal|^lea|loa|scar|sel|shel|thie|wol)ves$"
+_PLURAL_OF_OE = "(?:can|^f|^h|sh|^t|^w)oes$"
+_PLURAL_OF_US = "(?:^b|oc|rc|n|p|ir|or|t)uses$"
 
 # What a word's neighbours can say about its class.
 CONTEXTS = ("plain", "after_determiner", "after_subject", "in_comparison")
@@ -156,7 +219,7 @@ def word_class(word: str, context: str) -> Column:
         WHEN {context} = 'in_comparison' OR {_is_in(word, _forms(IRREGULAR_ADJECTIVES))} THEN 'adjective'
         WHEN {context} = 'after_determiner' AND {word} NOT LIKE '%ed' THEN 'noun'
         WHEN {context} = 'after_subject' OR {_is_in(word, _forms(IRREGULAR_VERBS))}
-            OR {word} RLIKE '^[^aeiouy]*+[aeiouy].*(?:ing|(?<!e)ed)$' THEN 'verb'
+            OR {word} RLIKE '^[^aeiouy]*+[aeiouy].*(?:ing|(?<!e)ed)$|{_PAST_OF_EE}' THEN 'verb'
         WHEN {word} LIKE '%___ly' THEN 'adverb'
         ELSE 'noun' END""")
 
@@ -165,7 +228,7 @@ def lemma_candidates(word: str, kind: str) -> Column:
     """The possible dictionary forms of a lower-case word of the class ``kind``, the likeliest first.
 
     Spelling alone cannot tell ``hoping`` from ``helping``, so a stem is offered with and without a
-    final ``e``.
+    final ``e``. Nor can it tell ``pizzas`` from ``christmas``, so such a word comes first among its own forms.
     """
 
     def irregular(table: dict[str, str]) -> str:
@@ -173,11 +236,19 @@ def lemma_candidates(word: str, kind: str) -> Column:
             f"WHEN {_is_in(word, forms.split())} THEN array({text_literal(lemma)})" for lemma, forms in table.items()
         )
 
+    def ending(pattern: str, suffix: str, *replacements: str) -> str:
+        forms = (f"regexp_replace({word}, '(?:{suffix})$', '{new}')" for new in replacements)
+        return f"WHEN {word} RLIKE '{pattern}' THEN array({', '.join(forms)})"
+
     plural = f"""
-        WHEN {word} RLIKE '..ies$' THEN array(regexp_replace({word}, 'ies$', 'y'), regexp_replace({word}, 's$', ''))
-        WHEN {word} RLIKE '(?:ss|sh|ch|x|zz)es$'
-            THEN array(regexp_replace({word}, 'es$', ''), regexp_replace({word}, 's$', ''))
-        WHEN {word} RLIKE '..[^isu]s$' THEN array(regexp_replace({word}, 's$', ''))"""
+        {ending("..ies$", "ies", "y", "ie")}
+        {ending(_PLURAL_OF_OE, "s", "")}
+        {ending(f"(?:ss|sh|ch|x|zz|o)es$|{_PLURAL_OF_US}", "es", "", "e")}
+        {ending("..[ao]s$", "s", "s", "")}
+        {ending("..[^isu]s$", "s", "")}"""
+    noun = f"""{irregular(IRREGULAR_NOUNS)} {ending(_PLURAL_OF_FE, "ves", "fe")} {ending(_PLURAL_OF_F, "ves", "f")}"""
+    verb = f"""{irregular(IRREGULAR_VERBS)} {ending(_PAST_OF_EE, "d", "")}
+        {ending("^(?:d|l|t|unt|v)(?:ied|ying)$", "ied|ying", "ie")}"""
 
     def suffixed(suffix: str) -> str:
         stem = f"regexp_replace({word}, '(?:{suffix})$', '')"
@@ -193,8 +264,7 @@ def lemma_candidates(word: str, kind: str) -> Column:
     return F.expr(f"""CASE
         WHEN {_is_in(word, UNINFLECTED)} THEN {unchanged}
         WHEN {kind} = 'function' THEN CASE {irregular(PRONOUN_FORMS | CLIPPED_AUXILIARIES)} ELSE {unchanged} END
-        WHEN {kind} = 'noun' THEN CASE {irregular(IRREGULAR_NOUNS)} {plural} ELSE {unchanged} END
-        WHEN {kind} = 'verb'
-            THEN CASE {irregular(IRREGULAR_VERBS)} {suffixed("ing|(?<!e)ed")} {plural} ELSE {unchanged} END
+        WHEN {kind} = 'noun' THEN CASE {noun} {plural} ELSE {unchanged} END
+        WHEN {kind} = 'verb' THEN CASE {verb} {suffixed("ing|(?<!e)ed")} {plural} ELSE {unchanged} END
         WHEN {kind} = 'adjective' THEN CASE {irregular(IRREGULAR_ADJECTIVES)} {suffixed("er|est")} ELSE {unchanged} END
         ELSE {unchanged} END""")

@@ -1,8 +1,9 @@
 """Reducing words to their dictionary forms, with the corpus itself as the dictionary.
 
 Spelling rules offer each word a few possible lemmas. The one that the corpus uses most as a word
-of its own wins, so ``hoping`` becomes ``hope`` and ``helping`` becomes ``help``. That is decided
-once per distinct word and context, and the documents are then joined to the outcome.
+of its own wins, so ``hoping`` becomes ``hope`` and ``helping`` becomes ``help``. If it uses none, the
+first wins, which for a doubtful ending is the word itself. That is decided once per distinct word and context,
+and the documents are then joined to the outcome.
 """
 
 from dataclasses import dataclass
@@ -61,7 +62,7 @@ def fit_lemmatizer(docs: DataFrame, text: str, stop_words: DataFrame) -> Lemmati
         candidates.join(words.withColumnRenamed("word", "lemma"), "lemma", "left")
         .withColumn("lemma", F.expr("IF(is_stop_word OR is_stop, NULL, lemma)"))
         .groupBy("word", "context")
-        .agg(F.expr("max_by(lemma, struct(coalesce(uses, 0), -rank)) AS lemma"))
+        .agg(F.expr("max_by(lemma, struct(IF(lemma = word, 0, coalesce(uses, 0)), -rank)) AS lemma"))
     )
     dictionary = materialize(
         chosen.groupBy("word")

@@ -145,6 +145,11 @@ def test_lemmas_depend_on_word_class_and_corpus(spark, stop_words, tmp_path):
         "bigger than the happiest parties": ["big", "happy", "party", "than"],
         "hoping, helping, arranging, arrange": ["arrange", "arrange", "help", "hope"],
         "morning news class 42": ["42", "class", "morning", "news"],
+        "died, tied, dying, lying": ["die", "die", "lie", "tie"],
+        "wives, buses, houses, tomatoes, shoes, teeth": ["bus", "house", "shoe", "tomato", "tooth", "wife"],
+        "agreed, stood, sat, built, need": ["agree", "build", "need", "sit", "stand"],
+        "Christmas pizzas, pizza": ["christmas", "pizza", "pizza"],
+        "the leaves; she leaves": ["leaf", "leave", "she"],
         "!": [],
     }
     docs = spark.createDataFrame([(text, text) for text in expected], "key STRING, text STRING")
