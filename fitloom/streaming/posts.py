@@ -9,10 +9,7 @@ from fitloom.plans.results import JobResult
 from fitloom.runtime import new_work_dir
 from fitloom.sources.schemas import FORUM_POSTS
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.sinks import KeyedTable, state_on_disk
-
-# Part of the stored layout: changing it needs a new output folder.
-TERM_FOLDERS = 8
+from fitloom.streaming.sinks import ChangeLog, state_on_disk
 
 
 def term_counts_job(forum_posts_stream: DataFrame, stop_words: DataFrame, output_dir: str) -> JobResult:
@@ -23,7 +20,7 @@ def term_counts_job(forum_posts_stream: DataFrame, stop_words: DataFrame, output
     counts = term_statistics(with_terms(complete_posts(forum_posts_stream)), "terms")
     is_eligible = F.col("df") >= MIN_POSTS_PER_TERM
     listed = counts.join(stop_list(stop_words), "term", "anti").withColumn("is_eligible", is_eligible)
-    table = KeyedTable(output_dir, "term_counts", "term", F.pmod(F.xxhash64("term"), F.lit(TERM_FOLDERS)))
+    table = ChangeLog(output_dir, "term_counts", "term")
     with state_on_disk(forum_posts_stream.sparkSession):
         return JobResult(table.keep_current(listed), is_stored=True)
 

@@ -4,6 +4,7 @@ Each call processes the files that earlier calls with the same ``output_dir`` ha
 then returns. Schedule it as often as the table should be refreshed.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fitloom.runtime import cached
-from fitloom.sources.tables import exists, table_path, write_table
+from fitloom.sources.tables import completed_folders, exists, table_path, write_table
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +46,10 @@ def append_to_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, in folders by ``part``, an integer that the key determines."""
+    """A table with one row per ``key``, in folders by ``part``, an integer that the key determines.
+
+    One task rewrites a whole folder, so this suits tables whose folders stay small. Larger ones are a ``ChangeLog``.
+    """
 
     output_dir: str
     name: str
@@ -74,7 +78,7 @@ class KeyedTable:
                 replacement = self._staged(unchanged.unionByName(changed), batch_id)
             else:
                 replacement = changed
-            writer = replacement.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+            writer = replacement.repartition("part").write.option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").partitionBy("part").parquet(path)
 
     def _staged(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -87,6 +91,48 @@ class KeyedTable:
         return write_table(rows.withColumn("batch_id", F.lit(batch_id)), staging, self.name).drop("batch_id")
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table with one current row per ``key``, for keys so many that a batch should write only those it changes.
+
+    Each batch has a folder of its own. Every ``batches_per_snapshot`` batches that folder holds the whole table, so a
+    reader merges no more than that many, never sees a half-written one, and needs none before the latest snapshot.
+    """
+
+    output_dir: str
+    name: str
+    key: str
+    batches_per_snapshot: int = 16
+
+    def keep_current(self, aggregates: DataFrame) -> DataFrame:
+        """Store each row of a streaming aggregation whenever it changes, and return the current rows."""
+        _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(self.append), self.output_dir, self.name)
+        return self.read(aggregates.sparkSession, aggregates.schema)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch in a new folder. A batch that is run again has the same rows, so either copy will do."""
+        rows = changes.withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id and batch_id % self.batches_per_snapshot == 0:
+            before = self.read(changes.sparkSession, changes.schema).withColumn("batch", F.lit(batch_id - 1))
+            rows = self._latest(rows.unionByName(before))
+        rows.write.parquet(f"{self.output_dir}/{self.name}/{batch_id:08}-{uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The current row of every key."""
+        path = f"{self.output_dir}/{self.name}"
+        folder_of = {int(name.partition("-")[0]): f"{path}/{name}" for name in completed_folders(spark, path)}
+        if not folder_of:
+            return spark.createDataFrame([], schema)
+        snapshot = max(folder_of) - max(folder_of) % self.batches_per_snapshot
+        folders = [folder for batch_id, folder in folder_of.items() if batch_id >= snapshot]
+        versions = spark.read.parquet(*folders)
+        return (self._latest(versions) if len(folders) > 1 else versions).drop("batch")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.columns), "batch")
+        return versions.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+
+
 def _catch_up(writer: DataStreamWriter, output_dir: str, name: str) -> None:
     query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(availableNow=True).start()
     try:

@@ -13,7 +13,7 @@ from fitloom.plans.messages import SPLIT
 from fitloom.sources.schemas import STREAM_SCHEMAS
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming import flights, posts, results_sql, spam
-from fitloom.streaming.sinks import KeyedTable
+from fitloom.streaming.sinks import ChangeLog, KeyedTable
 from tests.support import assert_same_table, data_dir, frame, rows, run_sql, trains
 
 
@@ -77,6 +77,21 @@ def test_an_upsert_rewrites_only_its_folders_and_repairs_a_half_written_one(spar
     assert sorted(stored.glob("part=1/*.parquet")) == untouched
 
 
+def test_a_change_log_writes_only_changes_between_its_snapshots(spark, tmp_path):
+    log, schema = ChangeLog(str(tmp_path), "counts", "key", batches_per_snapshot=3), "key INT, n INT"
+    current, written = {}, []
+    for batch_id, changes in enumerate([{1: 1, 2: 1, None: 1}, {2: 5}, {}, {3: 1}, {None: 2}]):
+        for _ in range(2):
+            log.append(spark.createDataFrame(list(changes.items()), schema), batch_id)
+        current |= changes
+        assert dict(found := rows(log.read(spark, schema))) == current and len(found) == len(current)
+        written.append(len(pd.read_parquet(next(tmp_path.glob(f"counts/{batch_id:08}-*")))))
+    assert written == [3, 1, 0, 4, 1]
+    for marker in tmp_path.glob("counts/00000004-*/_SUCCESS"):
+        marker.unlink()
+    assert dict(rows(log.read(spark, schema)))[None] == 1
+
+
 def test_every_message_gets_one_verdict_from_the_model_stored_first(spark, tmp_path):
     inbox, history = Inbox(spark, data_dir(), "sms_lines", tmp_path / "in"), read_table(spark, data_dir(), "sms_lines")
     spam.spam_scoring_job(history, inbox.deliver(0), str(tmp_path / "out"))
