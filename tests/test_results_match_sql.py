@@ -128,3 +128,23 @@ def test_result_on_empty_tables(spark, empty_dir, query):
     result = query(spark, empty_dir).toArrow()
     assert result.num_rows > 0
     assert_same_table(result, run_sql(SQL_OF[query], empty_dir))
+
+
+def test_the_splits_that_stored_results_rely_on_stay_as_they_are():
+    """The SQL takes these from the jobs, so it would follow a slip in one of them."""
+    expected = [
+        (flight_records.SPLIT, ("record_id", 9_999_999_999, 70)),
+        (messages.SPLIT, ("line_id", 12_345, 80)),
+        (posts.SPLIT, ("post_id", 9_999, 70)),
+        (flowers.SPLIT, ("line_id", 9_999, 70)),
+        (pens.SPLIT, ("sample_id", 9_999, 70)),
+        (houses.SPLIT, ("house_id", 99_999_999, 70)),
+        (outlets.SPLIT, ("row_id", 99_999_999, 70)),
+        (churn.SPLIT, ("row_id", 99_999_999_999_999_999, 70)),
+        (wine.STANDARDISED_SPLIT, ("sample_id", 99_999_999, 80)),
+        (wine.ELASTIC_NET_SPLIT, ("sample_id", 99_999_999, 70)),
+        (wine.CLASS_SPLIT, ("sample_id", 9_999, 70)),
+    ]
+    for split, values in expected:
+        assert (split.key, split.seed, split.train_percent) == values
+    assert (flight_records.LATE_AFTER_MINUTES, posts.MIN_POSTS_PER_TERM, posts.VOCABULARY_SIZE) == (15, 5, 10_000)
