@@ -32,13 +32,6 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return unwrap(wrap(docs, struct.alias("fields")), "fields.*")
 
 
-def id_range_ends(docs: DataFrame, n_ranges: int) -> list[int]:
-    """The largest ``doc_id`` of each of up to ``n_ranges`` ascending ranges with about equally many rows."""
-    ranged = docs.select("doc_id").dropna().repartitionByRange(n_ranges, "doc_id")
-    ends = ranged.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.max("doc_id").alias("end"))
-    return sorted(row.end for row in ends.collect())
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int, seed: int = 0) -> DataFrame:
     """The ``text`` and the 0 or 1 ``label`` of at most ``max_examples`` documents, drawn by a hash of their id.
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from fitloom.llm.token_files import read_tokens
@@ -50,3 +51,15 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage)
     else:
         assert result.dtypes == docs.dtypes and set() < set(rows(result)) <= set(rows(docs))
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "mixing", "tokens"])
+def test_retried_tasks_change_no_result(spark, corpus_dir, name):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    stage, steady = dict(corpus_pipeline.STAGES)[name], read_table(spark, corpus_dir, "documents")
+    failing = steady.mapInArrow(fail_on_first_attempt, steady.schema)
+    assert rows(stage(spark, failing, corpus_dir)) == rows(stage(spark, steady, corpus_dir))
