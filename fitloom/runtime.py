@@ -1,6 +1,8 @@
 """Where intermediate results live and how work is divided among tasks."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,7 +28,7 @@ CONCURRENT_FITS = 8
 def shared_dir(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A single-machine session without that setting gets a temporary folder. A cluster must name one.
+    A single-machine session without that setting gets a temporary folder until it exits. A cluster must name one.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -35,6 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="fitloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
