@@ -32,6 +32,14 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return unwrap(wrap(docs, struct.alias("fields")), "fields.*")
 
 
+def at_most(stored: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
+    """A materialised table itself, or if it is longer about ``max_rows`` and no more, drawn by a hash of their key."""
+    if (n_rows := stored.count()) <= max_rows:
+        return stored
+    draw = uniform(key, seed)
+    return materialize(stored.where(draw * n_rows < max_rows).orderBy(draw, key).limit(max_rows))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int, seed: int = 0) -> DataFrame:
     """The ``text`` and the 0 or 1 ``label`` of at most ``max_examples`` documents, drawn by a hash of their id.
 
@@ -40,9 +48,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """
     usable = labels.select("doc_id", F.col(label).cast("double").alias(label)).where(F.col(label).isin(0, 1))
     present = usable.groupBy("doc_id").agg(F.max(label).alias(label)).join(docs.select("doc_id").distinct(), "doc_id")
-    present = materialize(present)
-    draw = uniform("doc_id", seed)
-    drawn = present.where(draw * present.count() < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    examples = lookup(texts, materialize(drawn), "doc_id")
+    examples = lookup(texts, at_most(materialize(present), "doc_id", max_examples, seed), "doc_id")
     return examples.groupBy("doc_id", label).agg(F.min("text").alias("text")).select("text", label)

@@ -8,22 +8,19 @@ import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import array_literal
-from fitloom.llm.documents import unwrap, wrap
+from fitloom.llm.documents import at_most, unwrap, wrap
 from fitloom.llm.text_arrays import NOT_ALPHANUMERIC, HashSet, Words, byte_slices, distinct, run_starts, text_udf
 from fitloom.models.stored import StoredModel
 from fitloom.operators.batches import ship_with_tasks
-from fitloom.runtime import concurrently, materialize, spread
+from fitloom.runtime import materialize, spread
 
 # Common English words of each category. They sort toxic examples when nobody has labelled the categories.
 SEED_WORDS = {
@@ -36,10 +33,13 @@ SEEDED_CATEGORIES = (*SEED_WORDS, "other_abuse", "toxic")
 # A term is a whole word or its first few bytes, which carries what is learned over to other endings.
 STEM_BYTES = (3, 4, 5, 6)
 COUNTING_BYTES = 2**21
-ROWS_PER_TASK = 20_000
 # The log-likelihood ratio that a term's excess in some category must reach for the models to see the term.
 MIN_EVIDENCE = 8.0
 
+ROWS_PER_STEP = 2_000
+MAX_STEPS = 100
+LAST_GAIN = 1e-8
+
 
 def seed_categories(examples: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS) -> DataFrame:
     """Add a 0 or 1 column per category for ``toxic`` texts with one of its words, and ``other_abuse`` for the rest."""
@@ -75,38 +75,38 @@ def fit_toxicity_chain(
     categories: Sequence[str] = SEEDED_CATEGORIES,
     *,
     known_words: Sequence[str] = sum(SEED_WORDS.values(), ()),
+    max_examples: int = 50_000,
     max_terms: int = 1024,
     n_folds: int = 3,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Fit on rows of ``text`` and one 0 or 1 column per category, in the order of ``categories``.
 
-    The models see ``known_words`` and up to ``max_terms`` terms chosen on all examples, with a squared ``penalty``.
+    The models learn from at most ``max_examples`` texts, drawn by their hash. They see ``known_words`` and up to
+    ``max_terms`` terms chosen on all those texts, with a squared ``penalty`` on their weights.
+
     Rows with a null text or label are ignored, and a repeated text counts once, with its largest labels. A category
     that no example has gets a small constant probability, which without any examples is one quarter.
     """
-    spark, labels = examples.sparkSession, [f"y{place}" for place in range(len(categories))]
+    labels = [f"y{place}" for place in range(len(categories))]
     named = examples.select("text", *(F.col(name).cast("double").alias(y) for name, y in zip(categories, labels)))
-    texts = named.dropna().groupBy("text").agg(*(F.max(y).alias(y) for y in labels))
-    texts = materialize(spread(materialize(texts)))
+    texts = materialize(named.dropna().groupBy("text").agg(*(F.max(y).alias(y) for y in labels)))
+    texts = spread(at_most(texts, "text", max_examples))
     _, of_known_words = _term_hashes([word.encode() for word in known_words])
     terms = sorted({*of_known_words[:, 0].tolist(), *_telling_terms(texts, labels, max_terms)})
 
     fold = F.pmod(F.xxhash64("text"), n_folds).alias("fold")
-    # Most texts hold no telling term at all, so weighted distinct rows are far fewer than the examples.
+    # Examples that look alike to the models become one weighted row.
     rows = materialize(texts.withColumn("terms", _terms_present(terms)).groupBy("terms", fold, *labels).count())
-    rows = rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
     links = []
     for place in range(len(categories)):
         # No row is in fold -1, so leaving it out gives the model of all rows. The last link feeds no other.
         left_out = range(-1, n_folds if place + 1 < len(categories) else 0)
-        vectors = materialize(_with_features(rows, len(terms), place))
-        fit = partial(_fit_link, n_terms=len(terms), place=place, penalty=penalty)
-        fits = concurrently(spark, {out: partial(fit, vectors.where(F.col("fold") != out)) for out in left_out})
+        fits = _fit_links(rows, len(terms), place, penalty, left_out)
         links.append(fits.pop(-1))
         if fits:
             unseen = (F.when(F.col("fold") == out, _probability(link, place)) for out, link in fits.items())
-            rows = vectors.select(*rows.columns, F.coalesce(*unseen).alias(f"p{place}"))
+            rows = materialize(rows.withColumn(f"p{place}", F.coalesce(*unseen)))
     return ToxicityModel(list(categories), terms, links)
 
 
@@ -157,22 +157,46 @@ def _terms_present(terms: list[int]) -> Column:
     return text_udf(present, "ARRAY<INT>")("text")
 
 
-def _with_features(rows: DataFrame, n_terms: int, place: int) -> DataFrame:
-    if n_terms == 0:
-        return rows
-    indicators = CountVectorizerModel.from_vocabulary(list(map(str, range(n_terms))), "names", "indicators")
-    assembler = VectorAssembler(inputCols=["indicators", *(f"p{i}" for i in range(place))], outputCol="features")
-    return assembler.transform(indicators.transform(rows.withColumn("names", F.col("terms").cast("ARRAY<STRING>"))))
-
-
-def _fit_link(rows: DataFrame, n_terms: int, place: int, penalty: float) -> list[float]:
-    totals = rows.agg(F.sum("count"), F.sum(F.col("count") * F.col(f"y{place}"))).first()
-    n_rows, n_positive = (total or 0 for total in totals)
-    if n_terms == 0 or n_positive in (0, n_rows):
-        return [0.0] * (n_terms + place) + [math.log((n_positive + 0.25) / (n_rows - n_positive + 0.75))]
-    learner = LogisticRegression(labelCol=f"y{place}", weightCol="count", regParam=penalty / n_rows)
-    model = learner.setStandardization(False).fit(rows)
-    return [*model.coefficients.toArray().tolist(), model.intercept]
+def _fit_links(rows: DataFrame, n_terms: int, place: int, penalty: float, left_out: range) -> dict[int, list[float]]:
+    """The link at ``place`` without each of the folds ``left_out``. The rows are bounded, so each fit is one task."""
+
+    def fit(own: pa.Table) -> pa.Table:
+        terms = own["terms"].combine_chunks()
+        holds = np.zeros((len(own), n_terms), bool)
+        holds[terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()] = True
+        others = np.column_stack([*(own[f"p{earlier}"] for earlier in range(place)), np.ones(len(own))])
+        link = _logistic_fit(holds, others, own[f"y{place}"].to_numpy(), own["count"].to_numpy(), penalty)
+        return pa.table({"left_out": own["left_out"][:1], "link": [link]})
+
+    copies = rows.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("fold <> left_out")
+    per_model = copies.repartitionById(len(left_out), "left_out").groupBy("left_out")
+    fitted = dict(per_model.applyInArrow(fit, "left_out INT, link ARRAY<DOUBLE>").collect())
+    return {out: fitted.get(out, [0.0] * (n_terms + place) + [_prior_log_odds(0, 0)]) for out in left_out}
+
+
+def _prior_log_odds(n_positive: float, n_rows: float) -> float:
+    return math.log((n_positive + 0.25) / (n_rows - n_positive + 0.75))
+
+
+def _logistic_fit(holds: np.ndarray, others: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float) -> list:
+    """Iteratively reweighted least squares on both blocks of columns, of which the very last is the intercept's."""
+    weights, ridge = np.zeros((2, holds.shape[1] + others.shape[1]))
+    weights[-1], ridge[:-1] = _prior_log_odds(counts @ y, counts.sum()), penalty
+    for _ in range(MAX_STEPS if y.min() < y.max() else 0):
+        gradient, hessian = ridge * weights, np.diag(ridge)
+        for first in range(0, len(y), ROWS_PER_STEP):
+            some = slice(first, first + ROWS_PER_STEP)
+            design = np.hstack([holds[some], others[some]])
+            chance = np.exp(-np.logaddexp(0, -design @ weights))
+            gradient += (counts[some] * (chance - y[some])) @ design
+            design *= np.sqrt(counts[some] * chance * (1 - chance))[:, None]
+            hessian += design.T @ design
+        step = np.linalg.solve(hessian, gradient)
+        # Far from the minimum a full step overshoots, so no weight moves by more than 1 at a time.
+        weights -= step / max(1.0, np.abs(step).max())
+        if gradient @ step < LAST_GAIN:
+            break
+    return weights.tolist()
 
 
 def _probability(link: list[float], place: int) -> Column:

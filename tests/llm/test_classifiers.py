@@ -101,15 +101,28 @@ def test_a_chain_learns_what_no_single_linear_model_can(spark):
 def test_later_links_learn_from_models_that_did_not_see_the_row(spark, monkeypatch):
     seen = []
 
-    def fit_that_names_its_missing_fold(training, n_terms, place, penalty):
+    def fits_that_name_their_missing_fold(training, n_terms, place, penalty, left_out):
         if place:
-            seen.extend(rows(training, "fold", "p0"))
-        missing = {0, 1, 2} - {fold for (fold,) in rows(training, "fold")}
-        return [0.0] * (n_terms + place) + [float(min(missing, default=-1))]
+            seen.extend(rows(training, "fold", "p0", "count"))
+        return {out: [0.0] * (n_terms + place) + [float(out)] for out in left_out}
 
-    monkeypatch.setattr(toxicity, "_fit_link", fit_that_names_its_missing_fold)
+    monkeypatch.setattr(toxicity, "_fit_links", fits_that_name_their_missing_fold)
     fit_toxicity_chain(spark.range(30).selectExpr("string(id) AS text", "id % 2 AS a", "id % 2 AS b"), ["a", "b"])
-    assert len(seen) == 30 and all(np.isclose(np.log(p / (1 - p)), fold) for fold, p in seen)
+    assert sum(n for *_, n in seen) == 30 and all(np.isclose(np.log(p / (1 - p)), fold) for fold, p, _ in seen)
+
+
+@pytest.mark.parametrize("noise", [0.0, 0.2])
+def test_a_link_is_the_exact_minimum_on_the_other_folds(spark, noise):
+    rng = np.random.default_rng(21)
+    holds, earlier, counts = rng.random((400, 30)) < 0.03, rng.random(400), rng.integers(1, 500, 400)
+    holds[:, 10:] = holds[:, :1]
+    y, fold = (holds[:, :3].any(axis=1) ^ (rng.random(400) < noise)).astype(float), np.arange(400) % 3
+    columns = zip((row.nonzero()[0].tolist() for row in holds), *(part.tolist() for part in (earlier, y, counts, fold)))
+    table = spark.createDataFrame(columns, "terms ARRAY<INT>, p0 DOUBLE, y1 DOUBLE, count BIGINT, fold INT")
+    design = np.column_stack([holds, earlier, np.ones(400)])
+    for out, link in toxicity._fit_links(table, 30, 1, 0.05, range(-1, 3)).items():
+        errors = (1 / (1 + np.exp(-design @ link)) - y) * counts * (fold != out)
+        assert errors @ design + 0.05 * np.append(link[:-1], 0) == pytest.approx(0, abs=1e-6)
 
 
 def test_without_examples_nothing_is_toxic(spark):
