@@ -35,6 +35,7 @@ STEM_BYTES = (3, 4, 5, 6)
 COUNTING_BYTES = 2**21
 # The log-likelihood ratio that a term's excess in some category must reach for the models to see the term.
 MIN_EVIDENCE = 8.0
+ASSUMED_HARMLESS_TEXTS = 10
 
 ROWS_PER_STEP = 2_000
 MAX_STEPS = 100
@@ -117,7 +118,10 @@ def _term_hashes(texts: Sequence[bytes]) -> tuple[Words, np.ndarray]:
 
 
 def _telling_terms(texts: DataFrame, labels: list[str], max_terms: int) -> list[int]:
-    """The hashes of the terms whose texts are most clearly in some category more often than texts at large."""
+    """The hashes of the terms whose texts are likeliest to be in some category, if that is beyond chance.
+
+    Ranking by the evidence itself would fill the list with common words that lean only slightly.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,8 +143,9 @@ def _telling_terms(texts: DataFrame, labels: list[str], max_terms: int) -> list[
     shares = texts.agg(*(F.coalesce(F.avg(y), F.lit(0.0)) for y in labels)).first()
     counts = texts.mapInArrow(count_terms, ", ".join(["term BIGINT", "n BIGINT", *(f"{y} DOUBLE" for y in labels)]))
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ["n", *labels]))
-    rated = totals.select("term", F.greatest(F.lit(0.0), *map(evidence, labels, shares)).alias("evidence"))
-    best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    clear = totals.where(F.greatest(F.lit(0.0), *map(evidence, labels, shares)) >= MIN_EVIDENCE)
+    cautious_share = F.greatest(F.lit(0.0), *labels) / (F.col("n") + ASSUMED_HARMLESS_TEXTS)
+    best = clear.orderBy(cautious_share.desc(), "term").limit(max_terms)
     return [row.term % 2**64 for row in best.collect()]
 
 
