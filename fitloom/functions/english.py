@@ -196,6 +196,11 @@ def _forms(table: dict[str, str]) -> list[str]:
     return " ".join(table.values()).split()
 
 
+def is_irregular_form(word: str) -> Column:
+    """Whether a lower-case word is an inflection of an irregular verb, as ``hid`` is."""
+    return F.expr(_is_in(word, _forms(IRREGULAR_VERBS)))
+
+
 def word_context(word: str, previous: str, following: str) -> Column:
     """Which of the ``CONTEXTS`` a lower-case word stands in, given its neighbours in the sentence."""
     return F.expr(f"""CASE

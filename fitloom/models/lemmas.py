@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.english import (
     CONTEXTS,
+    is_irregular_form,
     is_term,
     lemma_candidates,
     sentences,
@@ -61,8 +62,9 @@ def fit_lemmatizer(docs: DataFrame, text: str, stop_words: DataFrame) -> Lemmati
     chosen = (
         candidates.join(words.withColumnRenamed("word", "lemma"), "lemma", "left")
         .withColumn("lemma", F.expr("IF(is_stop_word OR is_stop, NULL, lemma)"))
+        .withColumn("uses", F.when((F.col("lemma") != F.col("word")) & ~is_irregular_form("lemma"), F.col("uses")))
         .groupBy("word", "context")
-        .agg(F.expr("max_by(lemma, struct(IF(lemma = word, 0, coalesce(uses, 0)), -rank)) AS lemma"))
+        .agg(F.expr("max_by(lemma, struct(coalesce(uses, 0), -rank)) AS lemma"))
     )
     dictionary = materialize(
         chosen.groupBy("word")

@@ -150,6 +150,7 @@ def test_lemmas_depend_on_word_class_and_corpus(spark, stop_words, tmp_path):
         "agreed, stood, sat, built, need": ["agree", "build", "need", "sit", "stand"],
         "Christmas pizzas, pizza": ["christmas", "pizza", "pizza"],
         "the leaves; she leaves": ["leaf", "leave", "she"],
+        "hid, hiding": ["hide", "hide"],
         "!": [],
     }
     docs = spark.createDataFrame([(text, text) for text in expected], "key STRING, text STRING")
