@@ -8,6 +8,7 @@ from fitloom.operators import joins
 from fitloom.runner import run_job
 from fitloom.session import build_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.result_columns import assert_promised_columns
 from tests.support import data_dir, frame
 
 
@@ -58,6 +59,7 @@ def published(spark, tmp_path):
 
     def run(name: str, folder: str | None = None, **options):
         stored = run_job(spark, name, str(tmp_path), data_dir=folder or data_dir(), **options)
+        assert_promised_columns(name, stored["result"])
         return {table: frame(df) for table, df in stored.items()}
 
     return run

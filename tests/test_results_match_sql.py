@@ -35,6 +35,7 @@ from fitloom.plans import (
 from fitloom.streaming import flights as flight_streams
 from fitloom.streaming import posts as post_streams
 from fitloom.streaming import results_sql
+from tests.result_columns import assert_promised_columns
 from tests.support import assert_same_table, run_sql
 
 SQL_OF = {
@@ -114,7 +115,9 @@ SIZE_DEPENDENT = (
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_result_on_odd_tables(spark, odd_dir, query):
-    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(SQL_OF[query], odd_dir))
+    result = query(spark, odd_dir)
+    assert_promised_columns(query.__name__, result)
+    assert_same_table(result.toArrow(), run_sql(SQL_OF[query], odd_dir))
 
 
 @pytest.mark.usefixtures("large_table_paths")

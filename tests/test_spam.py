@@ -40,11 +40,13 @@ def test_the_stored_filter_reads_raw_content(spark, published, tmp_path):
     assert first == second and 0 <= empty == null <= 1
 
 
-def test_test_lines_do_not_affect_the_fit(spark):
+@pytest.mark.parametrize("job", [spam.tfidf_classifier_job, spam.pca_classifier_job])
+def test_test_lines_do_not_affect_the_fit(spark, monkeypatch, job):
+    monkeypatch.setattr(spam, "HASHED_SLOTS", 300)
     lines = read_table(spark, data_dir("sf0.001"), "sms_lines")
     # Made-up replacement for every test line.
     altered = lines.withColumn("line", F.when(messages.SPLIT.is_train(), F.col("line")).otherwise("spam\tseat keys"))
-    weights = [spam.tfidf_classifier_job(df).models["spam_filter"].stages[-1].coefficients for df in (lines, altered)]
+    weights = [model.stages[-1].coefficients for df in (lines, altered) for model in job(df).models.values()]
     assert np.allclose(weights[0].toArray(), weights[1].toArray())
 
 
