@@ -32,6 +32,8 @@ ENTRY_COST = 100
 # The entries of one list with the same size and reach are spread over this many join keys.
 STRIPES = 64
 RARITY_SHIFT = 57
+# Each shared shingle flips one bit in this many words, so two sets differ in at least as many shingles as bits.
+PARITY_WORDS = 8
 
 
 class JaccardJoin:
@@ -126,7 +128,10 @@ class JaccardJoin:
         levels = materialize(counts.select("shingle", F.floor(F.log2("count")).alias("level")))
         ranked = F.shiftleft("level", RARITY_SHIFT) + F.shiftrightunsigned("shingle", 64 - RARITY_SHIFT)
         gathered = shingles.join(levels, "shingle").groupBy("set", "size")
-        return gathered.agg(F.sort_array(F.collect_list(ranked)).alias("shared")).where(self._front_length > 0)
+        word, bit = F.pmod(F.shiftright("shingle", 6), PARITY_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+        parity = F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(PARITY_WORDS)))
+        ordered = gathered.agg(F.sort_array(F.collect_list(ranked)).alias("shared"), parity.alias("parity"))
+        return ordered.where(self._front_length > 0)
 
     def _cheapest_boundary(self) -> int:
         """Weigh the subsets against the list scans that they would spare, in bands of size a quarter octave wide.
@@ -180,13 +185,14 @@ class JaccardJoin:
         leaders = entries.groupBy("list").agg(F.max(standing).alias("leader"), F.count("*").alias("n_sets"))
         return materialize(entries.join(materialize(leaders.where("n_sets > 1").drop("n_sets")), "list"))
 
-    @staticmethod
-    def _scan_lists(seekers: DataFrame, entries: DataFrame) -> DataFrame:
+    def _scan_lists(self, seekers: DataFrame, entries: DataFrame) -> DataFrame:
         """The pairs ``a`` and ``b`` of a seeker and an entry of its list that is in reach and of another ``group``.
 
         A seeker scans the different shapes in its list, whose number does not grow with the list, and is joined only to
-        the entries of those that fit.
+        the entries of those that fit. Within that join, parities rule out most near misses before any set is fetched.
         """
+        sketch = "struct(size - size(shared) AS n_own, parity) AS sketch"
+        sketches = materialize(self._ordered.selectExpr("set", sketch))
         others = entries.selectExpr(
             "list",
             f"named_struct('size', size, 'reach', reach, 'stripe', pmod(xxhash64(set), {STRIPES})) AS shape",
@@ -195,8 +201,12 @@ class JaccardJoin:
         )
         shapes = materialize(others.select("list", "shape").distinct())
         fitting = seekers.join(shapes, "list").where("size <= shape.reach AND shape.size <= reach")
-        met = fitting.join(others, ["list", "shape"]).where("group <> other_group")
-        return met.selectExpr("least(set, other) AS a", "greatest(set, other) AS b").distinct()
+        others = lookup(others, sketches.toDF("other", "other_sketch"), "other")
+        met = lookup(fitting, sketches, "set").join(others, ["list", "shape"]).where("group <> other_group")
+        unequal_bits = (f"bit_count(sketch.parity[{n}] ^ other_sketch.parity[{n}])" for n in range(PARITY_WORDS))
+        n_apart = F.expr(" + ".join(["sketch.n_own", "other_sketch.n_own", *unequal_bits]))
+        close = met.where((100 + self._percent) * n_apart <= (100 - self._percent) * F.expr("size + shape.size"))
+        return close.selectExpr("least(set, other) AS a", "greatest(set, other) AS b").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their ``jaccard`` similarity."""

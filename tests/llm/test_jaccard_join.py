@@ -23,7 +23,7 @@ def smallest_reachable(n_nodes: int, links: list[tuple]) -> list[int]:
     labels = list(range(n_nodes))
     for a, b, *_ in links:
         low, high = sorted((labels[a], labels[b]))
-        labels = [low if label == high else label for label in labels]
+        labels = [low if label == high else label for label in labels] if low < high else labels
     return labels
 
 
@@ -72,9 +72,11 @@ def test_small_sets_of_common_shingles_choose_subsets_and_large_sets_do_not(spar
     assert JaccardJoin(documents(spark, texts), shingle_words=1).boundary == 6
 
 
-def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    original, compared, verified = words(random.Random(10), 300), [], JaccardJoin._verified
-    copies = [original[: i % 300] + [f"edit{i}"] + original[i % 300 + 1 :] for i in range(600)]
+@pytest.mark.parametrize("n_edits", [1, 6], ids=["near copies", "near misses"])
+def test_a_crowd_costs_about_one_comparison_each(spark, monkeypatch, n_edits):
+    rng, compared, verified = random.Random(10), [], JaccardJoin._verified
+    original, places = words(rng, 300), (rng.sample(range(5, 295, 5), n_edits) for _ in range(600))
+    copies = [[f"edit{n}" if i in own else word for i, word in enumerate(original)] for n, own in enumerate(places)]
 
     def counted(join, pairs):
         compared.append(pairs.count())
@@ -82,7 +84,8 @@ def test_a_crowd_of_near_copies_costs_about_one_comparison_each(spark, monkeypat
 
     monkeypatch.setattr(JaccardJoin, "_verified", counted)
     found = JaccardJoin(documents(spark, map(" ".join, copies))).components()
-    assert rows(found.groupBy("component_id").count()) == [(0, 600)]
+    links = all_links([shingles(" ".join(copy), 5) for copy in copies], 80)
+    assert rows(found, "doc_id", "component_id") == list(enumerate(smallest_reachable(600, links)))
     assert sum(compared) < 2 * 600
 
 
