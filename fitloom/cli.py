@@ -13,7 +13,7 @@ from fitloom.runner import UsageError, job_settings, run_job
 from fitloom.session import build_session
 from fitloom.sources.delimited import read_with_inferred_types
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
-from fitloom.sources.tables import write_table
+from fitloom.sources.tables import exists, table_path
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", **repeatable, metavar="NAME=VALUE", help="change one of the job's settings")
     run.set_defaults(command=_run)
 
-    ingest = commands.add_parser("ingest", parents=[output], help="store delivered text files as an input table")
+    ingest = commands.add_parser("ingest", parents=[output], help="store delivered text files as a new input table")
     ingest.add_argument("table", choices=RAW_FORMATS, metavar="TABLE", help=", ".join(RAW_FORMATS))
     ingest.add_argument("path", metavar="PATH", help="a text file or a folder of them")
     ingest.set_defaults(command=_ingest)
@@ -91,8 +91,11 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    table = read_raw(build_session("fitloom ingest"), options.table, options.path)
-    _announce({options.table: write_table(table, options.output, options.table)}, options.show)
+    spark, target = build_session("fitloom ingest"), table_path(options.output, options.table)
+    if exists(spark, target):
+        raise UsageError(f"there is already a table at {target}")
+    read_raw(spark, options.table, options.path).write.parquet(target)
+    _announce({options.table: spark.read.parquet(target)}, options.show)
 
 
 def _any_table(options: argparse.Namespace) -> DataFrame:

@@ -21,7 +21,7 @@ from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, multiclass_evaluations, stacked
 from fitloom.runtime import concurrently, new_work_dir
 from fitloom.sources.delimited import read_with_inferred_types, write_delimited
-from fitloom.sources.tables import read_table, write_table
+from fitloom.sources.tables import read_table, write_table, write_version
 
 
 def profile_job(table: DataFrame, categories: Sequence[str] = ()) -> JobResult:
@@ -45,7 +45,7 @@ def file_profile_job(
         return read_with_inferred_types(spark, f"{files}/{name}")
 
     def through_lines() -> DataFrame:
-        sms_lines.select(F.translate("line", "\r\n", "  ")).write.mode("overwrite").text(f"{files}/sms_lines")
+        sms_lines.select(F.translate("line", "\r\n", "  ")).write.text(f"{files}/sms_lines")
         return read_with_inferred_types(spark, f"{files}/sms_lines", "\t", ["tag", "content"], is_quoted=False)
 
     exports = {
@@ -81,8 +81,8 @@ def classify_job(
     ``features`` are the keywords of ``fit_tabular_classifier``. Of two classes, the later one counts as positive.
     """
     train, test = HashSplit(key, split_seed, train_percent=70).sides(table)
-    fit_tabular_classifier(train, label, **features).write().overwrite().save(f"{output_dir}/models/classifier")
-    model = PipelineModel.load(f"{output_dir}/models/classifier")
+    fitted = fit_tabular_classifier(train, label, **features)
+    model = PipelineModel.load(write_version(table.sparkSession, f"{output_dir}/models/classifier", fitted.save))
     classes = model.stages[-1].classes
     chance = {"probability": vector_to_array("probability")[1]} if len(classes) == 2 else {}
     outputs = ["prediction", *(value.alias(name) for name, value in chance.items())]

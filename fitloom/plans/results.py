@@ -1,6 +1,5 @@
 """What a job hands back, and the standard reports on a scored table."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -19,9 +18,7 @@ from fitloom.operators.classification_metrics import (
 )
 from fitloom.operators.curves import curve_areas
 from fitloom.operators.regression_metrics import regression_errors, with_residual
-from fitloom.sources.tables import write_table
-
-logger = logging.getLogger(__name__)
+from fitloom.sources.tables import write_table, write_version
 
 Report = Callable[[], DataFrame]
 Evaluation = Callable[[DataFrame], DataFrame]
@@ -47,14 +44,13 @@ class JobResult:
         return self.reports[name]() if name in self.reports else self.evaluations[name](self.table)
 
     def publish(self, output_dir: str) -> dict[str, DataFrame]:
-        """Store everything under ``output_dir``, replacing an earlier run, and return the stored tables.
+        """Store everything under ``output_dir`` as its current version, and return the stored tables.
 
-        Models come first, so that a report which fails does not cost a fit. ``PipelineModel.load`` reads them.
+        Models come first, so that a report which fails does not cost a fit. ``PipelineModel.load`` reads a version.
         """
         for name, model in self.models.items():
-            logger.info("Storing the model %s.", name)
             whole = model if isinstance(model, PipelineModel) else PipelineModel([model])
-            whole.write().overwrite().save(f"{output_dir}/models/{name}")
+            write_version(self.table.sparkSession, f"{output_dir}/models/{name}", whole.save)
         result = self.table if self.is_stored else write_table(self.table, output_dir, "result")
         reports = {**self.reports, **{name: partial(step, result) for name, step in self.evaluations.items()}}
         stored = {name: write_table(compute(), f"{output_dir}/reports", name) for name, compute in reports.items()}

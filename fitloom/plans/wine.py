@@ -30,7 +30,7 @@ from fitloom.runtime import new_work_dir, small_table
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.schemas import WINE_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.schemas import WINE_SAMPLES
-from fitloom.sources.tables import read_table, write_table
+from fitloom.sources.tables import read_table, write_table, write_version
 
 COLUMNS = (*MEASUREMENTS, "quality")
 STANDARDISED_SPLIT = HashSplit("sample_id", seed=99_999_999, train_percent=80)
@@ -178,9 +178,9 @@ def wine_ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def saved_model_scoring_job(wine_samples: DataFrame, output_dir: str, *, penalty: float = 0.001) -> JobResult:
     """Fit a ridge model, store it with its scaling, and score every sample from the stored copy."""
-    model_path = f"{output_dir}/models/wine_quality"
     trained = moments(drop_incomplete(wine_samples, COLUMNS), COLUMNS)
-    fit_linear(trained, MEASUREMENTS, "quality", l2=penalty, sample_stddev=True).write().overwrite().save(model_path)
+    model = fit_linear(trained, MEASUREMENTS, "quality", l2=penalty, sample_stddev=True)
+    model_path = write_version(wine_samples.sparkSession, f"{output_dir}/models/wine_quality", model.save)
 
     in_training = F.coalesce(is_complete(wine_samples, COLUMNS), F.lit(False)).alias("in_training")
     scored = LinearModel.load(model_path).transform(wine_samples).select("sample_id", in_training, "prediction")

@@ -10,7 +10,7 @@ from fitloom.operators.terms import english_stop_words
 from fitloom.plans.results import JobResult
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import STREAM_SCHEMAS
-from fitloom.sources.tables import exists, read_table, stream_table, table_path
+from fitloom.sources.tables import exists, locate_table, read_table, stream_table, table_path
 
 
 class UsageError(ValueError):
@@ -70,8 +70,9 @@ def run_job(
 
 def _stored_input(spark: SparkSession, data_dir: str, needed: str) -> DataFrame:
     table = needed.removesuffix("_stream")
-    if not exists(spark, table_path(data_dir, table)):
-        raise UsageError(f"there is no table at {table_path(data_dir, table)}")
+    path = locate_table(spark, data_dir, table) if table == needed else table_path(data_dir, table)
+    if not exists(spark, path):
+        raise UsageError(f"there is no table at {path}")
     if table == needed:
         return read_table(spark, data_dir, table)
     return stream_table(spark, data_dir, table, STREAM_SCHEMAS[table])

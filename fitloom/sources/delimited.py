@@ -19,9 +19,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def write_delimited(df: DataFrame, path: str, *, separator: str = ",", header: bool = False, missing: str = "") -> None:
-    """Write one file per task. Null is written as ``missing``, and empty text as a quoted empty field."""
-    writer = df.write.mode("overwrite").options(**_QUOTING)
-    writer.csv(path, sep=separator, header=header, lineSep="\n", nullValue=missing)
+    """Write a new folder with one file per task. Null is written as ``missing``, and empty text as a quoted field."""
+    df.write.options(**_QUOTING).csv(path, sep=separator, header=header, lineSep="\n", nullValue=missing)
 
 
 def read_delimited(

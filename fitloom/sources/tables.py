@@ -1,7 +1,13 @@
-"""Parquet tables, each a file or folder called ``<name>.parquet``."""
+"""Parquet tables. An input is a file or folder ``<name>.parquet``, and an output is ``<name>/version=<number>``.
+
+Storing an output again adds a version, which takes the place of the one before once it is complete. Nothing is ever
+deleted, so a run that fails leaves the last good output in use, and no reader sees half of one.
+"""
 
 import logging
+import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +15,22 @@ logger = logging.getLogger(__name__)
 
 # A backlog is streamed in batches of this size, so that a failure does not undo all the catching up.
 BYTES_PER_BATCH = 512 * 2**30
+VERSION_PREFIX = "version="
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies in ``data_dir``."""
+    """Where the input table ``name`` lies in ``data_dir``."""
     return f"{data_dir}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The current version of the table ``name`` if a job has stored one in ``data_dir``, or else its ``table_path``."""
+    return current_version(spark, f"{data_dir}/{name}") or table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str | Callable[[str], DataFrame], name: str) -> DataFrame:
-    """Read a table. In place of a folder, a function may supply the tables by name."""
-    return data_dir(name) if callable(data_dir) else spark.read.parquet(table_path(data_dir, name))
+    """Read an input or an output table. In place of a folder, a function may supply the tables by name."""
+    return data_dir(name) if callable(data_dir) else spark.read.parquet(locate_table(spark, data_dir, name))
 
 
 def stream_table(
@@ -31,13 +43,31 @@ def stream_table(
 
 
 def write_table(df: DataFrame, output_dir: str, name: str, *, partition_by: str | None = None) -> DataFrame:
-    """Store ``df`` as the table ``name``, in place of an earlier run's, and return the stored rows."""
-    path = table_path(output_dir, name)
-    logger.info("Writing %s.", path)
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Store ``df`` as the current version of the table ``name``, and return the stored rows."""
+    path = write_version(df.sparkSession, f"{output_dir}/{name}", partial(df.write.parquet, partitionBy=partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the next version of ``folder``, make that the current one, and return its path.
+
+    The number of a version that was left unfinished is not used again. A folder takes one writer at a time.
+    """
+    begun = _version_numbers(_children(spark, folder))
+    path = f"{folder}/{VERSION_PREFIX}{max(begun, default=0) + 1}"
+    logger.info("Writing %s.", path)
+    write(path)
+    create_marker(spark, f"{path}/_SUCCESS")
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the latest complete version of a stored table or model, if it has any."""
+    newest_first = sorted(_version_numbers(_children(spark, folder)), reverse=True)
+    paths = (f"{folder}/{VERSION_PREFIX}{number}" for number in newest_first)
+    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
     file_system, location = _resolve(spark, path)
@@ -62,6 +92,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def _version_numbers(names: list[str]) -> list[int]:
+    return [int(match[1]) for name in names if (match := re.fullmatch(f"{VERSION_PREFIX}([0-9]+)", name))]
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -14,7 +14,7 @@ from fitloom.plans.results import JobResult
 from fitloom.runtime import new_work_dir
 from fitloom.sources.schemas import FLIGHTS
 from fitloom.sources.tables import stream_table
-from fitloom.streaming.sinks import KeyedTable, state_on_disk
+from fitloom.streaming.sinks import ChangeLog, state_on_disk
 
 DATE_PARTS = ("flight_year", "flight_month", "day_of_month")
 
@@ -34,7 +34,7 @@ def carrier_profile_job(flights_stream: DataFrame, output_dir: str) -> JobResult
             F.max(delay).alias("max_delay"),
         )
     )
-    table = KeyedTable(output_dir, "carrier_profile", "unique_carrier", F.lit(0))
+    table = ChangeLog(output_dir, "carrier_profile", "unique_carrier", batches_per_snapshot=1)
     return JobResult(table.keep_current(profile), is_stored=True)
 
 
@@ -73,7 +73,7 @@ def daily_confusion_job(flights_stream: DataFrame, output_dir: str) -> JobResult
     daily = binary_cells(without_copies(pairs, "record_id"), by=["flight_date"]).withColumn(
         "accuracy", F.expr("(true_pos + true_neg) / (true_pos + true_neg + false_pos + false_neg)")
     )
-    table = KeyedTable(output_dir, "daily_confusion", "flight_date", F.coalesce(F.year("flight_date"), F.lit(0)))
+    table = ChangeLog(output_dir, "daily_confusion", "flight_date", batches_per_snapshot=1)
     with state_on_disk(flights_stream.sparkSession):
         return JobResult(table.keep_current(daily), is_stored=True)
 

@@ -9,13 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fitloom.runtime import cached
-from fitloom.sources.tables import completed_folders, exists, table_path, write_table
+from fitloom.sources.tables import completed_folders, create_marker, exists, table_path
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,59 +43,13 @@ def append_to_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return _stored(rows.sparkSession, table_path(output_dir, name), rows.schema)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per ``key``, in folders by ``part``, an integer that the key determines.
-
-    One task rewrites a whole folder, so this suits tables whose folders stay small. Larger ones are a ``ChangeLog``.
-    """
-
-    output_dir: str
-    name: str
-    key: str
-    part: Column
-
-    def keep_current(self, aggregates: DataFrame) -> DataFrame:
-        """Store each row of a streaming aggregation whenever it changes, and return the stored rows."""
-        _catch_up(aggregates.writeStream.outputMode("update").foreachBatch(self.upsert), self.output_dir, self.name)
-        return _stored(aggregates.sparkSession, table_path(self.output_dir, self.name), aggregates.schema)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the stored rows of the changed keys, rewriting only the folders that hold them.
-
-        The new folders are staged in full before any stored one is replaced. If the batch fails
-        halfway and runs again, it publishes the staged copy instead of merging with a half-written table.
-        """
-        spark, path = changes.sparkSession, table_path(self.output_dir, self.name)
-        with cached(changes.withColumn("part", self.part.cast("int"))) as changed:
-            parts = [row.part for row in changed.groupBy("part").count().collect()]
-            if not parts:
-                return
-            if exists(spark, path):
-                stored = spark.read.schema(changed.schema).parquet(path).where(F.col("part").isin(parts))
-                unchanged = stored.join(changed, stored[self.key].eqNullSafe(changed[self.key]), "anti")
-                replacement = self._staged(unchanged.unionByName(changed), batch_id)
-            else:
-                replacement = changed
-            writer = replacement.repartition("part").write.option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").partitionBy("part").parquet(path)
-
-    def _staged(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        spark, staging = rows.sparkSession, f"{self.output_dir}/staging"
-        path = table_path(staging, self.name)
-        if exists(spark, f"{path}/_SUCCESS"):
-            earlier = spark.read.parquet(path)
-            if earlier.first().batch_id == batch_id:
-                return earlier.drop("batch_id")
-        return write_table(rows.withColumn("batch_id", F.lit(batch_id)), staging, self.name).drop("batch_id")
-
-
 @dataclass(frozen=True)
 class ChangeLog:
-    """A table with one current row per ``key``, for keys so many that a batch should write only those it changes.
+    """A table with one current row per ``key``, to which a batch writes only the rows that it changes.
 
     Each batch has a folder of its own. Every ``batches_per_snapshot`` batches that folder holds the whole table, so a
     reader merges no more than that many, never sees a half-written one, and needs none before the latest snapshot.
+    A small table can make every batch a snapshot, so that its latest folder is a plain Parquet table.
     """
 
     output_dir: str
@@ -115,7 +68,10 @@ class ChangeLog:
         if batch_id and batch_id % self.batches_per_snapshot == 0:
             before = self.read(changes.sparkSession, changes.schema).withColumn("batch", F.lit(batch_id - 1))
             rows = self._latest(rows.unionByName(before))
-        rows.write.parquet(f"{self.output_dir}/{self.name}/{batch_id:08}-{uuid.uuid4().hex}")
+        folder = f"{self.output_dir}/{self.name}/{batch_id:08}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        # A cluster may be set to leave out Spark's own marker.
+        create_marker(changes.sparkSession, f"{folder}/_SUCCESS")
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The current row of every key."""

@@ -10,7 +10,7 @@ from fitloom.plans.results import JobResult
 from fitloom.plans.spam import fit_spam_filter
 from fitloom.runtime import new_work_dir
 from fitloom.sources.schemas import LINES
-from fitloom.sources.tables import create_marker, exists, read_table, stream_table
+from fitloom.sources.tables import current_version, read_table, stream_table, write_version
 from fitloom.streaming.sinks import append_to_table
 
 
@@ -20,14 +20,14 @@ def stored_spam_filter(sms_lines: DataFrame, path: str) -> PipelineModel:
     A restarted stream therefore gives the same verdicts as before. Only a filter that did not see
     both ham and spam is fitted again.
     """
-    spark, completed = sms_lines.sparkSession, f"{path}/_SUCCESS"
-    if not exists(spark, completed):
-        train, _ = SPLIT.sides(labelled_messages(sms_lines))
-        model = fit_spam_filter(train, width=10_000, penalty=0.01, max_iterations=100)
-        model.write().overwrite().save(path)
-        if not isinstance(model.stages[-1], ConstantClassifier):
-            create_marker(spark, completed)
-    return PipelineModel.load(path)
+    spark = sms_lines.sparkSession
+    if version := current_version(spark, path):
+        stored = PipelineModel.load(version)
+        if not isinstance(stored.stages[-1], ConstantClassifier):
+            return stored
+    train, _ = SPLIT.sides(labelled_messages(sms_lines))
+    model = fit_spam_filter(train, width=10_000, penalty=0.01, max_iterations=100)
+    return PipelineModel.load(write_version(spark, path, model.save))
 
 
 def spam_scoring_job(sms_lines: DataFrame, sms_lines_stream: DataFrame, output_dir: str) -> JobResult:

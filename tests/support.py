@@ -34,6 +34,11 @@ def sql_frame(sql: str, folder: str) -> pd.DataFrame:
     return run_sql(sql, folder).to_pandas()
 
 
+def stored_frame(folder: Path) -> pd.DataFrame:
+    """The latest version of a stored table, read without Spark."""
+    return pd.read_parquet(max(folder.glob("version=*"), key=lambda path: int(path.name.partition("=")[2])))
+
+
 def frame(df) -> pd.DataFrame:
     """A Spark DataFrame as a pandas frame."""
     return df.toArrow().to_pandas()

@@ -7,7 +7,7 @@ import pytest
 from fitloom import cli
 from fitloom.plans import churn
 from tests.brute_force import logistic_probabilities
-from tests.support import area_under_roc, bucket_of, data_dir
+from tests.support import area_under_roc, bucket_of, data_dir, stored_frame
 
 
 def finite_table(folder: str, name: str) -> pd.DataFrame:
@@ -86,10 +86,10 @@ def test_the_command_profiles_and_classifies_a_file_of_its_users_own(tmp_path):
     (tmp_path / "own.txt").write_text("\n".join(lines))
     source = [f"{tmp_path}/own.txt", "--delimiter", ";", "--columns", "id", "size", "kind", "--output", str(tmp_path)]
     cli.main(["profile", *source, "--categories", "kind"])
-    profile = pd.read_parquet(tmp_path / "result.parquet").set_index("column_name")
+    profile = stored_frame(tmp_path / "result").set_index("column_name")
     assert profile.loc["size", ["is_numeric", "n_missing", "max_value"]].tolist() == [True, 6, 5.5]
-    assert pd.read_parquet(tmp_path / "reports/category_frequencies.parquet").n_rows.tolist() == [30, 30]
+    assert stored_frame(tmp_path / "reports/category_frequencies").n_rows.tolist() == [30, 30]
 
     cli.main(["classify", *source, "--key", "id", "--label", "kind", "--numeric", "size"])
-    scored = pd.read_parquet(tmp_path / "scored_rows.parquet").query("status == 'ok'")
+    scored = stored_frame(tmp_path / "scored_rows").query("status == 'ok'")
     assert len(scored) > 10 and (scored.label == scored.prediction).all()

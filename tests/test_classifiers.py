@@ -183,7 +183,7 @@ def test_delay_minutes_come_from_the_exact_models(spark, published, odd_dir, tmp
     assert tables["distinct_labels"].train_labels.item() == train.arr_delay.nunique()
     assert tables["confusion_matrix"].n_rows.sum() == len(found)
 
-    stored = PipelineModel.load(str(tmp_path / "models/delay_minutes"))
+    stored = PipelineModel.load(str(tmp_path / "models/delay_minutes/version=1"))
     rescored = frame(stored.transform(flight_models.complete_flights(read_table(spark, odd_dir, "flights")).distinct()))
     assert rescored.set_index("record_id").prediction[found.record_id].tolist() == found.prediction.tolist()
 
@@ -277,7 +277,7 @@ def test_post_topics_and_the_stored_model(spark, published, tmp_path):
     tables = published("post_tag_classifier")
     found = tables["result"].set_index("post_id")
     assert accuracy(found, "tags") >= 0.5
-    stored = PipelineModel.load(str(tmp_path / "models/post_topic"))
+    stored = PipelineModel.load(str(tmp_path / "models/post_topic/version=1"))
     rescored = frame(stored.transform(read_table(spark, data_dir(), "forum_posts").dropna())).set_index("post_id")
     assert rescored.prediction[found.index].tolist() == found.prediction.tolist()
     assert tables["class_frequencies"].n_rows.sum() == tables["side_fitness"].n_complete.sum() == len(rescored)

@@ -144,7 +144,7 @@ def test_nearest_center_without_training_rows(spark):
 
 def test_sales_segments(spark, published, tmp_path):
     tables = published("outlet_sales_segments")
-    model = PipelineModel.load(str(tmp_path / "models/sales_segments"))
+    model = PipelineModel.load(str(tmp_path / "models/sales_segments/version=1"))
     found, centers = tables["result"].set_index("row_id"), model.stages[-1].centers
     assert tables["segments"][["n_rows", "cost"]].sum().tolist() == pytest.approx([len(found), found.sq_distance.sum()])
     encoded = frame(model.transform(read_table(spark, data_dir(), "outlet_sales"))).set_index("row_id")

@@ -1,6 +1,5 @@
 import random
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +14,7 @@ from fitloom.runner import job_inputs
 from fitloom.sources.delimited import read_delimited
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import FORUM_POSTS
-from tests.support import assert_same_table, data_dir, rows, sql_frame
+from tests.support import assert_same_table, data_dir, rows, sql_frame, stored_frame
 
 SMALL = "sf0.001"
 CHURN_TRAINS = "CAST('0x' || md5('99999999999999999:' || row_id)[:8] AS BIGINT) % 100 < 70"
@@ -123,7 +122,7 @@ def test_a_rerun_replaces_the_stored_rows(published, odd_dir, tmp_path, job, sou
     published(job, odd_dir)
     result = published(job, data_dir(SMALL))["result"]
     n_rows = pq.read_metadata(f"{data_dir(SMALL)}/{source}.parquet").num_rows
-    assert len(result) == sum(len(pd.read_parquet(tmp_path / f"{name}.parquet")) for name in outputs) == n_rows
+    assert len(result) == sum(len(stored_frame(tmp_path / f"{name}")) for name in outputs) == n_rows
 
 
 @pytest.mark.parametrize(
@@ -153,7 +152,7 @@ def test_the_command_runs_a_job_on_a_raw_file(tmp_path, capsys):
     (tmp_path / "life.txt").write_text("1 Ara 60.5 2001 North\n2 Bel NA 2001 North\n3 Cor 70 2002 South\n")
     output = tmp_path / "out"
     cli.main(["run", "life_expectancy_quantiles", "--raw", f"life_lines={tmp_path}/life.txt", "--output", str(output)])
-    assert pd.read_parquet(output / "result.parquet").set_index("percent").loc[50].tolist() == [60.5, 70.0, 2]
+    assert stored_frame(output / "result").set_index("percent").loc[50].tolist() == [60.5, 70.0, 2]
     assert capsys.readouterr().out.split("\n")[:2] == ["stored result", "stored summary"]
 
 
@@ -188,16 +187,25 @@ def test_an_ingested_file_can_be_profiled(tmp_path):
     (tmp_path / "sales.csv").write_text("Item_Weight,Outlet_Size\n1.5,High\n,High\n2.5,\n")
     cli.main(["ingest", "outlet_sales", f"{tmp_path}/sales.csv", "--output", f"{tmp_path}/tables"])
     cli.main(["profile", f"{tmp_path}/tables/outlet_sales.parquet", "--output", f"{tmp_path}/out"])
-    summary = pd.read_parquet(tmp_path / "out/result.parquet").set_index("column_name")
+    summary = stored_frame(tmp_path / "out/result").set_index("column_name")
     assert summary.n_missing.to_dict() == {"row_id": 0, "item_weight": 1, "outlet_size": 1}
     assert summary["mean"]["item_weight"] == 2.0
-    assert pd.read_parquet(tmp_path / "out/reports/fitness.parquet").iloc[0].tolist() == [3, 3, 2, 1]
+    assert stored_frame(tmp_path / "out/reports/fitness").iloc[0].tolist() == [3, 3, 2, 1]
+
+
+@pytest.mark.usefixtures("spark")
+def test_ingesting_leaves_an_existing_table_alone(tmp_path, capsys):
+    (tmp_path / "sms_lines.parquet").write_text("earlier rows")
+    with pytest.raises(SystemExit):
+        cli.main(["ingest", "sms_lines", f"{tmp_path}/lines.txt", "--output", str(tmp_path)])
+    assert "already a table" in capsys.readouterr().err
+    assert (tmp_path / "sms_lines.parquet").read_text() == "earlier rows"
 
 
 @pytest.mark.usefixtures("spark")
 def test_a_setting_reaches_the_job(tmp_path):
     cli.main(["run", "random_columns_report", "--set", "n_rows=7", "--output", str(tmp_path)])
-    assert len(pd.read_parquet(tmp_path / "result.parquet")) == 7
+    assert len(stored_frame(tmp_path / "result")) == 7
 
 
 @pytest.mark.parametrize(

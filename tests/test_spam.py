@@ -21,7 +21,7 @@ def test_linear_filters(spark, published, tmp_path, job):
         assert len(found) == n_test and (found.prediction == (found.score > 0)).all()
         assert accuracy(found) >= 0.89 and area_under_roc(found.label, found.score) >= 0.90
 
-    stored = PipelineModel.load(str(tmp_path / "models/svm"))
+    stored = PipelineModel.load(str(tmp_path / "models/svm/version=1"))
     everything = stored.transform(messages.all_messages(read_table(spark, data_dir(), "sms_lines")))
     rescored = frame(everything.select("line_id", *margin_verdict())).set_index("line_id")
     found = tables["result"].query("model == 'svm'")
@@ -35,7 +35,8 @@ def test_the_stored_filter_reads_raw_content(spark, published, tmp_path):
 
     # Made-up messages that differ only in case, spacing and word order.
     contents = spark.createDataFrame(zip(["cash reward pending", "PENDING  Reward cash", "", None]), "content STRING")
-    verdicts = PipelineModel.load(str(tmp_path / "models/spam_filter")).transform(contents).select(*binary_verdict())
+    stored = PipelineModel.load(str(tmp_path / "models/spam_filter/version=1"))
+    verdicts = stored.transform(contents).select(*binary_verdict())
     first, second, empty, null = (row.probability for row in verdicts.collect())
     assert first == second and 0 <= empty == null <= 1
 

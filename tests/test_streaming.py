@@ -13,7 +13,7 @@ from fitloom.plans.messages import SPLIT
 from fitloom.sources.schemas import STREAM_SCHEMAS
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming import flights, posts, results_sql, spam
-from fitloom.streaming.sinks import ChangeLog, KeyedTable
+from fitloom.streaming.sinks import ChangeLog
 from tests.support import assert_same_table, data_dir, frame, rows, run_sql, trains
 
 
@@ -51,30 +51,29 @@ def test_stored_aggregates_catch_up_across_restarts(spark, odd_dir, tmp_path, jo
 
 
 def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, odd_dir, tmp_path, monkeypatch):
-    inbox, upsert = Inbox(spark, odd_dir, "flights", tmp_path / "in"), KeyedTable.upsert
+    inbox, append = Inbox(spark, odd_dir, "flights", tmp_path / "in"), ChangeLog.append
 
     def store_then_fail(table, changes, batch_id):
-        upsert(table, changes, batch_id)
+        append(table, changes, batch_id)
         if batch_id == 1:
             raise OSError("failure made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", store_then_fail)
+        patch.setattr(ChangeLog, "append", store_then_fail)
         flights.carrier_profile_job(inbox.deliver(0, 1, 2), str(tmp_path / "out"))
     stored = flights.carrier_profile_job(inbox.deliver(), str(tmp_path / "out")).table
     assert_same_table(stored.toArrow(), run_sql(results_sql.CARRIER_PROFILE, odd_dir))
 
 
-def test_an_upsert_rewrites_only_its_folders_and_repairs_a_half_written_one(spark, tmp_path):
-    table, stored = KeyedTable(str(tmp_path), "counts", "key", F.col("key") % 2), tmp_path / "counts.parquet"
-    table.upsert(spark.createDataFrame([(1, 1), (2, 1), (4, 1)], "key INT, n INT"), 0)
-    untouched, change = sorted(stored.glob("part=1/*.parquet")), spark.createDataFrame([(2, 5)], "key INT, n INT")
-    table.upsert(change, 1)
-    for path in stored.glob("part=0/*.parquet"):
-        path.unlink()
-    table.upsert(change, 1)
-    assert rows(spark.read.parquet(str(stored)), "key", "n") == [(1, 1), (2, 5), (4, 1)]
-    assert sorted(stored.glob("part=1/*.parquet")) == untouched
+def test_a_half_written_snapshot_is_not_seen_and_is_repaired_by_the_retry(spark, tmp_path):
+    log, schema = ChangeLog(str(tmp_path), "counts", "key", batches_per_snapshot=1), "key INT, n INT"
+    log.append(spark.createDataFrame([(1, 1), (2, 1), (4, 1)], schema), 0)
+    (tmp_path / "counts/00000001-failed").mkdir()
+    (tmp_path / "counts/00000001-failed/part-0.parquet").write_text("a cut-off file, made up for the test")
+    opened_before = log.read(spark, schema)
+    log.append(spark.createDataFrame([(2, 5)], schema), 1)
+    assert rows(opened_before) == [(1, 1), (2, 1), (4, 1)]
+    assert rows(log.read(spark, schema)) == [(1, 1), (2, 5), (4, 1)]
 
 
 def test_a_change_log_writes_only_changes_between_its_snapshots(spark, tmp_path):
