@@ -33,7 +33,6 @@ JOBS: dict[str, Callable] = {
     "churn_logistic_model": churn.logistic_model_job,
     "churn_split_profile": churn.split_profile_job,
     "churn_tree_models": churn.tree_models_job,
-    "delimited_file_profile": any_table.file_profile_job,
     "flight_delay_minutes_classifier": flight_models.delay_minutes_job,
     "flight_delay_residuals": flight_models.delay_residuals_job,
     "flight_label_overlap": flight_records.label_overlap_job,
@@ -55,7 +54,6 @@ JOBS: dict[str, Callable] = {
     "pen_nearest_center": pens.nearest_center_job,
     "pen_pca_projection": pens.pca_projection_job,
     "pen_perceptron": pens.perceptron_job,
-    "post_file_read": posts.file_round_trip_job,
     "post_tag_classifier": posts.tag_classifier_job,
     "random_columns_report": random_columns.random_columns_job,
     "sms_lines_load": messages.load_job,
@@ -73,7 +71,6 @@ JOBS: dict[str, Callable] = {
     "tabular_classifier_scoring": any_table.classifier_scoring_job,
     "wine_elastic_net": wine.elastic_net_job,
     "wine_elastic_net_summary": wine.elastic_net_summary_job,
-    "wine_file_read": wine.file_round_trip_job,
     "wine_linear_lasso_ridge": wine.linear_lasso_ridge_job,
     "wine_quality_classifier": wine.quality_classifier_job,
     "wine_quality_split_audit": wine.quality_split_audit_job,

@@ -8,19 +8,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql import finite_value, quoted
+from fitloom.functions.sql import quoted
 from fitloom.functions.text import clean_text
 from fitloom.models.filling import fit_mean_imputer
 from fitloom.models.tabular import fit_tabular_classifier, score_every_row
 from fitloom.operators.classification_metrics import binary_confusion, prediction_counts
-from fitloom.operators.cleaning import drop_incomplete, floating_columns, numeric_columns, text_columns
+from fitloom.operators.cleaning import drop_incomplete, numeric_columns, text_columns
 from fitloom.operators.curves import curve_areas
 from fitloom.operators.frequencies import category_frequencies
 from fitloom.operators.profiling import column_summary, fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, multiclass_evaluations, stacked
 from fitloom.runtime import concurrently, new_work_dir
-from fitloom.sources.delimited import read_with_inferred_types, write_delimited
+from fitloom.sources.delimited import read_with_inferred_types
 from fitloom.sources.tables import read_table, write_table, write_version
 
 
@@ -33,27 +33,18 @@ def profile_job(table: DataFrame, categories: Sequence[str] = ()) -> JobResult:
     return JobResult(summary.select("column_name", is_numeric, *summary.columns[1:]), reports)
 
 
-def file_profile_job(
-    outlet_sales: DataFrame, forum_posts: DataFrame, sms_lines: DataFrame, output_dir: str
-) -> JobResult:
-    """Export three tables as delimited text, then profile and clean those files with nothing known of their types."""
-    spark, files = outlet_sales.sparkSession, f"{output_dir}/files"
-
-    def through_file(name: str, table: DataFrame) -> DataFrame:
-        finite = table.withColumns({column: F.expr(finite_value(column)) for column in floating_columns(table)})
-        write_delimited(finite.drop(table.columns[0]), f"{files}/{name}", header=True, missing="NA")
-        return read_with_inferred_types(spark, f"{files}/{name}")
-
-    def through_lines() -> DataFrame:
-        sms_lines.select(F.translate("line", "\r\n", "  ")).write.text(f"{files}/sms_lines")
-        return read_with_inferred_types(spark, f"{files}/sms_lines", "\t", ["tag", "content"], is_quoted=False)
-
-    exports = {
-        "outlet_sales": partial(through_file, "outlet_sales", outlet_sales),
-        "forum_posts": partial(through_file, "forum_posts", forum_posts),
-        "sms_lines": through_lines,
+def file_profile_job(spark: SparkSession, sales_path: str, posts_path: str, messages_path: str) -> JobResult:
+    """Profile and clean the delivered files of sales, posts and messages, with nothing known of their types.
+
+    Sales and posts are comma-separated with a header. A message is a line of a tag, a tab and its content.
+    """
+    read = partial(read_with_inferred_types, spark)
+    readers = {
+        "sales": partial(read, sales_path),
+        "posts": partial(read, posts_path),
+        "messages": partial(read, messages_path, "\t", ["tag", "content"], is_quoted=False),
     }
-    sales, posts, messages = concurrently(spark, exports).values()
+    sales, posts, messages = concurrently(spark, readers).values()
     profiles = {
         "outlet_sales": profile_job(sales, ["item_fat_content", "item_type", "outlet_size", "outlet_type"]),
         "forum_posts": profile_job(posts, ["tags"]),
@@ -67,12 +58,6 @@ def file_profile_job(
     return JobResult(together.table, {**together.reports, **cleaned})
 
 
-def delimited_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and the extended summary of each column of the exported sales, posts and messages."""
-    tables = (read_table(spark, data_dir, name) for name in ("outlet_sales", "forum_posts", "sms_lines"))
-    return file_profile_job(*tables, new_work_dir(spark, "profiled-files")).table
-
-
 def classify_job(
     table: DataFrame, key: str, label: str, output_dir: str, *, split_seed: int = 9_999, **features
 ) -> JobResult:

@@ -13,8 +13,8 @@ from fitloom.operators.profiling import fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.operators.terms import vocabulary
 from fitloom.plans.results import JobResult, multiclass_evaluations
-from fitloom.runtime import materialize, new_work_dir, spread
-from fitloom.sources.delimited import read_delimited, write_delimited
+from fitloom.runtime import materialize, spread
+from fitloom.sources.delimited import read_delimited
 from fitloom.sources.tables import read_table
 
 SPLIT = HashSplit("post_id", seed=9_999, train_percent=70)
@@ -32,19 +32,10 @@ def with_terms(posts: DataFrame) -> DataFrame:
     return Tokenizer("post", "content").transform(posts)
 
 
-def file_round_trip_job(forum_posts: DataFrame, output_dir: str) -> JobResult:
-    """Export the posts as comma-separated files with a header, and read them back with inferred types."""
-    path = f"{output_dir}/forum_posts.csv"
-    write_delimited(spread(forum_posts), path, header=True)
-    posts = read_delimited(
-        forum_posts.sparkSession, path, header=True, infer_types=True, text_columns=["post", "tags"], multi_line=True
-    )
-    return JobResult(posts.withColumn("post_id", F.col("post_id").cast("long")))
-
-
-def post_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts as read from their files, equal to the table character for character."""
-    return file_round_trip_job(read_table(spark, data_dir, "forum_posts"), new_work_dir(spark, "post-files")).table
+def read_post_files(spark: SparkSession, path: str) -> DataFrame:
+    """The posts in comma-separated files with a header, character for character, and with inferred types."""
+    posts = read_delimited(spark, path, header=True, infer_types=True, text_columns=["post", "tags"], multi_line=True)
+    return posts.withColumn("post_id", F.col("post_id").cast("long"))
 
 
 def post_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

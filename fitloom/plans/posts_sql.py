@@ -30,8 +30,6 @@ def _vocabulary(occurrences: str) -> str:
     """
 
 
-POSTS_UNCHANGED = "SELECT post_id, post, tags FROM forum_posts"
-
 CLEANED_POSTS = rf"""
 SELECT
     post_id,

@@ -27,7 +27,7 @@ from fitloom.operators.regression_metrics import with_residual
 from fitloom.operators.splitting import HashSplit, split_audit
 from fitloom.plans.results import JobResult, multiclass_evaluations, regression_variants
 from fitloom.runtime import new_work_dir, small_table
-from fitloom.sources.delimited import read_delimited, write_delimited
+from fitloom.sources.delimited import read_delimited
 from fitloom.sources.schemas import WINE_MEASUREMENTS as MEASUREMENTS
 from fitloom.sources.schemas import WINE_SAMPLES
 from fitloom.sources.tables import read_table, write_table, write_version
@@ -45,16 +45,9 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wine_samples")
 
 
-def file_round_trip_job(wine_samples: DataFrame, output_dir: str) -> JobResult:
-    """Export the samples as headerless semicolon-separated files, and read them back with their declared schema."""
-    path = f"{output_dir}/wine_samples.csv"
-    write_delimited(wine_samples.select("sample_id", *COLUMNS), path, separator=";")
-    return JobResult(read_delimited(wine_samples.sparkSession, path, schema=WINE_SAMPLES, separator=";"))
-
-
-def wine_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples as read from their files, with every digit, null and NaN intact."""
-    return file_round_trip_job(_read(spark, data_dir), new_work_dir(spark, "wine-files")).table
+def read_sample_files(spark: SparkSession, path: str) -> DataFrame:
+    """The samples in headerless semicolon-separated files, ids first, with every digit, null and NaN intact."""
+    return read_delimited(spark, path, schema=WINE_SAMPLES, separator=";")
 
 
 def wine_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from fitloom.plans.common_sql import cells, each, every_column, finite, side
 from fitloom.plans.wine import CLASS_SPLIT, COLUMNS, MEASUREMENTS, STANDARDISED_SPLIT
 
-SAMPLES_UNCHANGED = "SELECT * FROM wine_samples"
-
 CORRELATION_MATRIX = f"""
 WITH cells AS (
     SELECT *

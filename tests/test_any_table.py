@@ -6,35 +6,30 @@ import pytest
 
 from fitloom import cli
 from fitloom.plans import churn
+from fitloom.plans.any_table import file_profile_job
 from tests.brute_force import logistic_probabilities
-from tests.support import area_under_roc, bucket_of, data_dir, stored_frame
+from tests.result_columns import assert_promised_columns
+from tests.support import area_under_roc, bucket_of, data_dir, frame, rows, stored_frame
 
 
 def finite_table(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
 
 
-def test_exported_files_have_the_profile_of_their_tables(published, odd_dir):
-    sources = {name: finite_table(odd_dir, name).iloc[:, 1:] for name in ("outlet_sales", "forum_posts", "sms_lines")}
-    parts = sources["sms_lines"].line.str.replace("[\r\n]", " ", regex=True).str.partition("\t")
-    sources["sms_lines"] = pd.DataFrame({"tag": parts[0], "content": parts[2]})
-    tables = published("delimited_file_profile", odd_dir)
-    profile = tables["result"].set_index(["source", "column_name"])
-    assert len(profile) == sum(table.shape[1] for table in sources.values())
-    for source, table in sources.items():
-        table = table.mask(table.isin(["", "NA"]))
-        assert tables[f"{source}_fitness"].n_complete.item() == len(table.dropna())
-        for name, column in table.items():
-            x, found = column.dropna(), profile.loc[source, name].dropna().tolist()
-            assert found[:4] == [x.dtype != object, len(x), len(table) - len(x), len(set(x))]
-            if x.dtype == object:
-                assert found[4:] == [x.min(), x.max()]
-            else:
-                ranked = np.quantile(x, [0, 0.25, 0.5, 0.75, 1], method="inverted_cdf")
-                assert found[4:] == pytest.approx([x.mean(), x.std(), x.var(), *ranked])
-    weights = sources["outlet_sales"].item_weight
-    assert sorted(tables["filled_outlet_sales"].item_weight) == pytest.approx(sorted(weights.fillna(weights.mean())))
-    assert tables["cleaned_posts"].post.str.fullmatch("[A-Za-z0-9 ]*").all()
+def test_delivered_files_are_profiled_and_cleaned(spark, tmp_path):
+    deliveries = {
+        "sales.csv": "item_weight,item_fat_content,item_type,outlet_size,outlet_type\n1,a,b,,c\nNA,a,b,,c\n2e0,a,b,,c",
+        "posts.csv": 'post,tags\n"Why,\nthough?",java\nNA,java\n',
+        "messages.txt": 'ham\t"one\ttwo\n\nspam\n',
+    }
+    for name, text in deliveries.items():
+        (tmp_path / name).write_text(text)
+    result = file_profile_job(spark, *(str(tmp_path / name) for name in deliveries))
+    assert_promised_columns("delimited_file_profile", result.table)
+    counts = frame(result.table).set_index("column_name")[["is_numeric", "n_values", "n_missing"]]
+    assert counts.loc[["item_weight", "tag", "content"]].values.tolist() == [[True, 2, 1], [False, 2, 1], [False, 1, 2]]
+    assert rows(result.report("filled_outlet_sales"), "item_weight") == [(1.0,), (1.5,), (2.0,)]
+    assert rows(result.report("cleaned_posts")) == [("Why though ", "java")]
 
 
 def test_every_held_out_row_gets_the_exact_prediction_or_a_reason(published, odd_dir):

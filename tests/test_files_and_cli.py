@@ -11,7 +11,7 @@ from fitloom.plans.flowers_sql import TYPED_LINES
 from fitloom.plans.messages_sql import NAIVE_BAYES_LOG_ODDS, STRATIFIED_SIDES
 from fitloom.plans.outlets_sql import REPAIRED_SALES
 from fitloom.runner import job_inputs
-from fitloom.sources.delimited import read_delimited
+from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import FORUM_POSTS
 from tests.support import assert_same_table, data_dir, rows, sql_frame, stored_frame
@@ -27,12 +27,14 @@ def test_any_text_survives_the_file_round_trip(spark, tmp_path):
     chance = random.Random(0)
     texts = [None, "", "post", *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(2_000))]
     table = spark.createDataFrame([(key, text, chance.choice(texts)) for key, text in enumerate(texts)], FORUM_POSTS)
-    assert rows(posts.file_round_trip_job(table, str(tmp_path)).table) == rows(table)
+    write_delimited(table, f"{tmp_path}/posts", header=True)
+    assert rows(posts.read_post_files(spark, f"{tmp_path}/posts")) == rows(table)
 
 
 def test_text_that_looks_numeric_stays_text(spark, tmp_path):
     table = spark.createDataFrame([(1, "007", "true")], FORUM_POSTS)
-    assert rows(posts.file_round_trip_job(table, str(tmp_path)).table) == [(1, "007", "true")]
+    write_delimited(table, f"{tmp_path}/posts", header=True)
+    assert rows(posts.read_post_files(spark, f"{tmp_path}/posts")) == [(1, "007", "true")]
 
 
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):

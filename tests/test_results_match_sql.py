@@ -64,11 +64,9 @@ SQL_OF = {
     messages.sms_tfidf_weights: messages_sql.TFIDF_WEIGHTS,
     spam.sms_naive_bayes: messages_sql.NAIVE_BAYES_LOG_ODDS,
     spam.sms_term_evidence: messages_sql.TERM_EVIDENCE,
-    posts.post_file_read: posts_sql.POSTS_UNCHANGED,
     posts.post_text_cleaning: posts_sql.CLEANED_POSTS,
     posts.post_vocabulary: posts_sql.VOCABULARY,
     posts.post_bag_of_words: posts_sql.BAG_OF_WORDS,
-    wine.wine_file_read: wine_sql.SAMPLES_UNCHANGED,
     wine.wine_correlation_matrix: wine_sql.CORRELATION_MATRIX,
     wine.wine_standardized_features: wine_sql.STANDARDISED_FEATURES,
     wine.wine_quality_split_audit: wine_sql.QUALITY_SPLIT_AUDIT,

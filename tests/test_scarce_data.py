@@ -11,7 +11,6 @@ from tests.support import data_dir, rows
     ("job", "n_rows"),
     [
         ("churn_forest_tuning", 0),
-        ("delimited_file_profile", 16),
         ("flower_kmeans_clusters", 0),
         ("pen_kmeans_rounds", 0),
         ("post_tag_classifier", 0),
