@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fitloom.operators import joins
 from fitloom.runtime import materialize, partition_count
 
 Order = Sequence[Column | str]
+RANGE_KEY = ["_group", "_range"]
 
 
 def running_totals(df: DataFrame, amounts: Sequence[str], order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -17,35 +19,61 @@ def running_totals(df: DataFrame, amounts: Sequence[str], order: Order, by: Sequ
     large group spans many tasks; each range sums its own rows and adds what the ranges before it
     hold. ``order`` should be unique within a group, as it is after grouping by the ordered value.
     """
-    # Range boundaries come from a sample, so the ranges are stored before they are read twice.
-    ranged = materialize(
-        df.repartitionByRange(*by, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
-    )
+    ranged = _in_ranges(df, order, by)
+    if partition_count(ranged) <= 1:
+        return _totals_in_one_range(ranged, amounts, order)
+    return _summed_within_ranges(ranged.join(_carried(ranged, amounts), RANGE_KEY), amounts, order)
+
+
+def running_totals_near(
+    df: DataFrame, amounts: Sequence[str], order: Order, by: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """``running_totals`` for finding where the first amount, a count, reaches or passes ``percents`` of its total.
+
+    The sums of the ranges tell in which of them that happens, and only those are shuffled again and sorted. Elsewhere
+    ``<amount>_so_far`` may be null. If the sums are too many to broadcast, most groups have a single range anyway.
+    """
+    ranged, count = _in_ranges(df, order, by), amounts[0]
     if partition_count(ranged) <= 1:
         return _totals_in_one_range(ranged, amounts, order)
+    carried = materialize(_carried(ranged, amounts))
+    if carried.agg(joins.entry_bytes("_group")).first()[0] > joins.BROADCAST_BYTES:
+        return _summed_within_ranges(ranged.join(carried, RANGE_KEY), amounts, order)
 
+    before, total = F.col(f"{count}_so_far"), F.col(f"{count}_total")
+    shares = F.lit(list(percents)).cast("ARRAY<INT>")
+    holds_a_share = F.exists(shares, lambda percent: (total * percent).between(100 * before, 100 * F.col("_reached")))
+    placed = ranged.join(F.broadcast(carried.withColumn("_decides", holds_a_share.eqNullSafe(True))), RANGE_KEY)
+    deciding = _summed_within_ranges(placed.where("_decides"), amounts, order)
+    others = placed.where("NOT _decides").withColumns({f"{name}_so_far": F.lit(None) for name in amounts})
+    return deciding.unionByName(others.drop(*RANGE_KEY, "_reached")).drop("_decides")
+
+
+def _in_ranges(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Range boundaries come from a sample, so the ranges are stored before they are read twice."""
+    key = {"_range": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
+    return materialize(df.repartitionByRange(*by, *order).withColumns(key))
+
+
+def _carried(ranged: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per group and range: the sums before it, the group's totals, and the first amount ``_reached`` at its end."""
     group = Window.partitionBy("_group")
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_group",
-            "_range",
-            *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-        )
-    )
-    within_range = _up_to_row(["_group", "_range"], order)
-    return (
-        ranged.join(carried, ["_group", "_range"])
-        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_range) for name in amounts})
-        .drop("_group", "_range")
+    sums = ranged.groupBy(*RANGE_KEY).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sums.select(
+        *RANGE_KEY,
+        *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
+        F.sum(amounts[0]).over(group.orderBy("_range")).alias("_reached"),
     )
 
 
+def _summed_within_ranges(placed: DataFrame, amounts: Sequence[str], order: Order) -> DataFrame:
+    within_range = _up_to_row(RANGE_KEY, order)
+    sums = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_range) for name in amounts}
+    return placed.withColumns(sums).drop(*RANGE_KEY, "_reached")
+
+
 def _totals_in_one_range(ranged: DataFrame, amounts: Sequence[str], order: Order) -> DataFrame:
     """The case in which Spark measured the rows and found that one partition holds them all.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 from fitloom.functions.numbers import all_finite
 from fitloom.functions.sql import array_literal, finite_value, quoted
 from fitloom.operators.cleaning import floating_columns, numeric_columns, text_columns
-from fitloom.operators.ordering import running_totals
+from fitloom.operators.ordering import running_totals_near
 from fitloom.operators.quantiles import value_by_rank
 from fitloom.operators.reshaping import aggregate_per_column, stack_as_text, with_every_column
 
@@ -67,7 +67,8 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
     Every column gets ``n_values``, ``n_missing`` (null, NaN or infinite) and ``n_distinct``.
     Numeric ones also get their mean, sample spread, extremes and quartiles, and all others their
     extremes as text. Everything derives from the count of each distinct value, so each column is
-    read once and a value that fills a third of it is shuffled as one row per task. Only numbers are ordered.
+    read once and a value that fills a third of it is shuffled as one row per task. Only the ranges
+    of numbers that hold a quartile are sorted.
     """
     columns, numeric = columns or [name for name in df.columns if name not in by], set(numeric_columns(df))
     kinds = {
@@ -98,8 +99,9 @@ def _number_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     weighted = _histogram(df, columns, by).selectExpr(
         "*", "IF(number IS NULL AND text IS NULL, 0, n_cells) AS n_values", "number * n_cells AS amount"
     )
-    cumulative = running_totals(weighted, ["n_values", "amount"], ["number", "text"], [*by, "column_name"])
-    summary = cumulative.groupBy(*by, "column_name").agg(
+    groups = [*by, "column_name"]
+    cumulative = running_totals_near(weighted, ["n_values", "amount"], ["number", "text"], groups, QUARTILES)
+    summary = cumulative.groupBy(*groups).agg(
         F.expr("sum(n_values) AS n_values"),
         F.expr("coalesce(sum(n_cells - n_values), 0) AS n_missing"),
         F.expr("count_if(n_values > 0) AS n_distinct"),

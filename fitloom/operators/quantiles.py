@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.sql import quoted
-from fitloom.operators.ordering import running_totals
+from fitloom.operators.ordering import running_totals_near
 from fitloom.runtime import partition_count
 
 # One task merges all the sketches of a group, and every task of the scan may send it one.
 MAX_SKETCHES = 4_096
 
 
-def cumulative_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def cumulative_counts(df: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct non-null value with ``n_values``, ``n_values_so_far`` and ``n_values_total``.
 
-    Counting equal values first means that only distinct values are shuffled and ordered.
+    Counting equal values first means that only distinct values are shuffled. Only those near one of the ``percents``
+    are sure to be ordered; the others may have no ``n_values_so_far``.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n_values"))
-    return running_totals(counts, ["n_values"], [column], by)
+    return running_totals_near(counts, ["n_values"], [column], by, percents)
 
 
 def value_by_rank(column: str, percent: int) -> Column:
@@ -36,7 +37,7 @@ def value_by_position(column: str, percent: int) -> Column:
 def exact_quantiles(df: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``n_values``, ``min_value``, a column ``p<percent>`` for each percent, and ``max_value``."""
     return (
-        cumulative_counts(df, column, by)
+        cumulative_counts(df, column, percents, by)
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("n_values"), F.lit(0)).alias("n_values"),
@@ -81,5 +82,5 @@ def quantiles_both_ways(df: DataFrame, column: str, percents: Sequence[int]) ->
         for percent in percents
     )
     n_values = F.coalesce(F.sum("n_values"), F.lit(0)).alias("n_values")
-    found = cumulative_counts(df, column).agg(F.array(*rows).alias("rows"), n_values)
+    found = cumulative_counts(df, column, percents).agg(F.array(*rows).alias("rows"), n_values)
     return found.select(F.inline("rows"), "n_values")
