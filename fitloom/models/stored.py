@@ -1,17 +1,22 @@
 """The base of this library's fitted models, which lets them sit and be saved in a ``PipelineModel``."""
 
+import math
 from dataclasses import fields
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# An array of up to this many numbers is saved in the metadata, and a larger one as Parquet rows of this many.
+NUMBERS_PER_ROW = 2**16
 
 
 class StoredModel(Model, MLReadable, MLWritable):
     """A dataclass whose fields are all it needs to ``transform``.
 
-    ``save`` puts DataFrame fields into Parquet and the others into MLlib's JSON metadata.
+    ``save`` puts DataFrame fields and large arrays into Parquet, and the others into MLlib's JSON metadata.
     """
 
     def __post_init__(self) -> None:
@@ -31,14 +36,18 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        plain = {}
+        plain, shapes = {}, {}
         for field in fields(self.model):
             value = getattr(self.model, field.name)
             if field.type is DataFrame:
                 value.write.parquet(f"{path}/{field.name}")
+            elif field.type is np.ndarray and value.size > NUMBERS_PER_ROW:
+                _write_numbers(self.sparkSession, value, f"{path}/{field.name}")
+                shapes[field.name] = value.shape
             else:
                 plain[field.name] = value.tolist() if field.type is np.ndarray else value
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={"fields": plain})
+        metadata = {"fields": plain, "shapes": shapes}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata=metadata)
 
 
 class _Reader(MLReader):
@@ -47,10 +56,23 @@ class _Reader(MLReader):
         self.model_class = model_class
 
     def load(self, path: str) -> StoredModel:
-        values = DefaultParamsReader.loadMetadata(path, self.sparkSession)["fields"]
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        values, shapes = metadata["fields"], metadata.get("shapes", {})
         for field in fields(self.model_class):
             if field.type is DataFrame:
                 values[field.name] = self.sparkSession.read.parquet(f"{path}/{field.name}")
+            elif field.name in shapes:
+                numbers = _read_numbers(self.sparkSession, f"{path}/{field.name}")
+                values[field.name] = numbers.reshape(shapes[field.name])
             elif field.type is np.ndarray:
                 values[field.name] = np.array(values[field.name])
         return self.model_class(**values)
+
+
+def _write_numbers(spark: SparkSession, array: np.ndarray, path: str) -> None:
+    pieces = np.array_split(array.ravel(), math.ceil(array.size / NUMBERS_PER_ROW))
+    spark.createDataFrame(pa.table({"place": range(len(pieces)), "numbers": pieces})).write.parquet(path)
+
+
+def _read_numbers(spark: SparkSession, path: str) -> np.ndarray:
+    return spark.read.parquet(path).toArrow().sort_by("place")["numbers"].combine_chunks().flatten().to_numpy()

@@ -1,9 +1,11 @@
 """A rerun takes the place of a stored output all at once, and deletes nothing."""
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from fitloom.sources.tables import current_version, read_table, write_table
+from fitloom.models.one_vs_rest import OneVsRestModel
+from fitloom.sources.tables import current_version, read_table, write_table, write_version
 from tests.support import rows
 
 
@@ -31,3 +33,11 @@ def test_versions_are_ordered_as_numbers(spark, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / "_SUCCESS").touch()
     assert current_version(spark, str(tmp_path)) == f"{tmp_path}/version=10"
+
+
+def test_large_weights_are_stored_exactly_and_outside_the_metadata(spark, tmp_path):
+    weights = np.random.default_rng(0).normal(size=(50_001, 3)).T
+    path = write_version(spark, str(tmp_path), OneVsRestModel(["a", "b", "c"], "string", weights, np.ones(3)).save)
+    loaded = OneVsRestModel.load(path)
+    assert np.array_equal(loaded.weights, weights) and loaded.intercepts.tolist() == [1, 1, 1]
+    assert sum(file.stat().st_size for file in tmp_path.glob("*/metadata/part-*")) < 1_000
