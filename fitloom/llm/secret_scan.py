@@ -31,11 +31,14 @@ GENERIC_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# The rest of the line around a key, and what may lie between two of them: headers, and line breaks escaped as in JSON.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BODY = r"(?:-?[A-Za-z0-9+/=\s\\:,.()])*"
 # The published formats of widely used credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}{_KEY_BODY}-----END {_KEY_LABEL}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]+|github_pat_[A-Za-z0-9_]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]+", 32),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
