@@ -20,6 +20,21 @@ SUPPORT_POINTS = 30
 DOUBT_POINTS = 20
 MIN_SCORE = 50
 
+# The countries whose account numbers end with a full group of four, by their length in the ISO 13616 registry. Only
+# that length tells such a number from a capitalised word after it, such as "BIC".
+FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
+_FULL_GROUPS = "|".join(
+    f"(?<={countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in FULL_GROUP_COUNTRIES.items()
+)
+_ANY_GROUPS = "[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+
 
 def _digits(candidate: Column) -> Column:
     return F.regexp_replace(candidate, "[^0-9]", "")
@@ -118,7 +133,7 @@ DEFAULT_RECOGNISERS = (
     *SELF_EVIDENT,
     Recogniser(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        rf"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z](?:{_FULL_GROUPS}|{_ANY_GROUPS})(?![A-Za-z0-9])",
         score=60,
         support="iban|bank|account|transfer",
         doubt="example|serial|token",

@@ -64,6 +64,12 @@ def test_account_numbers_must_pass_their_checksum(spark):
     assert found == [[("iban", 3, 30)], [("iban", 0, 22)], []]
 
 
+def test_a_capitalised_word_after_an_account_number_does_not_hide_it(spark):
+    numbers = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "DE89370400440532013000"]
+    found = spans_of(spark, [f"{number} BIC MADEUP11" for number in numbers])
+    assert all(("iban", 0, len(number)) in spans for number, spans in zip(numbers, found, strict=True))
+
+
 def test_weak_patterns_need_a_word_nearby(spark):
     texts = ["SSN 078-05-1120", "078-05-1120", "SSN 666-05-1120", f"{'SSN':53}078-05-1120", "202-555-0142 (fax)"]
     assert spans_of(spark, texts) == [[("ssn", 4, 15)], [], [], [], [("local_phone", 0, 12)]]
