@@ -143,7 +143,8 @@ def test_scoring_from_the_stored_model(published, odd_dir, all_wines, wines, tmp
     expected = penalised_regression(*xy(wines), 0, 0.001, ddof=1)[1](np.where(np.isfinite(x), x, np.nan))
     assert scored.prediction.to_numpy() == pytest.approx(expected, rel=1e-9, nan_ok=True)
     assert scored.sample_id[scored.in_training].tolist() == wines.sample_id.tolist()
-    assert LinearModel.load(str(tmp_path / "models/wine_quality/version=1")).means == pytest.approx(xy(wines)[0].mean(axis=0))
+    stored = LinearModel.load(str(tmp_path / "models/wine_quality/version=1"))
+    assert stored.means == pytest.approx(xy(wines)[0].mean(axis=0))
 
 
 def test_house_prices(published, odd_dir):

@@ -6,7 +6,6 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from fitloom.models.classifiers import ConstantClassifier
 from fitloom.plans.messages import SPLIT
