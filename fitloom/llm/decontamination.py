@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from fitloom.llm.documents import unwrap, wrap
 from fitloom.llm.spans import replace_spans
 from fitloom.llm.text_arrays import NOT_ALPHANUMERIC, HashSet, Words, code_point_offsets, text_udf, window_hashes
 from fitloom.operators.batches import ship_with_tasks
+from fitloom.operators.joins import lookup
 from fitloom.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -89,7 +91,8 @@ def find_contamination(
     these words cover and the ascending distinct ``item_ids`` that occur.
 
     The windows travel to the executors as a broadcast hash set, so the documents are not shuffled. A benchmark of more
-    than ``shard_bytes`` is measured and cut into shards, which are broadcast and searched one after another.
+    than ``shard_bytes`` is measured and cut into shards, which are broadcast and searched one after another. Only
+    their hits are stored in between, and these are joined to the documents once.
 
     A null or empty text has no words, and a long one is searched whole. An item without an id marks words but is not
     listed. Repeated items count once, repeated documents are each marked, and an empty benchmark marks nothing.
@@ -99,10 +102,24 @@ def find_contamination(
         raise ValueError(f"a window needs at least one word, not {window_words}")
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     found_type = f"STRUCT<n_words: BIGINT, spans: ARRAY<{SPAN_TYPE}>, item_ids: ARRAY<{id_type}>>"
-    marked = wrap(docs, F.array().cast(f"ARRAY<{found_type}>").alias("by_shard"))
-    for number, windows in enumerate(_window_sets(benchmark, window_words, shard_bytes)):
-        found = text_udf(windows, found_type)("doc.text")
-        marked = (materialize(marked) if number else marked).withColumn("by_shard", F.array_append("by_shard", found))
+
+    def search(shard: DataFrame) -> Column:
+        items = shard.collect()
+        windows = WindowSet([item.item_id for item in items], [bytes(item.text) for item in items], window_words)
+        return text_udf(windows, found_type)("doc.text")
+
+    def stored_hits(shard: DataFrame) -> DataFrame:
+        searched = wrapped.select("digest", search(shard).alias("found"))
+        return materialize(searched.where(F.size("found.spans") > 0).dropDuplicates(["digest"]))
+
+    *earlier_shards, last_shard = _shards(benchmark, shard_bytes)
+    wrapped = wrap(docs, F.unhex(F.sha2("text", 256)).alias("digest"))
+    marked = wrapped.withColumn("earlier", F.lit(None).cast(f"ARRAY<{found_type}>"))
+    if earlier_shards:
+        hits = reduce(DataFrame.union, map(stored_hits, earlier_shards))
+        by_text = materialize(hits.groupBy("digest").agg(F.collect_list("found").alias("earlier")))
+        marked = lookup(wrapped, by_text, "digest", "left")
+    marked = marked.withColumn("by_shard", F.array_append(F.coalesce("earlier", F.array()), search(last_shard)))
 
     spans = F.sort_array(F.flatten("by_shard.spans"))
     return unwrap(
@@ -127,13 +144,12 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     return marked.withColumn("kept_text", replace_spans(F.col("text"), F.col("hit_spans")))
 
 
-def _window_sets(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterator[WindowSet]:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The different items in one or more parts of about ``shard_bytes``."""
     items = benchmark.select("item_id", F.col("text").cast("binary")).dropna(subset="text").distinct()
     n_bytes = items.agg(F.sum(F.length("text") + ITEM_OVERHEAD_BYTES)).first()[0] or 1
     n_shards = math.ceil(n_bytes / shard_bytes)
-    for number in range(n_shards):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == number).collect()
-        yield WindowSet([item.item_id for item in shard], [bytes(item.text) for item in shard], window_words)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == number) for number in range(n_shards)]
 
 
 def _words_covered(ordered_spans: Column) -> Column:

@@ -4,8 +4,10 @@ import re
 import numpy as np
 import pytest
 
+from fitloom.llm import decontamination
 from fitloom.llm.decontamination import WindowSet, cut_contamination, drop_contaminated, find_contamination
 from fitloom.llm.text_arrays import Words
+from fitloom.runtime import materialize
 from tests.llm.support import by_id, documents
 from tests.support import plan_of, rows
 
@@ -42,6 +44,21 @@ def test_hits_are_those_of_comparing_every_window(spark, shard_bytes):
     assert rows(marked, "doc_id", "n_words", "n_hit", "contaminated", "item_ids") == expected
 
 
+def test_shards_store_their_hits_and_not_the_corpus(spark, monkeypatch, large_table_paths):
+    stored = []
+
+    def recorded(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(n, f"question number {n}") for n in range(12)]
+    texts = [" and ".join(text for _, text in items)] * 120 + [f"clean text {n}" for n in range(200)] + [None]
+    marked = find_contamination(documents(spark, texts), spark.createDataFrame(items, ITEMS), shard_bytes=200)
+    assert by_id(marked, "item_ids") == [list(range(12))] * 120 + [[]] * 201
+    assert [table.count() for table in stored] == [1, 1, 1]
+
+
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     found = WindowSet([1, 2], [b"red fox", b"grey owl"], 2)([b"blue jay", b"a grey owl"])
