@@ -11,6 +11,7 @@
 The division by size follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018).
 """
 
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,13 +67,22 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between different sets: their smallest ids, ``left_id`` and ``right_id``, and ``jaccard``."""
-        entries = self._list_entries().withColumn("group", F.col("set"))
-        linked = self._verified(self._scan_lists(entries, entries))
+        linked = self._all_links
         for end in "ab":
             linked = lookup(linked, self._sets.selectExpr(f"set AS {end}", f"key AS key_{end}"), end)
         ends = ("least(key_a, key_b).doc_id AS left_id", "greatest(key_a, key_b).doc_id AS right_id")
         return linked.selectExpr(*ends, "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id`` and ``n_links``, the other rows that it links with. Copies are counted, never paired."""
+        ends = self._all_links.selectExpr("stack(2, a, b, b, a) AS (set, partner)")
+        weighted = lookup(ends, self._sets.selectExpr("set AS partner", "n_rows"), "partner")
+        partners = weighted.groupBy("set").agg(F.sum("n_rows").alias("n_partners"))
+        n_links = "n_rows - 1 + coalesce(n_partners, 0) AS n_links"
+        by_set = materialize(self._sets.join(partners, "set", "left").selectExpr("digest", n_links))
+        counted = lookup(self._members, by_set, "digest", "left")
+        return counted.selectExpr("key.doc_id AS doc_id", "coalesce(n_links, 0) AS n_links")
+
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, and the smallest ids within reach and with the same set.
 
@@ -91,6 +101,12 @@ class JaccardJoin:
         groups = materialize(self._groups().where("n_rows > 1").select("digest", "first"))
         return lookup(self._members, groups, "digest").selectExpr("key", "key = first AS is_first").distinct()
 
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        """Every linked pair of sets. Among near copies these are far more than ``_groups`` needs to compare."""
+        entries = self._list_entries().withColumn("group", F.col("set"))
+        return materialize(self._verified(self._scan_lists(entries, entries)))
+
     @property
     def _min_overlap(self) -> Column:
         return F.expr(f"({self._percent} * size + 99) DIV 100")

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 
@@ -14,6 +15,9 @@ from fitloom.operators.batches import ship_with_tasks
 
 # Shingles are merged in blocks of this many before a shuffle, and dealt to buckets of this many after it.
 SHINGLES_PER_BLOCK = 2**20
+# A large corpus has millions of buckets. Once every core has enough tasks, a task takes several buckets in turn.
+TASKS_PER_CORE = 16
+BUCKETS_PER_TASK = 64
 
 
 def shingle_sets(texts: Sequence[bytes], n_words: int) -> list[np.ndarray]:
@@ -56,6 +60,7 @@ def unshared_shingles(docs: DataFrame, n_words: int, share: float, n_shingles: i
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, math.ceil(n_shingles * share / SHINGLES_PER_BLOCK))
+    n_tasks = max(min(n_buckets, TASKS_PER_CORE * cores), n_buckets // BUCKETS_PER_TASK)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, tags, n_held = [], [], 0
@@ -77,7 +82,7 @@ def unshared_shingles(docs: DataFrame, n_words: int, share: float, n_shingles: i
         return pa.table(_rows_by_bucket(tags % n_buckets, tags=tags, counts=counts.astype(np.uint32)))
 
     def per_bucket(dealt: DataFrame) -> GroupedData:
-        return dealt.repartition(n_buckets, "bucket").groupBy("bucket")
+        return dealt.repartition(n_tasks, "bucket").groupBy("bucket")
 
     by_shingle = docs.select("text").mapInArrow(deal, "bucket INT, hashes BINARY, owners BINARY")
     by_set = per_bucket(by_shingle).applyInArrow(count, "bucket INT, tags BINARY, counts BINARY")
@@ -111,13 +116,19 @@ def _rows_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatc
     """One row per bucket, with the bytes of its part of each column."""
     order = buckets.argsort(kind="stable")
     firsts = run_starts(buckets[order])
-    parts = [order[first:end] for first, end in pairwise([*firsts, len(order)])]
-    cut = {name: pa.array([values[part].tobytes() for part in parts], pa.binary()) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **cut})
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = (np.append(firsts, len(order)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, *map(pa.py_buffer, (offsets, values[order]))])
+
+    numbers = buckets[order[firsts]].astype(np.int32)
+    return pa.record_batch([numbers, *map(cut, columns.values())], names=["bucket", *columns])
 
 
 def _unpacked(bucket: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(bucket[column].to_pylist()), dtype)
+    parts = bucket[column].combine_chunks()
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), pa.scalar(b"", parts.type))
+    return np.frombuffer(joined.as_buffer(), dtype)
 
 
 def _sum_counts(bucket: pa.Table) -> pa.Table:

@@ -1,10 +1,13 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from fitloom.llm.components import connected_components
 from fitloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from fitloom.llm.shingles import SHINGLES_PER_BLOCK, unshared_shingles
+from fitloom.runtime import partition_count
 from tests.llm.support import DOCUMENTS, documents, words
 from tests.support import rows
 
@@ -52,6 +55,19 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, width, per
     assert rows(join.links()) == [(i, j, jaccard) for i, j, jaccard in links if (firsts[i], firsts[j]) == (i, j)] != []
     expected = zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links), firsts)
     assert rows(join.components()) == list(expected)
+    n_links = Counter(doc_id for link in links for doc_id in link[:2])
+    assert rows(join.link_counts()) == [(doc_id, n_links[doc_id]) for doc_id in range(len(sets))]
+
+
+def test_many_buckets_share_few_tasks_and_count_alike(spark, monkeypatch):
+    monkeypatch.setattr("fitloom.llm.shingles.TASKS_PER_CORE", 1)
+    texts = edited_families(2)
+    sets = {shingles(text, 3) for text in texts}
+    n_owners = Counter(shingle for own in sets for shingle in own)
+    expected = [sum(n_owners[shingle] == 1 for shingle in own) for own in sets]
+    found = unshared_shingles(documents(spark, texts), 3, share=1.0, n_shingles=512 * SHINGLES_PER_BLOCK)
+    assert rows(found, "n_unshared") == [(count,) for count in sorted(expected) if count]
+    assert partition_count(found) == 8
 
 
 def test_the_routes_for_large_tables_keep_the_same_documents(spark, large_table_paths):
