@@ -26,6 +26,7 @@ from fitloom.sources.tables import exists
 
 MIN_CHARS = 10
 LINES_PER_BUCKET = 5_000_000
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 MANIFEST_SCHEMA = "n_buckets INT, runs_per_level INT, runs ARRAY<STRUCT<level: INT, name: STRING>>"
 
 
@@ -53,12 +54,16 @@ class LineIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, *, n_buckets: int | None = None, runs_per_level: int = 3):
-        """The index in ``folder``. A new one gets these settings, by default with a bucket per shuffle partition."""
+        """The index in ``folder``. A new one gets these settings, by default with a bucket per shuffle partition.
+
+        It gets no more buckets than Spark allows a table; each then holds more lines.
+        """
         if runs_per_level < 2:
             raise ValueError(f"a level must hold at least two runs, not {runs_per_level}")
         n_batches = next(n for n in count() if not exists(spark, f"{folder}/manifest-{n + 1}/_SUCCESS"))
         if n_batches == 0:
-            return cls(spark, folder, n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), runs_per_level)
+            wanted = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            return cls(spark, folder, min(wanted, int(spark.conf.get(MAX_BUCKETS_SETTING))), runs_per_level)
         saved = spark.read.parquet(f"{folder}/manifest-{n_batches}").first()
         return cls(spark, folder, saved.n_buckets, saved.runs_per_level, tuple(map(Run._make, saved.runs)), n_batches)
 

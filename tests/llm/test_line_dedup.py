@@ -69,3 +69,13 @@ def test_rows_of_one_id_are_one_document_and_rows_without_id_stand_aside(spark,
     table = [(None, line), (1, line), (1, f"x\n{line}"), (2, f"{line}\ny"), (2, f"z\n{line}"), (2, f"z\n{line}")]
     cleaned = drop_repeated_lines(spark.createDataFrame(table, DOCUMENTS))
     assert rows(cleaned, "doc_id", "kept_text") == [*table[:3], (2, "y"), (2, "z"), (2, "z")]
+
+
+def test_lines_enough_for_more_buckets_than_spark_allows_share_them(spark, monkeypatch):
+    monkeypatch.setattr("fitloom.llm.line_dedup.LINES_PER_BUCKET", 1)
+    docs = spark.range(6).selectExpr("id AS doc_id", "'a line that all share' AS text")
+    spark.conf.set("spark.sql.sources.bucketing.maxBuckets", "2")
+    try:
+        assert rows(drop_repeated_lines(docs, n_batches=2), "n_dropped") == [(0,)] + [(1,)] * 5
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.maxBuckets")
