@@ -1,8 +1,9 @@
 """A corpus as binary files of token ids, in which any token can be read directly.
 
-A folder holds ``.dac`` files and ``index.parquet``, which lists them with the ``start`` of each in the whole stream.
-Every attempt of a task writes under new names and only the index says which files count, so a lost executor can leave
-unlisted files behind but never a broken corpus. Tasks reach the folder through PyArrow's file systems.
+A folder holds subfolders of ``.dac`` files and the table ``index``, which lists them with the ``start`` of each in the
+whole stream. Every attempt of a task writes under new names and only a complete index says which files count, so a
+lost executor or a failed run can leave unlisted files behind but never a broken corpus. Tasks reach the folder through
+PyArrow's file systems.
 
 A file is little-endian 64-bit words: ``MAGIC``, the number of sections, their lengths in words, and the sections. These
 are the documents' ids, which of them are null, their offsets in tokens, the widths of the levels, and for each level
@@ -29,7 +30,7 @@ from fitloom.llm.tokenizing import TextEncoder, read_tokenizer
 from fitloom.operators.batches import ship_with_tasks
 from fitloom.operators.ordering import running_totals
 from fitloom.runtime import materialize
-from fitloom.sources.tables import exists, qualified, read_table, table_path
+from fitloom.sources.tables import exists, locate_table, qualified, read_table, write_table
 
 MAGIC = b"TOKDAC01"
 END_ID = 2
@@ -40,6 +41,8 @@ TOKENS_PER_FILE = 2**22
 TOKENS_PER_BATCH = 2**16
 TOKENS_PER_LOOKUP = 2**20
 FILES_PER_TASK = 4
+# A large corpus has millions of files, and HDFS by default allows a folder about one million.
+TASKS_PER_SUBFOLDER = 256
 
 FILES_SCHEMA = "range BIGINT, number BIGINT, file STRING, n_docs BIGINT, n_tokens BIGINT, n_bytes BIGINT"
 DOCUMENTS_SCHEMA = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
@@ -99,6 +102,11 @@ class TokenFile(NamedTuple):
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
 
+def holds_tokens(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_tokens`` has finished in ``folder``. One in which it failed can be written again."""
+    return exists(spark, locate_table(spark, folder, "index"))
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -112,10 +120,10 @@ def write_tokens(
     A file ends with the document that brings it to ``tokens_per_file``, so a long text is never cut. A null or empty
     text is just the end id. Repeated rows are each written, rows with one id are ordered by a hash of their text, and
     null ids come last. Other columns are ignored. An empty table gives an empty index, and a ``folder`` that already
-    has an index is refused.
+    ``holds_tokens`` is refused.
     """
     spark = docs.sparkSession
-    if exists(spark, table_path(folder, "index")):
+    if holds_tokens(spark, folder):
         raise FileExistsError(f"{folder} already holds token files")
     bound_arrow_batches(spark)
     root, definition = qualified(spark, folder), read_tokenizer(tokenizer_file)
@@ -142,7 +150,7 @@ def write_tokens(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, content in enumerate(files_of(batches)):
-            name = f"tokens-{task:06}-{number:04}-{uuid.uuid4().hex}.dac"
+            name = f"part-{task // TASKS_PER_SUBFOLDER:04}/tokens-{task:06}-{number:04}-{uuid.uuid4().hex}.dac"
             sizes = {"n_docs": len(content.doc_ids), "n_tokens": content.offsets[-1]}
             sizes["n_bytes"] = content.write(f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"range": task, "number": number, "file": name, **sizes}])
@@ -155,8 +163,7 @@ def write_tokens(
     files = materialize(ordered.select("key.doc_id", "text").mapInArrow(write_range, FILES_SCHEMA))
     totals = running_totals(files, ["n_tokens"], ["range", "number"])
     index = totals.selectExpr("file", "n_tokens_so_far - n_tokens AS start", "n_tokens", "n_docs", "n_bytes")
-    index.write.parquet(table_path(folder, "index"))
-    return read_table(spark, folder, "index")
+    return write_table(index, folder, "index")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_files_hold_the_stream_in_order_of_id_and_give_any_token(spark, tmp_path
 def test_only_listed_and_whole_files_are_read(spark, tmp_path):
     docs = documents(spark, ["a few words"])
     write_tokens(docs, str(tmp_path))
-    (path,) = tmp_path.glob("*.dac")
+    (path,) = tmp_path.rglob("*.dac")
     # What a task leaves behind if its executor is lost halfway; cut short on purpose.
     (stray := tmp_path / "tokens-000000-0000-lost.dac").write_bytes(path.read_bytes()[:-16])
     assert read_tokens(spark, str(tmp_path)).count() == 1
@@ -94,3 +94,11 @@ def test_the_report_has_the_checksum_of_every_document(spark):
     ids = [np.array([*own, 2], "<u4") for own in plain_ids(table["text"])]
     expected = zip(table["doc_id"], accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert rows(token_file_report(spark, data_dir("sf0.001"))) == list(expected)
+
+
+def test_a_folder_with_an_unfinished_index_is_written_again_in_subfolders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fitloom.llm.token_files.TASKS_PER_SUBFOLDER", 2)
+    (tmp_path / "index" / "version=1" / "_temporary").mkdir(parents=True)
+    write_tokens(spark.range(40).selectExpr("id AS doc_id", "'' AS text"), str(tmp_path))
+    assert rows(read_tokens(spark, str(tmp_path)), "doc_id", "start") == [(n, n) for n in range(40)]
+    assert {file.parent.name for file in tmp_path.rglob("*.dac")} == {"part-0000", "part-0001"}
