@@ -4,7 +4,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 ``benchmark`` tables. All but the last return rows of their input unchanged, with whatever further columns they have,
 and an empty table passes through every stage.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, and after a failure again with ``--resume``.
 """
 
 import argparse
@@ -18,10 +18,10 @@ from fitloom.llm.documents import unwrap, wrap
 from fitloom.llm.jaccard_join import drop_near_duplicates
 from fitloom.llm.mixing import mix_sources
 from fitloom.llm.queries import quality_model, token_checksums
-from fitloom.llm.token_files import read_tokens, write_tokens
+from fitloom.llm.token_files import holds_tokens, read_tokens, write_tokens
 from fitloom.runtime import new_work_dir, spread
 from fitloom.session import build_session
-from fitloom.sources.tables import read_table, table_path
+from fitloom.sources.tables import current_version, read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +45,13 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row's ids by ascending id, nulls last, and read back each row's place and checksum."""
+    """Write every row's ids by ascending id, nulls last, and read back each row's place and checksum.
+
+    A ``folder`` that an interrupted run has already filled is only read back.
+    """
     folder = folder or new_work_dir(spark, "tokens")
-    write_tokens(docs, folder)
+    if not holds_tokens(spark, folder):
+        write_tokens(docs, folder)
     return token_checksums(read_tokens(spark, folder))
 
 
@@ -60,16 +64,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` of ``sf_dir`` and return the last one's table.
 
-    Each stage's table is stored under its name, and the token files under ``tokens``, in a new ``output_dir``.
+    Each stage's table is stored under its name, and the token files under ``token_files``, in ``output_dir``. To
+    ``resume`` is to take over the stages that a run on the same input finished there; otherwise it must hold none.
     """
     output_dir = output_dir or new_work_dir(spark, "corpus")
-    stages = dict(STAGES, tokens=partial(write_token_files, folder=f"{output_dir}/tokens"))
+    token_folder = f"{output_dir}/token_files"
+    stages = dict(STAGES, tokens=partial(write_token_files, folder=token_folder))
+    finished = [name for name in stages if current_version(spark, f"{output_dir}/{name}")]
+    has_tokens = holds_tokens(spark, token_folder)
+    if (finished or has_tokens) and not resume:
+        raise FileExistsError(f"{output_dir} holds an earlier run; resume it or name a new folder")
+    if finished != list(stages)[: len(finished)] or (has_tokens and len(finished) < len(stages) - 1):
+        raise ValueError(f"{output_dir} lacks the table of a stage that later outputs were made from")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in stages.items():
-        stage(spark, docs, sf_dir).write.parquet(table_path(output_dir, name))
+        if name not in finished:
+            write_table(stage(spark, docs, sf_dir), output_dir, name)
         docs = read_table(spark, output_dir, name)
     return docs
 
@@ -78,5 +91,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
     parser.add_argument("output_dir", help="new folder for the stages' tables and the token files")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage finished in output_dir")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir, resume=options.resume)

@@ -39,7 +39,27 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir, t
     assert ids["decontamination"] == [*CLEAN]
     assert set(ids["mixing"]) < set(CLEAN) and sum(n % 5 == 0 for n in ids["mixing"]) > 1.5 * len(CLEAN) / 5
     assert [row.doc_id for row in result.orderBy("start").collect()] == ids["mixing"]
-    assert read_tokens(spark, f"{tmp_path}/tokens").count() == len(ids["mixing"])
+    assert read_tokens(spark, f"{tmp_path}/token_files").count() == len(ids["mixing"])
+
+
+def test_a_failed_run_resumes_without_repeating_finished_work(spark, corpus_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("failure made up for the test")
+
+    _, _, decontamination, _, tokens = corpus_pipeline.STAGES
+    with monkeypatch.context() as first_run, pytest.raises(OSError, match="made up"):
+        first_run.setattr(corpus_pipeline, "STAGES", [decontamination, tokens])
+        first_run.setattr(corpus_pipeline, "read_tokens", fail)
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    with pytest.raises(FileExistsError, match="earlier run"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="lacks the table"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path), resume=True)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", fail), tokens])
+    monkeypatch.setattr(corpus_pipeline, "write_tokens", fail)
+    result = corpus_pipeline.run(spark, corpus_dir, str(tmp_path), resume=True)
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == [*CLEAN, *JUNK, *COPIES]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
