@@ -1,17 +1,19 @@
 """Predicting categories of toxicity with a chain of logistic models.
 
 Each model sees which telling terms a text holds, and the probabilities of the categories before its own. In training
-those come from models that did not see the row, so they are as uncertain as they will be in use.
+those come from models that saw the row neither when choosing their terms nor when fitting their weights, so they are
+as uncertain as they will be in use.
 """
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ COUNTING_BYTES = 2**21
 MIN_EVIDENCE = 8.0
 ASSUMED_HARMLESS_TEXTS = 10
 
+# No row is in this fold, so leaving it out gives the model of all rows.
+NO_FOLD = -1
 ROWS_PER_STEP = 2_000
 MAX_STEPS = 100
 LAST_GAIN = 1e-8
@@ -83,8 +87,8 @@ def fit_toxicity_chain(
 ) -> ToxicityModel:
     """Fit on rows of ``text`` and one 0 or 1 column per category, in the order of ``categories``.
 
-    The models learn from at most ``max_examples`` texts, drawn by their hash. They see ``known_words`` and up to
-    ``max_terms`` terms chosen on all those texts, with a squared ``penalty`` on their weights.
+    The models learn from at most ``max_examples`` texts, drawn by their hash. Each sees ``known_words`` and up to
+    ``max_terms`` terms chosen on its own folds of those texts, with a squared ``penalty`` on their weights.
 
     Rows with a null text or label are ignored, and a repeated text counts once, with its largest labels. A category
     that no example has gets a small constant probability, which without any examples is one quarter.
@@ -92,23 +96,24 @@ def fit_toxicity_chain(
     labels = [f"y{place}" for place in range(len(categories))]
     named = examples.select("text", *(F.col(name).cast("double").alias(y) for name, y in zip(categories, labels)))
     texts = materialize(named.dropna().groupBy("text").agg(*(F.max(y).alias(y) for y in labels)))
-    texts = spread(at_most(texts, "text", max_examples))
+    texts = spread(at_most(texts, "text", max_examples)).withColumn("fold", F.pmod(F.xxhash64("text"), n_folds))
     _, of_known_words = _term_hashes([word.encode() for word in known_words])
-    terms = sorted({*of_known_words[:, 0].tolist(), *_telling_terms(texts, labels, max_terms)})
+    telling = _telling_terms(texts, labels, max_terms, [NO_FOLD, *range(n_folds)])
+    chosen = {out: {*of_known_words[:, 0].tolist(), *own} for out, own in telling.items()}
+    terms = sorted(set().union(*chosen.values()))
+    visible = {out: np.array([term in own for term in terms], bool) for out, own in chosen.items()}
 
-    fold = F.pmod(F.xxhash64("text"), n_folds).alias("fold")
     # Examples that look alike to the models become one weighted row.
-    rows = materialize(texts.withColumn("terms", _terms_present(terms)).groupBy("terms", fold, *labels).count())
+    rows = materialize(texts.withColumn("terms", _terms_present(terms)).groupBy("terms", "fold", *labels).count())
     links = []
     for place in range(len(categories)):
-        # No row is in fold -1, so leaving it out gives the model of all rows. The last link feeds no other.
-        left_out = range(-1, n_folds if place + 1 < len(categories) else 0)
-        fits = _fit_links(rows, len(terms), place, penalty, left_out)
-        links.append(fits.pop(-1))
+        feeds_another = place + 1 < len(categories)
+        fits = _fit_links(rows, visible if feeds_another else {NO_FOLD: visible[NO_FOLD]}, place, penalty)
+        links.append(np.delete(fits.pop(NO_FOLD), np.flatnonzero(~visible[NO_FOLD])).tolist())
         if fits:
             unseen = (F.when(F.col("fold") == out, _probability(link, place)) for out, link in fits.items())
             rows = materialize(rows.withColumn(f"p{place}", F.coalesce(*unseen)))
-    return ToxicityModel(list(categories), terms, links)
+    return ToxicityModel(list(categories), sorted(chosen[NO_FOLD]), links)
 
 
 def _term_hashes(texts: Sequence[bytes]) -> tuple[Words, np.ndarray]:
@@ -117,14 +122,20 @@ def _term_hashes(texts: Sequence[bytes]) -> tuple[Words, np.ndarray]:
     return words, np.column_stack([~words.hashes(), *map(words.hashes, STEM_BYTES)])
 
 
-def _telling_terms(texts: DataFrame, labels: list[str], max_terms: int) -> list[int]:
-    """The hashes of the terms whose texts are likeliest to be in some category, if that is beyond chance.
+def _without_each(rows: DataFrame, left_out: Iterable[int]) -> DataFrame:
+    """The rows once for each of the folds ``left_out`` that is not their own ``fold``."""
+    return rows.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("fold <> left_out")
+
+
+def _telling_terms(texts: DataFrame, labels: list[str], max_terms: int, left_out: list[int]) -> dict[int, list[int]]:
+    """Without each fold in turn, the terms whose texts are likeliest to be in some category, if that is beyond chance.
 
     Ranking by the evidence itself would fill the list with common words that lean only slightly.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        by_fold = (whole.filter(pc.equal(whole["fold"], fold)) for whole in batches for fold in whole["fold"].unique())
+        for batch in by_fold:
             for rows, (piece,) in byte_slices(batch["text"], max_bytes=COUNTING_BYTES):
                 words, hashes = _term_hashes(piece)
                 per_text = [distinct(hashes[first:end].ravel()) for first, end in pairwise(words.bounds)]
@@ -133,20 +144,28 @@ def _telling_terms(texts: DataFrame, labels: list[str], max_terms: int) -> list[
                 holders = np.arange(len(piece)).repeat(list(map(len, per_text)))[order]
                 firsts = run_starts(found[order])
                 sums = {y: np.add.reduceat(batch[y][rows].to_numpy()[holders], firsts) for y in labels}
-                yield pa.record_batch({"term": found[order[firsts]], "n": np.diff(firsts, append=len(found)), **sums})
+                keys = {"term": found[order[firsts]], "fold": pa.repeat(batch["fold"][0], len(firsts))}
+                yield pa.record_batch({**keys, "n": np.diff(firsts, append=len(found)), **sums})
 
-    def evidence(label: str, usual: float) -> Column:
-        inside, outside, n = F.col(label), F.col("n") - F.col(label), F.col("n")
+    def evidence(label: str) -> Column:
+        inside, outside, n, usual = F.col(label), F.col("n") - F.col(label), F.col("n"), F.col(f"usual_{label}")
         against = F.when(outside > 0, outside * F.log(outside / (n * (1 - usual)))).otherwise(0.0)
         return F.when(inside > n * usual, inside * F.log(inside / (n * usual)) + against)
 
-    shares = texts.agg(*(F.coalesce(F.avg(y), F.lit(0.0)) for y in labels)).first()
-    counts = texts.mapInArrow(count_terms, ", ".join(["term BIGINT", "n BIGINT", *(f"{y} DOUBLE" for y in labels)]))
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ["n", *labels]))
-    clear = totals.where(F.greatest(F.lit(0.0), *map(evidence, labels, shares)) >= MIN_EVIDENCE)
+    shares = _without_each(texts, left_out).groupBy("left_out").agg(*(F.avg(y).alias(f"usual_{y}") for y in labels))
+    schema = ", ".join(["term BIGINT, fold BIGINT, n BIGINT", *(f"{y} DOUBLE" for y in labels)])
+    summed = [F.sum(name).alias(name) for name in ["n", *labels]]
+    counts = texts.mapInArrow(count_terms, schema).groupBy("term", "fold").agg(*summed).repartition("term")
+    totals = _without_each(counts, left_out).groupBy("term", "left_out").agg(*summed)
+    is_clear = F.greatest(F.lit(0.0), *map(evidence, labels)) >= MIN_EVIDENCE
+    clear = materialize(totals.join(F.broadcast(shares), "left_out").where(is_clear))
     cautious_share = F.greatest(F.lit(0.0), *labels) / (F.col("n") + ASSUMED_HARMLESS_TEXTS)
-    best = clear.orderBy(cautious_share.desc(), "term").limit(max_terms)
-    return [row.term % 2**64 for row in best.collect()]
+
+    def best(out: int) -> list[int]:
+        ranked = clear.where(F.col("left_out") == out).orderBy(cautious_share.desc(), "term")
+        return [row.term % 2**64 for row in ranked.limit(max_terms).collect()]
+
+    return {out: best(out) for out in left_out}
 
 
 def _terms_present(terms: list[int]) -> Column:
@@ -162,21 +181,26 @@ def _terms_present(terms: list[int]) -> Column:
     return text_udf(present, "ARRAY<INT>")("text")
 
 
-def _fit_links(rows: DataFrame, n_terms: int, place: int, penalty: float, left_out: range) -> dict[int, list[float]]:
-    """The link at ``place`` without each of the folds ``left_out``. The rows are bounded, so each fit is one task."""
+def _fit_links(rows: DataFrame, visible: Mapping[int, np.ndarray], place: int, penalty: float) -> dict[int, list]:
+    """The link at ``place`` without each fold in ``visible``, which marks the terms that may then have a weight.
+
+    The rows are bounded, so each fit is one task.
+    """
+    n_terms = len(visible[NO_FOLD])
 
     def fit(own: pa.Table) -> pa.Table:
-        terms = own["terms"].combine_chunks()
-        holds = np.zeros((len(own), n_terms), bool)
-        holds[terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()] = True
+        terms, is_visible = own["terms"].combine_chunks(), visible[own["left_out"][0].as_py()]
+        holders, held = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+        holds, seen = np.zeros((len(own), is_visible.sum()), bool), is_visible[held]
+        holds[holders[seen], is_visible.cumsum()[held[seen]] - 1] = True
         others = np.column_stack([*(own[f"p{earlier}"] for earlier in range(place)), np.ones(len(own))])
-        link = _logistic_fit(holds, others, own[f"y{place}"].to_numpy(), own["count"].to_numpy(), penalty)
+        link, is_fitted = np.zeros(n_terms + place + 1), np.append(is_visible, [True] * (place + 1))
+        link[is_fitted] = _logistic_fit(holds, others, own[f"y{place}"].to_numpy(), own["count"].to_numpy(), penalty)
         return pa.table({"left_out": own["left_out"][:1], "link": [link]})
 
-    copies = rows.withColumn("left_out", F.explode(F.lit(list(left_out)))).where("fold <> left_out")
-    per_model = copies.repartitionById(len(left_out), "left_out").groupBy("left_out")
+    per_model = _without_each(rows, visible).repartitionById(len(visible), "left_out").groupBy("left_out")
     fitted = dict(per_model.applyInArrow(fit, "left_out INT, link ARRAY<DOUBLE>").collect())
-    return {out: fitted.get(out, [0.0] * (n_terms + place) + [_prior_log_odds(0, 0)]) for out in left_out}
+    return {out: fitted.get(out, [0.0] * (n_terms + place) + [_prior_log_odds(0, 0)]) for out in visible}
 
 
 def _prior_log_odds(n_positive: float, n_rows: float) -> float:

@@ -101,10 +101,10 @@ def test_a_chain_learns_what_no_single_linear_model_can(spark):
 def test_later_links_learn_from_models_that_did_not_see_the_row(spark, monkeypatch):
     seen = []
 
-    def fits_that_name_their_missing_fold(training, n_terms, place, penalty, left_out):
+    def fits_that_name_their_missing_fold(training, visible, place, penalty):
         if place:
             seen.extend(rows(training, "fold", "p0", "count"))
-        return {out: [0.0] * (n_terms + place) + [float(out)] for out in left_out}
+        return {out: [0.0] * (len(terms) + place) + [float(out)] for out, terms in visible.items()}
 
     monkeypatch.setattr(toxicity, "_fit_links", fits_that_name_their_missing_fold)
     fit_toxicity_chain(spark.range(30).selectExpr("string(id) AS text", "id % 2 AS a", "id % 2 AS b"), ["a", "b"])
@@ -120,9 +120,19 @@ def test_a_link_is_the_exact_minimum_on_the_other_folds(spark, noise):
     columns = zip((row.nonzero()[0].tolist() for row in holds), *(part.tolist() for part in (earlier, y, counts, fold)))
     table = spark.createDataFrame(columns, "terms ARRAY<INT>, p0 DOUBLE, y1 DOUBLE, count BIGINT, fold INT")
     design = np.column_stack([holds, earlier, np.ones(400)])
-    for out, link in toxicity._fit_links(table, 30, 1, 0.05, range(-1, 3)).items():
+    visible = {out: np.arange(30) != out for out in range(-1, 3)}
+    for out, link in toxicity._fit_links(table, visible, 1, 0.05).items():
         errors = (1 / (1 + np.exp(-design @ link)) - y) * counts * (fold != out)
-        assert errors @ design + 0.05 * np.append(link[:-1], 0) == pytest.approx(0, abs=1e-6)
+        gradient, is_free = errors @ design + 0.05 * np.append(link[:-1], 0), np.arange(32) != out
+        assert gradient[is_free] == pytest.approx(0, abs=1e-6) and not np.array(link)[~is_free].any()
+
+
+def test_a_fold_plays_no_part_in_choosing_the_terms_of_the_models_that_score_it(spark):
+    texts = spark.range(300).selectExpr(
+        "IF(id % 15 = 0, 'grrx', 'calm') AS text", "double(id % 15 = 0) AS y0", "id % 3 AS fold"
+    )
+    chosen = toxicity._telling_terms(texts, ["y0"], 100, [toxicity.NO_FOLD, 0, 1, 2])
+    assert chosen[0] == [] and chosen[toxicity.NO_FOLD] == chosen[1] == chosen[2] != []
 
 
 def test_without_examples_nothing_is_toxic(spark):
