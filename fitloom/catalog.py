@@ -38,6 +38,7 @@ JOBS: dict[str, Callable] = {
     "flight_label_overlap": flight_records.label_overlap_job,
     "flight_late_boosted_trees": flight_models.late_boosted_trees_job,
     "flight_train_test_split": flight_records.train_test_split_job,
+    "flight_yearly_drift": flight_profiles.yearly_drift_job,
     "flights_typed_load": flight_records.typed_load_job,
     "flower_classifier_comparison": flowers.classifier_comparison_job,
     "flower_kmeans_clusters": flowers.kmeans_clusters_job,
@@ -80,6 +81,7 @@ JOBS: dict[str, Callable] = {
 
 # Jobs whose only output is one table. They take the session and what ``read_table`` takes as a folder.
 SINGLE_TABLE_JOBS: tuple[Callable, ...] = (
+    churn.churn_probability_calibration,
     embeddings.embedding_dimension_stats,
     embeddings.embedding_slice_centered,
     flight_baselines.delay_band_class_metrics,

@@ -18,6 +18,7 @@ from fitloom.models.standard_classifiers import fit_standard_classifiers
 from fitloom.operators.classification_metrics import binary_confusion
 from fitloom.operators.cleaning import drop_incomplete, numeric_columns, text_columns
 from fitloom.operators.curves import curve_areas
+from fitloom.operators.monitoring import calibration_table
 from fitloom.operators.profiling import column_summary, fitness
 from fitloom.operators.splitting import HashSplit
 from fitloom.plans.results import JobResult, binary_evaluations
@@ -72,6 +73,11 @@ def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_model_job(read_table(spark, data_dir, "churn_accounts")).table
 
 
+def churn_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the test accounts in each tenth of the logistic model's probabilities really leave."""
+    return calibration_table(churn_logistic_model(spark, data_dir))
+
+
 def tree_models_job(
     churn_accounts: DataFrame, *, max_depth: int = 5, n_trees: int = 20, seed: int = 1, n_partitions: int = 0
 ) -> JobResult:

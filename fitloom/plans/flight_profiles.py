@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import INTEGER
 from fitloom.operators.cleaning import parse_numbers
 from fitloom.operators.frequencies import crosstab, frequent_item_candidates, frequent_items
+from fitloom.operators.monitoring import distribution_drift
 from fitloom.operators.ordering import first_distinct_rows_per_group
 from fitloom.operators.profiling import approximate_distinct_counts, column_summary, summary_by_statistic
 from fitloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitloom.plans.flight_records import flights_with
+from fitloom.plans.results import JobResult
 from fitloom.sources.tables import read_table
 
 PROFILED_COLUMNS = (
@@ -35,6 +37,17 @@ def flight_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_by_statistic(column_summary(numbers, PROFILED_COLUMNS))
 
 
+def yearly_drift_job(flights: DataFrame, *, first_recent_year: int = 2023) -> JobResult:
+    """Compare recent flights with earlier ones, to see whether a delay model fitted on those still applies."""
+    numbers = parse_numbers(flights, PROFILED_COLUMNS, INTEGER)
+    return JobResult(distribution_drift(numbers, PROFILED_COLUMNS, F.col("flight_year") >= first_recent_year))
+
+
+def flight_yearly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each main numeric column has moved between the earlier and the recent years."""
+    return yearly_drift_job(read_table(spark, data_dir, "flights")).table
+
+
 def flight_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and an estimate of the distinct values of every column."""
     return approximate_distinct_counts(read_table(spark, data_dir, "flights"))

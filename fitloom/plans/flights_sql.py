@@ -273,3 +273,28 @@ SELECT
 FROM used
 GROUP BY unique_carrier
 """
+
+YEARLY_DRIFT = f"""
+WITH numbers AS (
+    SELECT column_name, flight_year >= 2023 AS is_recent, CAST({integer("text")} AS DOUBLE) AS x
+    FROM {cells("flights", PROFILED_COLUMNS, "text", keep=["flight_year"])}
+), gaps AS (
+    SELECT *, abs(
+        count_if(NOT is_recent) OVER up_to / nullif(count_if(NOT is_recent) OVER whole, 0)
+        - count_if(is_recent) OVER up_to / nullif(count_if(is_recent) OVER whole, 0)
+    ) AS gap
+    FROM numbers
+    WHERE x IS NOT NULL AND is_recent IS NOT NULL
+    WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY x)
+)
+SELECT
+    column_name,
+    count(x) FILTER (NOT is_recent) AS n_earlier,
+    count(x) FILTER (is_recent) AS n_recent,
+    avg(x) FILTER (NOT is_recent) AS earlier_mean,
+    avg(x) FILTER (is_recent) AS recent_mean,
+    max(gap) AS ks_distance,
+    first(x ORDER BY gap DESC, x) FILTER (gap IS NOT NULL) AS widest_at
+FROM {every_column(PROFILED_COLUMNS)} LEFT JOIN gaps USING (column_name)
+GROUP BY column_name
+"""

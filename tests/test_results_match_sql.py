@@ -44,6 +44,7 @@ SQL_OF = {
     flight_records.flight_train_test_split: flights_sql.TRAIN_TEST_SIDES,
     flight_records.flight_label_overlap: flights_sql.LABEL_OVERLAP,
     flight_profiles.flight_numeric_profile: flights_sql.NUMERIC_PROFILE,
+    flight_profiles.flight_yearly_drift: flights_sql.YEARLY_DRIFT,
     flight_profiles.flight_frequent_items: flights_sql.FREQUENT_ITEMS,
     flight_profiles.origin_delay_quantiles: flights_sql.ORIGIN_DELAY_QUANTILES,
     flight_profiles.origin_weekday_crosstab: flights_sql.ORIGIN_BY_WEEKDAY,
@@ -94,6 +95,7 @@ SQL_OF = {
 ROWS_WITHOUT_INPUT = (
     flight_baselines.late_rule_confusion,
     flight_profiles.flight_numeric_profile,
+    flight_profiles.flight_yearly_drift,
     flight_records.flight_type_inference,
     houses.house_mean_imputation,
     life_expectancy.life_expectancy_quantiles,
