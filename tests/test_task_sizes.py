@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from fitloom.plans import spam
+from fitloom.plans import flowers, spam
 
 # At about 1 kB for a cached row, this is a quarter of a gigabyte.
 MOST_ROWS = 250_000
@@ -32,3 +32,13 @@ def test_the_grid_search_divides_many_messages(spark, task_sizes):
     lines = spark.range(400_000).selectExpr("id AS line_id", "IF(id % 5 = 0, 'spam\twin now', 'ham\tsee you') AS line")
     sizes = task_sizes(spam.grid_search_job, lines)
     assert max(sizes) <= MOST_ROWS and sum(sizes) == pytest.approx(400_000 * 0.8 * 0.9, rel=0.01)
+
+
+@pytest.fixture
+def many_flowers(spark):
+    return spark.range(300_000).selectExpr("id AS line_id", "concat_ws(',', id % 7, id % 5, id % 3, 1, 'a') AS line")
+
+
+def test_clustering_divides_many_flowers(many_flowers, task_sizes):
+    sizes = task_sizes(flowers.kmeans_clusters_job, many_flowers)
+    assert max(sizes) <= MOST_ROWS and sum(sizes) == 300_000
