@@ -42,3 +42,8 @@ def many_flowers(spark):
 def test_clustering_divides_many_flowers(many_flowers, task_sizes):
     sizes = task_sizes(flowers.kmeans_clusters_job, many_flowers)
     assert max(sizes) <= MOST_ROWS and sum(sizes) == 300_000
+
+
+def test_the_elbow_curve_divides_many_flowers(many_flowers, task_sizes):
+    sizes = task_sizes(flowers.pca_elbow_job, many_flowers)
+    assert max(sizes) <= MOST_ROWS and sum(sizes) == 300_000
