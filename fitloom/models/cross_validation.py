@@ -6,12 +6,14 @@ from functools import partial, reduce
 from itertools import product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.param import Param
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.models.forests import fit_forests
 from fitloom.models.scoring import score_side_by_side
-from fitloom.runtime import CONCURRENT_FITS, concurrently, materialize, training_rows
+from fitloom.runtime import CONCURRENT_FITS, concurrently, fits_at_once, materialize, training_rows
 
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -54,27 +56,41 @@ def cross_validate(
 
     The ``grid`` names the values of parameters of any of the stages. ``metric(scored, by)`` turns the models'
     ``outputs`` into ``n_rows`` and a ``score`` per group. The highest mean wins, and on a tie the earliest in the grid.
-    Stages before the first tuned one are fitted once per fold. ``n_partitions`` is as for ``training_rows``.
+    Stages before the first tuned one are fitted once per fold, and settings that differ only in the last stage share
+    all before it. ``n_partitions`` is as for ``training_rows``.
     """
     settings = list(product(*grid.values()))
     params = [{param: choices[name] for (param, choices), name in zip(grid.items(), names)} for names in settings]
     first_tuned = min([stage.uid for stage in stages].index(param.parent) for param in grid)
+    same_features = {}
+    for n, names in enumerate(settings):
+        choices = tuple(name for param, name in zip(grid, names) if param.parent != stages[-1].uid)
+        same_features.setdefault(choices, []).append(n)
 
     def fit(chain: Sequence, rows: DataFrame, values: Mapping) -> PipelineModel:
         return Pipeline(stages=[stage.copy(dict(values)) for stage in chain]).fit(rows)
 
+    def fit_last_stage(rows: DataFrame, tried: Sequence[Mapping]) -> list[Transformer]:
+        if type(stages[-1]) is RandomForestClassifier:
+            return fit_forests([stages[-1].copy(dict(values)) for values in tried], rows)
+        return [fit(stages[-1:], rows, values) for values in tried]
+
     def held_out_scores(rows: DataFrame, number: int) -> DataFrame:
         others, own = rows.where(F.col("_fold") != number), rows.where(F.col("_fold") == number)
         shared = fit(stages[:first_tuned], others, {})
-        prepared = shared.transform(others)
-        models = {str(n): fit(stages[first_tuned:], prepared, values) for n, values in enumerate(params)}
+        prepared, models = shared.transform(others), {}
+        for group in same_features.values():
+            features = fit(stages[first_tuned:-1], prepared, params[group[0]])
+            learned = fit_last_stage(features.transform(prepared), [params[n] for n in group])
+            models |= {str(n): PipelineModel([features, model]) for n, model in zip(group, learned)}
         return materialize(score_side_by_side(shared.transform(own), models, ["_fold"], outputs, name="_setting"))
 
     layout = {"order_by": key, "n_fits": CONCURRENT_FITS, "n_partitions": n_partitions}
     with training_rows(train.withColumn("_fold", fold.cast("int")), **layout) as (rows, n_rows):
         folds, found = sorted(number for (number,) in rows.select("_fold").distinct().collect()), {}
         if len(folds) > 1:
-            scored = concurrently(train.sparkSession, {n: partial(held_out_scores, rows, n) for n in folds})
+            steps = {n: partial(held_out_scores, rows, n) for n in folds}
+            scored = concurrently(train.sparkSession, steps, fits_at_once(rows))
             measured = metric(reduce(DataFrame.unionByName, scored.values()), ["_setting", "_fold"]).collect()
             found = {(int(row["_setting"]), row["_fold"]): (row.n_rows, row.score) for row in measured}
         trials = [Trial(names, {f: found.get((n, f), (0, None)) for f in folds}) for n, names in enumerate(settings)]
