@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from fitloom.plans import flowers, spam
+from fitloom.plans import churn, flowers, spam
 
 # At about 1 kB for a cached row, this is a quarter of a gigabyte.
 MOST_ROWS = 250_000
@@ -47,3 +47,10 @@ def test_clustering_divides_many_flowers(many_flowers, task_sizes):
 def test_the_elbow_curve_divides_many_flowers(many_flowers, task_sizes):
     sizes = task_sizes(flowers.pca_elbow_job, many_flowers)
     assert max(sizes) <= MOST_ROWS and sum(sizes) == 300_000
+
+
+def test_the_classifier_comparison_divides_many_accounts(spark, task_sizes):
+    features = (f"'No' AS {name}" if name in churn.PLANS else f"id % 9 AS {name}" for name in churn.TREE_FEATURES)
+    accounts = spark.range(400_000).selectExpr("id AS row_id", "id % 5 = 0 AS churn", *features)
+    sizes = task_sizes(churn.classifier_comparison_job, accounts)
+    assert max(sizes) <= MOST_ROWS and sum(sizes) == pytest.approx(400_000 * 0.7, rel=0.01)
