@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from fitloom.plans import churn, flowers, spam
+from fitloom.plans import churn, flight_models, flowers, spam
 
 # At about 1 kB for a cached row, this is a quarter of a gigabyte.
 MOST_ROWS = 250_000
@@ -54,3 +54,10 @@ def test_the_classifier_comparison_divides_many_accounts(spark, task_sizes):
     accounts = spark.range(400_000).selectExpr("id AS row_id", "id % 5 = 0 AS churn", *features)
     sizes = task_sizes(churn.classifier_comparison_job, accounts)
     assert max(sizes) <= MOST_ROWS and sum(sizes) == pytest.approx(400_000 * 0.7, rel=0.01)
+
+
+def test_boosting_has_more_tasks_than_cores_for_many_flights(spark, task_sizes):
+    features = (f"string(id % 30) AS {name}" for name in (*flight_models.KNOWN_AT_DEPARTURE, "arr_delay"))
+    flights = spark.range(1_500_000).selectExpr("id AS record_id", *features)
+    sizes = task_sizes(flight_models.late_boosted_trees_job, flights)
+    assert max(sizes) <= MOST_ROWS and sum(sizes) == pytest.approx(1_500_000 * 0.7, rel=0.01)
