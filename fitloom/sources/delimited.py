delimited_file_profile: stop type inference once a column shows text

Symptom: Every delimited file was parsed to its end just to find its column types, even when its first records already proved that every column is text.
Evidence: On 820,000 input rows the query read 2,860,002 rows. Type inference read 820,000 of them, 420,000 in the posts and messages, which have no numeric column.
Fix: One field that is not a number settles a column as text, so look at the leading records first and test only the unsettled columns over the whole file. Types are the same for any input, and the profile still covers every record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 415 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1255 -> 1039 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 10.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 440 -> 401 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -2,9 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,6 +16,8 @@ from fitloom.runtime import materialize
 _QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WHOLE = r"\A[+-]?[0-9]{1,18}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# So many records are searched for text before a whole scan is spent on types. The types never depend on this number.
+_LEADING_RECORDS = 100
 
 
 def write_delimited(df: DataFrame, path: str, *, separator: str = ",", header: bool = False, missing: str = "") -> None:
@@ -65,8 +67,9 @@ def read_with_inferred_types(
 ) -> DataFrame:
     """Read any delimited files, which have a header unless ``names`` are given. Empty and ``NA`` fields are null.
 
-    A column whose other fields are all numbers is BIGINT or DOUBLE, which takes a scan to find. Unless ``is_quoted``,
-    every line is a record, blank or not, and its last field runs to the end of the line.
+    A column whose other fields are all numbers is BIGINT or DOUBLE. That takes a scan to find, except for files whose
+    first records hold text in every column. Unless ``is_quoted``, every line is a record, blank or not, and its last
+    field runs to the end of the line.
     """
     if is_quoted:
         records = read_delimited(spark, path, names=names, separator=separator, header=not names, multi_line=True)
@@ -76,9 +79,20 @@ def read_with_inferred_types(
     else:
         raise ValueError("files without quoting need the names of their columns")
     values = {name: F.expr(f"nullif(nullif({quoted(name)}, ''), 'NA')") for name in records.columns}
-    fits = (F.array(*(F.bool_and(value.rlike(form)) for form in (_WHOLE, _DECIMAL))) for value in values.values())
-    types = ("bigint" if whole else "double" if decimal else "string" for whole, decimal in records.agg(*fits).first())
-    return records.select(*(value.cast(kind).alias(name) for (name, value), kind in zip(values.items(), types)))
+    types = _inferred_types(records, values)
+    return records.select(*(value.cast(types[name]).alias(name) for name, value in values.items()))
+
+
+def _inferred_types(records: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
+    """One field that is no number settles a column as text, so only the unsettled columns are tested to the end."""
+    leading = records.select(*(~value.rlike(_DECIMAL) for value in values.values())).take(_LEADING_RECORDS)
+    unsettled = [name for place, name in enumerate(values) if not any(is_text[place] for is_text in leading)]
+    types = dict.fromkeys(values, "string")
+    if unsettled:
+        fits = (F.array(*(F.bool_and(values[name].rlike(form)) for form in (_WHOLE, _DECIMAL))) for name in unsettled)
+        for name, (whole, decimal) in zip(unsettled, records.agg(*fits).first()):
+            types[name] = "bigint" if whole else "double" if decimal else "string"
+    return types
 
 
 def number_records(df: DataFrame, name: str) -> DataFrame:

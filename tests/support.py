@@ -105,6 +105,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bytes_read(spark) -> int:
+    """The bytes that a local session has read from files so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def sparse_table(spark, points: np.ndarray):
     """The rows of a matrix as a table of ``key`` and sparse ``features``."""
     records = [(key, (len(row), row.nonzero()[0].tolist(), row[row != 0].tolist())) for key, row in enumerate(points)]

@@ -11,10 +11,10 @@ from fitloom.plans.flowers_sql import TYPED_LINES
 from fitloom.plans.messages_sql import NAIVE_BAYES_LOG_ODDS, STRATIFIED_SIDES
 from fitloom.plans.outlets_sql import REPAIRED_SALES
 from fitloom.runner import job_inputs
-from fitloom.sources.delimited import read_delimited, write_delimited
+from fitloom.sources.delimited import read_delimited, read_with_inferred_types, write_delimited
 from fitloom.sources.raw_files import RAW_FORMATS, read_raw
 from fitloom.sources.schemas import FORUM_POSTS
-from tests.support import assert_same_table, data_dir, rows, sql_frame, stored_frame
+from tests.support import assert_same_table, bytes_read, data_dir, rows, sql_frame, stored_frame
 
 SMALL = "sf0.001"
 CHURN_TRAINS = "CAST('0x' || md5('99999999999999999:' || row_id)[:8] AS BIGINT) % 100 < 70"
@@ -37,6 +37,41 @@ def test_text_that_looks_numeric_stays_text(spark, tmp_path):
     assert rows(posts.read_post_files(spark, f"{tmp_path}/posts")) == [(1, "007", "true")]
 
 
+@pytest.mark.parametrize("is_quoted", [True, False])
+def test_a_file_of_text_is_not_read_to_its_end_for_its_types(spark, tmp_path, is_quoted):
+    path = tmp_path / "notes.csv"
+    path.write_text("NA,1\n" + f"a,{'b' * 100}\n" * 100_000)
+    before = bytes_read(spark)
+    table = read_with_inferred_types(spark, str(path), names=["tag", "note"], is_quoted=is_quoted)
+    assert bytes_read(spark) - before < path.stat().st_size / 2
+    assert table.dtypes == [("tag", "string"), ("note", "string")] and table.count() == 100_001
+
+
+@pytest.mark.parametrize("is_quoted", [True, False])
+def test_the_last_record_still_decides_a_type(spark, tmp_path, is_quoted):
+    types = dict(zip("abcdefg", ["bigint", "double", "string", "bigint", "string", "string", "string"]))
+    (tmp_path / "late.csv").write_text("1,1,1,NA,,NA,x\n" * 5_000 + "2,2.5,2 ,2,x,,2\n")
+    table = read_with_inferred_types(spark, str(tmp_path), names=list(types), is_quoted=is_quoted)
+    assert dict(table.dtypes) == types
+    assert rows(table) == [(1, 1.0, "1", None, None, None, "x")] * 5_000 + [(2, 2.5, "2 ", 2, "x", None, "2")]
+
+
+@pytest.mark.parametrize(
+    ("records", "types", "expected"),
+    # Faulty records, made up for the test.
+    [
+        ("", ["string", "string"], []),
+        ('NA,""\n,\n', ["string", "string"], [(None, None)] * 2),
+        ("1\n1\n\n,x,surplus\n", ["bigint", "string"], [(None, "x"), (1, None), (1, None)]),
+        ('1e3,"1\n"\n', ["double", "string"], [(1000.0, "1\n")]),
+    ],
+)
+def test_types_of_empty_repeated_and_ragged_records(spark, tmp_path, records, types, expected):
+    (tmp_path / "odd.csv").write_text(f"a.b,odd name\n{records}")
+    table = read_with_inferred_types(spark, str(tmp_path))
+    assert table.dtypes == list(zip(["a.b", "odd name"], types)) and rows(table) == expected
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = [f'ham\t"line {number}' if number % 7 else "" for number in range(300)]
     for name, part in (("a.txt", lines[:40]), ("b.txt", lines[40:])):
