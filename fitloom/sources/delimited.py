delimited_file_profile: parse a quoted file with numbers only once

Symptom: A quoted file with numeric columns was parsed for its types, again for its numbers, again for its text, and again for every report.
Evidence: Three scans of the 400,000 sales records made up 1,200,000 of the 2,440,302 rows read. Spark parses every field of such a file, whichever columns are asked for.
Fix: When a quoted file needs a whole scan for its types, keep its parsed records in the shared checkpoint folder and read them from there. Files of plain text columns and unquoted lines are still read directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 415 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1255 -> 1039 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 20.57 -> 10.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 440 -> 401 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.74 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -70,6 +70,8 @@ def read_with_inferred_types(
     A column whose other fields are all numbers is BIGINT or DOUBLE. That takes a scan to find, except for files whose
     first records hold text in every column. Unless ``is_quoted``, every line is a record, blank or not, and its last
     field runs to the end of the line.
+
+    Quoted files that need the scan are parsed only once: the result reads a copy of their records in the shared folder.
     """
     if is_quoted:
         records = read_delimited(spark, path, names=names, separator=separator, header=not names, multi_line=True)
@@ -79,20 +81,26 @@ def read_with_inferred_types(
     else:
         raise ValueError("files without quoting need the names of their columns")
     values = {name: F.expr(f"nullif(nullif({quoted(name)}, ''), 'NA')") for name in records.columns}
-    types = _inferred_types(records, values)
+    types = dict.fromkeys(values, "string")
+    if candidates := _possible_numbers(records, values):
+        # Quoted records cost more to parse again than to store. Bare lines are split faster than they are stored.
+        if is_quoted:
+            records = materialize(records)
+        types |= _narrowest_types(records, candidates)
     return records.select(*(value.cast(types[name]).alias(name) for name, value in values.items()))
 
 
-def _inferred_types(records: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
-    """One field that is no number settles a column as text, so only the unsettled columns are tested to the end."""
+def _possible_numbers(records: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """The ``values`` without text in the leading records. One field that is no number settles a column as text."""
     leading = records.select(*(~value.rlike(_DECIMAL) for value in values.values())).take(_LEADING_RECORDS)
-    unsettled = [name for place, name in enumerate(values) if not any(is_text[place] for is_text in leading)]
-    types = dict.fromkeys(values, "string")
-    if unsettled:
-        fits = (F.array(*(F.bool_and(values[name].rlike(form)) for form in (_WHOLE, _DECIMAL))) for name in unsettled)
-        for name, (whole, decimal) in zip(unsettled, records.agg(*fits).first()):
-            types[name] = "bigint" if whole else "double" if decimal else "string"
-    return types
+    return {name: values[name] for place, name in enumerate(values) if not any(is_text[place] for is_text in leading)}
+
+
+def _narrowest_types(records: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
+    """The type that holds each of the ``values`` in every record."""
+    fits = (F.array(*(F.bool_and(value.rlike(form)) for form in (_WHOLE, _DECIMAL))) for value in values.values())
+    types = ("bigint" if whole else "double" if decimal else "string" for whole, decimal in records.agg(*fits).first())
+    return dict(zip(values, types))
 
 
 def number_records(df: DataFrame, name: str) -> DataFrame:

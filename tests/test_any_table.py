@@ -6,10 +6,11 @@ import pytest
 
 from fitloom import cli
 from fitloom.plans import churn
-from fitloom.plans.any_table import file_profile_job
+from fitloom.plans.any_table import file_profile_job, profile_job
+from fitloom.sources.delimited import read_with_inferred_types
 from tests.brute_force import logistic_probabilities
 from tests.result_columns import assert_promised_columns
-from tests.support import area_under_roc, bucket_of, data_dir, frame, rows, stored_frame
+from tests.support import area_under_roc, bucket_of, data_dir, frame, plan_of, rows, stored_frame
 
 
 def finite_table(folder: str, name: str) -> pd.DataFrame:
@@ -32,6 +33,25 @@ def test_delivered_files_are_profiled_and_cleaned(spark, tmp_path):
     assert rows(result.report("cleaned_posts")) == [("Why though ", "java")]
 
 
+def test_a_file_with_numbers_is_not_parsed_again_for_its_profile_or_reports(spark, tmp_path):
+    # Repeated, empty and short records, made up for the test.
+    (tmp_path / "sales.csv").write_text('weight,kind\n1.5,"a\nb"\n1.5,"a\nb"\nNA,""\n,c\n3\n')
+    result = profile_job(read_with_inferred_types(spark, str(tmp_path)), ["kind"])
+    fitness = result.report("fitness")
+    summary = rows(result.table, "column_name", "n_values", "n_missing", "n_distinct", "mean", "min_text")
+    assert summary == [("kind", 3, 2, 2, None, "a\nb"), ("weight", 3, 2, 2, 2.0, None)]
+    assert rows(fitness, "n_rows", "n_incomplete") == [(5, 3)]
+    assert rows(result.report("category_frequencies"), "category", "n_rows") == [(None, 2), ("a\nb", 2), ("c", 1)]
+    assert "FileScan" not in plan_of(result.table) + plan_of(fitness)
+
+
+@pytest.mark.parametrize(("line", "is_quoted"), [("a,b", True), ("1,b", False)])
+def test_files_of_only_text_and_bare_lines_are_profiled_without_a_copy(spark, tmp_path, line, is_quoted):
+    (tmp_path / "notes.txt").write_text(line)
+    table = read_with_inferred_types(spark, str(tmp_path), names=["tag", "note"], is_quoted=is_quoted)
+    assert plan_of(profile_job(table).table).count("FileScan") == 1
+
+
 def test_every_held_out_row_gets_the_exact_prediction_or_a_reason(published, odd_dir):
     tables = published("tabular_classifier_scoring", odd_dir)
     usage = ["account_length", "vmail_messages", *churn.USAGE, "monthly_charge", "service_calls"]
